@@ -1,0 +1,16 @@
+"""Moving tables of a bounded size, such as model parameters, between Spark and pandas through Arrow."""
+
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def to_pandas(rows: DataFrame) -> pd.DataFrame:
+    return rows.toArrow().to_pandas()
+
+
+def from_pandas(spark: SparkSession, rows: pd.DataFrame, ddl: str) -> DataFrame:
+    schema = StructType.fromDDL(ddl)
+    return spark.createDataFrame(pa.Table.from_pandas(rows, to_arrow_schema(schema), preserve_index=False), schema)
