@@ -12,6 +12,11 @@ CLICK_ID_PARAMETERS = ("gclid", "irclickid", "sfdr_ptcid")
 _ANY_PARAMETER = "|".join((SOURCE_PARAMETER, *CLICK_ID_PARAMETERS))
 
 
+def is_marketing() -> Column:
+    """Whether a labelled event came through any channel but direct."""
+    return F.col("channel") != DIRECT
+
+
 def _non_empty(text: Column) -> Column:
     return F.when(text != "", text)
 

@@ -41,6 +41,12 @@ def row_count() -> Measure:
     return total(F.lit(1))
 
 
+def row_values(measures: Measures) -> list[Column]:
+    """Named columns that make a plain row a piece of its own."""
+    values = {name: measure.value for name, measure in measures.items()}
+    return [(F.col(value) if isinstance(value, str) else value).alias(name) for name, value in values.items()]
+
+
 def over_rows(measures: Measures) -> list[Column]:
     """Named aggregates that take the measures from plain rows."""
     return [measure.aggregate(measure.value).alias(name) for name, measure in measures.items()]

@@ -49,10 +49,14 @@ def elapsed(start: Column | str, end: Column | str, unit: timedelta) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / micros(unit)
 
 
+def floor_to(number: Column, step: int) -> Column:
+    """The largest multiple of `step` that is at most `number`."""
+    return number - F.pmod(number, F.lit(step))
+
+
 def time_slice(moment: Column | str, width: timedelta) -> Column:
     """The start, in epoch microseconds, of the fixed-width slice of time that holds `moment`."""
-    instant = F.unix_micros(moment)
-    return instant - F.pmod(instant, F.lit(micros(width)))
+    return floor_to(F.unix_micros(moment), micros(width))
 
 
 def run_time(day: Column) -> Column:

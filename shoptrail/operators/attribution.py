@@ -1,6 +1,6 @@
 """The attribution table: each purchase credited to a first and a last channel, and its daily upsert.
 
-Here, first and last are the smallest and largest channel name. `journeys` attributes by time instead.
+Here, first and last are the smallest and largest channel name. `clicks` attributes by time instead.
 """
 
 import math
@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.events import CLIENT, is_traceable
 from shoptrail.functions.measures import Measures, largest, over_pieces, smallest
-from shoptrail.functions.times import DAY, WEEK, between_days, on_days
+from shoptrail.functions.times import DAY, WEEK, between_days, on_days, time_slice
 from shoptrail.operators.keys import join_lookup
 from shoptrail.operators.staging import purchase_events
 from shoptrail.operators.timeline import look_back
 from shoptrail.schemas import ATTRIBUTION, STORED_ATTRIBUTION
+from shoptrail.sources.scratch import materialize
 
 LOOKBACK = WEEK
 
@@ -32,11 +33,26 @@ def pool_purchases(attributed: DataFrame) -> DataFrame:
     return pooled.select(*ATTRIBUTION.names)
 
 
-def credit_purchases(purchases: DataFrame, touches: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
-    """Attribution rows for `purchases`, from their clients' `touches` within the lookback."""
-    distinct = purchases.select(CLIENT, F.col("ts").alias("bought_at"), "transaction_id", "revenue").distinct()
-    credited = look_back(touches, distinct, [CLIENT], "bought_at", lookback, _CHANNELS)
-    return pool_purchases(credited.withColumn("purchase_date", F.to_date("bought_at")))
+def channel_runs(touches: DataFrame, lookback: timedelta) -> DataFrame:
+    """The `first` and `last` touch of each client and channel in every `period` as long as the lookback.
+
+    No lookback fits between these two, so it holds one of them whenever it holds any touch of the run.
+    """
+    runs = touches.groupBy(CLIENT, "channel", time_slice("ts", lookback).alias("period"))
+    return runs.agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+
+
+def distinct_purchases(staged: DataFrame) -> DataFrame:
+    """Client, time, transaction id and revenue of the purchases, without repeats."""
+    return purchase_events(staged).select(CLIENT, "ts", "transaction_id", "revenue").distinct()
+
+
+def credit_purchases(purchases: DataFrame, runs: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
+    """An attribution row for each of the stored `distinct_purchases`, from the `channel_runs` of its client."""
+    of_buyers = materialize(join_lookup(runs, purchases.select(CLIENT).distinct(), [CLIENT]), "channel-runs")
+    touches = of_buyers.withColumn("ts", F.explode(F.array_distinct(F.array("first", "last"))))
+    credited = look_back(touches, purchases, [CLIENT], "ts", lookback, _CHANNELS)
+    return credited.withColumn("purchase_date", F.to_date("ts")).select(*ATTRIBUTION.names)
 
 
 def attribute(staged: DataFrame, days: Sequence[date] = (), lookback: timedelta = LOOKBACK) -> DataFrame:
@@ -44,12 +60,12 @@ def attribute(staged: DataFrame, days: Sequence[date] = (), lookback: timedelta
 
     Every event is a touch, the purchase included. Only the days that the lookback reaches are read.
     """
-    touches = staged.where(is_traceable())
-    purchases = purchase_events(touches)
+    buying = touching = staged.where(is_traceable())
     if days:
-        purchases = purchases.where(on_days(days))
-        touches = touches.where(between_days(min(days) - math.ceil(lookback / DAY) * DAY, max(days)))
-    return credit_purchases(purchases, touches, lookback)
+        buying = buying.where(on_days(days))
+        touching = touching.where(between_days(min(days) - math.ceil(lookback / DAY) * DAY, max(days)))
+    purchases = materialize(distinct_purchases(buying), "purchases")
+    return pool_purchases(credit_purchases(purchases, channel_runs(touching, lookback), lookback))
 
 
 def latest_per_transaction(attributed: DataFrame) -> DataFrame:

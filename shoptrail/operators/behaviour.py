@@ -153,7 +153,6 @@ def page_transitions(traced: DataFrame) -> DataFrame:
     """Moves from page to page within sessions, with their share per page. A move to null is an exit."""
     moves = (
         consecutive_pairs(session_views(traced), [CLIENT, "session_id"], ["ts", "page"])
-        .dropna(subset="this")
         .groupBy(F.col("this.page").alias("from_page"), F.col("next.page").alias("to_page"))
         .agg(F.count("*").alias("moves"))
     )

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.csv_text import field_count, split_fields
 from shoptrail.functions.times import parse_time
-from shoptrail.operators.keys import expand_copies, first_per_key, join_lookup
+from shoptrail.operators.keys import expand_copies, first_per_key, join_lookup, split_contested
 from shoptrail.schemas import EVENT_CONTENT, KEYED_EVENTS
+from shoptrail.sources.scratch import materialize
 
 # The CSV header of each text column of an event.
 HEADERS = {
@@ -60,32 +61,26 @@ def assign_keys(events: DataFrame) -> DataFrame:
     ).select(*KEYED_EVENTS.names)
 
 
-def admitted_rows(events: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The first row in `order` of each non-null `pkey`."""
-    return first_per_key(events.dropna(subset="pkey"), ["pkey"], order).drop("copies")
+def split_by_key(events: DataFrame, order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The first row in `order` of each non-null `pkey`, and all other rows with their `reason`.
 
-
-def rejected_rows(events: DataFrame, order: Sequence[str]) -> DataFrame:
-    """All rows but the admitted ones, each with its `reason`.
-
-    That is null_key, repeat if it has the content of the admitted row, or else conflict.
+    That is null_key, repeat if the row has the content of the admitted one, or else conflict.
     """
     events = events.select("pkey", *order)
-    keyed = events.dropna(subset="pkey")
-    contested = keyed.groupBy("pkey").count().where(F.col("count") > 1).select("pkey")
-    variants = join_lookup(keyed, contested, ["pkey"]).groupBy("pkey", *order).count()
-    winners = admitted_rows(variants, order).select("pkey", F.struct(*order).alias("winner"))
+    alone, contested = split_contested(events.where(F.isnotnull("pkey")), ["pkey"])
+    variants = materialize(contested.groupBy(*events.columns).count(), "contested-rows")
+    winners = first_per_key(variants, ["pkey"], order).drop("copies")
 
     winner = F.col("winner")
     is_winner = F.struct(*order) == winner
     same_content = F.struct(*EVENT_CONTENT.names) == F.struct(*(winner[name] for name in EVENT_CONTENT.names))
-    losers = join_lookup(variants, winners, ["pkey"]).select(
+    losers = join_lookup(variants, winners.select("pkey", F.struct(*order).alias("winner")), ["pkey"]).select(
         *events.columns,
         F.when(same_content, "repeat").otherwise("conflict").alias("reason"),
         (F.col("count") - is_winner.cast("int")).alias("copies"),
     )
     keyless = events.where(F.isnull("pkey")).withColumn("reason", F.lit("null_key"))
-    return expand_copies(losers).drop("occurrence").unionByName(keyless)
+    return alone.unionByName(winners), expand_copies(losers).drop("occurrence").unionByName(keyless)
 
 
 def header_drift(records: DataFrame) -> DataFrame:

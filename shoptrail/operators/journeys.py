@@ -1,23 +1,24 @@
-"""Orders, and the channels that led to them in the order of time.
+"""Orders, and the touches that led to them.
 
 The input is `staging.trace_events`. An order's touches are all events of its client from the lookback
 before it up to its own time, both included, so the purchase is always one of them.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.channels import DIRECT
+from shoptrail.functions.channels import is_marketing
 from shoptrail.functions.events import CLIENT
-from shoptrail.functions.measures import Measures, largest, money_sum, row_count, smallest, total
-from shoptrail.functions.times import DAY, HOUR, MICROSECOND, elapsed, micros, time_slice
-from shoptrail.operators.attribution import LOOKBACK
+from shoptrail.functions.measures import Measures, money_sum, row_count, total
+from shoptrail.functions.times import DAY, HOUR, MICROSECOND
+from shoptrail.operators.attribution import LOOKBACK, channel_runs
 from shoptrail.operators.keys import join_lookup
-from shoptrail.operators.staging import purchase_events
-from shoptrail.operators.timeline import at_offsets, look_around, look_back, seen_at
+from shoptrail.operators.staging import computed_once, purchase_events
+from shoptrail.operators.timeline import look_back
 from shoptrail.session import shuffle_partitions
 from shoptrail.sources.scratch import materialize
 
@@ -27,8 +28,8 @@ def unique_orders(traced: DataFrame) -> DataFrame:
     revenue = F.col("revenue")
     precedence = F.struct(F.col("ts").alias("order_ts"), revenue.isNull(), -revenue, CLIENT, revenue)
     return (
-        purchase_events(traced)
-        .dropna(subset="transaction_id")
+        computed_once(purchase_events(traced), "transaction_id", "revenue")
+        .where(F.isnotnull("transaction_id"))
         .groupBy("transaction_id")
         .agg(F.min(precedence).alias("first"))
         .withColumn("purchase_date", F.to_date("first.order_ts"))
@@ -36,220 +37,90 @@ def unique_orders(traced: DataFrame) -> DataFrame:
     )
 
 
-def _oldest_first(moment: str = "ts") -> Column:
-    """A struct whose minimum is the earliest touch; ties go to the smallest channel."""
-    return F.struct(F.col(moment).alias("ts"), "channel")
-
-
-def _newest_first(moment: str = "ts") -> Column:
-    """A struct whose minimum is the latest touch; ties go to the smallest channel."""
-    return F.struct((-F.unix_micros(moment)).alias("age"), "channel")
-
-
-def _is_marketing() -> Column:
-    return F.col("channel") != DIRECT
-
-
-def attribute_by_time(traced: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
-    """Each order's first touch, its last before the purchase, and its last that is not direct."""
-    measures = {
-        "earliest": smallest(_oldest_first()),
-        "latest": smallest(_newest_first()),
-        "latest_marketing": smallest(F.when(_is_marketing(), _newest_first())),
-    }
-    probes = at_offsets(unique_orders(traced), "order_ts", start=lookback, eve=MICROSECOND, end=timedelta(0))
-    nearest = (
-        look_around(traced, probes, [CLIENT], measures)
-        .groupBy("transaction_id", "purchase_date", "revenue", "order_ts")
-        .agg(
-            F.min(seen_at("start", "earliest_after")).alias("first"),
-            F.min(seen_at("eve", "latest_before")).alias("last"),
-            F.min(seen_at("end", "latest_marketing_before")).alias("last_marketing"),
-        )
+def touches_in_reach(events: DataFrame, orders: DataFrame, keys: Sequence[str], lookback: timedelta) -> DataFrame:
+    """The events that may touch an order of their key, counted as `copies` per time and channel."""
+    buyers = orders.groupBy(*keys).agg(F.min("order_ts").alias("first"), F.max("order_ts").alias("last"))
+    touches = (
+        join_lookup(events.select(*keys, "ts", "channel"), buyers, keys)
+        .where(F.col("ts").between(F.col("first") - lookback, F.col("last")))
+        .groupBy(*keys, "ts", "channel")
+        .agg(F.count("*").alias("copies"))
     )
-
-    def if_in_lookback(touch: str) -> Column:
-        is_recent = -F.col(f"{touch}.age") >= F.unix_micros("order_ts") - micros(lookback)
-        return F.when(is_recent, F.col(f"{touch}.channel"))
-
-    return nearest.select(
-        "transaction_id",
-        "purchase_date",
-        "revenue",
-        F.col("first.channel").alias("first_click_channel"),
-        F.coalesce(if_in_lookback("last"), "first.channel").alias("last_click_channel"),
-        F.coalesce(if_in_lookback("last_marketing"), F.lit(DIRECT)).alias("last_non_direct_channel"),
-        elapsed("first.ts", "order_ts", HOUR).alias("hours_to_order"),
-    )
-
-
-def lookback_sensitivity(traced: DataFrame, lookback_days: Sequence[int] = (1, 3, 7, 14, 30)) -> DataFrame:
-    """Orders and revenue by first-click channel under each length of the lookback."""
-    probes = (
-        unique_orders(traced)
-        .withColumn("lookback_days", F.explode(F.lit(list(lookback_days))))
-        .withColumn("ts", F.col("order_ts") - F.make_dt_interval("lookback_days"))
-        .select(CLIENT, "ts", "lookback_days", "revenue")
-    )
-    return (
-        look_around(traced, probes, [CLIENT], {"earliest": smallest(_oldest_first())})
-        .groupBy("lookback_days", F.col("earliest_after.channel").alias("channel"))
-        .agg(F.count("*").alias("orders"), money_sum("revenue").alias("revenue"))
-    )
-
-
-def stitched_attribution(traced: DataFrame, persons: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
-    """Each order's first touch over all ids of its buyer, beside the first under the ordering id alone.
-
-    `persons` maps clients to a `person_id`. A client that it lacks is a person alone.
-    """
-
-    def on_timelines(rows: DataFrame) -> DataFrame:
-        """Put each row on its client's timeline and, if that is linked to others, on its person's too."""
-        own = F.struct(F.col(CLIENT).alias("owner"), F.lit(False).alias("is_person"))
-        shared = F.struct(F.col("person_id").alias("owner"), F.lit(True).alias("is_person"))
-        timelines = F.when(F.isnull("person_id"), F.array(own)).otherwise(F.array(own, shared))
-        linked = join_lookup(rows, persons.select(CLIENT, "person_id"), [CLIENT], "left")
-        return linked.select("*", F.inline(timelines)).drop(CLIENT, "person_id")
-
-    touches = on_timelines(traced.select(CLIENT, "ts", "channel"))
-    opens_at = (F.col("order_ts") - lookback).alias("ts")
-    probes = on_timelines(unique_orders(traced).select(CLIENT, "transaction_id", "revenue", opens_at))
-    return (
-        look_around(touches, probes, ["owner", "is_person"], {"earliest": smallest(_oldest_first())})
-        .groupBy("transaction_id", "revenue")
-        .agg(
-            F.max_by("owner", "is_person").alias("person_id"),
-            F.min("earliest_after")["channel"].alias("person_first_channel"),
-            F.min_by("earliest_after.channel", "is_person").alias("client_first_channel"),
-            F.min("earliest_after")["ts"].alias("person_first_touch"),
+    return materialize(touches, "touches")
+
+
+@dataclass(frozen=True)
+class Journeys:
+    """The orders and their buyers' touches: two narrow tables that any number of reports can share."""
+
+    orders: DataFrame
+    touches: DataFrame
+    lookback: timedelta
+
+    @classmethod
+    def of(cls, traced: DataFrame, lookback: timedelta = LOOKBACK) -> "Journeys":
+        orders = materialize(unique_orders(traced), "orders")
+        return cls(orders, touches_in_reach(traced, orders, [CLIENT], lookback), lookback)
+
+    def marketing_only(self) -> "Journeys":
+        """The same orders without their direct touches."""
+        return replace(self, touches=self.touches.where(is_marketing()))
+
+    def measure(self, measures: Measures) -> DataFrame:
+        """The orders with the measures of their touches."""
+        return look_back(self.touches, self.orders, [CLIENT], "order_ts", self.lookback, measures)
+
+    def measure_by_channel(self, measures: Measures) -> DataFrame:
+        """The orders once per channel that touched them, with the measures of that channel's touches."""
+        return look_back(self.touches, self.by_channel(), ["channel", CLIENT], "order_ts", self.lookback, measures)
+
+    def by_channel(self) -> DataFrame:
+        """The orders once per `channel` that touched them."""
+        # Channels are paired with a client's hours first, so that the orders of a busy client fan out
+        # over its channels in many tasks rather than in one.
+        hourly = self.orders.withColumn("hour", F.date_trunc("hour", "order_ts"))
+        overlaps = (F.col("since") < F.col("hour") + HOUR) & (F.col("until") >= F.col("hour"))
+        candidates = hourly.select(CLIENT, "hour").distinct().join(self._influence(), CLIENT).where(overlaps)
+        return (
+            hourly.repartition(shuffle_partitions(hourly.sparkSession), CLIENT, "hour")
+            .join(candidates.hint("merge"), [CLIENT, "hour"])
+            .where(F.col("order_ts").between(F.col("since"), F.col("until")))
+            .select(*self.orders.columns, "channel")
         )
-    )
-
-
-def _per_order_and_channel(
-    orders: DataFrame, touches: DataFrame, lookback: timedelta, further: Measures | None = None
-) -> DataFrame:
-    """The orders once per channel that touched them, with the count, bounds and `further` measures."""
-    spans = touches.groupBy(CLIENT, "channel").agg(F.min("ts").alias("since"), F.max("ts").alias("until"))
-    # Channels are paired with a client's hours first, so that the orders of a busy client fan out
-    # over its channels in many tasks rather than in one.
-    hourly = orders.withColumn("hour", F.date_trunc("hour", "order_ts"))
-    in_reach = (F.col("since") < F.col("hour") + HOUR) & (F.col("until") >= F.col("hour") - lookback)
-    candidates = hourly.select(CLIENT, "hour").distinct().join(spans, CLIENT).where(in_reach)
-    pairs = (
-        hourly.repartition(shuffle_partitions(orders.sparkSession), CLIENT, "hour")
-        .join(candidates.hint("merge"), [CLIENT, "hour"])
-        .select(*orders.columns, "channel")
-    )
-    measures = {"touches": row_count(), "first_touch": smallest("ts"), "last_touch": largest("ts")}
-    measured = look_back(touches, pairs, [CLIENT, "channel"], "order_ts", lookback, {**measures, **(further or {})})
-    return measured.dropna(subset="touches")
-
-
-def _touchpoints(traced: DataFrame, lookback: timedelta) -> tuple[DataFrame, DataFrame]:
-    orders = materialize(unique_orders(traced), "orders")
-    return orders, _per_order_and_channel(orders, traced, lookback)
-
-
-def order_touchpoints(traced: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
-    """Per order and channel that touched it: how often, first and last."""
-    _, touchpoints = _touchpoints(traced, lookback)
-    return touchpoints.select("transaction_id", "channel", "touches", "first_touch", "last_touch")
-
 
-def first_versus_last(traced: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
-    """Per day and channel: the orders it opened, closed as the last marketing touch, or only assisted."""
-    _, touchpoints = _touchpoints(traced, lookback)
-    order, channel = Window.partitionBy("transaction_id"), F.col("channel")
-    opener = F.min(_oldest_first("first_touch")).over(order)["channel"]
-    closer = F.min(F.when(_is_marketing(), _newest_first("last_touch"))).over(order)["channel"]
-    roles = {"first": F.col("opens"), "last": F.col("closes"), "assisted": ~F.col("closes")}
-    totals = [F.count("*").alias("touched_orders")]
-    for role, has_role in roles.items():
-        totals.append(F.count_if(has_role).alias(f"{role}_orders"))
-        totals.append(money_sum(F.when(has_role, F.col("revenue"))).alias(f"{role}_revenue"))
-    return (
-        touchpoints.withColumns({"opens": channel == opener, "closes": channel == F.coalesce(closer, F.lit(DIRECT))})
-        .groupBy("purchase_date", "channel")
-        .agg(*totals)
-    )
+    def daily_totals_by_channel(self) -> DataFrame:
+        """The `orders` and `revenue` that each channel touched per `purchase_date`.
+
+        Orders are never paired with channels for this. What a client bought in a period is its running
+        total of the day at the period's end, minus that just before its start.
+        """
+        day, is_end = F.col("purchase_date"), F.col("is_end")
+        last_instant = day.cast("timestamp") + (DAY - MICROSECOND)
+        edge = F.when(is_end, F.least("until", last_instant)).otherwise(F.col("since") - MICROSECOND)
+        edges = (
+            self.orders.select(CLIENT, day)
+            .distinct()
+            .join(self._influence(), CLIENT)
+            .where(day.between(F.to_date("since"), F.to_date("until")))
+            .withColumn("is_end", F.explode(F.lit([False, True])))
+        )
 
+        def signed(name: str) -> Column:
+            return F.when(is_end, F.col(name)).otherwise(-F.col(name))
 
-def conversion_paths(traced: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
-    """Orders and revenue by the marketing channels that led to them, in the order of their first touch."""
-    orders, touchpoints = _touchpoints(traced, lookback)
-    steps = F.sort_array(F.collect_list(F.when(_is_marketing(), _oldest_first("first_touch"))))
-    path = F.when(F.size(steps) > 0, F.array_join(steps["channel"], " > ")).otherwise(DIRECT)
-    return (
-        touchpoints.groupBy("transaction_id", "revenue")
-        .agg(path.alias("path"))
-        .groupBy("path")
-        .agg(F.count("*").alias("orders"), money_sum("revenue").alias("revenue"))
-        .withColumn("order_share", F.col("orders") / orders.agg(F.count("*")).scalar())
-        .select("path", "orders", "order_share", "revenue")
-    )
-
+        sales = self.orders.withColumnRenamed("order_ts", "ts")
+        running = {"orders": row_count(), "revenue": total("revenue")}
+        return (
+            look_back(sales, edges, [CLIENT, "purchase_date"], edge, DAY, running)
+            .groupBy(day, "channel")
+            .agg(F.sum(signed("orders")).alias("orders"), money_sum(signed("revenue")).alias("revenue"))
+            .where(F.col("orders") > 0)
+        )
 
-def marketing_exposure(
-    orders: DataFrame, traced: DataFrame, lookback: timedelta = LOOKBACK, half_life: timedelta = DAY
-) -> DataFrame:
-    """The orders once per marketing channel, over its distinct touch times, with their decayed `weight`.
-
-    A touch at the time of the order weighs 1, and half as much for every `half_life` before it.
-    """
-
-    # Weights grow from the start of each lookback-long period, which keeps them finite. An order's range
-    # meets one even and one odd period, so their sums are kept apart and rescaled afterwards.
-    def in_even_period(moment: str) -> Column:
-        return time_slice(moment, lookback) == time_slice(moment, 2 * lookback)
-
-    def growth(moment: str) -> Column:
-        return F.pow(2.0, (F.unix_micros(moment) - time_slice(moment, lookback)) / micros(half_life))
-
-    weights = {
-        "even": total(F.when(in_even_period("ts"), growth("ts")).otherwise(0.0)),
-        "odd": total(F.when(in_even_period("ts"), 0.0).otherwise(growth("ts"))),
-    }
-    touches = traced.where(_is_marketing()).select(CLIENT, "channel", "ts").distinct()
-    even, odd, fade = F.col("even"), F.col("odd"), 0.5 ** (lookback / half_life)
-    weight = F.when(in_even_period("order_ts"), even + odd * fade).otherwise(odd + even * fade)
-    exposure = _per_order_and_channel(orders, touches, lookback, weights)
-    return exposure.withColumn("weight", weight / growth("order_ts")).drop("even", "odd")
-
-
-def multi_touch(traced: DataFrame, lookback: timedelta = LOOKBACK, half_life: timedelta = DAY) -> DataFrame:
-    """Each channel's revenue when orders are shared among their marketing touches by three rules.
-
-    Linear shares equally and decay by weight. Position gives 40% each to the first and the last touch
-    and 20% to those between. An order without marketing touches goes to direct.
-    """
-    orders = materialize(unique_orders(traced), "orders")
-    fallback = orders.withColumn("channel", F.lit(DIRECT))
-    rows = marketing_exposure(orders, traced, lookback, half_life).unionByName(fallback, allowMissingColumns=True)
-
-    order = Window.partitionBy("transaction_id")
-    opening, closing = _oldest_first("first_touch"), _oldest_first("last_touch")
-    rows = rows.withColumns(
-        {
-            "all_touches": F.sum("touches").over(order),
-            "all_weight": F.sum("weight").over(order),
-            "ends": (opening == F.min(F.when(_is_marketing(), opening)).over(order)).cast("int")
-            + (closing == F.max(closing).over(order)).cast("int"),
-        }
-    )
-    touches, all_touches, ends = F.col("touches"), F.col("all_touches"), F.col("ends")
-    linear = touches / all_touches
-    shares = {
-        "linear": linear,
-        "decay": F.col("weight") / F.col("all_weight"),
-        "position": F.when(all_touches > 2, 0.4 * ends + 0.2 * (touches - ends) / (all_touches - 2)).otherwise(
-            linear
-        ),
-    }
-    revenue = F.coalesce(F.col("revenue").cast("double"), F.lit(0.0))
-    credits = (
-        F.sum(revenue * F.coalesce(share, F.lit(1.0))).alias(f"{rule}_revenue") for rule, share in shares.items()
-    )
-    credited = rows.where(_is_marketing() | all_touches.isNull())
-    return credited.groupBy("channel").agg(F.count("*").alias("orders"), *credits)
+    def _influence(self) -> DataFrame:
+        """Per client and channel: disjoint periods, `since` to `until`, in which it would touch an order."""
+        until = F.col("last") + self.lookback
+        previous_until = F.lag(until).over(Window.partitionBy(CLIENT, "channel").orderBy("first"))
+        since = F.greatest("first", previous_until + MICROSECOND)
+        runs = channel_runs(self.touches, self.lookback)
+        return runs.select(CLIENT, "channel", since.alias("since"), until.alias("until"))

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import sort_key
 from shoptrail.session import shuffle_partitions
+from shoptrail.sources.scratch import materialize
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -20,6 +21,32 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def _repeated_hashes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    counts = rows.groupBy(F.xxhash64(*keys).alias("hash")).count()
+    return counts.where(F.col("count") > 1).select(F.bitwise_not("hash").alias("repeated_hash"))
+
+
+def _has_repeated_hash(keys: Sequence[str]) -> Column:
+    # The bits are flipped to give the counted hashes a shuffle of their own, as in `join_lookup`.
+    return F.bitwise_not(F.xxhash64(*keys)) == F.col("repeated_hash")
+
+
+def contested_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows that share their keys with another, and the rare ones that merely share a hash of them."""
+    return rows.join(_repeated_hashes(rows, keys), _has_repeated_hash(keys), "left_semi")
+
+
+def split_contested(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that are certainly alone with their keys, and the `contested_rows`.
+
+    Copies are rare, and finding them takes only a shuffle of hashes. So the costly comparison of whole
+    rows is left to the few that need it.
+    """
+    repeated = materialize(_repeated_hashes(rows, keys), "repeated-keys")
+    is_repeated = _has_repeated_hash(keys)
+    return rows.join(repeated, is_repeated, "left_anti"), rows.join(repeated, is_repeated, "left_semi")
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key: the `order` columns of its first row in that order (nulls last) and its row count, `copies`."""
     groups = rows.groupBy(*keys).agg(F.min(sort_key(*order)).alias("first"), F.count("*").alias("copies"))
@@ -52,7 +79,7 @@ def rank_descending(rows: DataFrame, value: str, name: str) -> DataFrame:
     band = F.floor(F.signum(amount) * F.log1p(F.abs(amount)) * 100)
     counts = rows.groupBy(value).count().withColumn("band", band)
 
-    def above(window):
+    def above(window: WindowSpec) -> Column:
         return F.sum("count").over(window) - F.col("count")
 
     bands = counts.groupBy("band").agg(F.sum("count").alias("count"))

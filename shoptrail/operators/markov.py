@@ -6,13 +6,13 @@ The input is `staging.trace_events`.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.channels import DIRECT
+from shoptrail.functions.channels import DIRECT, is_marketing
 from shoptrail.functions.events import CLIENT, PURCHASE, is_event
-from shoptrail.functions.times import HOUR, time_slice
+from shoptrail.functions.times import time_slice
 from shoptrail.operators.behaviour import session_views
 from shoptrail.operators.chains import MAX_HUBS, Chain
 from shoptrail.operators.keys import join_lookup
-from shoptrail.operators.timeline import consecutive_pairs
+from shoptrail.operators.timeline import SLICE, consecutive_pairs
 from shoptrail.sources.scratch import materialize
 
 
@@ -20,7 +20,6 @@ def _count_moves(steps: DataFrame, walk: list[str], state: str) -> DataFrame:
     """Pool the moves of all walks, whose steps say whether their walk `converted`."""
     return (
         consecutive_pairs(steps, [*walk, "converted"], ["ts", state])
-        .dropna(subset="this")
         .groupBy(
             F.col("this")[state].alias("state"),
             F.col("next")[state].alias("next"),
@@ -32,18 +31,20 @@ def _count_moves(steps: DataFrame, walk: list[str], state: str) -> DataFrame:
 
 def _journey_steps(traced: DataFrame) -> DataFrame:
     """Each client's distinct marketing touches up to its first purchase, or one direct touch if it has none."""
-    clients = traced.groupBy(CLIENT).agg(F.min(F.when(is_event(PURCHASE), F.col("ts"))).alias("bought_at"))
-    touches = traced.select(CLIENT, "ts", "channel").where(F.col("channel") != DIRECT).distinct()
-    marketing = materialize(
-        join_lookup(touches, clients.dropna(), [CLIENT], "left").where(
-            F.isnull("bought_at") | (F.col("ts") <= F.col("bought_at"))
+    ts, bought_at = F.col("ts"), F.col("bought_at")
+    touches = materialize(
+        traced.groupBy(CLIENT, "channel", F.when(is_marketing(), ts).alias("ts")).agg(
+            F.min(F.when(is_event(PURCHASE), ts)).alias("bought_at")
         ),
         "journeys",
     )
-    untouched = clients.join(marketing.select(CLIENT).distinct(), CLIENT, "left_anti")
-    direct = untouched.withColumns({"ts": F.timestamp_seconds(F.lit(0)), "channel": F.lit(DIRECT)})
+    clients = touches.groupBy(CLIENT).agg(F.min(ts).alias("ts"), F.min(bought_at).alias("bought_at"))
+    on_journey = ts.isNotNull() & (bought_at.isNull() | (ts <= bought_at))
+    buyers = clients.where(bought_at.isNotNull()).drop("ts")
+    marketing = join_lookup(touches.drop("bought_at"), buyers, [CLIENT], "left").where(on_journey)
+    direct = clients.where(~on_journey).withColumn("channel", F.lit(DIRECT))
     return marketing.unionByName(direct).withColumns(
-        {"converted": F.isnotnull("bought_at"), "slice": time_slice("ts", HOUR)}
+        {"converted": bought_at.isNotNull(), "slice": time_slice(ts, SLICE)}
     )
 
 

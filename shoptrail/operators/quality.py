@@ -9,10 +9,10 @@ from shoptrail.functions.agents import is_bot, is_monitored_bot
 from shoptrail.functions.events import CLIENT, PURCHASE, is_event, is_late, is_traceable, unified_client
 from shoptrail.functions.measures import money_sum
 from shoptrail.functions.payload import canonical_payload, has_invalid_payload, with_payload
-from shoptrail.functions.times import HOUR, SECOND, elapsed, time_slice
-from shoptrail.operators.keys import first_per_key, join_lookup
-from shoptrail.operators.staging import label_events, purchase_events
-from shoptrail.operators.timeline import consecutive_pairs
+from shoptrail.functions.times import SECOND, elapsed, time_slice
+from shoptrail.operators.keys import first_per_key, join_lookup, split_contested
+from shoptrail.operators.staging import computed_once, label_events, purchase_events
+from shoptrail.operators.timeline import SLICE, consecutive_pairs
 from shoptrail.operators.validation import EVENT_IDENTITY, Rules, client_activity
 from shoptrail.schemas import RECEIVED_EVENTS
 from shoptrail.sources.scratch import materialize
@@ -31,15 +31,17 @@ def with_broken_rules(events: DataFrame, now: datetime, rules: Rules = Rules())
         "invalid_revenue": rules.has_invalid_revenue(),
     }
     reasons = F.concat_ws(",", *(F.when(condition, name) for name, condition in broken.items()))
-    return with_payload(events).withColumn("reasons", reasons).drop("payload")
+    return computed_once(with_payload(events).withColumn("reasons", reasons).drop("payload"), "reasons")
 
 
 def deduplicate(events: DataFrame) -> DataFrame:
     """The first arrival of each event, whatever keys its copies carry, with their number as `copies`."""
     arrival = ("loaded_at", "pkey", "event_data", "page_url", "referrer", "user_agent")
-    compared = with_payload(events).withColumn("content", canonical_payload())
+    alone, contested = split_contested(events, EVENT_IDENTITY)
+    compared = with_payload(contested).withColumn("content", canonical_payload())
     firsts = first_per_key(compared, [*EVENT_IDENTITY, "content"], arrival)
-    return firsts.select(*RECEIVED_EVENTS.names, "copies")
+    names = (*RECEIVED_EVENTS.names, "copies")
+    return firsts.select(*names).unionByName(alone.withColumn("copies", F.lit(1)).select(*names))
 
 
 def counters_by_load_day(events: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -140,7 +142,7 @@ def out_of_order_arrivals(events: DataFrame) -> DataFrame:
         events.select(unified_client().alias(CLIENT), "loaded_at", "ts")
         .where(is_traceable())
         .distinct()
-        .withColumn("slice", time_slice("loaded_at", HOUR))
+        .withColumn("slice", time_slice("loaded_at", SLICE))
     )
     return (
         consecutive_pairs(arrivals, [CLIENT], ["loaded_at", "ts"])
@@ -188,8 +190,8 @@ def bot_agent_report(events: DataFrame) -> DataFrame:
 def repeated_transactions(staged: DataFrame) -> DataFrame:
     """The transaction ids reported more than once, with how their reports disagree."""
     return (
-        purchase_events(staged)
-        .dropna(subset="transaction_id")
+        computed_once(purchase_events(staged), "transaction_id")
+        .where(F.isnotnull("transaction_id"))
         .groupBy("transaction_id")
         .agg(
             F.count("*").alias("purchases"),

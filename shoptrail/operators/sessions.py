@@ -66,8 +66,8 @@ def session_pieces(
 ) -> DataFrame:
     """One row per key and slice with events: a piece of a session, with its bounds and measures."""
     return (
-        events.dropna(subset="ts")
-        .groupBy(*keys, time_slice("ts", gap).alias("slice"))
+        events.where(F.isnotnull("ts"))
+        .groupBy(time_slice("ts", gap).alias("slice"), *keys)
         .agg(*over_rows(_with_bounds(measures)))
     )
 
@@ -128,23 +128,24 @@ def tag_events(staged: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     Slices cannot split a flood of copies that share one instant. So of those read by one task, a lane,
     only the first is ordered with the rest of its slice; the others have a copy as their predecessor.
     """
-    piece = F.struct(CLIENT, "slice").alias("piece")
-    pieces = number_pieces(session_pieces(staged, {}, gap), gap).select(piece, "session_id", "previous_end")
+    # A stand-in for the client that is never null, so that the join and both windows share one shuffle.
+    owner = F.coalesce(F.concat(F.col(CLIENT), F.lit("+")), F.lit("")).alias("owner")
+    piece = ["slice", "owner"]
+    pieces = number_pieces(session_pieces(staged, {}, gap), gap).select("slice", owner, "session_id", "previous_end")
     events = (
-        staged.dropna(subset="ts")
-        .withColumn("slice", time_slice("ts", gap))
-        .select(piece, "pkey", "ts", F.spark_partition_id().alias("lane"))
-        .join(pieces, "piece")
+        staged.where(F.isnotnull("ts"))
+        .select(time_slice("ts", gap).alias("slice"), owner, CLIENT, "pkey", "ts", F.spark_partition_id().alias("lane"))
+        .join(pieces, piece)
     )
     ts, is_copy, order = F.col("ts"), F.col("is_copy"), ("ts", F.asc_nulls_last("pkey"))
-    in_lane = Window.partitionBy("piece", "lane").orderBy(*order)
-    in_piece = Window.partitionBy("piece", F.when(is_copy, F.col("lane"))).orderBy(*order)
+    in_lane = Window.partitionBy(*piece, "lane").orderBy(*order)
+    in_piece = Window.partitionBy(*piece, F.when(is_copy, F.col("lane"))).orderBy(*order)
     previous = F.when(is_copy, ts).otherwise(F.coalesce(F.lag(ts).over(in_piece), "previous_end"))
     return (
         events.withColumn("is_copy", F.lag(ts).over(in_lane).eqNullSafe(ts))
         .withColumn("prev_ts", previous)
         .withColumn("new_session_flag", F.when(ts <= F.col("prev_ts") + gap, 0).otherwise(1))
-        .select(f"piece.{CLIENT}", "pkey", "ts", "prev_ts", "new_session_flag", "session_id")
+        .select(CLIENT, "pkey", "ts", "prev_ts", "new_session_flag", "session_id")
     )
 
 

@@ -17,6 +17,16 @@ from shoptrail.schemas import MONEY, STAGED_EVENTS
 ChannelRule = Callable[[Column, Column, Column], Column]
 
 
+def computed_once(rows: DataFrame, *names: str) -> DataFrame:
+    """The same rows, with the named columns computed once however often later filters refer to them.
+
+    Spark pushes a filter below a projection by copying the projected expression into it, which here
+    would parse a payload several times. It does not push filters on the output of a generator.
+    """
+    others = [name for name in rows.columns if name not in names]
+    return rows.select(*others, F.inline(F.array(F.struct(*names))))
+
+
 def with_channels(events: DataFrame, **rules: ChannelRule) -> DataFrame:
     """Add a column per rule, which is given the payload's source, the page URL and the referrer."""
     sourced = with_payload(events, only=may_hold(SOURCE_PARAMETER))

@@ -5,116 +5,98 @@ a slice needs from the others is carried by one summary row per slice. So the la
 the rows of one slice, and nothing is ever joined to every event in its range.
 """
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.measures import Measures, over_pieces, over_rows
-from shoptrail.functions.times import HOUR, micros, time_slice
+from shoptrail.functions.measures import Measures, over_pieces, row_values
+from shoptrail.functions.times import MINUTE, SECOND, floor_to, micros
+
+SLICE = 15 * MINUTE
+
+# A point is a head at its own time, where it enters the lookback, and a tail where it leaves it.
+_HEAD, _PROBE, _TAIL = range(3)
 
 
 def consecutive_pairs(steps: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Pair each step with the next one of its key, as structs `this` and `next` of the `order` columns.
 
-    A key's first step also follows a null, and its last is followed by one. The steps must be distinct
-    and have a `slice` column that never decreases in `order`.
+    A key's last step is followed by a null. The steps must be distinct and have a `slice` column that
+    never decreases in `order`.
     """
-    steps = steps.select(*keys, "slice", F.struct(*order).alias("this"))
-    in_slice = Window.partitionBy(*keys, "slice").orderBy("this")
-    inner = steps.select(*keys, "this", F.lead("this").over(in_slice).alias("next")).dropna(subset="next")
-
-    across = Window.partitionBy(*keys).orderBy("slice")
-    ends = (
-        steps.groupBy(*keys, "slice")
-        .agg(F.min("this").alias("first"), F.max("this").alias("this"))
-        .withColumns({"next": F.lead("first").over(across), "opens": F.row_number().over(across) == 1})
+    step = F.struct(*order)
+    in_slice = Window.partitionBy("slice", *keys).orderBy(*order)
+    inner = steps.select(*keys, step.alias("this"), F.lead(step).over(in_slice).alias("next"))
+    outer = (
+        steps.groupBy("slice", *keys)
+        .agg(F.min(step).alias("first"), F.max(step).alias("this"))
+        .select(*keys, "this", F.lead("first").over(Window.partitionBy(*keys).orderBy("slice")).alias("next"))
     )
-    entering = F.struct(F.lit(None).alias("this"), F.col("first").alias("next"))
-    leaving = F.struct("this", "next")
-    outer = F.when(F.col("opens"), F.array(entering, leaving)).otherwise(F.array(leaving))
-    return inner.unionByName(ends.select(*keys, F.inline(outer)))
-
-
-def look_around(
-    points: DataFrame,
-    probes: DataFrame,
-    keys: Sequence[str],
-    measures: Measures,
-    slices_before: int | None = None,
-    slices_after: int | None = None,
-    width: timedelta = HOUR,
-) -> DataFrame:
-    """Give each probe the measures of its key's points up to its `ts` and from its `ts` on.
+    return inner.where(F.isnotnull("next")).unionByName(outer)
 
-    They are added as `<name>_before` and `<name>_after`, and both include points at exactly `ts`. They
-    cover the probe's own slice and so many whole slices beyond it; None means all. Keys and times must
-    not be null. Only the results that are selected afterwards are computed.
-    """
-    slice_of_ts = time_slice("ts", width)
-    carried = [name for name in probes.columns if name not in (*keys, "ts")]
-    line = (
-        points.groupBy(*keys, "ts")
-        .agg(*over_rows(measures))
-        .unionByName(probes.select(*keys, "ts", F.struct(*carried).alias("probe")), allowMissingColumns=True)
-        .repartition(*keys, slice_of_ts)
-        .withColumn("slice", slice_of_ts)
-    )
 
-    near, far, merged = [], [], []
-    for side, sign, reach in (("before", 1, slices_before), ("after", -1, slices_after)):
-        own_slice = Window.partitionBy(*keys, "slice").orderBy(F.asc("ts") if sign > 0 else F.desc("ts"))
-        furthest = Window.unboundedPreceding if reach is None else -reach * micros(width)
-        other_slices = Window.partitionBy(*keys).orderBy(sign * F.col("slice")).rangeBetween(furthest, -1)
-        for name, measure in measures.items():
-            result = f"{name}_{side}"
-            near.append(measure.aggregate(name).over(own_slice).alias(result))
-            if reach == 0:
-                merged.append(F.col(result))
-            else:
-                far.append(measure.aggregate(name).over(other_slices).alias(f"far_{result}"))
-                merged.append(measure.merge(F.col(result), F.col(f"far_{result}")).alias(result))
-
-    probed = line.select(*keys, "slice", "ts", "probe", *near).dropna(subset="probe")
-    summaries = (
-        line.groupBy(*keys, "slice")
-        .agg(F.count("probe").alias("probes"), *over_pieces(measures))
-        .select(*keys, "slice", "probes", *far)
-        .where(F.col("probes") > 0)
-    )
-    return probed.join(summaries, [*keys, "slice"]).select(*keys, "ts", "probe.*", *merged)
+def _heads_and_tails(points: DataFrame, reach: int) -> DataFrame:
+    at = F.col("at")
+    both = points.withColumn("role", F.explode(F.lit([_HEAD, _TAIL])))
+    return both.withColumn("at", F.when(F.col("role") == _TAIL, at + reach).otherwise(at))
 
 
-def at_offsets(rows: DataFrame, anchor: str, **offsets: timedelta) -> DataFrame:
-    """One probe per row and offset, with `ts` that long before `anchor` and `offset` naming it."""
-    probes = (
-        F.struct(F.lit(name).alias("offset"), (F.col(anchor) - length).alias("ts"))
-        for name, length in offsets.items()
+def _sweep(marks: DataFrame, probes: DataFrame, keys: Sequence[str], width: int, measures: Measures) -> DataFrame:
+    """Give each probe the measures of the heads up to it and the tails from it on, within its slice."""
+    role = F.col("role")
+    in_slice = Window.partitionBy("slice", *keys)
+    forwards, backwards = in_slice.orderBy("at"), in_slice.orderBy(F.desc("at"))
+    heads = {
+        f"head_{name}": measure.aggregate(F.when(role == _HEAD, F.col(name))).over(forwards)
+        for name, measure in measures.items()
+    }
+    tails = {f"tail_{name}": measure.aggregate(name).over(backwards) for name, measure in measures.items()}
+    merged = (
+        measure.merge(F.col(f"head_{name}"), F.col(f"tail_{name}")).alias(name) for name, measure in measures.items()
+    )
+    return (
+        marks.unionByName(probes.withColumn("role", F.lit(_PROBE)), allowMissingColumns=True)
+        .withColumn("slice", floor_to(F.col("at"), width))
+        .withColumns(heads)
+        .where(role != _HEAD)
+        .withColumns(tails)
+        .where(role == _PROBE)
+        .select(*probes.columns, *merged)
     )
-    return rows.select("*", F.inline(F.array(*probes)))
-
-
-def seen_at(offset: str, result: str) -> Column:
-    """A result of `look_around` on the probes of the named offset; null on the others."""
-    return F.when(F.col("offset") == offset, F.col(result))
 
 
 def look_back(
-    points: DataFrame, rows: DataFrame, keys: Sequence[str], anchor: str, length: timedelta, measures: Measures
+    points: DataFrame, rows: DataFrame, keys: Sequence[str], anchor: Column | str, length: timedelta, measures: Measures
 ) -> DataFrame:
-    """Give each of the distinct `rows` the measures of its key's points over `length` up to `anchor`.
+    """Add to each of `rows` the measures of its key's points whose `ts` is at most `length` before `anchor`.
 
-    Both ends are included, and a measure is null without points. The range is the tail of one slice,
-    some whole slices, and the head of another.
+    Both ends are included, and a measure is null without points. Keys and times must not be null. Both
+    inputs are read more than once, and a flood of equal points should be counted into one beforehand.
+
+    The range is the end of one slice, some whole slices, and the start of the anchor's own. The first
+    part is shifted by `length` into the anchor's slice, and the whole slices are summed up in one row
+    there, by the same method. So the work is linear in points plus rows, however many pairs they form.
     """
-    if length <= timedelta(0):
-        raise ValueError(f"a lookback must be positive, not {length}")
-    width = length if length % HOUR else HOUR
-    probes = at_offsets(rows, anchor, start=length, end=timedelta(0))
-    ends = look_around(points, probes, keys, measures, length // width - 1, 0, width)
-    pieces = {
-        name: F.coalesce(seen_at("start", f"{name}_after"), seen_at("end", f"{name}_before"))
-        for name in measures
-    }
-    return ends.withColumns(pieces).groupBy(*rows.columns).agg(*over_pieces(measures))
+    if length < SECOND:
+        raise ValueError(f"a lookback must last at least a second, not {length}")
+    reach = micros(length)
+    width = math.gcd(reach, micros(SLICE))
+    slice_start = floor_to(F.col("at"), width)
+    points = points.select(*keys, F.unix_micros("ts").alias("at"), *row_values(measures))
+    probes = rows.withColumn("at", F.unix_micros(anchor))
+    probed_slices = probes.select(*keys, slice_start.alias("start")).distinct()
+
+    # The whole slices are those that start strictly between `reach` before the probed slice and it.
+    summaries = points.groupBy(*keys, slice_start.alias("at")).agg(*over_pieces(measures))
+    just_before = probed_slices.withColumn("at", F.col("start") - 1)
+    whole = _sweep(_heads_and_tails(summaries, reach - 2), just_before, keys, reach - 2, measures)
+    marks = (
+        _heads_and_tails(points, reach)
+        .withColumn("start", slice_start)
+        .join(probed_slices, [*keys, "start"], "left_semi")
+        .unionByName(whole.withColumns({"at": F.col("start"), "role": F.lit(_HEAD)}))
+    )
+    return _sweep(marks.drop("start"), probes, keys, width, measures).drop("at")

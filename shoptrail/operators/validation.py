@@ -25,6 +25,7 @@ from shoptrail.functions.payload import (
     with_payload,
 )
 from shoptrail.functions.times import DAY, SECOND, micros, time_slice, utc
+from shoptrail.operators.keys import contested_rows
 from shoptrail.operators.staging import label_events
 
 STANDARD_BOT_REGEX = "|".join(BOT_WORDS)
@@ -126,10 +127,13 @@ def _row_totals(events: DataFrame, rules: Rules, now: datetime) -> DataFrame:
         "null_referrers": F.isnull("referrer"),
         "implausible_times": rules.has_implausible_time(now),
         "invalid_revenues": rules.has_invalid_revenue(),
+        "invalid_payloads": F.col("is_invalid"),
         "bots": rules.is_bot(),
     }
+    # Purchases are parsed apart, so that Spark parses no other payload unless validity is asked for.
+    checked = with_payload(events).withColumn("is_invalid", has_invalid_payload())
     by_name = (
-        with_payload(events, only=is_event(PURCHASE))
+        with_payload(checked, only=is_event(PURCHASE))
         .groupBy(F.when(rules.has_unknown_name(), F.col("event_name")).alias("unknown_name"))
         .agg(F.min("ts").alias("earliest"), F.max("ts").alias("latest"), *_counts(**counters))
     )
@@ -143,19 +147,14 @@ def _row_totals(events: DataFrame, rules: Rules, now: datetime) -> DataFrame:
 
 def _content_totals(events: DataFrame, rules: Rules, now: datetime) -> DataFrame:
     copies = (
-        with_payload(events)
-        .select(*EVENT_IDENTITY, canonical_payload().alias("content"), has_invalid_payload().alias("invalid"))
-        .groupBy(*EVENT_IDENTITY, "content", "invalid")
+        with_payload(contested_rows(events, EVENT_IDENTITY))
+        .groupBy(*EVENT_IDENTITY, canonical_payload().alias("content"))
         .count()
     )
     repeated = F.sum(F.when(F.col("count") > 1, F.col("count")))
     return copies.agg(F.coalesce(repeated, F.lit(0)).alias("repeated_rows"))
 
 
-def _payload_totals(events: DataFrame, rules: Rules, now: datetime) -> DataFrame:
-    return with_payload(events).agg(*_counts(invalid_payloads=has_invalid_payload()))
-
-
 def _revenue_totals(events: DataFrame, rules: Rules, now: datetime) -> DataFrame:
     day, revenue = F.col("event_date"), F.col("revenue")
     days = label_events(events).where(is_event(PURCHASE)).groupBy(day).agg(F.sum(revenue).alias("revenue"))
@@ -244,7 +243,7 @@ def _checks(rules: Rules, now: datetime) -> dict[str, _Check]:
             ),
             span > micros(rules.max_span),
         ),
-        "invalid_json": always(_payload_totals, "Format Check", "Invalid JSON in event_data", "invalid_payloads"),
+        "invalid_json": always(_row_totals, "Format Check", "Invalid JSON in event_data", "invalid_payloads"),
         "unknown_event_names": always(_row_totals, "Constraint Check", "Invalid event_names", "unknown_names"),
         "invalid_revenue": always(
             _row_totals, "Constraint Check", f"Invalid revenues (<= {rules.revenue_threshold})", "invalid_revenues"

@@ -74,19 +74,18 @@ def admit_events(batch: DataFrame, events: Table, quarantine: Table, order: Sequ
         return
     batch = batch.select("pkey", *order)
     returning = batch.limit(0)
-    if not events.read().isEmpty():
+    if events.exists():
         known = events.read().select("pkey").join(batch.select("pkey").distinct(), "pkey", "left_semi")
         known = materialize(known, "known-keys")
         returning = join_lookup(batch, known, ["pkey"], "left_semi")
         batch = join_lookup(batch, known, ["pkey"], "left_anti")
-    rejected = ingest.rejected_rows(batch, order).unionByName(returning.withColumn("reason", F.lit("known_key")))
-    quarantine.append(rejected, label)
-    events.append(ingest.admitted_rows(batch, order).withColumn("event_date", F.to_date("ts")), label)
+    admitted, rejected = ingest.split_by_key(batch, order)
+    quarantine.append(rejected.unionByName(returning.withColumn("reason", F.lit("known_key"))), label)
+    events.append(admitted.withColumn("event_date", F.to_date("ts")), label)
 
 
 def load_landed(landed: DataFrame, events: Table, quarantine: Table, label: str) -> None:
     """Type an all-text landing table and admit it to `events`, which is created if absent."""
-    events.create()
     admit_events(ingest.typed_events(landed), events, quarantine, ingest.TIME_ORDER, label)
 
 

@@ -26,8 +26,9 @@ def refresh_staging(table: Table, events: DataFrame, view: str = STAGING_VIEW) -
     if staged_until is not None:
         events = events.where(F.col("loaded_at") > F.timestamp_micros(F.lit(staged_until)))
     table.append(label_events(events))
-    table.read().select(*STAGED_EVENTS.names).createOrReplaceTempView(view)
-    return table.spark.table(view)
+    staged = table.read().select(*STAGED_EVENTS.names)
+    staged.createOrReplaceTempView(view)
+    return staged
 
 
 def replace_client_sessions(table: Table, staged: DataFrame, days: Sequence[date]) -> None:

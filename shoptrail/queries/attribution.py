@@ -1,13 +1,14 @@
 """Attribution: the stored table and its upserts, and reports on the journeys that lead to orders."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.functions.times import DAY, day_range
-from shoptrail.operators import journeys, markov
-from shoptrail.operators.attribution import attribute
+from shoptrail.operators import clicks, journeys, markov
+from shoptrail.operators.attribution import LOOKBACK, attribute
 from shoptrail.operators.identity import linked_persons
+from shoptrail.operators.multi_touch import multi_touch
 from shoptrail.operators.staging import stage_events, trace_events
 from shoptrail.plans.refreshing import refresh_attribution
 from shoptrail.queries import FIRST_DAY, LAST_DAY, RUN_DATE
@@ -16,6 +17,10 @@ from shoptrail.sources.datasets import raw_events, working_copy
 from shoptrail.sources.scratch import scratch_table
 
 
+def _journeys(spark: SparkSession, data_dir: str, lookback: timedelta = LOOKBACK) -> journeys.Journeys:
+    return journeys.Journeys.of(trace_events(raw_events(spark, data_dir)), lookback)
+
+
 def attribution_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit the purchases of every day to a first and a last channel, and store them by day."""
     table = scratch_table(spark, "attribution", ATTRIBUTION, "purchase_date")
@@ -44,38 +49,38 @@ def unique_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_touchpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the channels that touched each order's buyer in the week before it, how often and when."""
-    return journeys.order_touchpoints(trace_events(raw_events(spark, data_dir)))
+    return clicks.order_touchpoints(_journeys(spark, data_dir))
 
 
 def attribution_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit each order to its first, last and last non-direct channel in time."""
-    return journeys.attribute_by_time(trace_events(raw_events(spark, data_dir)))
+    return clicks.attribute_by_time(_journeys(spark, data_dir))
 
 
 def channel_first_vs_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare per day what each channel earns as first click, as last click and as an assist."""
-    return journeys.first_versus_last(trace_events(raw_events(spark, data_dir)))
+    return clicks.first_versus_last(_journeys(spark, data_dir))
 
 
 def attribution_multi_touch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share order revenue among channels by linear, time-decay and position-based rules."""
-    return journeys.multi_touch(trace_events(raw_events(spark, data_dir)))
+    return multi_touch(_journeys(spark, data_dir))
 
 
 def attribution_lookback_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how first-click revenue shifts with lookbacks from one day to thirty."""
-    return journeys.lookback_sensitivity(trace_events(raw_events(spark, data_dir)))
+    return clicks.lookback_sensitivity(_journeys(spark, data_dir, max(clicks.LOOKBACK_DAYS) * DAY))
 
 
 def conversion_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count orders and revenue by the sequence of channels through which the buyer came."""
-    return journeys.conversion_paths(trace_events(raw_events(spark, data_dir)))
+    return clicks.conversion_paths(_journeys(spark, data_dir))
 
 
 def stitched_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each order's first click over all ids of its buyer, which a replaced id would hide."""
     events = raw_events(spark, data_dir)
-    return journeys.stitched_attribution(trace_events(events), linked_persons(events))
+    return clicks.stitched_attribution(trace_events(events), linked_persons(events))
 
 
 def markov_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from shoptrail.queries import (
     attribution,
     behaviour,
     loading,
+    models,
     monitoring,
     quality,
     sessions,
@@ -20,7 +21,19 @@ from shoptrail.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-AREAS = (loading, validation, quality, staging, sessions, attribution, monitoring, behaviour, summaries, streams)
+AREAS = (
+    loading,
+    validation,
+    quality,
+    staging,
+    sessions,
+    attribution,
+    monitoring,
+    behaviour,
+    summaries,
+    models,
+    streams,
+)
 
 QUERIES: dict[str, Query] = {
     name: function

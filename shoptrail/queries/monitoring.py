@@ -12,7 +12,6 @@ from shoptrail.plans.daily import day_before, run_daily, run_first_load, run_sum
 from shoptrail.plans.refreshing import log_health
 from shoptrail.plans.warehouse import Warehouse
 from shoptrail.queries import FIRST_DAY, LAST_DAY, NOW
-from shoptrail.session import run_together
 from shoptrail.sources.archive import restore_extracts
 from shoptrail.sources.datasets import raw_events, read_dataset, working_copy
 from shoptrail.sources.scratch import scratch_folder
@@ -52,12 +51,9 @@ def daily_run(spark: SparkSession, data_dir: str, now: datetime = NOW, root: str
     Tables that are missing there start from the stored ones in the data folder.
     """
     tables = Warehouse(spark, root or scratch_folder(spark, "warehouse"))
-    run_together(
-        spark,
-        lambda: tables.sessions.create(read_dataset(spark, data_dir, "stored_sessions")),
-        lambda: tables.attribution.create(read_dataset(spark, data_dir, "stored_attribution")),
-        lambda: tables.health.create(read_dataset(spark, data_dir, "health_log")),
-    )
+    tables.sessions.starts_from = read_dataset(spark, data_dir, "stored_sessions")
+    tables.attribution.starts_from = read_dataset(spark, data_dir, "stored_attribution")
+    tables.health.starts_from = read_dataset(spark, data_dir, "health_log")
     run_daily(raw_events(spark, data_dir), tables, now)
     return run_summary(tables, day_before(now))
 

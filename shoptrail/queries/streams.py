@@ -8,7 +8,7 @@ from shoptrail import schemas
 from shoptrail.sources.datasets import raw_events, read_dataset
 from shoptrail.sources.scratch import scratch_folder, scratch_table
 from shoptrail.streaming import loading
-from shoptrail.streaming.arrivals import Job, replay_events, replay_extracts
+from shoptrail.streaming.arrivals import Job, LiveTable, replay_events, replay_extracts
 from shoptrail.streaming.attribution import LiveAttribution
 from shoptrail.streaming.monitors import ClientBursts, DailyHealth, QualityAlerts
 from shoptrail.streaming.visits import AbandonedCheckouts, LiveSessions
@@ -18,9 +18,9 @@ def _replay(spark: SparkSession, data_dir: str, job: Job) -> None:
     replay_events(raw_events(spark, data_dir), job, scratch_folder(spark, "replay"))
 
 
-def _after_replay(spark: SparkSession, data_dir: str, live_table: type) -> DataFrame:
+def _after_replay(spark: SparkSession, data_dir: str, live_table: type[LiveTable]) -> DataFrame:
     table = live_table(spark, scratch_folder(spark, "live"))
-    _replay(spark, data_dir, table.follow)
+    replay_events(raw_events(spark, data_dir).select(*table.INPUT), table.follow, scratch_folder(spark, "replay"))
     return table.read()
 
 

@@ -1,4 +1,4 @@
-"""The Spark session, and the settings that results depend on."""
+"""The Spark session, and the settings that results and speed depend on."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -6,31 +6,48 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# Results depend on these, so they are always set.
+REQUIRED_SETTINGS = {
     # Days and hours are those of UTC everywhere.
     "spark.sql.session.timeZone": "UTC",
     # CSV headers that differ only in case are different columns.
     "spark.sql.caseSensitive": "true",
     # A payload that repeats a key is valid, and the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Unlike the default INT96, this type has statistics, so time filters skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+# These only affect speed, so they give way to a value that the session already has.
+TUNING = {
     # A hot join key is split among tasks even where that costs a further shuffle.
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A join whose lookup side is measured to fit in memory, partition by partition, sorts nothing.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A task writes the few days that it holds side by side, and only sorts its rows if there are more.
+    "spark.sql.maxConcurrentOutputFileWriters": "24",
+    # Unlike the default INT96, this type has statistics, so time filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Only ASCII words are matched in any case, and ICU's tables take seconds to load in every executor.
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply `SETTINGS` to a session. Call it once before using the library with a session of your own."""
-    for name, value in SETTINGS.items():
+    """Apply the library's settings. Call it once before using the library with a session of your own."""
+    for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    for name, value in TUNING.items():
+        spark.conf.set(name, spark.conf.get(name, value))
     return spark
 
 
 def start_session(options: dict[str, str] | None = None) -> SparkSession:
     """Start a configured session. Master, memory and partition counts come from `options` or the cluster."""
-    defaults = {"spark.app.name": "shoptrail", "spark.ui.enabled": "false"}
+    defaults = {
+        "spark.app.name": "shoptrail",
+        "spark.ui.enabled": "false",
+        # Recording the Python call site of every expression costs more than building the expression.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
     return configure(SparkSession.builder.config(map=defaults | (options or {})).getOrCreate())
 
 

@@ -7,6 +7,8 @@ parts that each start with its header, and the folder of a part says which extra
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.sources.scratch import materialize
+
 _RESTORED = r"/extract=([\d-]+)_\d+_([^/]*)/[^/]*$"
 _DAY_IN_NAME = r"(\d{8})[^/]*$"
 
@@ -14,26 +16,20 @@ _DAY_IN_NAME = r"(\d{8})[^/]*$"
 def restore_extracts(records: DataFrame, folder: str, records_per_part: int = 200_000) -> None:
     """Write archived records into the new `folder` as CSV files, in the order of their record numbers."""
     records = records.withColumn("part", F.abs(F.expr(f"record_no DIV {records_per_part:d}")))
-    record = F.struct("record_no", "file_date", "record_text")
-    headers = (
-        records.groupBy("file_path", "part")
-        .agg(F.min(record).alias("first"))
-        .select("file_path", "part", F.min("first").over(Window.partitionBy("file_path")).alias("header"))
-        .select("file_path", "part", "header.*", F.lit(True).alias("is_header"))
-    )
-    in_part = Window.partitionBy("file_path", "part").orderBy("record_no")
     # '~' stands for '%', which folder names and URIs would each escape once more.
     safe_path = F.translate(F.replace(F.url_encode("file_path"), F.lit("*"), F.lit("%2A")), "%", "~")
-    (
-        headers.unionByName(records.withColumn("is_header", F.lit(False)))
-        .withColumn("header", F.first(F.struct("record_no", "file_date")).over(in_part))
-        .where(F.col("is_header") | (F.col("record_no") > F.col("header.record_no")))
-        .withColumn("extract", F.concat_ws("_", "header.file_date", "part", safe_path))
-        .sortWithinPartitions("extract", "record_no")
-        .select("record_text", "extract")
-        .write.partitionBy("extract")
-        .text(folder)
+    parts = materialize(
+        records.groupBy("file_path", "part")
+        .agg(F.min(F.struct("record_no", "file_date", "record_text")).alias("header"))
+        .withColumn("header", F.min("header").over(Window.partitionBy("file_path")))
+        .withColumn("extract", F.concat_ws("_", "header.file_date", "part", safe_path)),
+        "extract-parts",
     )
+    line = ["extract", "record_no", "record_text"]
+    bodies = records.join(parts, ["file_path", "part"]).where(F.col("record_no") > F.col("header.record_no"))
+    lines = parts.select("extract", "header.*").select(line).unionByName(bodies.select(line))
+    in_order = lines.repartition("extract").sortWithinPartitions("extract", "record_no")
+    in_order.drop("record_no").write.partitionBy("extract").option("maxRecordsPerFile", 0).text(folder)
 
 
 def extract_path(uri: Column) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail import schemas
 from shoptrail.session import configure
-from shoptrail.sources.scratch import scratch_table
+from shoptrail.sources.scratch import scratch_folder
 from shoptrail.sources.tables import Table
 
 DATASETS = {
@@ -29,6 +29,4 @@ def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def working_copy(spark: SparkSession, data_dir: str, name: str) -> Table:
     """A new table that starts from a data set, for a job to update while the data folder stays as it is."""
-    table = scratch_table(spark, name, DATASETS[name])
-    table.create(read_dataset(spark, data_dir, name))
-    return table
+    return Table(spark, scratch_folder(spark, name), DATASETS[name], starts_from=read_dataset(spark, data_dir, name))

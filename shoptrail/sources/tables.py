@@ -35,35 +35,39 @@ class Table:
 
     A write may carry a label, such as the day or micro-batch it applies. A write whose label is already
     committed is skipped, so a restarted job never applies a step twice.
+
+    A table that is absent holds the rows of `starts_from`, or none, and its first write creates it.
     """
 
     spark: SparkSession
     path: str
     schema: StructType | None = None
     partition_by: Sequence[str] = ()
+    starts_from: DataFrame | None = None
 
     def exists(self) -> bool:
-        return bool(self._commits())
+        return self.starts_from is not None or bool(self._commits())
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has been committed."""
         return bool(label) and any(commit.label == label for commit in self._commits())
 
-    def create(self, rows: DataFrame | None = None) -> None:
-        """Create the table, empty or starting from `rows`, unless it exists."""
-        if not self.exists():
-            self.replace(self._no_rows() if rows is None else rows, "created")
-
     def replace(self, rows: DataFrame, label: str = "") -> None:
         self._commit(rows, "replace", label)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
+        if self.starts_from is not None and not self._commits():
+            self.replace(self.starts_from)
         self._commit(rows, "append", label)
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows."""
         return self._scan(self._live_commits()).drop("commit")
 
+    def written_under(self, label: str) -> DataFrame:
+        """The rows of the write with this label."""
+        return self._scan([commit for commit in self._commits() if commit.label == label]).drop("commit")
+
     def folders(self) -> list[str]:
         """The folders that hold the current rows. All others under `path` may be expired."""
         return [self._folder(commit) for commit in self._live_commits()]
@@ -103,12 +107,14 @@ class Table:
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         if not commits:
-            return self._no_rows().withColumn("commit", F.lit(""))
+            return self._initial_rows().withColumn("commit", F.lit(""))
         folders = [self._folder(commit) for commit in commits]
         rows = self._reader().load(folders, schema=self.schema, basePath=self.path)
         return rows if self.schema is None else rows.select(*self.schema.names, *{"commit"} & set(rows.columns))
 
-    def _no_rows(self) -> DataFrame:
+    def _initial_rows(self) -> DataFrame:
+        if self.starts_from is not None:
+            return self.starts_from
         if self.schema is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)

@@ -6,6 +6,7 @@ A job takes a stream and returns a `DataStreamWriter`, so its caller chooses the
 from collections.abc import Callable
 from datetime import timedelta
 from itertools import pairwise
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,20 @@ MAX_CLOCK_SKEW = DAY
 Job = Callable[[DataFrame], DataStreamWriter]
 
 
+class LiveTable(Protocol):
+    """A table under `path` that a streaming job keeps current from the `INPUT` columns of raw events."""
+
+    INPUT: tuple[str, ...]
+
+    def __init__(self, spark: SparkSession, path: str): ...
+
+    def follow(self, arrivals: DataFrame) -> DataStreamWriter:
+        """The job that updates the table."""
+
+    def read(self) -> DataFrame:
+        """The table as of the last finished batch."""
+
+
 def arriving_events(spark: SparkSession, folder: str) -> DataFrame:
     """The raw events of the Parquet files that appear in `folder`."""
     return spark.readStream.schema(RECEIVED_EVENTS).parquet(folder)
@@ -63,7 +78,7 @@ def for_each_batch(stream: DataFrame, step: Callable[[DataFrame, str], None], ca
 
     def run(batch: DataFrame, number: int) -> None:
         # A stream runs in a copy of the session, in which Spark may have switched adaptive execution off.
-        configure(batch.sparkSession)
+        configure(batch.sparkSession).conf.set("spark.sql.adaptive.enabled", "true")
         try:
             step(batch.persist() if cache else batch, f"batch-{number}")
         finally:

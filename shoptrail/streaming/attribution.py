@@ -1,18 +1,25 @@
 """The attribution table, kept current as purchases and touches arrive, however late."""
 
-import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shoptrail.functions.events import CLIENT, PURCHASE, is_event, is_traceable
-from shoptrail.functions.times import DAY
-from shoptrail.operators.attribution import LOOKBACK, credit_purchases, latest_per_transaction, pool_purchases
+from shoptrail.functions.events import CLIENT, is_traceable
+from shoptrail.functions.times import micros, time_slice
+from shoptrail.operators.attribution import (
+    LOOKBACK,
+    channel_runs,
+    credit_purchases,
+    distinct_purchases,
+    latest_per_transaction,
+    pool_purchases,
+)
 from shoptrail.operators.keys import join_lookup
-from shoptrail.operators.staging import label_events, purchase_events
-from shoptrail.schemas import ATTRIBUTION, DATE, STAGED_EVENTS, columns, without
+from shoptrail.operators.staging import label_events
+from shoptrail.schemas import ATTRIBUTION, COUNT, DATE, MONEY, TEXT, TIME, columns
+from shoptrail.session import run_together
 from shoptrail.sources.scratch import materialize
 from shoptrail.sources.tables import KeyedTable, Table
 from shoptrail.streaming.arrivals import for_each_batch
@@ -21,53 +28,56 @@ from shoptrail.streaming.arrivals import for_each_batch
 class LiveAttribution:
     """One row per transaction id, revised whenever a late touch or a resent purchase concerns it.
 
-    No event is too late, so the touches are kept in a table by day rather than in streaming state. A batch
-    credits again only the purchases that its own events can touch, and reads only the days they need.
+    No event is too late, so the past is kept in tables rather than in streaming state: the purchases, and
+    the touches condensed to `channel_runs`. A batch credits again only the purchases that its own events
+    can touch, and reads only the periods they need.
     """
 
-    _TOUCHES = without(STAGED_EVENTS, "pkey", "user_agent", "device")
+    INPUT = ("client_id", "clientid", "ts", "event_name", "event_data", "page_url", "referrer", "loaded_at")
+
+    _RUNS = columns(unified_client=TEXT, channel=TEXT, first=TIME, last=TIME, period=COUNT)
+    _PURCHASES = columns(unified_client=TEXT, ts=TIME, transaction_id=TEXT, revenue=MONEY, period=COUNT)
+    _TRANSACTIONS = columns(*ATTRIBUTION, latest_date=DATE)
 
     def __init__(self, spark: SparkSession, path: str, lookback: timedelta = LOOKBACK):
-        self._touches = Table(spark, f"{path}/touches", self._TOUCHES, ["event_date"])
-        self._transactions = KeyedTable(
-            spark, f"{path}/transactions", columns(*ATTRIBUTION, latest_date=DATE), key=["transaction_id"]
-        )
+        self._runs = Table(spark, f"{path}/runs", self._RUNS, ["period"])
+        self._purchases = Table(spark, f"{path}/purchases", self._PURCHASES, ["period"])
+        self._transactions = KeyedTable(spark, f"{path}/transactions", self._TRANSACTIONS, key=["transaction_id"])
         self._lookback = lookback
 
     def follow(self, arrivals: DataFrame) -> DataStreamWriter:
-        touches = label_events(arrivals).where(is_traceable())
-        touches = touches.withColumn("event_data", F.when(is_event(PURCHASE), F.col("event_data")))
-        return for_each_batch(touches.select(*self._TOUCHES.names), self._absorb, cache=True)
+        return for_each_batch(arrivals, self._absorb)
 
     def read(self) -> DataFrame:
         return self._transactions.read().drop("latest_date")
 
     def _absorb(self, batch: DataFrame, label: str) -> None:
-        self._touches.append(batch, label)
-        days = [day for (day,) in batch.select(F.unix_date("event_date")).distinct().collect()]
-        if days and not self._transactions.has(label):
-            credited = materialize(self._credit_again(batch, days), "credited")
-            self._transactions.upsert(self._merged_with_stored(credited), label)
-
-    def _credit_again(self, batch: DataFrame, days: list[int]) -> DataFrame:
-        """Attribution rows for the purchases, old or new, that an event of the batch may touch."""
-        reach = math.ceil(self._lookback / DAY)
-        spans = batch.groupBy(CLIENT).agg(F.min("ts").alias("since"), F.max("ts").alias("until"))
-
-        def history(offsets: range) -> DataFrame:
-            wanted = sorted({day + offset for day in days for offset in offsets})
-            return join_lookup(self._touches.read().where(F.unix_date("event_date").isin(wanted)), spans, [CLIENT])
-
-        purchases = purchase_events(history(range(reach + 1)))
-        purchases = purchases.where(F.col("ts").between(F.col("since"), F.col("until") + self._lookback))
-        return credit_purchases(purchases, history(range(-reach, reach + 1)), self._lookback)
-
-    def _merged_with_stored(self, credited: DataFrame) -> DataFrame:
-        """The new rows of the credited transactions.
-
-        Touches only ever accumulate, so a stored row can be pooled with the new ones like any other. It
-        takes part under both of its dates, which keeps its first date and its latest credit.
-        """
-        stored = self._transactions.read(keys=credited.select("transaction_id"))
+        events = label_events(batch).where(is_traceable())
+        purchases = distinct_purchases(events).withColumn("period", time_slice("ts", self._lookback))
+        run_together(
+            batch.sparkSession,
+            lambda: self._runs.append(channel_runs(events, self._lookback), label),
+            lambda: self._purchases.append(purchases, label),
+        )
+        if not self._transactions.has(label):
+            self._transactions.upsert(self._revised_by(self._runs.written_under(label)), label)
+
+    def _revised_by(self, new_runs: DataFrame) -> DataFrame:
+        """The new rows of the transactions with a purchase, old or new, that one of the runs may touch."""
+        periods = [period for (period,) in new_runs.select("period").distinct().collect()]
+
+        def nearby(table: Table, *steps: int) -> DataFrame:
+            wanted = {period + step * micros(self._lookback) for period in periods for step in steps}
+            return table.read().where(F.col("period").isin(sorted(wanted)))
+
+        spans = new_runs.groupBy(CLIENT).agg(F.min("first").alias("since"), F.max("last").alias("until"))
+        purchases = join_lookup(nearby(self._purchases, 0, 1).where(F.isnotnull("transaction_id")), spans, [CLIENT])
+        is_touched = F.col("ts").between(F.col("since"), F.col("until") + self._lookback)
+        touched = materialize(purchases.where(is_touched).drop("since", "until", "period"), "touched-purchases")
+        credited = credit_purchases(touched, nearby(self._runs, -1, 0, 1), self._lookback)
+
+        # Touches only ever accumulate, so a stored row can be pooled with the new ones like any other. It
+        # takes part under both of its dates, which keeps its first date and its latest credit.
+        stored = self._transactions.read(keys=touched.select("transaction_id").distinct())
         stored = stored.withColumn("purchase_date", F.explode(F.array("purchase_date", "latest_date")))
         return latest_per_transaction(pool_purchases(credited.unionByName(stored.drop("latest_date"))))

@@ -27,6 +27,7 @@ def _interval(length: timedelta) -> str:
 class DailyHealth:
     """Volume, latest time, raw revenue and bot share per day. No event is too late to update its day."""
 
+    INPUT = ("ts", "event_name", "event_data", "user_agent", "loaded_at")
     SCHEMA = without(HEALTH_LOG, "daily_revenue", "purchase_count", "data_age_hours", "reconciliation_diff")
 
     def __init__(self, spark: SparkSession, path: str):
@@ -45,6 +46,7 @@ class QualityAlerts:
     An alert is withdrawn if the rest of its hour brings the share back down.
     """
 
+    INPUT = ("client_id", "clientid", "ts", "event_name", "referrer", "user_agent", "loaded_at")
     SCHEMA = columns(hour_start=TIME, check_name=TEXT, events=COUNT, offending=COUNT, share=REAL, firing=FLAG)
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = Rules(), max_delay: timedelta = 6 * HOUR):
@@ -61,7 +63,9 @@ class QualityAlerts:
             "bot_traffic": (self._rules.is_bot(), self._rules.max_bot_share),
         }
         results = (
-            F.struct(F.lit(name).alias("check_name"), F.count_if(offends).alias("offending"), F.lit(limit).alias("limit"))
+            F.struct(
+                F.lit(name).alias("check_name"), F.count_if(offends).alias("offending"), F.lit(limit).alias("limit")
+            )
             for name, (offends, limit) in checks.items()
         )
         hours = (
@@ -81,6 +85,7 @@ class QualityAlerts:
 class ClientBursts:
     """The half-overlapping windows of event time in which a client sent more than `max_events` events."""
 
+    INPUT = ("client_id", "clientid", "ts", "user_agent", "loaded_at")
     SCHEMA = columns(unified_client=TEXT, window_start=TIME, events=COUNT, declared_bot=FLAG)
 
     def __init__(self, spark: SparkSession, path: str, max_events: int = 10, window: timedelta = 10 * MINUTE):

@@ -13,11 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail.functions.events import CHECKOUT_START, CLIENT, PURCHASE, is_event
-from shoptrail.functions.measures import smallest
-from shoptrail.functions.times import MINUTE
+from shoptrail.functions.times import MINUTE, micros, time_slice
 from shoptrail.operators.sessions import SESSION_GAP, merge_pieces, session_pieces, table_measures
 from shoptrail.operators.staging import label_events
-from shoptrail.operators.timeline import look_around
 from shoptrail.schemas import RECEIVED_EVENTS, SESSIONS, TEXT, TIME, columns, without
 from shoptrail.session import run_together
 from shoptrail.sources.tables import SettlingTable, Table
@@ -30,18 +28,20 @@ class LiveSessions:
     Events without a client, or whose time is missing or far from their arrival, go to `set_aside`.
     """
 
+    INPUT = tuple(RECEIVED_EVENTS.names)
+
     def __init__(self, spark: SparkSession, path: str, gap: timedelta = SESSION_GAP):
         self._sessions = SettlingTable(spark, f"{path}/sessions", without(SESSIONS, "session_id"))
         self.set_aside = Table(spark, f"{path}/set_aside", RECEIVED_EVENTS)
         self._gap = gap
 
     def follow(self, arrivals: DataFrame) -> DataStreamWriter:
-        return for_each_batch(arrivals, self.absorb)
+        return for_each_batch(arrivals, self._absorb)
 
     def read(self) -> DataFrame:
         return self._sessions.read()
 
-    def absorb(self, batch: DataFrame, label: str) -> None:
+    def _absorb(self, batch: DataFrame, label: str) -> None:
         events = label_events(batch)
         run_together(
             batch.sparkSession,
@@ -66,6 +66,8 @@ class AbandonedCheckouts:
     Checkouts that are still waiting are included, and are withdrawn if their purchase turns up.
     """
 
+    INPUT = ("client_id", "clientid", "ts", "event_name", "loaded_at")
+
     _SIGNALS = columns(unified_client=TEXT, ts=TIME, event_name=TEXT, loaded_at=TIME)
 
     def __init__(self, spark: SparkSession, path: str, patience: timedelta = 30 * MINUTE):
@@ -91,11 +93,23 @@ class AbandonedCheckouts:
             .agg(F.min("loaded_at").alias("loaded_at"))
         )
         checkouts, purchases = signals.where(is_event(CHECKOUT_START)), signals.where(is_event(PURCHASE))
-        deadline = F.col("ts") + self._patience
-        unpaid = (
-            look_around(purchases, checkouts, [CLIENT], {"purchase": smallest("ts")})
-            .where(F.isnull("purchase_after") | (F.col("purchase_after") > deadline))
-            .select(*self._SIGNALS.names, (deadline >= earliest_to_come).alias("is_open"))
-        )
-        remembered = purchases.where(F.col("ts") >= earliest_to_come).withColumn("is_open", F.lit(True))
+        ts, deadline = F.col("ts"), F.col("ts") + self._patience
+        unpaid = self._unpaid(checkouts, purchases).withColumn("is_open", deadline >= earliest_to_come)
+        remembered = purchases.where(ts >= earliest_to_come).withColumn("is_open", F.lit(True))
         self._signals.append(unpaid.unionByName(remembered), label)
+
+    def _unpaid(self, checkouts: DataFrame, purchases: DataFrame) -> DataFrame:
+        """With slices as long as the patience, only two purchases can decide whether a checkout is paid.
+
+        They are the last of its own slice and the first of the next.
+        """
+        ts, own_slice = F.col("ts"), time_slice("ts", self._patience)
+        is_own = F.col("slice") == own_slice
+        deciding = (
+            purchases.withColumn("slice", F.explode(F.array(own_slice, own_slice - micros(self._patience))))
+            .groupBy(CLIENT, "slice")
+            .agg(F.max(F.when(is_own, ts)).alias("last"), F.min(F.when(~is_own, ts)).alias("next"))
+        )
+        is_paid = (F.col("last") >= ts) | (F.col("next") <= ts + self._patience)
+        compared = checkouts.withColumn("slice", own_slice).join(deciding, [CLIENT, "slice"], "left")
+        return compared.where(~is_paid.eqNullSafe(True)).select(*checkouts.columns)
