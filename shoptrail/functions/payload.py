@@ -48,8 +48,7 @@ def _without_exponent(token: Column) -> Column:
     """Spell a token that was printed as a double the way an equal decimal is printed."""
     exact = token.try_cast("decimal(38,18)")
     is_double = token.rlike(r"\A-?\d.*(E|\.0\z)") & (exact.cast("double") == token.try_cast("double"))
-    digits = F.regexp_replace(F.format_string("%.18f", exact), r"\.?0*\z", "")
-    return F.when(is_double, digits).otherwise(token)
+    return F.when(is_double, F.to_json(exact.cast("variant"))).otherwise(token)
 
 
 def canonical_payload() -> Column:

@@ -26,6 +26,9 @@ MIN_CHANNEL_SHARE = 0.01
 UNUSUAL_HOUR = 2.0
 MAX_LULL = 3 * HOUR
 
+# An order counts as at most this many typical ones, so that one large basket is no incident.
+MAX_ORDER_SIZE = 3
+
 # Three quarters of normally distributed values lie within this many deviations of their mean.
 _UPPER_QUARTILE = 1.15
 
@@ -67,8 +70,9 @@ def _hourly_series(labelled: DataFrame, rules: Rules) -> DataFrame:
         .where(F.col("hour_start").between(start, end))
     )
     every_hour = F.explode(F.sequence(start, end, F.lit(HOUR)))
+    zeros = series.select(*_SERIES).distinct().withColumn("hour_start", every_hour)
     return (
-        series.unionByName(series.select(*_SERIES).distinct().withColumn("hour_start", every_hour), True)
+        series.unionByName(zeros, allowMissingColumns=True)
         .groupBy("hour_start", *_SERIES)
         .agg(*(F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in counters))
     )
@@ -93,10 +97,14 @@ def _signals(series: DataFrame, rules: Rules) -> DataFrame:
     order_value = F.when(F.col("revenue") > 0, F.col("revenue") / F.col("purchases"))
     typical_order = F.coalesce(F.median(order_value).over(Window.partitionBy(*_SERIES)), F.lit(1.0))
 
-    def signal(metric: str, exposure: str = "events", unit: Column = F.lit(1.0), limit: float | None = None) -> Column:
+    def signal(
+        metric: str, limit: float | None = None, exposure: str = "events", unit: Column = F.lit(1.0)
+    ) -> Column:
+        most = MAX_ORDER_SIZE * F.col("purchases") if metric == "revenue" else F.col(metric)
         return F.struct(
             F.lit(metric).alias("metric"),
             F.col(metric).alias("observed"),
+            F.greatest(F.least(F.col(metric) / unit, most), F.lit(0.0)).alias("occurrences"),
             F.col(exposure).alias("exposure"),
             unit.alias("unit"),
             F.lit(limit).cast("double").alias("limit"),
@@ -105,7 +113,7 @@ def _signals(series: DataFrame, rules: Rules) -> DataFrame:
     signals = (
         signal("events", exposure="rhythm"),
         signal("revenue", unit=F.col("typical_order")),
-        *(signal(name, limit=limit) for name, (_, limit) in _shares(rules).items()),
+        *(signal(name, limit) for name, (_, limit) in _shares(rules).items()),
     )
     prepared = series.withColumns({"rhythm": rhythm + 0.5, "typical_order": typical_order})
     return prepared.select("hour_start", *_SERIES, F.inline(F.array(*signals))).where(F.col("exposure") > 0)
@@ -114,7 +122,7 @@ def _signals(series: DataFrame, rules: Rules) -> DataFrame:
 def _score_hours(signals: DataFrame) -> DataFrame:
     """Add the `expected` value and a `score`: the Poisson deviance residual over the signal's own spread."""
     signal, one_day = Window.partitionBy(*_SIGNAL), Window.partitionBy(*_SIGNAL, F.to_date("hour_start"))
-    observed = F.greatest(F.col("observed") / F.col("unit"), F.lit(0.0))
+    observed = F.col("occurrences")
     # Half an occurrence is added to every day, so that nothing is ever held to be impossible.
     daily_rate = (F.sum(observed).over(one_day) + 0.5) / F.sum("exposure").over(one_day)
     normal, residual = F.col("normal"), F.col("residual")

@@ -19,6 +19,7 @@ from shoptrail.operators.attribution import LOOKBACK, channel_runs
 from shoptrail.operators.journeys import Journeys
 from shoptrail.operators.keys import join_lookup
 from shoptrail.operators.staging import computed_once
+from shoptrail.session import run_together
 from shoptrail.sources.scratch import materialize
 
 # The commonest channels get a lift of their own if they occur in enough journeys; all others share one.
@@ -95,3 +96,16 @@ def split_orders(journeys: Journeys, lifts: ChannelLifts) -> DataFrame:
             (added / chance * F.coalesce("revenue", F.lit(0))).alias("attributed_revenue"),
         )
     )
+
+
+def learned_attribution(traced: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
+    """Learn the lifts from all clients, and split every order by them.
+
+    A purchase event's own channel is ignored. It is often the payment provider sending the buyer back,
+    which predicts a purchase perfectly and causes none.
+    """
+    traced = traced.withColumn("channel", F.when(is_event(PURCHASE), DIRECT).otherwise(F.col("channel")))
+    journeys, lifts = run_together(
+        traced.sparkSession, lambda: Journeys.of(traced, lookback), lambda: learn_lifts(traced, lookback)
+    )
+    return split_orders(journeys, lifts)

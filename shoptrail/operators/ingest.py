@@ -48,17 +48,22 @@ def typed_events(text: DataFrame) -> DataFrame:
     )
 
 
-def assign_keys(events: DataFrame) -> DataFrame:
+def assign_keys(events: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
     """Give keyless events a `pkey` made of a hash of their content and their `occurrence` among equals.
 
     So repeats survive for the validator to count, and keys do not depend on the names or order of files.
+    Occurrences continue after those of the keyed events that are already `loaded`.
     """
     content = [F.unix_micros(name).cast("string") if name == "ts" else name for name in EVENT_CONTENT.names]
     digest = F.substring(F.sha2(F.to_json(F.array(*content)), 256), 1, 32)
-    numbered = expand_copies(events.groupBy(*EVENT_CONTENT.names).agg(F.count("*").alias("copies")))
-    return numbered.withColumns(
-        {"pkey": F.concat_ws("-", digest, "occurrence"), "event_date": F.to_date("ts")}
-    ).select(*KEYED_EVENTS.names)
+    equals = events.groupBy(*EVENT_CONTENT.names).agg(F.count("*").alias("copies"))
+    numbered = expand_copies(equals.withColumn("digest", digest))
+    if loaded is not None:
+        taken = loaded.groupBy(F.substring_index("pkey", "-", 1).alias("digest")).count()
+        numbered = join_lookup(numbered, taken, ["digest"], "left")
+        numbered = numbered.withColumn("occurrence", F.col("occurrence") + F.coalesce("count", F.lit(0)))
+    keyed = numbered.withColumns({"pkey": F.concat_ws("-", "digest", "occurrence"), "event_date": F.to_date("ts")})
+    return keyed.select(*KEYED_EVENTS.names)
 
 
 def split_by_key(events: DataFrame, order: Sequence[str]) -> tuple[DataFrame, DataFrame]:

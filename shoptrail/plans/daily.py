@@ -46,7 +46,7 @@ def run_daily(
             refreshing.replace_client_sessions(tables.sessions, staged, [day])
 
     def refresh_tables() -> None:
-        staged = refreshing.refresh_staging(tables.staging, events)
+        staged = refreshing.refresh_staging(tables.staging, events, label)
         run_together(
             tables.spark,
             lambda: refresh_sessions(staged),
@@ -60,6 +60,14 @@ def run_daily(
     )
 
 
+def load_and_run_daily(
+    paths: Sequence[str], tables: Warehouse, now: datetime, rules: Rules = Rules(), keep_history: bool = False
+) -> None:
+    """Add the day's new CSV extracts to the warehouse's own events, and run the daily job on those."""
+    load_extracts(paths, tables.events, tables.long_records, now, f"day-{day_before(now)}")
+    run_daily(tables.events.read(), tables, now, rules, keep_history)
+
+
 def run_summary(tables: Warehouse, day: date) -> DataFrame:
     """The day's health row, with the sizes of the tables and the revenue of all sessions."""
     counted = {
@@ -76,8 +84,10 @@ def run_summary(tables: Warehouse, day: date) -> DataFrame:
 def _extract_days(spark: SparkSession, paths: Sequence[str]) -> list[date]:
     """The distinct days of the extracts, from their names alone."""
     files = spark.read.load(list(paths), format="binaryFile", recursiveFileLookup=True)
-    days = files.select(extract_date(F.col("path"))).dropna().distinct()
-    return sorted(day for (day,) in days.collect())
+    days = {day for (day,) in files.select(extract_date(F.col("path"))).distinct().collect()}
+    if None in days:
+        raise ValueError("every extract needs its day in its name, like events_20250223.csv")
+    return sorted(days)
 
 
 def run_first_load(paths: Sequence[str], tables: Warehouse, rules: Rules = Rules()) -> None:
@@ -86,13 +96,13 @@ def run_first_load(paths: Sequence[str], tables: Warehouse, rules: Rules = Rules
     All days are computed together, so the cost does not grow with their number.
     """
     label = "first-load"
-    load_extracts(paths, tables.events, tables.long_records, label)
     days = _extract_days(tables.spark, paths)
     if not days:
         return
+    last_run = midnight(days[-1]) + RUN_DELAY
+    load_extracts(paths, tables.events, tables.long_records, last_run, label)
     events = tables.events.read()
     staged = label_events(events)
-    last_run = midnight(days[-1]) + RUN_DELAY
 
     def attribute_and_log() -> None:
         if not tables.health.has(label):

@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.functions.times import utc
 from shoptrail.operators import ingest
 from shoptrail.operators.keys import join_lookup
 from shoptrail.operators.quality import with_broken_rules
@@ -54,13 +55,20 @@ def land_text(paths: Sequence[str], landing: Table, quarantine: Table) -> None:
     )
 
 
-def load_extracts(paths: Sequence[str], events: Table, quarantine: Table, label: str = "") -> None:
-    """Replace `events` by the typed events of keyless CSV extracts, each with a stable key."""
+def load_extracts(paths: Sequence[str], events: Table, quarantine: Table, now: datetime, label: str) -> None:
+    """Append the typed events of new, keyless CSV extracts, each with a stable key and `now` as its arrival.
+
+    `label` names the delivery, and loading it again changes nothing. Of the events already in the table,
+    only the days that the delivery touches are read.
+    """
     files = read_csv_files(events.spark, paths)
+    arriving, loaded = extract_events(files), None
+    if events.exists() and not events.has(label):
+        days = [day for (day,) in arriving.select(F.unix_date("event_date")).distinct().collect()]
+        loaded = events.read().where(F.unix_date("event_date").isin(days) | F.isnull("event_date"))
+    keyed = ingest.assign_keys(arriving, loaded).withColumn("loaded_at", F.lit(utc(now)))
     run_together(
-        events.spark,
-        lambda: events.replace(ingest.assign_keys(extract_events(files)), label),
-        lambda: quarantine.replace(long_records(files), label),
+        events.spark, lambda: events.append(keyed, label), lambda: quarantine.append(long_records(files), label)
     )
 
 

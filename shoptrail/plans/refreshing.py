@@ -20,12 +20,12 @@ from shoptrail.sources.tables import Table
 STAGING_VIEW = "staged_events"
 
 
-def refresh_staging(table: Table, events: DataFrame, view: str = STAGING_VIEW) -> DataFrame:
+def refresh_staging(table: Table, events: DataFrame, label: str = "", view: str = STAGING_VIEW) -> DataFrame:
     """Stage the events that arrived after the last staged one, and publish the table under `view`."""
     staged_until = table.read().agg(F.max(F.unix_micros("loaded_at"))).first()[0] if table.exists() else None
     if staged_until is not None:
         events = events.where(F.col("loaded_at") > F.timestamp_micros(F.lit(staged_until)))
-    table.append(label_events(events))
+    table.append(label_events(events), label)
     staged = table.read().select(*STAGED_EVENTS.names)
     staged.createOrReplaceTempView(view)
     return staged

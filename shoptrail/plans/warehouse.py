@@ -15,7 +15,7 @@ class Warehouse:
 
         self.spark = spark
         self.long_records = table("long_records", schemas.LONG_RECORDS)
-        self.events = table("events", schemas.KEYED_EVENTS, "event_date")
+        self.events = table("events", schemas.LOADED_EVENTS, "event_date")
         self.findings = table("findings", schemas.FINDINGS)
         self.staging = table("staging", schemas.STORED_STAGING, "event_date")
         self.sessions = table("sessions", schemas.STORED_SESSIONS)

@@ -6,6 +6,7 @@ from shoptrail import schemas
 from shoptrail.operators import ingest
 from shoptrail.plans import loading
 from shoptrail.plans.warehouse import Warehouse
+from shoptrail.queries import NOW
 from shoptrail.sources.archive import restore_extracts
 from shoptrail.sources.csv_files import CsvTable
 from shoptrail.sources.datasets import raw_events, read_dataset
@@ -47,8 +48,8 @@ def extracts_to_keyed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "extracts")
     restore_extracts(read_dataset(spark, data_dir, "extract_records"), f"{folder}/daily")
     tables = Warehouse(spark, folder)
-    loading.load_extracts([f"{folder}/daily"], tables.events, tables.long_records)
-    return tables.events.read()
+    loading.load_extracts([f"{folder}/daily"], tables.events, tables.long_records, NOW, "archive")
+    return tables.events.read().drop("loaded_at")
 
 
 def extract_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,15 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.functions.channels import clean_channel
 from shoptrail.functions.times import midnight
-from shoptrail.models import propensity, segments
+from shoptrail.models import attribution, propensity, segments
 from shoptrail.models.anomalies import feed_incidents
-from shoptrail.models.attribution import learn_lifts, split_orders
 from shoptrail.models.bots import score_bot_behaviour
 from shoptrail.models.forecast import forecast_hourly_volume
-from shoptrail.operators.journeys import Journeys
 from shoptrail.operators.staging import label_events, trace_events
 from shoptrail.queries import LAST_DAY, RUN_DATE
-from shoptrail.session import run_together
 from shoptrail.sources.datasets import raw_events
 
 # The latest cutoff whose predictions can be compared with what happened.
@@ -43,9 +40,7 @@ def hourly_volume_forecast(spark: SparkSession, data_dir: str, day: date = LAST_
 
 def learned_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn how much each channel raises the chance of a purchase, and split every order's revenue by it."""
-    traced = trace_events(raw_events(spark, data_dir))
-    journeys, lifts = run_together(spark, lambda: Journeys.of(traced), lambda: learn_lifts(traced))
-    return split_orders(journeys, lifts)
+    return attribution.learned_attribution(trace_events(raw_events(spark, data_dir)))
 
 
 def learned_feed_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

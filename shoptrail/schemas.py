@@ -49,6 +49,7 @@ RECEIVED_EVENTS = columns(*EVENT, loaded_at=TIME)
 REJECTED_EVENTS = columns(*RECEIVED_EVENTS, reason=TEXT)
 DATED_EVENTS = columns(*EVENT, event_date=DATE)
 KEYED_EVENTS = columns(*DATED_EVENTS, occurrence=COUNT)
+LOADED_EVENTS = columns(*KEYED_EVENTS, loaded_at=TIME)
 FILED_EVENTS = columns(*columns(file_path=TEXT), *EVENT_CONTENT, event_date=DATE)
 
 LANDED_EVENTS = columns(**{("ts_text" if name == "ts" else name): TEXT for name in EVENT.names})

@@ -120,8 +120,9 @@ def _read_alike(spark: SparkSession, files: list[str], names: list[str], null_to
         .csv(files, schema=columns(**dict.fromkeys([*fields, "misfit"], TEXT)))
         .withColumn("source_file", F.col("_metadata.file_path"))
     )
-    # Spark keeps the text of a record that is too short or too long, but does not say which it was.
-    too_long = F.coalesce(field_count(F.col("misfit")) > len(names), F.lit(False))
+    # Spark keeps the text of a record that is too short or too long, but does not say which it was. It also
+    # refuses to read that text alone, so for the other records the first field stands in as a width.
+    too_long = F.coalesce(field_count(F.col("misfit")), F.isnotnull(fields[0]).cast("int")) > len(names)
     values = (
         F.when(~F.col(field).isin("", *null_tokens), F.col(field)).alias(name) for field, name in zip(fields, names)
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoptrail.schemas import FLAG, columns
+from shoptrail.schemas import FLAG, TEXT, columns
 
 _COMMIT_FOLDER = re.compile(r"commit=(\d+)-(replace|append)-([\w.-]*)", re.ASCII)
 
@@ -95,7 +95,7 @@ class Table:
         if self.has(label):
             return
         number = 1 + max((attempt.number for attempt in self._commits(finished=False)), default=0)
-        writer = self._writer(rows if self.schema is None else rows.select(*self.schema.names).to(self.schema))
+        writer = self._writer(rows if self.schema is None else rows.to(self.schema))
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*self.partition_by).save(self._folder(Commit(number, mode, label)))
 
@@ -109,8 +109,11 @@ class Table:
         if not commits:
             return self._initial_rows().withColumn("commit", F.lit(""))
         folders = [self._folder(commit) for commit in commits]
-        rows = self._reader().load(folders, schema=self.schema, basePath=self.path)
-        return rows if self.schema is None else rows.select(*self.schema.names, *{"commit"} & set(rows.columns))
+        if self.schema is None:
+            return self._reader().load(folders, basePath=self.path)
+        # Spark moves partition columns to the end.
+        schema = columns(*self.schema, commit=TEXT)
+        return self._reader().load(folders, schema=schema, basePath=self.path).to(schema)
 
     def _initial_rows(self) -> DataFrame:
         if self.starts_from is not None:

@@ -24,6 +24,17 @@ def _interval(length: timedelta) -> str:
     return f"{micros(length)} microseconds"
 
 
+def _publish_updates(aggregated: DataFrame, table: KeyedTable) -> DataStreamWriter:
+    def publish(changed: DataFrame, label: str) -> None:
+        if table.has(label):
+            # A redelivered batch is already in the table, but only computing it brings the state up to date.
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.upsert(changed, label)
+
+    return for_each_batch(aggregated, publish).outputMode("update")
+
+
 class DailyHealth:
     """Volume, latest time, raw revenue and bot share per day. No event is too late to update its day."""
 
@@ -34,7 +45,7 @@ class DailyHealth:
         self._days = KeyedTable(spark, path, self.SCHEMA, key=["monitor_date"])
 
     def follow(self, arrivals: DataFrame) -> DataStreamWriter:
-        return for_each_batch(daily_traffic(label_events(arrivals)), self._days.upsert).outputMode("update")
+        return _publish_updates(daily_traffic(label_events(arrivals)), self._days)
 
     def read(self) -> DataFrame:
         return self._days.read()
@@ -76,7 +87,7 @@ class QualityAlerts:
             .withColumn("share", F.col("offending") / F.col("events"))
             .withColumn("firing", F.col("share") > F.col("limit"))
         )
-        return for_each_batch(hours, self._checks.upsert).outputMode("update")
+        return _publish_updates(hours, self._checks)
 
     def read(self) -> DataFrame:
         return self._checks.read().where("firing").drop("firing")
@@ -104,7 +115,7 @@ class ClientBursts:
             .where(F.col("events") > self._max_events)
             .withColumn("window_start", F.col("window.start"))
         )
-        return for_each_batch(bursts, self._bursts.upsert).outputMode("update")
+        return _publish_updates(bursts, self._bursts)
 
     def read(self) -> DataFrame:
         return self._bursts.read()

@@ -1,15 +1,66 @@
-"""Every query that has a SQL definition returns exactly its columns and rows."""
+"""Every query returns what its SQL definition says, and also runs when there is no data at all."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from shoptrail.queries.catalog import QUERIES
 from shoptrail.queries.definitions import has_definition
+from tests.builders import awkward_events, awkward_extracts, data_folder
 from tests.comparing import assert_same_rows, defined
 
+ROWS_WITHOUT_DATA = {
+    "validate_event_data": 11,
+    "validate_with_parameters": 11,
+    "validate_keys_and_duplicates": 2,
+    "validate_formats_and_freshness": 2,
+    "validate_values_and_bots": 2,
+    "validate_client_behaviour": 5,
+    "session_gap_sensitivity": 5,
+    "health_daily_upsert": 1,
+    "health_backfill": 14,
+    "daily_run": 1,
+    "hourly_volume_forecast": 72,
+}
+
+
+@pytest.fixture(scope="class")
+def results(request, spark, data_dir):
+    """The future column names and rows of the selected queries, which run side by side to save time."""
+
+    def run(name):
+        result = QUERIES[name](spark, data_dir)
+        return result.columns, result.collect()
+
+    names = [test.callspec.params["name"] for test in request.session.items if test.cls is request.cls]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+class TestOnSampleAndAwkwardRows:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def data_dir(tmp_path_factory, medium_data):
+        awkward = {"raw_events": awkward_events(1500), "extract_records": awkward_extracts()}
+        return data_folder(tmp_path_factory.mktemp("mixed"), medium_data, **awkward)
+
+    @pytest.mark.parametrize("name", list(filter(has_definition, QUERIES)))
+    def test_query_agrees_with_its_definition(self, results, data_dir, name):
+        expected_columns, expected_rows = defined(name, data_dir)
+        columns, rows = results[name].result()
+        assert columns == expected_columns
+        assert rows
+        assert_same_rows(rows, expected_rows)
+
+
+class TestWithoutData:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def data_dir(tmp_path_factory):
+        return data_folder(tmp_path_factory.mktemp("empty"))
 
-@pytest.mark.parametrize("name", list(filter(has_definition, QUERIES)))
-def test_query_agrees_with_its_definition(spark, medium_data, name):
-    names, rows = defined(name, medium_data)
-    result = QUERIES[name](spark, medium_data)
-    assert result.columns == names
-    assert_same_rows(result, rows)
+    @pytest.mark.parametrize("name", list(QUERIES))
+    def test_query_returns_only_its_unconditional_rows(self, results, name):
+        _, rows = results[name].result()
+        assert len(rows) == ROWS_WITHOUT_DATA.get(name, 0)
