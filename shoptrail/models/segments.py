@@ -58,7 +58,7 @@ def _starting_centres(points: np.ndarray, weights: np.ndarray, count: int) -> np
         return points[chosen]
 
     runs = (_converge(draw(), recentre) for _ in range(RESTARTS))
-    best = min(runs, key=lambda centres: weights @ distances(centres).min(axis=1))
+    best = min(runs, key=lambda centres: np.average(distances(centres).min(axis=1), weights=weights))
     return best[np.argsort(best.sum(axis=1))]
 
 

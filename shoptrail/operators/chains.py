@@ -4,7 +4,7 @@ The most visited states, the hubs, are at most `max_hubs`, so their matrix is so
 states beyond them are handled with joins, however many there are.
 """
 
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pandas as pd
@@ -15,7 +15,7 @@ from shoptrail.operators.keys import join_lookup
 from shoptrail.sources.scratch import materialize
 from shoptrail.sources.small import from_pandas, to_pandas
 
-MAX_HUBS = 2000
+MAX_HUBS = 1000
 TOLERANCE = 1e-12
 
 _MOVES_PER_PASS = 8
@@ -32,6 +32,18 @@ def _added(*matrices: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, matrices).groupBy("state", "next").agg(F.sum("p").alias("p"))
 
 
+def _expected_visits(steps: np.ndarray) -> np.ndarray:
+    """The inverse of (identity - steps): how often a walk from each state is at each state on average.
+
+    Detours through one state after the other are added in. That keeps unreachable states at exactly 0, and
+    avoids NumPy's threaded solver, which can hang in a process that has forked to launch Spark.
+    """
+    visits = steps.copy()
+    for via in range(len(visits)):
+        visits += np.outer(visits[:, via], visits[via] / (1 - visits[via, via]))
+    return visits + np.eye(len(visits))
+
+
 class Chain:
     """The chain defined by complete walks, given as the number of `moves` from each `state` to a `next`.
 
@@ -56,21 +68,20 @@ class Chain:
         """Each `state` with its `visits` and the `probability` that a walk from it ends in success."""
         if self._has_tail:
             return self._walk_to_the_end()
-        steps, success = self._hub_matrix(self._steps), self._hubs["success"].to_numpy()
-        can_succeed, frontier = success > 0, success > 0
-        while frontier.any():
-            frontier = steps[:, frontier].any(axis=1) & ~can_succeed
-            can_succeed |= frontier
-        solution = np.linalg.solve(np.eye(len(steps)) - steps, success)
-        solved = self._hubs.assign(probability=np.where(can_succeed, solution.clip(0, 1), 0.0))
+        chances = (self._visits_between_hubs * self._hubs["success"].to_numpy()).sum(axis=1)
+        solved = self._hubs.assign(probability=chances.clip(0, 1))
         return from_pandas(self._spark, solved, "state string, visits bigint, probability double")
 
     def repeat_visits(self) -> DataFrame:
         """Each `state` with `repeats`: how often a walk that has reached it is there on average, at least 1."""
         if self._has_tail:
             return self._repeat_visits_through_hubs()
-        visits = np.linalg.inv(np.eye(len(self._hubs)) - self._hub_matrix(self._steps))
-        return from_pandas(self._spark, self._hubs.assign(repeats=visits.diagonal()), "state string, repeats double")
+        solved = self._hubs.assign(repeats=self._visits_between_hubs.diagonal())
+        return from_pandas(self._spark, solved, "state string, repeats double")
+
+    @cached_property
+    def _visits_between_hubs(self) -> np.ndarray:
+        return _expected_visits(self._hub_matrix(self._steps))
 
     def _hub_matrix(self, steps: DataFrame) -> np.ndarray:
         """The steps between hubs as a dense matrix."""
@@ -123,7 +134,7 @@ class Chain:
 
         between_hubs = self._hub_matrix(_added(steps(True, True), _then(steps(True, False), to_hub)))
         names = self._hubs["state"]
-        visits = pd.DataFrame(np.linalg.inv(np.eye(len(names)) - between_hubs), names, names.rename("next"))
+        visits = pd.DataFrame(_expected_visits(between_hubs), names, names.rename("next"))
         hub_visits = from_pandas(
             self._spark, visits.stack().rename("p").reset_index(), "state string, next string, p double"
         )

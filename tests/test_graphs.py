@@ -4,7 +4,6 @@ import random
 from collections import Counter, defaultdict
 from itertools import groupby, pairwise
 
-import numpy as np
 import pytest
 
 from shoptrail.functions.events import CLIENT, PAGE_VIEW, PURCHASE
@@ -13,8 +12,9 @@ from shoptrail.operators.chains import MAX_HUBS
 from shoptrail.operators.identity import MAX_LOCAL_LINKS, stitch_identities
 from shoptrail.operators.sessions import SESSION_GAP
 from shoptrail.operators.staging import trace_events
+from shoptrail.sources.datasets import raw_events
 from tests.builders import awkward_events, event, frame
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, defined
 
 START, WON, LOST = range(3)
 
@@ -50,10 +50,14 @@ def until_purchase(events):
 
 def chances_to_win(walks, removed=None):
     moves = Counter(move for walk in walks for move in pairwise(walk))
-    states = list({WON} | {state for move in moves for state in move})
-    counts = np.array([[moves[state, after] * (state != removed) for after in states] for state in states])
-    steps = counts / counts.sum(axis=1, keepdims=True).clip(1)
-    return dict(zip(states, np.linalg.solve(np.eye(len(states)) - steps, [state == WON for state in states])))
+    leaving = Counter(state for walk in walks for state in walk[:-1])
+    chances, change = defaultdict(float), 1
+    while change > 1e-15:
+        updated = defaultdict(float, {WON: 1.0})
+        for (state, after), count in moves.items():
+            updated[state] += (state != removed) * chances[after] * count / leaving[state]
+        chances, change = updated, max(updated[state] - chances[state] for state in updated)
+    return chances
 
 
 @pytest.mark.parametrize("max_hubs", [MAX_HUBS, 4])
@@ -64,7 +68,8 @@ def test_removal_effects_equal_removing_each_channel_in_turn(traced, timelines,
         channels = [channel for channel, _ in groupby(channel for _, channel in touches)]
         walks.append([START, *(channels or ["direct"]), outcome])
     journeys = Counter(channel for walk in walks for channel in set(walk[1:-1]))
-    effects = {name: 1 - chances_to_win(walks, name)[START] / chances_to_win(walks)[START] for name in journeys}
+    with_all = chances_to_win(walks)[START]
+    effects = {name: 1 - chances_to_win(walks, name)[START] / with_all for name in journeys}
     per_effect = sum(walk[-1] == WON for walk in walks) / sum(effects.values())
     expected = [(name, journeys[name], effect, effect * per_effect) for name, effect in effects.items()]
     assert_same_rows(markov.markov_attribution(traced, max_hubs), expected)
@@ -85,6 +90,14 @@ def test_page_values_equal_the_solved_chain(traced, timelines, max_hubs):
     assert_same_rows(markov.page_purchase_probability(traced, max_hubs), expected)
 
 
+def test_chains_of_hundreds_of_states_account_for_every_buyer(spark, large_data):
+    select = "SELECT count(DISTINCT unified_client) FROM result WHERE is_purchase"
+    ((buyers,),) = defined("traced_events", large_data, select)[1]
+    credited = markov.markov_attribution(trace_events(raw_events(spark, large_data))).collect()
+    assert len(credited) > 200 and all(0 <= row.removal_effect <= 1 for row in credited)
+    assert sum(row.conversions for row in credited) == pytest.approx(buyers)
+
+
 def test_without_purchases_everything_is_worth_exactly_nothing(spark):
     traced = trace_events(frame(spark, [event("a", "03-01", channel="ads", page_url="/a")]))
     assert markov.markov_attribution(traced).collect() == [("ads", 1, 0.0, 0.0)]
