@@ -18,7 +18,9 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _query(arguments: argparse.Namespace) -> None:
-    result = QUERIES[arguments.name](start_session(), arguments.data_dir)
+    query = QUERIES[arguments.name]
+    location = {"root": arguments.root} if "root" in inspect.signature(query).parameters else {}
+    result = query(start_session(), arguments.data_dir, **location)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -51,6 +53,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="run one query over a folder of data sets")
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("data_dir")
+    query.add_argument("--root", help="where a job that writes tables keeps them")
     query.add_argument("--output", help="a new folder for the whole result, as Parquet")
     query.add_argument("--rows", type=int, default=30, help="how many rows to print otherwise")
     query.set_defaults(run=_query)

@@ -47,33 +47,38 @@ def _expected_visits(steps: np.ndarray) -> np.ndarray:
 class Chain:
     """The chain defined by complete walks, given as the number of `moves` from each `state` to a `next`.
 
-    A null `next` is the end of a walk, for which `converted` says whether it was a success.
+    A null `next` is the end of a walk, for which `converted` says whether it was a success. `states`
+    counts each state's `visits`, its `departures` to anywhere else, and the `successes` among those.
     """
 
     def __init__(self, moves: DataFrame, max_hubs: int = MAX_HUBS):
         self._spark = moves.sparkSession
         moves = materialize(moves, "moves")
-        successes = F.sum(F.when(F.isnull("next") & F.col("converted"), F.col("moves")).otherwise(0))
-        self._states = moves.groupBy("state").agg(
-            F.sum("moves").alias("visits"), (successes / F.sum("moves")).alias("success")
+        # A move from a state to itself is a visit, but has no bearing on where the walk goes from there.
+        moves_on = ~F.col("state").eqNullSafe(F.col("next"))
+        self.states = moves.groupBy("state").agg(
+            F.sum("moves").alias("visits"),
+            F.sum(F.when(moves_on, F.col("moves"))).alias("departures"),
+            F.sum(F.when(F.col("converted"), F.col("moves")).otherwise(0)).alias("successes"),
         )
-        self._steps = join_lookup(moves.dropna(subset="next"), self._states, ["state"]).select(
-            "state", "next", (F.col("moves") / F.col("visits")).alias("p")
+        self.states = self.states.withColumn("success", F.col("successes") / F.col("departures"))
+        self._steps = join_lookup(moves.where(moves_on & F.isnotnull("next")), self.states, ["state"]).select(
+            "state", "next", (F.col("moves") / F.col("departures")).alias("p")
         )
-        busiest = to_pandas(self._states.orderBy(F.desc("visits"), "state").limit(max_hubs + 1))
+        busiest = to_pandas(self.states.orderBy(F.desc("visits"), "state").limit(max_hubs + 1))
         self._hubs = busiest.head(max_hubs)
         self._has_tail = len(busiest) > max_hubs
 
     def conversion_probability(self) -> DataFrame:
-        """Each `state` with its `visits` and the `probability` that a walk from it ends in success."""
+        """Each `state` with the `probability` that a walk from it ends in success."""
         if self._has_tail:
             return self._walk_to_the_end()
         chances = (self._visits_between_hubs * self._hubs["success"].to_numpy()).sum(axis=1)
         solved = self._hubs.assign(probability=chances.clip(0, 1))
-        return from_pandas(self._spark, solved, "state string, visits bigint, probability double")
+        return from_pandas(self._spark, solved, "state string, probability double")
 
     def repeat_visits(self) -> DataFrame:
-        """Each `state` with `repeats`: how often a walk that has reached it is there on average, at least 1."""
+        """Each `state` with `repeats`: how often a walk that has reached it departs from it on average."""
         if self._has_tail:
             return self._repeat_visits_through_hubs()
         solved = self._hubs.assign(repeats=self._visits_between_hubs.diagonal())
@@ -97,7 +102,7 @@ class Chain:
 
     def _walk_to_the_end(self) -> DataFrame:
         """Value iteration. `walking`, the chance not to have ended yet, bounds the error of `probability`."""
-        steps, states = materialize(self._steps, "steps"), materialize(self._states, "states")
+        steps, states = materialize(self._steps, "steps"), materialize(self.states, "states")
         ended = states.select("state", F.col("success").alias("probability"), F.lit(0.0).alias("walking"))
         values = ended.withColumn("walking", 1 - F.col("probability"))
         chances = ("probability", "walking")
@@ -111,7 +116,7 @@ class Chain:
                     .agg(*(F.sum(name).alias(name) for name in chances))
                 )
             values = materialize(values, "values")
-        return states.join(values, "state").select("state", "visits", "probability")
+        return values.drop("walking")
 
     def _repeat_visits_through_hubs(self) -> DataFrame:
         """Block inversion: detours through the rare states, the tail, are folded into steps between hubs."""
@@ -124,7 +129,7 @@ class Chain:
         def staying(states: DataFrame) -> DataFrame:
             return states.select("state", F.col("state").alias("next"), F.lit(1.0).alias("p"))
 
-        walks = [staying(self._states.join(hubs, "state", "left_anti"))]
+        walks = [staying(self.states.join(hubs, "state", "left_anti"))]
         within_tail = materialize(steps(False, False), "tail")
         while not walks[-1].isEmpty():
             walks.append(materialize(_then(walks[-1], within_tail).where(F.col("p") > TOLERANCE), "walks"))

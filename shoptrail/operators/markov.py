@@ -55,14 +55,12 @@ def markov_attribution(traced: DataFrame, max_hubs: int = MAX_HUBS) -> DataFrame
     it. So one solution of the chain serves all channels, and none has to be removed and solved again.
     """
     steps = _journey_steps(traced)
-    moves = _count_moves(steps, [CLIENT], "channel")
-    chain = Chain(moves.where(~F.col("state").eqNullSafe(F.col("next"))), max_hubs)
-    passing = F.col("visits") / F.col("repeats") * F.col("probability")
-    effects = chain.conversion_probability().join(chain.repeat_visits(), "state")
-    effects = effects.select(F.col("state").alias("channel"), passing.alias("passing"))
-
-    buyers = traced.where(is_event(PURCHASE)).agg(F.count_distinct(CLIENT)).scalar()
-    share = F.try_divide("passing", effects.agg(F.sum("passing")).scalar())
+    chain = Chain(_count_moves(steps, [CLIENT], "channel"), max_hubs)
+    passing = F.col("departures") / F.col("repeats") * F.col("probability")
+    solved = chain.states.join(chain.conversion_probability(), "state").join(chain.repeat_visits(), "state")
+    effects = materialize(solved.withColumns({"channel": F.col("state"), "passing": passing}), "removal-effects")
+    buyers, all_passing = (F.lit(value or 0) for value in effects.agg(F.sum("successes"), F.sum("passing")).first())
+    share = F.try_divide("passing", all_passing)
     return (
         steps.groupBy("channel")
         .agg(F.count_distinct(CLIENT).alias("journeys"))
@@ -85,4 +83,5 @@ def page_purchase_probability(traced: DataFrame, max_hubs: int = MAX_HUBS) -> Da
     views = session_views(traced).withColumn("converted", F.isnotnull("first_purchase"))
     views = views.where(~F.col("converted") | (F.col("ts") <= F.col("first_purchase")))
     chain = Chain(_count_moves(views, [CLIENT, "session_id"], "page"), max_hubs)
-    return chain.conversion_probability().toDF("page", "views", "purchase_probability")
+    solved = chain.states.select("state", "visits").join(chain.conversion_probability(), "state")
+    return solved.toDF("page", "views", "purchase_probability")

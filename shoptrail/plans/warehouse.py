@@ -1,26 +1,56 @@
-"""The set of tables that the daily jobs maintain."""
+"""The set of tables that the jobs maintain."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from shoptrail import schemas
+from shoptrail.sources.scratch import scratch_folder
 from shoptrail.sources.tables import Table
 
 
 class Warehouse:
-    """The tables, each at `<root>/<name>` unless `locations` gives it another path."""
+    """The tables, each at `<root>/<name>` unless `locations` gives it another path.
 
-    def __init__(self, spark: SparkSession, root: str, **locations: str):
-        def table(name, schema, *partition_by):
-            return Table(spark, locations.pop(name, f"{root}/{name}"), schema, partition_by)
+    A table takes no space until it is first written. Without a root, the warehouse is a new one in scratch space.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, **locations: str):
+        def table(name: str, schema: StructType | None, *partition_by: str) -> Table:
+            return Table(spark, locations.pop(name, f"{self.root}/{name}"), schema, partition_by)
 
         self.spark = spark
+        self.root = root or scratch_folder(spark, "warehouse")
+
+        # From CSV extracts.
+        self.landing = table("landing", None)
         self.long_records = table("long_records", schemas.LONG_RECORDS)
+        self.long_landing_records = table("long_landing_records", schemas.LONG_RECORDS)
         self.events = table("events", schemas.LOADED_EVENTS, "event_date")
+        self.filed_events = table("filed_events", schemas.FILED_EVENTS, "event_date")
+
+        # From landed text that brings its own key.
+        self.typed_events = table("typed_events", schemas.DATED_EVENTS, "event_date")
+        self.rejected_landing = table("rejected_landing", schemas.REJECTED_LANDING)
+
+        # Received events, split by the primary key, by the row-level rules, or by their content.
+        self.admitted = table("admitted", schemas.RECEIVED_EVENTS)
+        self.rejected = table("rejected", schemas.REJECTED_EVENTS)
+        self.clean = table("clean", schemas.RECEIVED_EVENTS)
+        self.quarantine = table("quarantine", schemas.QUARANTINED_EVENTS)
+        self.deduplicated = table("deduplicated", schemas.DEDUPLICATED_EVENTS)
+
+        # What the daily job derives.
         self.findings = table("findings", schemas.FINDINGS)
         self.staging = table("staging", schemas.STORED_STAGING, "event_date")
         self.sessions = table("sessions", schemas.STORED_SESSIONS)
         self.attribution = table("attribution", schemas.STORED_ATTRIBUTION)
         self.health = table("health", schemas.HEALTH_LOG)
         self.dashboard = table("dashboard", schemas.DASHBOARD)
+
+        # What is built from the whole history.
+        self.rebuilt_sessions = table("rebuilt_sessions", schemas.SESSIONS)
+        self.rebuilt_attribution = table("rebuilt_attribution", schemas.ATTRIBUTION, "purchase_date")
+        self.persons = table("persons", schemas.PERSONS)
+        self.client_sketches = table("client_sketches", schemas.CLIENT_SKETCHES)
         if locations:
             raise ValueError(f"there are no tables named {sorted(locations)}")

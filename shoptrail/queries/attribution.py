@@ -9,42 +9,43 @@ from shoptrail.operators import clicks, journeys, markov
 from shoptrail.operators.attribution import LOOKBACK, attribute
 from shoptrail.operators.identity import linked_persons
 from shoptrail.operators.multi_touch import multi_touch
-from shoptrail.operators.staging import stage_events, trace_events
 from shoptrail.plans.refreshing import refresh_attribution
+from shoptrail.plans.warehouse import Warehouse
 from shoptrail.queries import FIRST_DAY, LAST_DAY, RUN_DATE
-from shoptrail.schemas import ATTRIBUTION
-from shoptrail.sources.datasets import raw_events, working_copy
-from shoptrail.sources.scratch import scratch_table
+from shoptrail.queries.inputs import staged_events, stocked_warehouse, traced_events
+from shoptrail.sources.datasets import raw_events
 
 
 def _journeys(spark: SparkSession, data_dir: str, lookback: timedelta = LOOKBACK) -> journeys.Journeys:
-    return journeys.Journeys.of(trace_events(raw_events(spark, data_dir)), lookback)
+    return journeys.Journeys.of(traced_events(spark, data_dir), lookback)
 
 
-def attribution_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+def attribution_rebuild(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Credit the purchases of every day to a first and a last channel, and store them by day."""
-    table = scratch_table(spark, "attribution", ATTRIBUTION, "purchase_date")
-    table.replace(attribute(stage_events(raw_events(spark, data_dir))))
+    table = Warehouse(spark, root).rebuilt_attribution
+    table.replace(attribute(staged_events(spark, data_dir)))
     return table.read()
 
 
-def attribution_daily_upsert(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def attribution_daily_upsert(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, root: str | None = None
+) -> DataFrame:
     """Credit yesterday's purchases and upsert them into the attribution table."""
-    return attribution_catch_up(spark, data_dir, run_date - DAY, run_date - DAY)
+    return attribution_catch_up(spark, data_dir, run_date - DAY, run_date - DAY, root)
 
 
 def attribution_catch_up(
-    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY, root: str | None = None
 ) -> DataFrame:
     """Make up for missed daily upserts in one pass."""
-    table = working_copy(spark, data_dir, "stored_attribution")
-    refresh_attribution(table, stage_events(raw_events(spark, data_dir)), day_range(first_day, last_day))
+    table = stocked_warehouse(spark, data_dir, root).attribution
+    refresh_attribution(table, staged_events(spark, data_dir), day_range(first_day, last_day))
     return table.read()
 
 
 def unique_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract one order per transaction, so that resent purchases count once."""
-    return journeys.unique_orders(trace_events(raw_events(spark, data_dir)))
+    return journeys.unique_orders(traced_events(spark, data_dir))
 
 
 def order_touchpoints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,10 +80,9 @@ def conversion_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stitched_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each order's first click over all ids of its buyer, which a replaced id would hide."""
-    events = raw_events(spark, data_dir)
-    return clicks.stitched_attribution(trace_events(events), linked_persons(events))
+    return clicks.stitched_attribution(traced_events(spark, data_dir), linked_persons(raw_events(spark, data_dir)))
 
 
 def markov_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit channels by the share of conversions that would be lost without them."""
-    return markov.markov_attribution(trace_events(raw_events(spark, data_dir)))
+    return markov.markov_attribution(traced_events(spark, data_dir))

@@ -5,64 +5,63 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.operators import behaviour, markov
 from shoptrail.operators.identity import stitch_identities
 from shoptrail.operators.sessions import build_sessions
-from shoptrail.operators.staging import stage_events, trace_events
-from shoptrail.schemas import PERSONS
+from shoptrail.plans.warehouse import Warehouse
+from shoptrail.queries.inputs import staged_events, traced_events
 from shoptrail.sources.datasets import raw_events
-from shoptrail.sources.scratch import scratch_table
 
 
 def channel_device_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the sessions, purchases and revenue of each channel and device."""
-    return behaviour.channel_device_performance(build_sessions(stage_events(raw_events(spark, data_dir))))
+    return behaviour.channel_device_performance(build_sessions(staged_events(spark, data_dir)))
 
 
 def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how far sessions get from view to cart, checkout and purchase."""
-    return behaviour.session_funnel(trace_events(raw_events(spark, data_dir)))
+    return behaviour.session_funnel(traced_events(spark, data_dir))
 
 
 def daily_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report daily sessions, new visitors, bounces, length and conversion, with bots apart."""
-    return behaviour.daily_engagement(trace_events(raw_events(spark, data_dir)))
+    return behaviour.daily_engagement(traced_events(spark, data_dir))
 
 
 def landing_page_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report sessions, conversions and revenue by the page on which sessions begin."""
-    return behaviour.landing_page_performance(trace_events(raw_events(spark, data_dir)))
+    return behaviour.landing_page_performance(traced_events(spark, data_dir))
 
 
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the moves from page to page within sessions, and the exits."""
-    return behaviour.page_transitions(trace_events(raw_events(spark, data_dir)))
+    return behaviour.page_transitions(traced_events(spark, data_dir))
 
 
 def page_purchase_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value each page by the chance that a visitor on it goes on to buy."""
-    return markov.page_purchase_probability(trace_events(raw_events(spark, data_dir)))
+    return markov.page_purchase_probability(traced_events(spark, data_dir))
 
 
 def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the sessions that filled a cart without buying, and whether the visitor bought within a week."""
-    return behaviour.abandoned_carts(trace_events(raw_events(spark, data_dir)))
+    return behaviour.abandoned_carts(traced_events(spark, data_dir))
 
 
 def email_popup_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many visitors who leave their email buy within a week, and how soon."""
-    return behaviour.email_popup_conversion(trace_events(raw_events(spark, data_dir)))
+    return behaviour.email_popup_conversion(traced_events(spark, data_dir))
 
 
 def client_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each client: acquisition channel, activity, orders, revenue and rank."""
-    return behaviour.client_profiles(trace_events(raw_events(spark, data_dir)))
+    return behaviour.client_profiles(traced_events(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow clients by the day they were first seen: how many return and buy on each later day."""
-    return behaviour.cohort_retention(trace_events(raw_events(spark, data_dir)))
+    return behaviour.cohort_retention(traced_events(spark, data_dir))
 
 
-def identity_stitching(spark: SparkSession, data_dir: str) -> DataFrame:
+def identity_stitching(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Write the map from each client id to the person that its links make it part of."""
-    table = scratch_table(spark, "persons", PERSONS)
+    table = Warehouse(spark, root).persons
     table.replace(stitch_identities(raw_events(spark, data_dir)))
     return table.read()

@@ -2,53 +2,55 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail import schemas
 from shoptrail.operators import ingest
 from shoptrail.plans import loading
 from shoptrail.plans.warehouse import Warehouse
 from shoptrail.queries import NOW
-from shoptrail.sources.archive import restore_extracts
+from shoptrail.queries.inputs import extract_folders
 from shoptrail.sources.csv_files import CsvTable
 from shoptrail.sources.datasets import raw_events, read_dataset
-from shoptrail.sources.scratch import scratch_folder, scratch_table
 
 
-def _combined(spark: SparkSession, data_dir: str) -> CsvTable:
-    folder = scratch_folder(spark, "extracts")
-    restore_extracts(read_dataset(spark, data_dir, "extract_records"), f"{folder}/daily")
-    quarantine = scratch_table(spark, "long-records", schemas.LONG_RECORDS)
-    return loading.combine_extracts(spark, [f"{folder}/daily"], f"{folder}/monthly", quarantine)
+def _combine(data_dir: str, tables: Warehouse) -> CsvTable:
+    extracts = extract_folders(tables.spark, data_dir)
+    return loading.combine_extracts(tables.spark, extracts, f"{tables.root}/monthly_extracts", tables.long_records)
 
 
-def combine_daily_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stack the daily CSV extracts by column name into one CSV data set per month."""
-    records = _combined(spark, data_dir).read()
+def combine_daily_extracts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stack the daily CSV extracts by column name into one CSV data set per month.
+
+    Headers drift from day to day, so stacking by position would put values in the wrong columns. Records
+    with more fields than their header are quarantined with the name of their file.
+    """
+    records = _combine(data_dir, Warehouse(spark, root)).read()
     return records.select("extract_month", *ingest.event_text(records))
 
 
-def load_text_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the monthly CSV files into a landing table of text columns named by their headers."""
-    landing = scratch_table(spark, "landing")
-    quarantine = scratch_table(spark, "long-records", schemas.LONG_RECORDS)
-    loading.land_text(_combined(spark, data_dir).folders(), landing, quarantine)
-    records = landing.read()
+def load_text_landing(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load the monthly CSV files into a landing table of text columns named by their headers.
+
+    No type is guessed, so no value is lost before it has been checked. A missing value is ''.
+    """
+    tables = Warehouse(spark, root)
+    loading.land_text(_combine(data_dir, tables).folders(), tables.landing, tables.long_landing_records)
+    records = tables.landing.read()
     return records.select(*ingest.event_text(records, absent=""))
 
 
-def load_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the landing table into typed events, one per key, stored by day."""
-    events = scratch_table(spark, "events", schemas.DATED_EVENTS, "event_date")
-    quarantine = scratch_table(spark, "rejected", schemas.columns(*schemas.EVENT, reason=schemas.TEXT))
-    loading.load_landed(read_dataset(spark, data_dir, "landed_events"), events, quarantine, "landing")
-    return events.read()
+def load_raw_events(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Turn the landing table into typed events, one per key, stored by day.
+
+    Of the rows that share a key the earliest is kept. The others, and those without a key, are quarantined.
+    """
+    tables, landed = Warehouse(spark, root), read_dataset(spark, data_dir, "landed_events")
+    loading.load_landed(landed, tables.typed_events, tables.rejected_landing, "landing")
+    return tables.typed_events.read()
 
 
-def extracts_to_keyed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def extracts_to_keyed_events(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load keyless CSV extracts as typed events, each with a key derived from its content."""
-    folder = scratch_folder(spark, "extracts")
-    restore_extracts(read_dataset(spark, data_dir, "extract_records"), f"{folder}/daily")
-    tables = Warehouse(spark, folder)
-    loading.load_extracts([f"{folder}/daily"], tables.events, tables.long_records, NOW, "archive")
+    tables = Warehouse(spark, root)
+    loading.load_extracts(extract_folders(spark, data_dir), tables.events, tables.long_records, NOW, "archive")
     return tables.events.read().drop("loaded_at")
 
 
@@ -57,9 +59,8 @@ def extract_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.header_drift(read_dataset(spark, data_dir, "extract_records"))
 
 
-def rejected_key_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_key_rows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Enforce the primary key and list the refused rows as keyless, redelivered or conflicting."""
-    admitted = scratch_table(spark, "admitted", schemas.RECEIVED_EVENTS)
-    rejected = scratch_table(spark, "rejected", schemas.REJECTED_EVENTS)
-    loading.admit_events(raw_events(spark, data_dir), admitted, rejected, ingest.ARRIVAL_ORDER, "received")
-    return rejected.read()
+    tables, events = Warehouse(spark, root), raw_events(spark, data_dir)
+    loading.admit_events(events, tables.admitted, tables.rejected, ingest.ARRIVAL_ORDER, "received")
+    return tables.rejected.read()

@@ -10,8 +10,9 @@ from shoptrail.models import attribution, propensity, segments
 from shoptrail.models.anomalies import feed_incidents
 from shoptrail.models.bots import score_bot_behaviour
 from shoptrail.models.forecast import forecast_hourly_volume
-from shoptrail.operators.staging import label_events, trace_events
+from shoptrail.operators.staging import label_events
 from shoptrail.queries import LAST_DAY, RUN_DATE
+from shoptrail.queries.inputs import traced_events
 from shoptrail.sources.datasets import raw_events
 
 # The latest cutoff whose predictions can be compared with what happened.
@@ -20,7 +21,7 @@ CUTOFF = midnight(RUN_DATE) - propensity.HORIZON
 
 def purchase_propensity(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """Score each client active in the week before the cutoff by its chance to buy in the next three days."""
-    return propensity.purchase_propensity(trace_events(raw_events(spark, data_dir)), cutoff)
+    return propensity.purchase_propensity(traced_events(spark, data_dir), cutoff)
 
 
 def bot_behaviour_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +31,7 @@ def bot_behaviour_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def client_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the clients into five segments by their sessions, views, carts and purchases."""
-    return segments.client_segments(trace_events(raw_events(spark, data_dir)))
+    return segments.client_segments(traced_events(spark, data_dir))
 
 
 def hourly_volume_forecast(spark: SparkSession, data_dir: str, day: date = LAST_DAY) -> DataFrame:
@@ -40,7 +41,7 @@ def hourly_volume_forecast(spark: SparkSession, data_dir: str, day: date = LAST_
 
 def learned_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn how much each channel raises the chance of a purchase, and split every order's revenue by it."""
-    return attribution.learned_attribution(trace_events(raw_events(spark, data_dir)))
+    return attribution.learned_attribution(traced_events(spark, data_dir))
 
 
 def learned_feed_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

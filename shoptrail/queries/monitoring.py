@@ -5,32 +5,32 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.functions.times import day_range
-from shoptrail.operators import monitoring
+from shoptrail.operators import audits, monitoring
 from shoptrail.operators.attribution import attribute
-from shoptrail.operators.staging import stage_events
+from shoptrail.operators.staging import label_events
 from shoptrail.plans.daily import day_before, run_daily, run_first_load, run_summary
 from shoptrail.plans.refreshing import log_health
 from shoptrail.plans.warehouse import Warehouse
 from shoptrail.queries import FIRST_DAY, LAST_DAY, NOW
-from shoptrail.sources.archive import restore_extracts
-from shoptrail.sources.datasets import raw_events, read_dataset, working_copy
-from shoptrail.sources.scratch import scratch_folder
+from shoptrail.queries.inputs import extract_folders, staged_events, stocked_warehouse
+from shoptrail.sources.datasets import raw_events, read_dataset
 
 
-def health_daily_upsert(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+def health_daily_upsert(
+    spark: SparkSession, data_dir: str, now: datetime = NOW, root: str | None = None
+) -> DataFrame:
     """Measure yesterday's volume, freshness, bots and revenue, and upsert its row into the health log."""
-    log = working_copy(spark, data_dir, "health_log")
-    attribution = read_dataset(spark, data_dir, "stored_attribution")
-    log_health(log, stage_events(raw_events(spark, data_dir)), attribution, [day_before(now)], now)
-    return log.read()
+    tables = stocked_warehouse(spark, data_dir, root)
+    log_health(tables.health, staged_events(spark, data_dir), tables.attribution.read(), [day_before(now)], now)
+    return tables.health.read()
 
 
 def health_backfill(
-    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY, root: str | None = None
 ) -> DataFrame:
     """Recompute the health rows of a range of days from the events and merge them into the log."""
-    log = working_copy(spark, data_dir, "health_log")
-    staged, days = stage_events(raw_events(spark, data_dir)), day_range(first_day, last_day)
+    log = stocked_warehouse(spark, data_dir, root).health
+    staged, days = staged_events(spark, data_dir), day_range(first_day, last_day)
     log_health(log, staged, attribute(staged, days), days)
     return log.read()
 
@@ -42,7 +42,25 @@ def health_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconciliation_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain per day why raw and attributed revenue differ."""
-    return monitoring.reconciliation_breakdown(stage_events(raw_events(spark, data_dir)))
+    return monitoring.reconciliation_breakdown(staged_events(spark, data_dir))
+
+
+def revenue_against_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each day's stated revenue with the items bought, to size what a broken checkout tag hides."""
+    return audits.revenue_against_baskets(staged_events(spark, data_dir))
+
+
+def attribution_drift(
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+) -> DataFrame:
+    """List the transactions that the stored attribution table lacks, has wrong, or has without a purchase."""
+    stored = read_dataset(spark, data_dir, "stored_attribution")
+    return audits.attribution_drift(stored, staged_events(spark, data_dir), day_range(first_day, last_day))
+
+
+def run_time_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the events and revenue that the daily run would miss if it started earlier or later."""
+    return audits.run_time_sensitivity(label_events(raw_events(spark, data_dir)))
 
 
 def daily_run(spark: SparkSession, data_dir: str, now: datetime = NOW, root: str | None = None) -> DataFrame:
@@ -50,18 +68,13 @@ def daily_run(spark: SparkSession, data_dir: str, now: datetime = NOW, root: str
 
     Tables that are missing there start from the stored ones in the data folder.
     """
-    tables = Warehouse(spark, root or scratch_folder(spark, "warehouse"))
-    tables.sessions.starts_from = read_dataset(spark, data_dir, "stored_sessions")
-    tables.attribution.starts_from = read_dataset(spark, data_dir, "stored_attribution")
-    tables.health.starts_from = read_dataset(spark, data_dir, "health_log")
+    tables = stocked_warehouse(spark, data_dir, root)
     run_daily(raw_events(spark, data_dir), tables, now)
     return run_summary(tables, day_before(now))
 
 
-def extracts_to_health_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def extracts_to_health_log(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Fill an empty warehouse from the daily CSV extracts, and show its health row for each day."""
-    folder = scratch_folder(spark, "warehouse")
-    restore_extracts(read_dataset(spark, data_dir, "extract_records"), f"{folder}/extracts")
-    tables = Warehouse(spark, folder)
-    run_first_load([f"{folder}/extracts"], tables)
+    tables = Warehouse(spark, root)
+    run_first_load(extract_folders(spark, data_dir), tables)
     return tables.health.read()

@@ -6,26 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.functions.events import CLIENT, unified_client
 from shoptrail.operators import quality
-from shoptrail.operators.staging import stage_events
 from shoptrail.plans.loading import screen_events
+from shoptrail.plans.warehouse import Warehouse
 from shoptrail.queries import NOW
-from shoptrail.schemas import COUNT, RECEIVED_EVENTS, TEXT, columns
+from shoptrail.queries.inputs import staged_events
 from shoptrail.sources.datasets import raw_events
-from shoptrail.sources.scratch import scratch_table
 
 
-def quarantine_bad_events(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+def quarantine_bad_events(
+    spark: SparkSession, data_dir: str, now: datetime = NOW, root: str | None = None
+) -> DataFrame:
     """Split the events into a clean table and a quarantine, and list the bad ones with all their reasons."""
-    clean = scratch_table(spark, "clean", RECEIVED_EVENTS)
-    quarantine = scratch_table(spark, "quarantine", columns(*RECEIVED_EVENTS, reasons=TEXT))
-    screen_events(raw_events(spark, data_dir), clean, quarantine, now)
+    tables = Warehouse(spark, root)
+    screen_events(raw_events(spark, data_dir), tables.clean, tables.quarantine, now)
     client = unified_client().alias(CLIENT)
-    return quarantine.read().select("pkey", client, "ts", "event_name", "event_data", "reasons")
+    return tables.quarantine.read().select("pkey", client, "ts", "event_name", "event_data", "reasons")
 
 
-def deduplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def deduplicate_events(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Write the events without double-fired and redelivered copies, keeping each one's first arrival."""
-    events = scratch_table(spark, "deduplicated", columns(*RECEIVED_EVENTS, copies=COUNT))
+    events = Warehouse(spark, root).deduplicated
     events.replace(quality.deduplicate(raw_events(spark, data_dir)))
     return events.read()
 
@@ -42,7 +42,7 @@ def payload_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_anomalies_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag zero days and drops in each device's daily revenue, to locate a broken checkout tag."""
-    return quality.revenue_series_by_device(stage_events(raw_events(spark, data_dir)))
+    return quality.revenue_series_by_device(staged_events(spark, data_dir))
 
 
 def suspect_clients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,4 +67,4 @@ def bot_agent_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the transactions reported more than once, with their conflicts in amount, client and day."""
-    return quality.repeated_transactions(stage_events(raw_events(spark, data_dir)))
+    return quality.repeated_transactions(staged_events(spark, data_dir))

@@ -8,66 +8,70 @@ from shoptrail.functions.events import CLIENT, is_late
 from shoptrail.functions.times import DAY
 from shoptrail.operators import sessions
 from shoptrail.operators.session_refresh import stale_sessions
-from shoptrail.operators.staging import label_events, stage_events, trace_events
+from shoptrail.operators.staging import label_events
 from shoptrail.plans import refreshing
+from shoptrail.plans.warehouse import Warehouse
 from shoptrail.queries import FIRST_DAY, LAST_DAY, RUN_DATE
-from shoptrail.schemas import SESSIONS
-from shoptrail.sources.datasets import raw_events, read_dataset, working_copy
-from shoptrail.sources.scratch import scratch_table
+from shoptrail.queries.inputs import staged_events, stocked_warehouse, traced_events
+from shoptrail.sources.datasets import raw_events, read_dataset
 
 
 def event_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag every event with its session number, so that events can be joined to sessions."""
-    return sessions.tag_events(stage_events(raw_events(spark, data_dir)))
+    return sessions.tag_events(staged_events(spark, data_dir))
 
 
-def sessions_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+def sessions_rebuild(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild the session table from the whole event history."""
-    table = scratch_table(spark, "sessions", SESSIONS)
-    table.replace(sessions.build_sessions(stage_events(raw_events(spark, data_dir))))
+    table = Warehouse(spark, root).rebuilt_sessions
+    table.replace(sessions.build_sessions(staged_events(spark, data_dir)))
     return table.read()
 
 
 def sessions_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the sessions of known clients, with the channels and device of their first and last event."""
-    return sessions.build_sessions_by_time(trace_events(raw_events(spark, data_dir)))
+    return sessions.build_sessions_by_time(traced_events(spark, data_dir))
 
 
 def session_gap_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare session counts, lengths and conversions under gaps from five minutes to a day."""
-    return sessions.gap_sensitivity(trace_events(raw_events(spark, data_dir)))
+    return sessions.gap_sensitivity(traced_events(spark, data_dir))
 
 
 def sessions_stale_preview(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Show the stored sessions that the daily refresh would delete."""
     stored = read_dataset(spark, data_dir, "stored_sessions")
-    return stale_sessions(stored, stage_events(raw_events(spark, data_dir)), run_date - DAY)
+    return stale_sessions(stored, staged_events(spark, data_dir), run_date - DAY)
 
 
-def sessions_daily_refresh(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def sessions_daily_refresh(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, root: str | None = None
+) -> DataFrame:
     """Replace all stored sessions of yesterday's clients by yesterday's sessions."""
-    table = working_copy(spark, data_dir, "stored_sessions")
-    refreshing.replace_client_sessions(table, stage_events(raw_events(spark, data_dir)), [run_date - DAY])
+    table = stocked_warehouse(spark, data_dir, root).sessions
+    refreshing.replace_client_sessions(table, staged_events(spark, data_dir), [run_date - DAY])
     return table.read()
 
 
-def sessions_refresh_keep_history(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def sessions_refresh_keep_history(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, root: str | None = None
+) -> DataFrame:
     """Add yesterday's sessions, keeping older ones, continuing their numbers and crossing midnight."""
-    return sessions_catch_up(spark, data_dir, run_date - DAY, run_date - DAY)
+    return sessions_catch_up(spark, data_dir, run_date - DAY, run_date - DAY, root)
 
 
 def sessions_catch_up(
-    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY, root: str | None = None
 ) -> DataFrame:
     """Make up for missed history-keeping refreshes in one pass."""
-    table = working_copy(spark, data_dir, "stored_sessions")
-    refreshing.extend_sessions(table, stage_events(raw_events(spark, data_dir)), first_day, last_day)
+    table = stocked_warehouse(spark, data_dir, root).sessions
+    refreshing.extend_sessions(table, staged_events(spark, data_dir), first_day, last_day)
     return table.read()
 
 
-def sessions_late_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def sessions_late_repair(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Repair a session table that was built without the late events, and list the changes."""
     events = label_events(raw_events(spark, data_dir))
-    table = scratch_table(spark, "sessions", SESSIONS)
+    table = Warehouse(spark, root).rebuilt_sessions
     table.replace(sessions.build_sessions(events.where(~is_late())))
     return refreshing.repair_sessions(table, events, events.where(is_late()).select(CLIENT).distinct())

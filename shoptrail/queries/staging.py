@@ -5,15 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.functions.channels import clean_channel, clean_channel_step, staged_channel
 from shoptrail.operators.staging import with_channels
 from shoptrail.plans.refreshing import refresh_staging
-from shoptrail.schemas import STORED_STAGING
+from shoptrail.plans.warehouse import Warehouse
 from shoptrail.sources.datasets import raw_events
-from shoptrail.sources.scratch import scratch_table
 
 
-def stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_events(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store every event by day with its client, channel, device and revenue, as the view `staged_events`."""
-    table = scratch_table(spark, "staging", STORED_STAGING, "event_date")
-    return refresh_staging(table, raw_events(spark, data_dir))
+    return refresh_staging(Warehouse(spark, root).staging, raw_events(spark, data_dir))
 
 
 def event_channels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,78 +1,78 @@
-"""The streaming jobs, run over stored data: it is replayed in several deliveries with a restart for each."""
+"""The streaming jobs, run over stored data: it is replayed in several deliveries with a restart for each.
+
+Here a `root` also holds the job's inbox and checkpoint, so each job needs one of its own.
+"""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail import schemas
+from shoptrail.plans.warehouse import Warehouse
 from shoptrail.sources.datasets import raw_events, read_dataset
-from shoptrail.sources.scratch import scratch_folder, scratch_table
+from shoptrail.sources.scratch import scratch_folder
 from shoptrail.streaming import loading
-from shoptrail.streaming.arrivals import Job, LiveTable, replay_events, replay_extracts
+from shoptrail.streaming.arrivals import LiveTable
 from shoptrail.streaming.attribution import LiveAttribution
 from shoptrail.streaming.monitors import ClientBursts, DailyHealth, QualityAlerts
+from shoptrail.streaming.replay import replay_events, replay_extracts
 from shoptrail.streaming.visits import AbandonedCheckouts, LiveSessions
 
 
-def _replay(spark: SparkSession, data_dir: str, job: Job) -> None:
-    replay_events(raw_events(spark, data_dir), job, scratch_folder(spark, "replay"))
-
-
-def _after_replay(spark: SparkSession, data_dir: str, live_table: type[LiveTable]) -> DataFrame:
-    table = live_table(spark, scratch_folder(spark, "live"))
-    replay_events(raw_events(spark, data_dir).select(*table.INPUT), table.follow, scratch_folder(spark, "replay"))
+def _after_replay(live_table: type[LiveTable], spark: SparkSession, data_dir: str, root: str | None) -> DataFrame:
+    root = root or scratch_folder(spark, "stream")
+    table = live_table(spark, f"{root}/live")
+    replay_events(raw_events(spark, data_dir).select(*table.INPUT), table.follow, root)
     return table.read()
 
 
-def stream_extract_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_extract_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Watch a folder and load each new CSV extract exactly once, whatever its header."""
-    events = scratch_table(spark, "events", schemas.FILED_EVENTS, "event_date")
-    quarantine = scratch_table(spark, "long-records", schemas.LONG_RECORDS)
-    job = partial(loading.ingest_extracts, events=events, quarantine=quarantine)
-    replay_extracts(read_dataset(spark, data_dir, "extract_records"), job, scratch_folder(spark, "replay"))
-    return events.read()
+    tables = Warehouse(spark, root)
+    job = partial(loading.ingest_extracts, events=tables.filed_events, quarantine=tables.long_records)
+    replay_extracts(read_dataset(spark, data_dir, "extract_records"), job, tables.root)
+    return tables.filed_events.read()
 
 
-def stream_stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_stage_events(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep the staging table current by labelling each event as it arrives."""
-    staging = scratch_table(spark, "staging", schemas.STAGED_EVENTS, "event_date")
-    _replay(spark, data_dir, partial(loading.stage, staging=staging))
-    return staging.read()
+    tables = Warehouse(spark, root)
+    replay_events(raw_events(spark, data_dir), partial(loading.stage, staging=tables.staging), tables.root)
+    return tables.staging.read().drop("loaded_at")
 
 
-def stream_enforce_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_enforce_key(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Admit the first arrival of each key and quarantine all others, however late they come."""
-    events = scratch_table(spark, "admitted", schemas.RECEIVED_EVENTS)
-    quarantine = scratch_table(spark, "rejected", schemas.REJECTED_EVENTS)
-    _replay(spark, data_dir, partial(loading.enforce_key, events=events, quarantine=quarantine))
-    return events.read()
+    tables = Warehouse(spark, root)
+    job = partial(loading.enforce_key, events=tables.admitted, quarantine=tables.rejected)
+    replay_events(raw_events(spark, data_dir), job, tables.root)
+    return tables.admitted.read()
 
 
-def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sessions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Build sessions continuously from events that arrive out of order."""
-    return _after_replay(spark, data_dir, LiveSessions)
+    return _after_replay(LiveSessions, spark, data_dir, root)
 
 
-def stream_attribution_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_attribution_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep the attribution table current as purchases and late touches arrive."""
-    return _after_replay(spark, data_dir, LiveAttribution)
+    return _after_replay(LiveAttribution, spark, data_dir, root)
 
 
-def stream_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_health(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep each day's volume, latest time, raw revenue and bot share current."""
-    return _after_replay(spark, data_dir, DailyHealth)
+    return _after_replay(DailyHealth, spark, data_dir, root)
 
 
-def stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Apply the null and bot limits to each hour of arrivals, to catch a broken feed early."""
-    return _after_replay(spark, data_dir, QualityAlerts)
+    return _after_replay(QualityAlerts, spark, data_dir, root)
 
 
-def stream_client_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_client_bursts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Flag clients that send more than ten events in ten minutes."""
-    return _after_replay(spark, data_dir, ClientBursts)
+    return _after_replay(ClientBursts, spark, data_dir, root)
 
 
-def stream_abandoned_checkouts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_abandoned_checkouts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Emit the checkouts that no purchase follows within 30 minutes."""
-    return _after_replay(spark, data_dir, AbandonedCheckouts)
+    return _after_replay(AbandonedCheckouts, spark, data_dir, root)

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.functions.channels import clean_channel
 from shoptrail.operators import summaries
 from shoptrail.operators.sessions import build_sessions
-from shoptrail.operators.staging import label_events, trace_events
-from shoptrail.schemas import CLIENT_SKETCHES
+from shoptrail.operators.staging import label_events
+from shoptrail.plans.warehouse import Warehouse
+from shoptrail.queries.inputs import traced_events
 from shoptrail.sources.datasets import raw_events
-from shoptrail.sources.scratch import scratch_table
 
 
 def traffic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,10 +16,10 @@ def traffic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.traffic_cube(label_events(raw_events(spark, data_dir), clean_channel))
 
 
-def approx_client_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_client_reach(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store a sketch of clients per day and channel, and estimate daily and weekly reach from it."""
-    sketches = scratch_table(spark, "client-sketches", CLIENT_SKETCHES)
-    sketches.replace(summaries.daily_client_sketches(trace_events(raw_events(spark, data_dir))))
+    sketches = Warehouse(spark, root).client_sketches
+    sketches.replace(summaries.daily_client_sketches(traced_events(spark, data_dir)))
     return summaries.daily_and_weekly_reach(sketches.read())
 
 
@@ -30,7 +30,7 @@ def approx_channel_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and tail of session length per day and device."""
-    return summaries.session_length_quantiles(build_sessions(trace_events(raw_events(spark, data_dir))))
+    return summaries.session_length_quantiles(build_sessions(traced_events(spark, data_dir)))
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:

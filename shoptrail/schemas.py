@@ -47,6 +47,9 @@ EVENT_CONTENT = columns(
 EVENT = columns(*columns(pkey=TEXT), *EVENT_CONTENT)
 RECEIVED_EVENTS = columns(*EVENT, loaded_at=TIME)
 REJECTED_EVENTS = columns(*RECEIVED_EVENTS, reason=TEXT)
+REJECTED_LANDING = columns(*EVENT, reason=TEXT)
+QUARANTINED_EVENTS = columns(*RECEIVED_EVENTS, reasons=TEXT)
+DEDUPLICATED_EVENTS = columns(*RECEIVED_EVENTS, copies=COUNT)
 DATED_EVENTS = columns(*EVENT, event_date=DATE)
 KEYED_EVENTS = columns(*DATED_EVENTS, occurrence=COUNT)
 LOADED_EVENTS = columns(*KEYED_EVENTS, loaded_at=TIME)

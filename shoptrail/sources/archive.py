@@ -4,17 +4,26 @@ A CSV file with line breaks inside fields can only be read by one task. So a lon
 parts that each start with its header, and the folder of a part says which extract it belongs to.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from shoptrail.sources.scratch import materialize
+from shoptrail.sources.tables import Table
 
 _RESTORED = r"/extract=([\d-]+)_\d+_([^/]*)/[^/]*$"
 _DAY_IN_NAME = r"(\d{8})[^/]*$"
 
 
-def restore_extracts(records: DataFrame, folder: str, records_per_part: int = 200_000) -> None:
-    """Write archived records into the new `folder` as CSV files, in the order of their record numbers."""
+class _ExtractFiles(Table):
+    """Lines of text, with the whole of each part in one file and in order."""
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        in_order = rows.repartition("extract").sortWithinPartitions("extract", "record_no")
+        return in_order.drop("record_no").write.format("text").option("maxRecordsPerFile", 0)
+
+
+def restore_extracts(records: DataFrame, folder: str, label: str = "", records_per_part: int = 200_000) -> list[str]:
+    """Add archived records to `folder` as CSV files, once per `label`, and return the subfolders with files."""
     records = records.withColumn("part", F.abs(F.expr(f"record_no DIV {records_per_part:d}")))
     # '~' stands for '%', which folder names and URIs would each escape once more.
     safe_path = F.translate(F.replace(F.url_encode("file_path"), F.lit("*"), F.lit("%2A")), "%", "~")
@@ -28,8 +37,9 @@ def restore_extracts(records: DataFrame, folder: str, records_per_part: int = 20
     line = ["extract", "record_no", "record_text"]
     bodies = records.join(parts, ["file_path", "part"]).where(F.col("record_no") > F.col("header.record_no"))
     lines = parts.select("extract", "header.*").select(line).unionByName(bodies.select(line))
-    in_order = lines.repartition("extract").sortWithinPartitions("extract", "record_no")
-    in_order.drop("record_no").write.partitionBy("extract").option("maxRecordsPerFile", 0).text(folder)
+    files = _ExtractFiles(records.sparkSession, folder, partition_by=["extract"])
+    files.append(lines, label)
+    return files.folders()
 
 
 def extract_path(uri: Column) -> Column:

@@ -4,8 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail import schemas
 from shoptrail.session import configure
-from shoptrail.sources.scratch import scratch_folder
-from shoptrail.sources.tables import Table
 
 DATASETS = {
     "raw_events": schemas.RECEIVED_EVENTS,
@@ -25,8 +23,3 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events as they were received, before any key is enforced."""
     return read_dataset(spark, data_dir, "raw_events")
-
-
-def working_copy(spark: SparkSession, data_dir: str, name: str) -> Table:
-    """A new table that starts from a data set, for a job to update while the data folder stays as it is."""
-    return Table(spark, scratch_folder(spark, name), DATASETS[name], starts_from=read_dataset(spark, data_dir, name))

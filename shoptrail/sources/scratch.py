@@ -4,9 +4,6 @@ import tempfile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
-
-from shoptrail.sources.tables import Table
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -25,11 +22,6 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark)}/shoptrail-{purpose}-{uuid4().hex}"
 
 
-def scratch_table(spark: SparkSession, purpose: str, schema: StructType | None = None, *partition_by: str) -> Table:
-    """A new table in scratch space."""
-    return Table(spark, scratch_folder(spark, purpose), schema, partition_by)
-
-
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write `rows` to scratch space and read them back.
 

@@ -1,11 +1,10 @@
-"""Streams of arriving events, and replaying stored events through a streaming job.
+"""Streams of arriving events, and what the streaming jobs share.
 
 A job takes a stream and returns a `DataStreamWriter`, so its caller chooses the checkpoint and trigger.
 """
 
 from collections.abc import Callable
 from datetime import timedelta
-from itertools import pairwise
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,13 +15,10 @@ from shoptrail.functions.events import CLIENT
 from shoptrail.functions.times import DAY, micros
 from shoptrail.schemas import RECEIVED_EVENTS
 from shoptrail.session import configure
-from shoptrail.sources.archive import restore_extracts
 
 # How far an event's own time may be from its arrival for the jobs that follow event time to take it.
 MAX_CLOCK_SKEW = DAY
 
-Job = Callable[[DataFrame], DataStreamWriter]
-
 
 class LiveTable(Protocol):
     """A table under `path` that a streaming job keeps current from the `INPUT` columns of raw events."""
@@ -39,8 +35,8 @@ class LiveTable(Protocol):
 
 
 def arriving_events(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw events of the Parquet files that appear in `folder`."""
-    return spark.readStream.schema(RECEIVED_EVENTS).parquet(folder)
+    """The raw events of the Parquet files that appear anywhere under `folder`."""
+    return spark.readStream.schema(RECEIVED_EVENTS).parquet(folder, recursiveFileLookup=True)
 
 
 def arriving_files(spark: SparkSession, folder: str, max_files_per_batch: int = 10_000) -> DataFrame:
@@ -90,27 +86,3 @@ def for_each_batch(stream: DataFrame, step: Callable[[DataFrame, str], None], ca
 def drain(writer: DataStreamWriter, checkpoint: str) -> None:
     """Resume a job from its checkpoint, process all that has arrived, and stop."""
     writer.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()
-
-
-def _equal_ranges(rows: DataFrame, position: Column, count: int) -> list[tuple[int, int]]:
-    """Half-open ranges of equal length that together cover an integer column."""
-    low, high = rows.agg(F.min(position), F.max(position)).first()
-    if low is None:
-        return []
-    return list(pairwise(sorted({low + (high + 1 - low) * step // count for step in range(count + 1)})))
-
-
-def replay_events(events: DataFrame, job: Job, folder: str, deliveries: int = 3) -> None:
-    """Deliver stored events to a job in their order of arrival, restarting it for each delivery."""
-    for low, high in _equal_ranges(events, F.unix_micros("loaded_at"), deliveries):
-        arrived = F.col("loaded_at").between(F.timestamp_micros(F.lit(low)), F.timestamp_micros(F.lit(high - 1)))
-        events.where(arrived).write.mode("append").parquet(f"{folder}/inbox")
-        drain(job(arriving_events(events.sparkSession, f"{folder}/inbox")), f"{folder}/checkpoint")
-
-
-def replay_extracts(records: DataFrame, job: Job, folder: str, deliveries: int = 2) -> None:
-    """Deliver archived extracts to a job as CSV files, in no particular order, restarting it each time."""
-    for delivery in range(deliveries):
-        files = records.where(F.pmod(F.xxhash64("file_path"), deliveries) == delivery)
-        restore_extracts(files, f"{folder}/inbox/delivery-{delivery}")
-        drain(job(arriving_files(records.sparkSession, f"{folder}/inbox")), f"{folder}/checkpoint")

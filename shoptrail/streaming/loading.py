@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail.operators.ingest import ARRIVAL_ORDER
-from shoptrail.operators.staging import stage_events
+from shoptrail.operators.staging import label_events
 from shoptrail.plans.loading import admit_events, extract_events, long_records
 from shoptrail.session import run_together
 from shoptrail.sources.csv_files import literal_path, read_csv_files
@@ -36,4 +36,4 @@ def enforce_key(arrivals: DataFrame, events: Table, quarantine: Table) -> DataSt
 
 def stage(arrivals: DataFrame, staging: Table) -> DataStreamWriter:
     """Label each arriving event once and append it to the staging table."""
-    return for_each_batch(stage_events(arrivals), staging.append)
+    return for_each_batch(label_events(arrivals), staging.append)

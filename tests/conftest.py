@@ -4,6 +4,7 @@ import time
 import pytest
 from hypothesis import HealthCheck, Phase, settings
 
+from shoptrail.plans.warehouse import Warehouse
 from shoptrail.session import start_session
 
 # Every example is a Spark job, so there are few of them, they are always the same, and none is shrunk.
@@ -41,6 +42,12 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def tables(spark):
+    """A new, empty warehouse."""
+    return Warehouse(spark)
+
+
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample data at its three sizes."""

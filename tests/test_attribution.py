@@ -3,8 +3,6 @@
 from datetime import date
 from decimal import Decimal
 
-import pytest
-
 from shoptrail.operators import clicks
 from shoptrail.operators.attribution import attribute, upsert_attribution
 from shoptrail.operators.journeys import Journeys

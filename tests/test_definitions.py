@@ -17,6 +17,7 @@ ROWS_WITHOUT_DATA = {
     "validate_values_and_bots": 2,
     "validate_client_behaviour": 5,
     "session_gap_sensitivity": 5,
+    "run_time_sensitivity": 5,
     "health_daily_upsert": 1,
     "health_backfill": 14,
     "daily_run": 1,

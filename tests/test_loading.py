@@ -11,7 +11,6 @@ from shoptrail.plans.warehouse import Warehouse
 from shoptrail.queries.loading import extracts_to_keyed_events
 from shoptrail.sources.archive import restore_extracts
 from shoptrail.sources.csv_files import read_csv_files
-from shoptrail.sources.scratch import scratch_table
 from tests.builders import at, awkward_extracts, frame
 from tests.comparing import assert_same_rows, defined, tuples
 
@@ -30,8 +29,8 @@ def extracts(tmp_path):
 
 
 @pytest.fixture
-def quarantine(spark):
-    return scratch_table(spark, "long-records", schemas.LONG_RECORDS)
+def quarantine(tables):
+    return tables.long_records
 
 
 def test_combined_files_are_plain_csv_with_every_header(spark, tmp_path, extracts, quarantine):
@@ -47,11 +46,10 @@ def test_combined_files_are_plain_csv_with_every_header(spark, tmp_path, extract
     assert misfit.file_path.endswith("events_20250228.csv") and misfit.record_text == "1,2,3,4"
 
 
-def test_landing_guesses_nothing_and_does_not_double(spark, extracts, quarantine):
-    landing = scratch_table(spark, "landing")
+def test_landing_guesses_nothing_and_does_not_double(extracts, tables, quarantine):
     for _ in range(2):
-        loading.land_text(extracts, landing, quarantine)
-    landed = landing.read()
+        loading.land_text(extracts, tables.landing, quarantine)
+    landed = tables.landing.read()
     assert dict(landed.dtypes) == dict.fromkeys(["client_id", "referrer", "event_data", "consent"], "string")
     expected = [("c1", "NA", ""), ("c2", "", "007"), *[("short", "", "")] * 3]
     assert_same_rows(landed.select("client_id", "referrer", "consent"), expected)
@@ -91,12 +89,11 @@ def test_sample_extracts_get_unique_keys(spark, medium_data):
     assert_same_rows([row[1:] for row in events], defined("numbered_extract_events", medium_data)[1])
 
 
-def test_every_landed_row_is_admitted_or_rejected_with_its_reason(spark):
+def test_every_landed_row_is_admitted_or_rejected_with_its_reason(spark, tables):
     def landed(*rows):
         return frame(spark, [{"pkey": key, "ts_text": ts} for key, ts in rows], schemas.LANDED_EVENTS)
 
-    events = scratch_table(spark, "events", schemas.DATED_EVENTS, "event_date")
-    rejected = scratch_table(spark, "rejected", schemas.columns(*schemas.EVENT, reason=schemas.TEXT))
+    events, rejected = tables.typed_events, tables.rejected_landing
     first = landed(("k", "junk"), *[("k", "2025-03-01 10:00:00")] * 2, ("", ""), ("K", ""))
     for batch, label in ((first, "one"), (first, "one"), (landed(("k", "2025-01-01 10:00:00"), ("n", "")), "two")):
         loading.load_landed(batch, events, rejected, label)

@@ -45,4 +45,5 @@ def test_orders_are_picked_in_the_scan_and_no_filter_parses_a_payload(spark, sma
 
 def test_a_day_of_the_staging_table_is_read_alone(spark, small_data, plan):
     staged, stored = QUERIES["stage_events"](spark, small_data), read_dataset(spark, small_data, "stored_sessions")
-    assert re.search("PartitionFilters: .*event_date.*2025-03-08", plan(stale_sessions(stored, staged, date(2025, 3, 8))))
+    explained = plan(stale_sessions(stored, staged, date(2025, 3, 8)))
+    assert re.search("PartitionFilters: .*event_date.*2025-03-08", explained)

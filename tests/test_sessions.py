@@ -13,7 +13,7 @@ from shoptrail.operators.sessions import SESSION_GAP
 from shoptrail.operators.staging import stage_events
 from shoptrail.schemas import STORED_SESSIONS
 from shoptrail.sources.scratch import materialize
-from tests.builders import at, awkward_events, event, frame, purchase
+from tests.builders import awkward_events, event, frame, purchase
 from tests.comparing import assert_same_rows
 
 MARCH_1, MARCH_2 = date(2025, 3, 1), date(2025, 3, 2)

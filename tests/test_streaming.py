@@ -9,14 +9,14 @@ import pytest
 
 from shoptrail import schemas
 from shoptrail.functions.events import CHECKOUT_START
-from shoptrail.sources.scratch import scratch_table
+from shoptrail.queries.catalog import QUERIES
 from shoptrail.streaming import loading
 from shoptrail.streaming.arrivals import arriving_events, arriving_files, drain
 from shoptrail.streaming.attribution import LiveAttribution
 from shoptrail.streaming.monitors import ClientBursts, DailyHealth, QualityAlerts
 from shoptrail.streaming.visits import AbandonedCheckouts, LiveSessions
 from tests.builders import arrow, at, event, purchase
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, defined
 from tests.stopping import run_with_stops
 
 
@@ -74,9 +74,8 @@ def test_late_touches_and_resent_purchases_revise_a_transaction(spark, tmp_path,
     assert_same_rows(live.read(), [("t", 5, "direct", "mail", date(2025, 3, 8))])
 
 
-def test_a_key_is_never_admitted_again(spark, deliver):
-    events = scratch_table(spark, "admitted", schemas.RECEIVED_EVENTS)
-    quarantine = scratch_table(spark, "rejected", schemas.REJECTED_EVENTS)
+def test_a_key_is_never_admitted_again(tables, deliver):
+    events, quarantine = tables.admitted, tables.rejected
     job = partial(loading.enforce_key, events=events, quarantine=quarantine)
     deliver(job, event("first", "03-01", pkey="k"), event("keyless", "03-01"))
     deliver(job, event("copy", "01-01", pkey="k", loaded_at=at("12-01")), event("new", "12-01", pkey="n"))
@@ -84,11 +83,10 @@ def test_a_key_is_never_admitted_again(spark, deliver):
     assert_same_rows(quarantine.read().select("client_id", "reason"), [("keyless", "null_key"), ("copy", "known_key")])
 
 
-def test_staging_keeps_repeats_but_adds_none(spark, deliver):
-    staging = scratch_table(spark, "staging", schemas.STAGED_EVENTS, "event_date")
+def test_staging_keeps_repeats_but_adds_none(tables, deliver):
     for _ in range(2):
-        deliver(partial(loading.stage, staging=staging), event(None, None), event("a", "03-01"))
-    assert_same_rows(staging.read().select("event_date"), [(None,), (date(2025, 3, 1),)] * 2)
+        deliver(partial(loading.stage, staging=tables.staging), event(None, None), event("a", "03-01"))
+    assert_same_rows(tables.staging.read().select("event_date"), [(None,), (date(2025, 3, 1),)] * 2)
 
 
 def test_no_event_is_too_late_for_its_day(spark, tmp_path, deliver):
@@ -114,9 +112,8 @@ def test_a_clock_that_runs_ahead_does_not_cut_off_a_late_burst(spark, tmp_path,
     assert_same_rows(live.read(), [("a", at("03-01 09:55"), 11, False)])
 
 
-def test_each_arriving_file_is_loaded_once_by_its_own_header(spark, tmp_path, inbox):
-    events = scratch_table(spark, "events", schemas.FILED_EVENTS, "event_date")
-    quarantine = scratch_table(spark, "long-records", schemas.LONG_RECORDS)
+def test_each_arriving_file_is_loaded_once_by_its_own_header(spark, tmp_path, tables, inbox):
+    events, quarantine = tables.filed_events, tables.long_records
     job = loading.ingest_extracts(arriving_files(spark, str(inbox)), events, quarantine)
     for name, text in {"b 1.csv": "client_id,referrer\nold,r\n1,2,3\n", "a.csv": "referrer,clientId\ns,new\n"}.items():
         (inbox / name).write_text(text)
@@ -124,3 +121,9 @@ def test_each_arriving_file_is_loaded_once_by_its_own_header(spark, tmp_path, in
     loaded = events.read().select("client_id", "clientid", "referrer")
     assert_same_rows(loaded, [("old", None, "r"), (None, "new", "s")])
     assert quarantine.read().count() == 1
+
+
+def test_a_stopped_replay_resumes_under_the_same_root(spark, small_data, tmp_path):
+    replay = partial(QUERIES["stream_daily_health"], spark, small_data, root=str(tmp_path))
+    assert run_with_stops(replay) == 6
+    assert_same_rows(replay(), defined("stream_daily_health", small_data)[1])
