@@ -10,7 +10,7 @@ _JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[-\d][-+.\dE]*+|[^-"\d]++'
 
 
 def with_payload(events: DataFrame, only: Column | None = None) -> DataFrame:
-    """Add `payload`: the parsed `event_data`, or null unless that is exactly one JSON value.
+    """Add `payload` for `payload_as` to read: the parsed `event_data`, null unless that is exactly one JSON value.
 
     Spark's parser stops after the first value and ignores trailing text. So the payload is parsed as
     the first element of an array whose second is its own checksum, which is only reached if nothing
@@ -20,8 +20,7 @@ def with_payload(events: DataFrame, only: Column | None = None) -> DataFrame:
     checksum = F.xxhash64("event_data")
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]")))
     is_whole = F.try_variant_get("payload", "$[1]", "bigint") == checksum
-    value = F.try_variant_get("payload", "$[0]", "variant")
-    return events.withColumn("payload", sealed).withColumn("payload", F.when(is_whole, value))
+    return events.withColumn("payload", sealed).withColumn("payload", F.when(is_whole, F.col("payload")))
 
 
 def may_hold(key: str) -> Column:
@@ -29,9 +28,14 @@ def may_hold(key: str) -> Column:
     return F.col("event_data").contains(key) | F.col("event_data").contains("\\u")
 
 
+def payload_as(data_type: str, path: str = "") -> Column:
+    """The parsed payload, or the part at a path like '.items', as a SQL type; null if it does not fit."""
+    return F.try_variant_get("payload", f"$[0]{path}", data_type)
+
+
 def payload_field(key: str) -> Column:
     """A top-level field as text; null if absent or JSON null, or if the payload is no valid object."""
-    return F.try_variant_get("payload", f"$.{key}", "string")
+    return payload_as("string", f".{key}")
 
 
 def has_invalid_payload() -> Column:
@@ -56,7 +60,7 @@ def canonical_payload() -> Column:
 
     An invalid payload stands for itself.
     """
-    printed = F.to_json("payload")
+    printed = F.to_json(payload_as("variant"))
     tokens = F.regexp_extract_all(printed, F.lit(_JSON_TOKEN), 0)
     respelled = F.array_join(F.transform(tokens, _without_exponent), "")
     has_exponent = F.col("event_data").rlike(r"\d[eE][-+\d]")

@@ -68,6 +68,12 @@ def attribute(staged: DataFrame, days: Sequence[date] = (), lookback: timedelta
     return pool_purchases(credit_purchases(purchases, channel_runs(touching, lookback), lookback))
 
 
+def attributable(staged: DataFrame) -> DataFrame:
+    """The rows of `attribute` without their channels, for which no lookback is needed."""
+    purchases = purchase_events(staged.where(is_traceable()))
+    return purchases.select("transaction_id", "revenue", F.col("event_date").alias("purchase_date")).distinct()
+
+
 def latest_per_transaction(attributed: DataFrame) -> DataFrame:
     """What upserting day by day leaves of each non-null id.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.events import PURCHASE, is_event
 from shoptrail.functions.measures import money_sum
-from shoptrail.functions.payload import with_payload
+from shoptrail.functions.payload import payload_as, with_payload
 from shoptrail.functions.times import DAY, HOUR
 from shoptrail.operators.attribution import CREDIT, attribute, latest_per_transaction
 from shoptrail.schemas import MONEY
@@ -16,7 +16,7 @@ from shoptrail.schemas import MONEY
 
 def _basket_value() -> Column:
     """Quantity times price over the payload's items; null without items or if any of them is unreadable."""
-    items = F.try_variant_get("payload", "$.items", "array<struct<quantity:decimal(9,0),price:decimal(18,4)>>")
+    items = payload_as("array<struct<quantity:decimal(9,0),price:decimal(18,4)>>", ".items")
     value = F.aggregate(
         items, F.lit(0).cast(MONEY), lambda so_far, item: (so_far + item["quantity"] * item["price"]).try_cast(MONEY)
     )

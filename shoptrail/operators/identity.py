@@ -10,7 +10,7 @@ from shoptrail.operators.keys import join_lookup
 from shoptrail.sources.scratch import materialize
 from shoptrail.sources.small import from_pandas, to_pandas
 
-MAX_LOCAL_LINKS = 200_000
+MAX_LOCAL_LINKS = 10_000
 
 
 def _distinct_links(pairs: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.agents import is_bot, is_monitored_bot
 from shoptrail.functions.events import CLIENT, PURCHASE, is_event, is_late, is_traceable, unified_client
 from shoptrail.functions.measures import money_sum
-from shoptrail.functions.payload import canonical_payload, has_invalid_payload, with_payload
+from shoptrail.functions.payload import canonical_payload, has_invalid_payload, payload_as, with_payload
 from shoptrail.functions.times import SECOND, elapsed, time_slice
 from shoptrail.operators.keys import first_per_key, join_lookup, split_contested
 from shoptrail.operators.staging import computed_once, label_events, purchase_events
@@ -77,7 +77,7 @@ def payload_key_profile(events: DataFrame) -> DataFrame:
         .otherwise("number")
     )
     # Every object also gets one entry without a key, by which the objects are counted.
-    entries = F.map_entries(F.try_variant_get("payload", "$", "map<string,variant>"))
+    entries = F.map_entries(payload_as("map<string,variant>"))
     keyless = F.lit(None).cast("struct<key:string,value:variant>")
     counts = materialize(
         with_payload(events)
@@ -137,17 +137,21 @@ def suspect_clients(events: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
 
 def out_of_order_arrivals(events: DataFrame) -> DataFrame:
-    """The events that arrived right after a later event of the same client."""
+    """The events that arrived right after a later event of the same client.
+
+    Events that arrive together count as being in order, so a bulk load shrinks to its first and last time.
+    """
     arrivals = (
-        events.select(unified_client().alias(CLIENT), "loaded_at", "ts")
+        events.withColumn(CLIENT, unified_client())
         .where(is_traceable())
-        .distinct()
+        .groupBy(CLIENT, "loaded_at")
+        .agg(F.min("ts").alias("ts"), F.max("ts").alias("last_ts"))
         .withColumn("slice", time_slice("loaded_at", SLICE))
     )
     return (
-        consecutive_pairs(arrivals, [CLIENT], ["loaded_at", "ts"])
-        .where(F.col("next.ts") < F.col("this.ts"))
-        .select(CLIENT, "next.loaded_at", "next.ts", F.col("this.ts").alias("previous_ts"))
+        consecutive_pairs(arrivals, [CLIENT], ["loaded_at", "ts", "last_ts"])
+        .where(F.col("next.ts") < F.col("this.last_ts"))
+        .select(CLIENT, "next.loaded_at", "next.ts", F.col("this.last_ts").alias("previous_ts"))
         .withColumn("seconds_behind", elapsed("ts", "previous_ts", SECOND))
     )
 

@@ -75,21 +75,23 @@ def load_extracts(paths: Sequence[str], events: Table, quarantine: Table, now: d
 def admit_events(batch: DataFrame, events: Table, quarantine: Table, order: Sequence[str], label: str) -> None:
     """Append the first row in `order` of each new key to `events`, and all other rows to `quarantine`.
 
-    `label` names the batch, and admitting it again changes nothing. The quarantine is written first:
-    once the events are in, their keys count as known and the split could not be repeated.
+    `label` names the batch, and admitting it again changes nothing, also after a stop between the two writes.
     """
-    if events.has(label):
+    if events.has(label) and quarantine.has(label):
         return
     batch = batch.select("pkey", *order)
     returning = batch.limit(0)
     if events.exists():
-        known = events.read().select("pkey").join(batch.select("pkey").distinct(), "pkey", "left_semi")
+        known = events.read_without(label).select("pkey").join(batch.select("pkey").distinct(), "pkey", "left_semi")
         known = materialize(known, "known-keys")
         returning = join_lookup(batch, known, ["pkey"], "left_semi")
         batch = join_lookup(batch, known, ["pkey"], "left_anti")
     admitted, rejected = ingest.split_by_key(batch, order)
-    quarantine.append(rejected.unionByName(returning.withColumn("reason", F.lit("known_key"))), label)
-    events.append(admitted.withColumn("event_date", F.to_date("ts")), label)
+    run_together(
+        events.spark,
+        lambda: events.append(admitted.withColumn("event_date", F.to_date("ts")), label),
+        lambda: quarantine.append(rejected.unionByName(returning.withColumn("reason", F.lit("known_key"))), label),
+    )
 
 
 def load_landed(landed: DataFrame, events: Table, quarantine: Table, label: str) -> None:

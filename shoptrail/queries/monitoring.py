@@ -4,9 +4,9 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.functions.times import day_range
+from shoptrail.functions.times import day_range, on_days
 from shoptrail.operators import audits, monitoring
-from shoptrail.operators.attribution import attribute
+from shoptrail.operators.attribution import attributable
 from shoptrail.operators.staging import label_events
 from shoptrail.plans.daily import day_before, run_daily, run_first_load, run_summary
 from shoptrail.plans.refreshing import log_health
@@ -31,7 +31,7 @@ def health_backfill(
     """Recompute the health rows of a range of days from the events and merge them into the log."""
     log = stocked_warehouse(spark, data_dir, root).health
     staged, days = staged_events(spark, data_dir), day_range(first_day, last_day)
-    log_health(log, staged, attribute(staged, days), days)
+    log_health(log, staged, attributable(staged.where(on_days(days))), days)
     return log.read()
 
 

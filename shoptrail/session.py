@@ -45,6 +45,8 @@ def start_session(options: dict[str, str] | None = None) -> SparkSession:
     defaults = {
         "spark.app.name": "shoptrail",
         "spark.ui.enabled": "false",
+        # A job of many stages outgrows the default 100 entries, and would compile every micro-batch anew.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # Recording the Python call site of every expression costs more than building the expression.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

@@ -65,10 +65,11 @@ def read_csv_files(spark: SparkSession, paths: Sequence[str], null_tokens: Seque
     Empty records are skipped. Absent columns, missing trailing fields, empty fields and `null_tokens`
     are null. All other text is unchanged.
     """
-    nothing = spark.range(0).select(F.lit("").alias("source_file")).limit(0)
-    groups = [CsvRecords(nothing, nothing.withColumns({"first_field": F.lit(""), "record_text": F.lit("")}))]
-    for header, files in _files_by_header(spark, paths):
-        groups.append(_read_alike(spark, files, _column_names(header), null_tokens))
+    headers = _files_by_header(spark, paths)
+    if not headers:
+        nothing = spark.range(0).select(F.lit("").alias("source_file"))
+        return CsvRecords(nothing, nothing.withColumn("record_text", F.lit("")))
+    groups = [_read_alike(spark, files, _column_names(header), null_tokens) for header, files in headers]
     stack = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True))
     return CsvRecords(*map(stack, zip(*groups)))
 
@@ -122,13 +123,12 @@ def _read_alike(spark: SparkSession, files: list[str], names: list[str], null_to
     )
     # Spark keeps the text of a record that is too short or too long, but does not say which it was. It also
     # refuses to read that text alone, so for the other records the first field stands in as a width.
-    too_long = F.coalesce(field_count(F.col("misfit")), F.isnotnull(fields[0]).cast("int")) > len(names)
+    misfit = F.btrim("misfit", F.lit("\r\n"))
+    too_long = F.coalesce(field_count(misfit), F.isnotnull(fields[0]).cast("int")) > len(names)
     values = (
         F.when(~F.col(field).isin("", *null_tokens), F.col(field)).alias(name) for field, name in zip(fields, names)
     )
     return CsvRecords(
         records.where(~too_long).select("source_file", *values),
-        records.where(too_long).select(
-            "source_file", F.col(fields[0]).alias("first_field"), F.btrim("misfit", F.lit("\r\n")).alias("record_text")
-        ),
+        records.where(too_long).select("source_file", misfit.alias("record_text")),
     )

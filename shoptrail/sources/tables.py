@@ -7,7 +7,7 @@ and nothing is ever overwritten or removed. A table takes one writer at a time.
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptrail.schemas import FLAG, TEXT, columns
+from shoptrail.sources import storage
 
 _COMMIT_FOLDER = re.compile(r"commit=(\d+)-(replace|append)-([\w.-]*)", re.ASCII)
 
@@ -44,6 +45,7 @@ class Table:
     schema: StructType | None = None
     partition_by: Sequence[str] = ()
     starts_from: DataFrame | None = None
+    _finished: set[Commit] = field(default_factory=set, init=False, repr=False)
 
     def exists(self) -> bool:
         return self.starts_from is not None or bool(self._commits())
@@ -64,6 +66,10 @@ class Table:
         """The table as it is now. Later writes do not change the returned rows."""
         return self._scan(self._live_commits()).drop("commit")
 
+    def read_without(self, label: str) -> DataFrame:
+        """The table minus the rows that were appended under this label, if any."""
+        return self._scan([commit for commit in self._live_commits() if commit.label != label]).drop("commit")
+
     def written_under(self, label: str) -> DataFrame:
         """The rows of the write with this label."""
         return self._scan([commit for commit in self._commits() if commit.label == label]).drop("commit")
@@ -75,13 +81,18 @@ class Table:
     def _folder(self, commit: Commit) -> str:
         return f"{self.path}/commit={commit.name}"
 
-    def _commits(self, finished: bool = True) -> list[Commit]:
-        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(
-            f"{self.path}/commit=*/_SUCCESS" if finished else f"{self.path}/commit=*"
-        )
-        found = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
-        folders = (status.getPath().toString().split("/")[-2 if finished else -1] for status in found)
-        matches = filter(None, map(_COMMIT_FOLDER.fullmatch, folders))
+    def _commits(self) -> list[Commit]:
+        """The finished writes in order. A write stays finished, so each marker is looked up only until it is found."""
+        attempts = self._attempts()
+        self._finished |= {
+            attempt
+            for attempt in attempts
+            if attempt not in self._finished and storage.exists(self.spark, f"{self._folder(attempt)}/_SUCCESS")
+        }
+        return [attempt for attempt in attempts if attempt in self._finished]
+
+    def _attempts(self) -> list[Commit]:
+        matches = filter(None, map(_COMMIT_FOLDER.fullmatch, storage.list_names(self.spark, self.path)))
         return sorted(Commit(int(match[1]), match[2], match[3]) for match in matches)
 
     def _live_commits(self) -> list[Commit]:
@@ -94,7 +105,7 @@ class Table:
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
         if self.has(label):
             return
-        number = 1 + max((attempt.number for attempt in self._commits(finished=False)), default=0)
+        number = 1 + max((attempt.number for attempt in self._attempts()), default=0)
         writer = self._writer(rows if self.schema is None else rows.to(self.schema))
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*self.partition_by).save(self._folder(Commit(number, mode, label)))
@@ -120,7 +131,7 @@ class Table:
             return self.starts_from
         if self.schema is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+        nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema)
         return self.spark.range(1).select(*nulls).limit(0)
 
 

@@ -29,9 +29,7 @@ def ingest_extracts(files: DataFrame, events: Table, quarantine: Table) -> DataS
 
 def enforce_key(arrivals: DataFrame, events: Table, quarantine: Table) -> DataStreamWriter:
     """Admit the first arrival of each key. The event table itself remembers keys, so none ever expires."""
-    return for_each_batch(
-        arrivals, lambda batch, label: admit_events(batch, events, quarantine, ARRIVAL_ORDER, label), cache=True
-    )
+    return for_each_batch(arrivals, lambda batch, label: admit_events(batch, events, quarantine, ARRIVAL_ORDER, label))
 
 
 def stage(arrivals: DataFrame, staging: Table) -> DataStreamWriter:

@@ -98,6 +98,7 @@ def awkward_extracts():
             'c1,r1,"{""a"": 1, ""b"": ""x\\""""}",2025-02-28 10:00:00',
             'c1,"two\nlines","carriage\r\nreturn",2025-02-28T10:00:00.5+02:00',
             "",
+            '"short, after, an, empty, record, with, commas"',
             " ",
             '""',
             ",,,",
