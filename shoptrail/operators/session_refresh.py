@@ -6,7 +6,7 @@ A refresh of several days equals the daily refreshes applied in order, but is co
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import CLIENT
@@ -47,6 +47,24 @@ def replace_clients(
     return kept.unionByName(fresh.select(*STORED_SESSIONS.names))
 
 
+def _is_reopened(gap: timedelta) -> Column:
+    """Whether a stored session could go on into its client's `first_active` day; false without one."""
+    return F.coalesce(F.col("session_end") >= F.col("first_active").cast("timestamp") - gap, F.lit(False))
+
+
+def _stored_history(stored: DataFrame, events: DataFrame, gap: timedelta) -> DataFrame:
+    """Per active client with stored sessions: where the reopened ones start, and the last number that stays."""
+    active = events.groupBy(CLIENT).agg(F.min("event_date").alias("first_active"))
+    return (
+        join_lookup(stored, active, [CLIENT])
+        .groupBy(CLIENT, "first_active")
+        .agg(
+            F.min(F.when(_is_reopened(gap), F.col("session_start"))).alias("restart"),
+            F.max(F.when(~_is_reopened(gap), F.col("session_id"))).alias("last_kept_id"),
+        )
+    )
+
+
 def keep_history(
     stored: DataFrame, staged: DataFrame, first_day: date, last_day: date, gap: timedelta = SESSION_GAP
 ) -> DataFrame:
@@ -59,18 +77,8 @@ def keep_history(
     if gap > DAY:
         raise ValueError(f"a daily refresh needs a gap of at most one day, not {gap}")
     events = staged.where(between_days(first_day, last_day))
-    active = events.groupBy(CLIENT).agg(F.min("event_date").alias("first_active"))
-    reopened = F.coalesce(F.col("session_end") >= F.col("first_active").cast("timestamp") - gap, F.lit(False))
-    marked = join_lookup(stored, active, [CLIENT], "left")
-    history = materialize(
-        marked.dropna(subset="first_active")
-        .groupBy(CLIENT, "first_active")
-        .agg(
-            F.min(F.when(reopened, F.col("session_start"))).alias("restart"),
-            F.max(F.when(~reopened, F.col("session_id"))).alias("last_kept_id"),
-        ),
-        "session-history",
-    )
+    history = materialize(_stored_history(stored, events, gap), "session-history")
+    kept = join_lookup(stored, history, [CLIENT], "left").where(~_is_reopened(gap))
 
     reaching_back = history.where(F.col("restart") < midnight(first_day)).select(CLIENT, "restart")
     earliest_day = reaching_back.agg(F.min(F.to_date("restart"))).first()[0]
@@ -90,7 +98,7 @@ def keep_history(
         }
     )
     names = STORED_SESSIONS.names
-    return marked.where(~reopened).select(*names).unionByName(fresh.select(*names))
+    return kept.select(*names).unionByName(fresh.select(*names))
 
 
 def repair_changes(

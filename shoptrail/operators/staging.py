@@ -61,4 +61,6 @@ def trace_events(events: DataFrame) -> DataFrame:
 def purchase_events(staged: DataFrame) -> DataFrame:
     """The purchases among staged events, with the `transaction_id` of their payload."""
     purchases = with_payload(staged.where(is_event(PURCHASE)))
-    return purchases.withColumn("transaction_id", payload_field("transaction_id")).drop("payload")
+    # Taking the revenue from the same parse lets Spark drop the one that labelled it.
+    fields = {"transaction_id": payload_field("transaction_id"), "revenue": payload_revenue()}
+    return purchases.withColumns(fields).drop("payload")

@@ -45,7 +45,7 @@ def extend_sessions(table: Table, staged: DataFrame, first_day: date, last_day:
 
 def repair_sessions(table: Table, staged: DataFrame, clients: DataFrame) -> DataFrame:
     """Rebuild the sessions of `clients`, merge the differences into the table, and return them."""
-    stored = table.read()
+    stored, clients = table.read(), materialize(clients, "clients-to-repair")
     changes = materialize(session_refresh.repair_changes(stored, staged, clients), "session-changes")
     table.replace(session_refresh.apply_changes(stored, changes))
     return changes
