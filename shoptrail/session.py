@@ -1,7 +1,9 @@
 """The Spark session, and the settings that results and speed depend on."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -30,13 +32,17 @@ TUNING = {
     "spark.sql.icu.caseMappings.enabled": "false",
 }
 
+_OVERRIDE = Lock()
+
+
+def _apply(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings. Call it once before using the library with a session of your own."""
-    for name, value in REQUIRED_SETTINGS.items():
-        spark.conf.set(name, value)
-    for name, value in TUNING.items():
-        spark.conf.set(name, spark.conf.get(name, value))
+    _apply(spark, {name: spark.conf.get(name, value) for name, value in TUNING.items()} | REQUIRED_SETTINGS)
     return spark
 
 
@@ -53,6 +59,18 @@ def start_session(options: dict[str, str] | None = None) -> SparkSession:
     return configure(SparkSession.builder.config(map=defaults | (options or {})).getOrCreate())
 
 
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for a moment, such as the start of a stream, which keeps a copy of them."""
+    with _OVERRIDE:
+        previous = {name: spark.conf.get(name) for name in settings}
+        try:
+            _apply(spark, settings)
+            yield
+        finally:
+            _apply(spark, previous)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

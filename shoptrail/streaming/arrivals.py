@@ -1,25 +1,54 @@
 """Streams of arriving events, and what the streaming jobs share.
 
-A job takes a stream and returns a `DataStreamWriter`, so its caller chooses the checkpoint and trigger.
+A job is built from a stream and started by its caller, who chooses the checkpoint and the trigger.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from datetime import timedelta
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.functions.events import CLIENT
 from shoptrail.functions.times import DAY, micros
 from shoptrail.schemas import RECEIVED_EVENTS
-from shoptrail.session import configure
+from shoptrail.session import overriding
 
 # How far an event's own time may be from its arrival for the jobs that follow event time to take it.
 MAX_CLOCK_SKEW = DAY
 
 
+@dataclass(frozen=True)
+class StreamingJob:
+    """Calls `step` with each micro-batch of `stream` and a label to commit under, so a redelivery is harmless.
+
+    Labels count from the start of the checkpoint, so a new checkpoint needs new tables. The batch of an
+    aggregated stream holds the rows that changed. `settings` apply to this job alone.
+    """
+
+    stream: DataFrame
+    step: Callable[[DataFrame, str], None]
+    settings: Mapping[str, str] = field(default_factory=dict)
+
+    def start(self, checkpoint: str, **trigger: str | bool) -> StreamingQuery:
+        """Start the job, or resume it from `checkpoint`, with one of Spark's triggers."""
+        writer = self.stream.writeStream.outputMode("update").foreachBatch(self._run_step)
+        with overriding(self.stream.sparkSession, self.settings):
+            return writer.trigger(**(trigger or {"processingTime": "1 minute"})).start(checkpointLocation=checkpoint)
+
+    def drain(self, checkpoint: str) -> None:
+        """Process all that has arrived, and stop."""
+        self.start(checkpoint, availableNow=True).awaitTermination()
+
+    def _run_step(self, batch: DataFrame, number: int) -> None:
+        # A stream runs in a copy of the session, in which Spark may have switched adaptive execution off.
+        batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
+        self.step(batch, f"batch-{number}")
+
+
 class LiveTable(Protocol):
     """A table under `path` that a streaming job keeps current from the `INPUT` columns of raw events."""
 
@@ -27,7 +56,7 @@ class LiveTable(Protocol):
 
     def __init__(self, spark: SparkSession, path: str): ...
 
-    def follow(self, arrivals: DataFrame) -> DataStreamWriter:
+    def follow(self, arrivals: DataFrame) -> StreamingJob:
         """The job that updates the table."""
 
     def read(self) -> DataFrame:
@@ -63,26 +92,3 @@ def horizon(batch: DataFrame, max_skew: timedelta = MAX_CLOCK_SKEW) -> Column |
     """The earliest time that a timely event of a later batch can have; None for an empty batch."""
     latest_arrival = batch.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
     return None if latest_arrival is None else F.timestamp_micros(F.lit(latest_arrival - micros(max_skew)))
-
-
-def for_each_batch(stream: DataFrame, step: Callable[[DataFrame, str], None], cache: bool = False) -> DataStreamWriter:
-    """Call `step` with each micro-batch and a label to commit under, which makes its redelivery harmless.
-
-    Labels count from the start of the checkpoint, so a new checkpoint needs new tables. Set `cache` if
-    the step reads its batch more than once.
-    """
-
-    def run(batch: DataFrame, number: int) -> None:
-        # A stream runs in a copy of the session, in which Spark may have switched adaptive execution off.
-        configure(batch.sparkSession).conf.set("spark.sql.adaptive.enabled", "true")
-        try:
-            step(batch.persist() if cache else batch, f"batch-{number}")
-        finally:
-            batch.unpersist()
-
-    return stream.writeStream.foreachBatch(run)
-
-
-def drain(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Resume a job from its checkpoint, process all that has arrived, and stop."""
-    writer.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()

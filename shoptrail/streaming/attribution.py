@@ -4,7 +4,6 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail.functions.events import CLIENT, is_traceable
 from shoptrail.functions.times import micros, time_slice
@@ -22,7 +21,7 @@ from shoptrail.schemas import ATTRIBUTION, COUNT, DATE, MONEY, TEXT, TIME, colum
 from shoptrail.session import run_together
 from shoptrail.sources.scratch import materialize
 from shoptrail.sources.tables import KeyedTable, Table
-from shoptrail.streaming.arrivals import for_each_batch
+from shoptrail.streaming.arrivals import StreamingJob
 
 
 class LiveAttribution:
@@ -45,8 +44,8 @@ class LiveAttribution:
         self._transactions = KeyedTable(spark, f"{path}/transactions", self._TRANSACTIONS, key=["transaction_id"])
         self._lookback = lookback
 
-    def follow(self, arrivals: DataFrame) -> DataStreamWriter:
-        return for_each_batch(arrivals, self._absorb)
+    def follow(self, arrivals: DataFrame) -> StreamingJob:
+        return StreamingJob(arrivals, self._absorb)
 
     def read(self) -> DataFrame:
         return self._transactions.read().drop("latest_date")

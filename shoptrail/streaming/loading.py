@@ -1,7 +1,6 @@
 """Streaming loads: CSV extracts, the primary key and staging. None of them drops a row for being late."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail.operators.ingest import ARRIVAL_ORDER
 from shoptrail.operators.staging import label_events
@@ -9,10 +8,10 @@ from shoptrail.plans.loading import admit_events, extract_events, long_records
 from shoptrail.session import run_together
 from shoptrail.sources.csv_files import literal_path, read_csv_files
 from shoptrail.sources.tables import Table
-from shoptrail.streaming.arrivals import for_each_batch
+from shoptrail.streaming.arrivals import StreamingJob
 
 
-def ingest_extracts(files: DataFrame, events: Table, quarantine: Table) -> DataStreamWriter:
+def ingest_extracts(files: DataFrame, events: Table, quarantine: Table) -> StreamingJob:
     """Load each of `arriving_files` exactly once, by its own header, into the typed event table."""
 
     def load(batch: DataFrame, label: str) -> None:
@@ -24,14 +23,14 @@ def ingest_extracts(files: DataFrame, events: Table, quarantine: Table) -> DataS
             lambda: quarantine.append(long_records(extracts), label),
         )
 
-    return for_each_batch(files, load)
+    return StreamingJob(files, load)
 
 
-def enforce_key(arrivals: DataFrame, events: Table, quarantine: Table) -> DataStreamWriter:
+def enforce_key(arrivals: DataFrame, events: Table, quarantine: Table) -> StreamingJob:
     """Admit the first arrival of each key. The event table itself remembers keys, so none ever expires."""
-    return for_each_batch(arrivals, lambda batch, label: admit_events(batch, events, quarantine, ARRIVAL_ORDER, label))
+    return StreamingJob(arrivals, lambda batch, label: admit_events(batch, events, quarantine, ARRIVAL_ORDER, label))
 
 
-def stage(arrivals: DataFrame, staging: Table) -> DataStreamWriter:
+def stage(arrivals: DataFrame, staging: Table) -> StreamingJob:
     """Label each arriving event once and append it to the staging table."""
-    return for_each_batch(label_events(arrivals), staging.append)
+    return StreamingJob(label_events(arrivals), staging.append)

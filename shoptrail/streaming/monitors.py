@@ -3,11 +3,11 @@
 They are aggregations in update mode, so a row is published as soon as it exists and revised in place.
 """
 
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail.functions.agents import is_bot
 from shoptrail.functions.events import CLIENT, unified_client
@@ -17,14 +17,20 @@ from shoptrail.operators.staging import label_events
 from shoptrail.operators.validation import Rules
 from shoptrail.schemas import COUNT, FLAG, HEALTH_LOG, REAL, TEXT, TIME, columns, without
 from shoptrail.sources.tables import KeyedTable
-from shoptrail.streaming.arrivals import MAX_CLOCK_SKEW, for_each_batch, is_timely
+from shoptrail.streaming.arrivals import MAX_CLOCK_SKEW, StreamingJob, is_timely
+
+# No result waits for the watermark, so expired state can as well go with the next batch that has data.
+_UPDATES_ONLY = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
+# Every shuffle partition keeps a state store. One row per day or hour needs few, however many events arrive.
+_SMALL_STATE = _UPDATES_ONLY | {"spark.sql.shuffle.partitions": "2"}
 
 
 def _interval(length: timedelta) -> str:
     return f"{micros(length)} microseconds"
 
 
-def _publish_updates(aggregated: DataFrame, table: KeyedTable) -> DataStreamWriter:
+def _publish_updates(aggregated: DataFrame, table: KeyedTable, settings: Mapping[str, str]) -> StreamingJob:
     def publish(changed: DataFrame, label: str) -> None:
         if table.has(label):
             # A redelivered batch is already in the table, but only computing it brings the state up to date.
@@ -32,7 +38,7 @@ def _publish_updates(aggregated: DataFrame, table: KeyedTable) -> DataStreamWrit
         else:
             table.upsert(changed, label)
 
-    return for_each_batch(aggregated, publish).outputMode("update")
+    return StreamingJob(aggregated, publish, settings)
 
 
 class DailyHealth:
@@ -44,8 +50,8 @@ class DailyHealth:
     def __init__(self, spark: SparkSession, path: str):
         self._days = KeyedTable(spark, path, self.SCHEMA, key=["monitor_date"])
 
-    def follow(self, arrivals: DataFrame) -> DataStreamWriter:
-        return _publish_updates(daily_traffic(label_events(arrivals)), self._days)
+    def follow(self, arrivals: DataFrame) -> StreamingJob:
+        return _publish_updates(daily_traffic(label_events(arrivals)), self._days, _SMALL_STATE)
 
     def read(self) -> DataFrame:
         return self._days.read()
@@ -65,7 +71,7 @@ class QualityAlerts:
         self._rules = rules
         self._max_delay = max_delay
 
-    def follow(self, arrivals: DataFrame) -> DataStreamWriter:
+    def follow(self, arrivals: DataFrame) -> StreamingJob:
         checks = {
             "null_timestamp": (F.isnull("ts"), 0.0),
             "null_event_name": (F.isnull("event_name"), 0.0),
@@ -87,7 +93,7 @@ class QualityAlerts:
             .withColumn("share", F.col("offending") / F.col("events"))
             .withColumn("firing", F.col("share") > F.col("limit"))
         )
-        return _publish_updates(hours, self._checks)
+        return _publish_updates(hours, self._checks, _SMALL_STATE)
 
     def read(self) -> DataFrame:
         return self._checks.read().where("firing").drop("firing")
@@ -104,7 +110,7 @@ class ClientBursts:
         self._max_events = max_events
         self._window = window
 
-    def follow(self, arrivals: DataFrame) -> DataStreamWriter:
+    def follow(self, arrivals: DataFrame) -> StreamingJob:
         bursts = (
             label_events(arrivals)
             .where(is_timely())
@@ -115,7 +121,7 @@ class ClientBursts:
             .where(F.col("events") > self._max_events)
             .withColumn("window_start", F.col("window.start"))
         )
-        return _publish_updates(bursts, self._bursts)
+        return _publish_updates(bursts, self._bursts, _UPDATES_ONLY)
 
     def read(self) -> DataFrame:
         return self._bursts.read()

@@ -8,13 +8,12 @@ from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail.sources.archive import restore_extracts
 from shoptrail.sources.tables import Table
-from shoptrail.streaming.arrivals import arriving_events, arriving_files, drain
+from shoptrail.streaming.arrivals import StreamingJob, arriving_events, arriving_files
 
-Job = Callable[[DataFrame], DataStreamWriter]
+JobBuilder = Callable[[DataFrame], StreamingJob]
 
 
 class _Inbox(Table):
@@ -32,18 +31,18 @@ def _equal_ranges(rows: DataFrame, position: Column, count: int) -> list[tuple[i
     return list(pairwise(sorted({low + (high + 1 - low) * step // count for step in range(count + 1)})))
 
 
-def replay_events(events: DataFrame, job: Job, folder: str, deliveries: int = 3) -> None:
+def replay_events(events: DataFrame, job: JobBuilder, folder: str, deliveries: int = 3) -> None:
     """Deliver stored events to a job in their order of arrival. `folder` holds its inbox and checkpoint."""
     inbox = _Inbox(events.sparkSession, f"{folder}/inbox")
     for number, (low, high) in enumerate(_equal_ranges(events, F.unix_micros("loaded_at"), deliveries)):
         arrived = F.col("loaded_at").between(F.timestamp_micros(F.lit(low)), F.timestamp_micros(F.lit(high - 1)))
         inbox.append(events.where(arrived), f"delivery-{number}")
-        drain(job(arriving_events(inbox.spark, inbox.path)), f"{folder}/checkpoint")
+        job(arriving_events(inbox.spark, inbox.path)).drain(f"{folder}/checkpoint")
 
 
-def replay_extracts(records: DataFrame, job: Job, folder: str, deliveries: int = 2) -> None:
+def replay_extracts(records: DataFrame, job: JobBuilder, folder: str, deliveries: int = 2) -> None:
     """Deliver archived extracts to a job as whole CSV files, in no particular order."""
     position = F.hash("file_path").cast("bigint")
     for number, (low, high) in enumerate(_equal_ranges(records, position, deliveries)):
         restore_extracts(records.where(position.between(low, high - 1)), f"{folder}/inbox", f"delivery-{number}")
-        drain(job(arriving_files(records.sparkSession, f"{folder}/inbox")), f"{folder}/checkpoint")
+        job(arriving_files(records.sparkSession, f"{folder}/inbox")).drain(f"{folder}/checkpoint")

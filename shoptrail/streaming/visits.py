@@ -10,7 +10,6 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail.functions.events import CHECKOUT_START, CLIENT, PURCHASE, is_event
 from shoptrail.functions.times import MINUTE, micros, time_slice
@@ -19,7 +18,7 @@ from shoptrail.operators.staging import label_events
 from shoptrail.schemas import RECEIVED_EVENTS, SESSIONS, TEXT, TIME, columns, without
 from shoptrail.session import run_together
 from shoptrail.sources.tables import SettlingTable, Table
-from shoptrail.streaming.arrivals import for_each_batch, horizon, is_timely
+from shoptrail.streaming.arrivals import StreamingJob, horizon, is_timely
 
 
 class LiveSessions:
@@ -35,8 +34,8 @@ class LiveSessions:
         self.set_aside = Table(spark, f"{path}/set_aside", RECEIVED_EVENTS)
         self._gap = gap
 
-    def follow(self, arrivals: DataFrame) -> DataStreamWriter:
-        return for_each_batch(arrivals, self._absorb)
+    def follow(self, arrivals: DataFrame) -> StreamingJob:
+        return StreamingJob(arrivals, self._absorb)
 
     def read(self) -> DataFrame:
         return self._sessions.read()
@@ -75,9 +74,9 @@ class AbandonedCheckouts:
         self._signals = SettlingTable(spark, path, self._SIGNALS)
         self._patience = patience
 
-    def follow(self, arrivals: DataFrame) -> DataStreamWriter:
+    def follow(self, arrivals: DataFrame) -> StreamingJob:
         signals = label_events(arrivals).where(is_timely() & F.col("event_name").isin(CHECKOUT_START, PURCHASE))
-        return for_each_batch(signals.select(*self._SIGNALS.names), self._absorb, cache=True)
+        return StreamingJob(signals.select(*self._SIGNALS.names), self._absorb)
 
     def read(self) -> DataFrame:
         checkouts = self._signals.read().where(is_event(CHECKOUT_START))

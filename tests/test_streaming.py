@@ -10,12 +10,13 @@ import pytest
 from shoptrail import schemas
 from shoptrail.functions.events import CHECKOUT_START
 from shoptrail.queries.catalog import QUERIES
+from shoptrail.session import shuffle_partitions
 from shoptrail.streaming import loading
-from shoptrail.streaming.arrivals import arriving_events, arriving_files, drain
+from shoptrail.streaming.arrivals import arriving_events, arriving_files
 from shoptrail.streaming.attribution import LiveAttribution
 from shoptrail.streaming.monitors import ClientBursts, DailyHealth, QualityAlerts
 from shoptrail.streaming.visits import AbandonedCheckouts, LiveSessions
-from tests.builders import arrow, at, event, purchase
+from tests.builders import arrow, at, event, frame, purchase
 from tests.comparing import assert_same_rows, defined
 from tests.stopping import run_with_stops
 
@@ -33,7 +34,7 @@ def deliver(spark, tmp_path, inbox):
 
     def run(job, *events):
         pq.write_table(arrow(events, schemas.RECEIVED_EVENTS), inbox / f"{next(numbers)}.parquet")
-        assert run_with_stops(lambda: drain(job(arriving_events(spark, str(inbox))), f"{tmp_path}/checkpoint"))
+        assert run_with_stops(lambda: job(arriving_events(spark, str(inbox))).drain(f"{tmp_path}/checkpoint"))
 
     return run
 
@@ -96,6 +97,19 @@ def test_no_event_is_too_late_for_its_day(spark, tmp_path, deliver):
     assert_same_rows(live.read(), [(date(2025, 3, 1), 2, at("03-01 10:00"), 5, 1, 50.0)])
 
 
+def test_a_running_job_picks_up_new_files_and_keeps_its_settings_to_itself(spark, tmp_path, inbox):
+    live, partitions = DailyHealth(spark, f"{tmp_path}/live"), shuffle_partitions(spark)
+    query = live.follow(arriving_events(spark, str(inbox))).start(f"{tmp_path}/checkpoint", processingTime="0 seconds")
+    try:
+        assert shuffle_partitions(spark) == partitions
+        for delivered in (1, 2):
+            frame(spark, [event("a", "03-01")]).write.parquet(f"{inbox}/{delivered}")
+            query.processAllAvailable()
+            assert live.read().first().raw_event_count == delivered
+    finally:
+        query.stop()
+
+
 def test_an_alert_is_withdrawn_when_its_hour_recovers(spark, tmp_path, deliver):
     live = QualityAlerts(spark, f"{tmp_path}/live")
     deliver(live.follow, event("a", "03-01 10:00"))
@@ -117,7 +131,7 @@ def test_each_arriving_file_is_loaded_once_by_its_own_header(spark, tmp_path, ta
     job = loading.ingest_extracts(arriving_files(spark, str(inbox)), events, quarantine)
     for name, text in {"b 1.csv": "client_id,referrer\nold,r\n1,2,3\n", "a.csv": "referrer,clientId\ns,new\n"}.items():
         (inbox / name).write_text(text)
-        assert run_with_stops(lambda: drain(job, f"{tmp_path}/checkpoint")) == 2
+        assert run_with_stops(lambda: job.drain(f"{tmp_path}/checkpoint")) == 2
     loaded = events.read().select("client_id", "clientid", "referrer")
     assert_same_rows(loaded, [("old", None, "r"), (None, "new", "s")])
     assert quarantine.read().count() == 1
