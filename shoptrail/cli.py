@@ -66,7 +66,7 @@ def _parser() -> argparse.ArgumentParser:
     daily = commands.add_parser("daily", help="process yesterday; run it again to resume after a stop")
     daily.add_argument("warehouse")
     source = daily.add_mutually_exclusive_group(required=True)
-    source.add_argument("--extracts", nargs="+", help="the CSV files that are new since the last run")
+    source.add_argument("--extracts", nargs="+", help="CSV files, or folders of them; known files are skipped")
     source.add_argument("--events", help="a Parquet table of all received events")
     daily.add_argument("--now", type=datetime.fromisoformat, help="the time of the run, by default the present")
     daily.add_argument("--keep-history", action="store_true", help="keep the earlier sessions of active clients")

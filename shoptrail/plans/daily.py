@@ -7,7 +7,7 @@ that are missing and ends with the same tables as an unbroken run.
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import money_sum
@@ -17,10 +17,11 @@ from shoptrail.operators.monitoring import dashboard
 from shoptrail.operators.staging import label_events
 from shoptrail.operators.validation import Rules, validate_events
 from shoptrail.plans import refreshing
-from shoptrail.plans.loading import load_extracts
+from shoptrail.plans.loading import load_new_extracts
 from shoptrail.plans.warehouse import Warehouse
 from shoptrail.session import run_together
 from shoptrail.sources.archive import extract_date
+from shoptrail.sources.csv_files import list_files
 from shoptrail.sources.scratch import materialize
 
 
@@ -63,8 +64,8 @@ def run_daily(
 def load_and_run_daily(
     paths: Sequence[str], tables: Warehouse, now: datetime, rules: Rules = Rules(), keep_history: bool = False
 ) -> None:
-    """Add the day's new CSV extracts to the warehouse's own events, and run the daily job on those."""
-    load_extracts(paths, tables.events, tables.long_records, now, f"day-{day_before(now)}")
+    """Load the CSV extracts under `paths` that are new, and run the daily job on the warehouse's own events."""
+    load_new_extracts(list_files(tables.spark, paths), tables, now)
     run_daily(tables.events.read(), tables, now, rules, keep_history)
 
 
@@ -81,10 +82,9 @@ def run_summary(tables: Warehouse, day: date) -> DataFrame:
     return tables.health.read().where(F.col("monitor_date") == day).withColumns(totals)
 
 
-def _extract_days(spark: SparkSession, paths: Sequence[str]) -> list[date]:
+def _extract_days(files: DataFrame) -> list[date]:
     """The distinct days of the extracts, from their names alone."""
-    files = spark.read.load(list(paths), format="binaryFile", recursiveFileLookup=True)
-    days = {day for (day,) in files.select(extract_date(F.col("path"))).distinct().collect()}
+    days = {day for (day,) in files.select(extract_date(F.col("uri"))).distinct().collect()}
     if None in days:
         raise ValueError("every extract needs its day in its name, like events_20250223.csv")
     return sorted(days)
@@ -95,12 +95,12 @@ def run_first_load(paths: Sequence[str], tables: Warehouse, rules: Rules = Rules
 
     All days are computed together, so the cost does not grow with their number.
     """
-    label = "first-load"
-    days = _extract_days(tables.spark, paths)
+    label, files = "first-load", list_files(tables.spark, paths)
+    days = _extract_days(files)
     if not days:
         return
     last_run = midnight(days[-1]) + RUN_DELAY
-    load_extracts(paths, tables.events, tables.long_records, last_run, label)
+    load_new_extracts(files, tables, last_run)
     events = tables.events.read()
     staged = label_events(events)
 

@@ -11,9 +11,10 @@ from shoptrail.operators import ingest
 from shoptrail.operators.keys import join_lookup
 from shoptrail.operators.quality import with_broken_rules
 from shoptrail.operators.validation import Rules
+from shoptrail.plans.warehouse import Warehouse
 from shoptrail.session import run_together
 from shoptrail.sources.archive import extract_date, extract_path
-from shoptrail.sources.csv_files import CsvRecords, CsvTable, header_column, read_csv_files
+from shoptrail.sources.csv_files import CsvRecords, CsvTable, header_column, literal_path, read_csv_files
 from shoptrail.sources.scratch import materialize
 from shoptrail.sources.tables import Table
 
@@ -72,6 +73,22 @@ def load_extracts(paths: Sequence[str], events: Table, quarantine: Table, now: d
     )
 
 
+def load_new_extracts(files: DataFrame, tables: Warehouse, now: datetime) -> None:
+    """Load those of the listed files that the warehouse has not seen, each exactly once.
+
+    They are first recorded as a delivery, so a restart loads the very same files under the same label.
+    """
+    delivered = tables.delivered_files
+    unseen = files.subtract(delivered.read())
+    if not unseen.isEmpty():
+        delivered.append(unseen, f"delivery-{len(delivered.labels())}")
+    loaded = set(tables.events.labels()) & set(tables.long_records.labels())
+    for label in delivered.labels():
+        if label not in loaded:
+            paths = [literal_path(uri) for (uri,) in delivered.written_under(label).collect()]
+            load_extracts(paths, tables.events, tables.long_records, now, label)
+
+
 def admit_events(batch: DataFrame, events: Table, quarantine: Table, order: Sequence[str], label: str) -> None:
     """Append the first row in `order` of each new key to `events`, and all other rows to `quarantine`.
 

@@ -25,6 +25,7 @@ class Warehouse:
         self.landing = table("landing", None)
         self.long_records = table("long_records", schemas.LONG_RECORDS)
         self.long_landing_records = table("long_landing_records", schemas.LONG_RECORDS)
+        self.delivered_files = table("delivered_files", schemas.DELIVERED_FILES)
         self.events = table("events", schemas.LOADED_EVENTS, "event_date")
         self.filed_events = table("filed_events", schemas.FILED_EVENTS, "event_date")
 

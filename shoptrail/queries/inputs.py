@@ -6,7 +6,6 @@ from shoptrail.operators.staging import stage_events, trace_events
 from shoptrail.plans.warehouse import Warehouse
 from shoptrail.sources.archive import restore_extracts
 from shoptrail.sources.datasets import raw_events, read_dataset
-from shoptrail.sources.scratch import scratch_folder
 
 
 def staged_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,9 +16,10 @@ def traced_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return trace_events(raw_events(spark, data_dir))
 
 
-def extract_folders(spark: SparkSession, data_dir: str) -> list[str]:
-    """Lay the archived records out as daily CSV files, and return where they are."""
-    return restore_extracts(read_dataset(spark, data_dir, "extract_records"), scratch_folder(spark, "extracts"))
+def extract_folders(data_dir: str, tables: Warehouse) -> list[str]:
+    """Lay the archived records out as daily CSV files beside the tables, once, and return where they are."""
+    records = read_dataset(tables.spark, data_dir, "extract_records")
+    return restore_extracts(records, f"{tables.root}/daily_extracts", "archive")
 
 
 def stocked_warehouse(spark: SparkSession, data_dir: str, root: str | None) -> Warehouse:

@@ -7,12 +7,12 @@ from shoptrail.plans import loading
 from shoptrail.plans.warehouse import Warehouse
 from shoptrail.queries import NOW
 from shoptrail.queries.inputs import extract_folders
-from shoptrail.sources.csv_files import CsvTable
+from shoptrail.sources.csv_files import CsvTable, list_files
 from shoptrail.sources.datasets import raw_events, read_dataset
 
 
 def _combine(data_dir: str, tables: Warehouse) -> CsvTable:
-    extracts = extract_folders(tables.spark, data_dir)
+    extracts = extract_folders(data_dir, tables)
     return loading.combine_extracts(tables.spark, extracts, f"{tables.root}/monthly_extracts", tables.long_records)
 
 
@@ -50,7 +50,7 @@ def load_raw_events(spark: SparkSession, data_dir: str, root: str | None = None)
 def extracts_to_keyed_events(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load keyless CSV extracts as typed events, each with a key derived from its content."""
     tables = Warehouse(spark, root)
-    loading.load_extracts(extract_folders(spark, data_dir), tables.events, tables.long_records, NOW, "archive")
+    loading.load_new_extracts(list_files(spark, extract_folders(data_dir, tables)), tables, NOW)
     return tables.events.read().drop("loaded_at")
 
 

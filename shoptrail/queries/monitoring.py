@@ -76,5 +76,5 @@ def daily_run(spark: SparkSession, data_dir: str, now: datetime = NOW, root: str
 def extracts_to_health_log(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Fill an empty warehouse from the daily CSV extracts, and show its health row for each day."""
     tables = Warehouse(spark, root)
-    run_first_load(extract_folders(spark, data_dir), tables)
+    run_first_load(extract_folders(data_dir, tables), tables)
     return tables.health.read()

@@ -57,6 +57,7 @@ FILED_EVENTS = columns(*columns(file_path=TEXT), *EVENT_CONTENT, event_date=DATE
 
 LANDED_EVENTS = columns(**{("ts_text" if name == "ts" else name): TEXT for name in EVENT.names})
 EXTRACT_RECORDS = columns(file_path=TEXT, file_date=DATE, record_no=COUNT, record_text=TEXT)
+DELIVERED_FILES = columns(uri=TEXT)
 LONG_RECORDS = columns(file_path=TEXT, record_text=TEXT)
 
 FINDINGS = columns(check_type=TEXT, issue_description=TEXT, details=TEXT)

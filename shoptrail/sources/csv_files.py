@@ -74,6 +74,12 @@ def read_csv_files(spark: SparkSession, paths: Sequence[str], null_tokens: Seque
     return CsvRecords(*map(stack, zip(*groups)))
 
 
+def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The `uri` of the given files and of all files under the given folders. None of them is opened."""
+    files = spark.read.load(list(paths), format="binaryFile", recursiveFileLookup=True)
+    return files.select(F.col("_metadata.file_path").alias("uri"))
+
+
 def literal_path(uri: str) -> str:
     """The path under which Spark's readers, which expand wildcards, find the one file with this URI."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))

@@ -50,9 +50,13 @@ class Table:
     def exists(self) -> bool:
         return self.starts_from is not None or bool(self._commits())
 
+    def labels(self) -> list[str]:
+        """The labels of the committed writes, oldest first."""
+        return [commit.label for commit in self._commits() if commit.label]
+
     def has(self, label: str) -> bool:
         """Whether a write with this label has been committed."""
-        return bool(label) and any(commit.label == label for commit in self._commits())
+        return label in self.labels()
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         self._commit(rows, "replace", label)

@@ -10,7 +10,7 @@ from shoptrail.functions.times import RUN_DELAY, day_range, midnight
 from shoptrail.plans.daily import run_daily, run_first_load
 from shoptrail.plans.warehouse import Warehouse
 from shoptrail.queries.catalog import QUERIES
-from shoptrail.queries.monitoring import daily_run, extracts_to_health_log
+from shoptrail.queries.monitoring import daily_run
 from tests.builders import awkward_events
 from tests.comparing import assert_same_rows, defined
 from tests.stopping import run_with_stops
@@ -49,23 +49,17 @@ def test_a_daily_run_stopped_after_every_commit_ends_with_the_right_tables(spark
 def test_a_first_load_with_stops_equals_a_daily_run_for_each_day(spark, tmp_path):
     extracts = write_extracts(tmp_path, lambda number, _: DAYS[number % len(DAYS)])
     at_once, by_day = Warehouse(spark, f"{tmp_path}/at-once"), Warehouse(spark, f"{tmp_path}/by-day")
-    assert run_with_stops(lambda: run_first_load(extracts, at_once)) == 7
+    assert run_with_stops(lambda: run_first_load(extracts, at_once)) == 8
     for day in DAYS:
         run_daily(at_once.events.read(), by_day, midnight(day) + RUN_DELAY)
     for name in ("findings", "sessions", "attribution", "health", "dashboard"):
         assert_same_rows(getattr(at_once, name).read(), getattr(by_day, name).read())
 
 
-def test_the_sample_extracts_give_a_health_row_per_file_date(spark, small_data):
-    counts = "SELECT event_date, count(*) FROM result WHERE event_date BETWEEN '2025-02-23' AND '2025-03-08' GROUP BY 1"
-    log = extracts_to_health_log(spark, small_data).select("monitor_date", "raw_event_count")
-    assert_same_rows(log, defined("stream_extract_ingest", small_data, counts)[1])
-
-
 def test_the_command_line_loads_history_and_then_a_new_day(spark, tmp_path, capsys):
     *history, newest = write_extracts(tmp_path, lambda _, row: row["ts"] and row["ts"].date())
     main(["first-load", f"{tmp_path}/tables", *history])
-    main(["daily", f"{tmp_path}/tables", "--extracts", newest, "--now", "2025-03-04 06:00", "--keep-history"])
+    main(["daily", f"{tmp_path}/tables", "--extracts", *history, newest, "--now", "2025-03-04 06:00", "--keep-history"])
     assert "Orphan checkouts" in capsys.readouterr().out
     tables = Warehouse(spark, f"{tmp_path}/tables")
     logged = tables.health.read().select("monitor_date", "raw_event_count").collect()

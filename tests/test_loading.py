@@ -10,7 +10,7 @@ from shoptrail.plans import loading
 from shoptrail.plans.warehouse import Warehouse
 from shoptrail.queries.loading import extracts_to_keyed_events
 from shoptrail.sources.archive import restore_extracts
-from shoptrail.sources.csv_files import read_csv_files
+from shoptrail.sources.csv_files import list_files, read_csv_files
 from tests.builders import at, awkward_extracts, frame
 from tests.comparing import assert_same_rows, defined, tuples
 
@@ -74,12 +74,12 @@ def test_a_long_extract_is_restored_in_parts_that_read_like_the_whole(spark, tmp
 def test_keys_do_not_depend_on_how_files_are_delivered(spark, tmp_path, extracts):
     def load(name, *deliveries):
         tables = Warehouse(spark, f"{tmp_path}/{name}")
-        for label, paths in deliveries:
-            loading.load_extracts(paths, tables.events, tables.long_records, at("03-02 06:00"), label)
+        for paths in deliveries:
+            loading.load_new_extracts(list_files(spark, paths), tables, at("03-02 06:00"))
         return tables.events.read()
 
-    at_once = load("at-once", ("all", extracts))
-    assert_same_rows(load("apart", ("a", extracts[1:]), ("b", extracts[:1]), ("b", extracts[:1])), at_once)
+    at_once = load("at-once", extracts)
+    assert_same_rows(load("apart", extracts[1:], extracts, extracts), at_once)
     assert tuples(at_once.where("client_id = 'short'").select("occurrence")) == [(1,), (2,), (3,)]
 
 
