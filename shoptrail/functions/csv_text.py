@@ -1,4 +1,4 @@
-"""Expressions over the text of a single CSV record."""
+"""Expressions over the text of a single CSV record or line."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,6 +6,15 @@ from pyspark.sql import functions as F
 # A field, quoted or not, and the comma that ends it.
 _FIELD = r'((?:"[^"]*+")*+[^,]*+),'
 
+# Any number of finished fields, and then one whose opening quote is never closed.
+_QUOTED_TEXT = r'"(?:[^"]++|"")*+'
+_UNFINISHED = rf'\A(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}\z'
+
+
+def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
+    """Whether the line stops inside a quoted field, so that its record goes on in the next one."""
+    return (F.concat(F.lit('"'), line) if starts_in_quotes else line).rlike(_UNFINISHED)
+
 
 def field_count(record: Column) -> Column:
     return F.regexp_count(F.concat(record, F.lit(",")), F.lit(_FIELD))

@@ -11,11 +11,13 @@ from functools import partial, reduce
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.csv_text import field_count
 from shoptrail.schemas import TEXT, columns
+from shoptrail.sources.archive import archive_extracts, restore_extracts
+from shoptrail.sources.scratch import scratch_folder
 from shoptrail.sources.tables import Table
 
 # How extracts spell a missing value, besides leaving the field empty.
@@ -30,6 +32,9 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Spark gives a file with line breaks in its fields to a single task, so a larger one is first cut into parts.
+MAX_FILE_BYTES = 2 * 2**30
+
 # Columns that the jobs add beside those of the header.
 _RESERVED_NAMES = ("source_file", "extract_month", "commit")
 
@@ -59,13 +64,18 @@ def header_column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def read_csv_files(spark: SparkSession, paths: Sequence[str], null_tokens: Sequence[str] = NULL_TOKENS) -> CsvRecords:
+def read_csv_files(
+    spark: SparkSession,
+    paths: Sequence[str],
+    null_tokens: Sequence[str] = NULL_TOKENS,
+    max_file_bytes: int = MAX_FILE_BYTES,
+) -> CsvRecords:
     """Read the given files and all files under the given folders, each by its own header.
 
     Empty records are skipped. Absent columns, missing trailing fields, empty fields and `null_tokens`
     are null. All other text is unchanged.
     """
-    headers = _files_by_header(spark, paths)
+    headers = _files_by_header(spark, paths, max_file_bytes)
     if not headers:
         nothing = spark.range(0).select(F.lit("").alias("source_file"))
         return CsvRecords(nothing, nothing.withColumn("record_text", F.lit("")))
@@ -85,20 +95,31 @@ def literal_path(uri: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
 
 
-def _files_by_header(spark: SparkSession, paths: Sequence[str]) -> list[tuple[list[str], list[str]]]:
-    """Each distinct header with the files that have it. The executors do the reading."""
-    groups = (
+def _group_by_first_line(spark: SparkSession, paths: Sequence[str], max_file_bytes: int) -> list[Row]:
+    """Each distinct first `line` with the `uris` of its files, `oversized` ones apart. The executors read them."""
+    oversized = (F.col("_metadata.file_size") > max_file_bytes).alias("oversized")
+    return (
         spark.read.text(list(paths), recursiveFileLookup=True)
         .where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
-        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("position"))
-        .groupBy("file_path")
+        .select("_metadata.file_path", oversized, "value", F.monotonically_increasing_id().alias("position"))
+        .groupBy("file_path", "oversized")
         .agg(F.min_by("value", "position").alias("line"))
-        .groupBy("line")
-        .agg(F.collect_list("file_path"))
+        .groupBy("line", "oversized")
+        .agg(F.collect_list("file_path").alias("uris"))
         .collect()
     )
+
+
+def _files_by_header(
+    spark: SparkSession, paths: Sequence[str], max_file_bytes: int
+) -> list[tuple[list[str], list[str]]]:
+    """Headers with the files that have them. An oversized file is replaced by parts in scratch space."""
+    groups = _group_by_first_line(spark, paths, max_file_bytes)
+    if oversized := [literal_path(uri) for group in groups if group.oversized for uri in group.uris]:
+        parts = restore_extracts(archive_extracts(spark, oversized), scratch_folder(spark, "csv-parts"))
+        groups = [group for group in groups if not group.oversized] + _group_by_first_line(spark, parts, max_file_bytes)
     headers = []
-    for line, uris in sorted(groups):
+    for line, _, uris in sorted(groups):
         files = sorted(map(literal_path, uris))
         if line.count('"') % 2 == 0:
             headers.append((next(csv.reader([line])), files))

@@ -4,12 +4,15 @@ import csv
 from pathlib import Path
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from shoptrail import schemas
 from shoptrail.plans import loading
 from shoptrail.plans.warehouse import Warehouse
 from shoptrail.queries.loading import extracts_to_keyed_events
-from shoptrail.sources.archive import restore_extracts
+from shoptrail.session import overriding
+from shoptrail.sources.archive import archive_extracts, restore_extracts
 from shoptrail.sources.csv_files import list_files, read_csv_files
 from tests.builders import at, awkward_extracts, frame
 from tests.comparing import assert_same_rows, defined, tuples
@@ -20,6 +23,9 @@ FILES = {
     "events_20250301.csv": "\ufeffconsent,event_data,client_id\r\n007, {} ,c2\r\n,,short\r\n",
 }
 
+# Fields as they stand in a file, among them stray quotes and line breaks that look like the ends of records.
+FIELDS = st.sampled_from(["", "é", '5" nail', '""', '"a,b"', '"""\n\n"""', '"x\r\n,"",y"', '"' + "1,2\n" * 25 + '"'])
+
 
 @pytest.fixture
 def extracts(tmp_path):
@@ -71,6 +77,21 @@ def test_a_long_extract_is_restored_in_parts_that_read_like_the_whole(spark, tmp
     assert_same_rows(*loaded)
 
 
+@given(records=st.lists(st.lists(FIELDS, max_size=4).map(",".join), min_size=40, max_size=60))
+def test_a_file_read_in_tiny_blocks_gives_back_its_records(spark, tmp_path, records):
+    (tmp_path / "events.csv").write_text("".join(f"{record}\r\n" for record in records), encoding="utf-8", newline="")
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "40"}):
+        archived = archive_extracts(spark, [str(tmp_path)])
+    assert_same_rows(archived.select("record_no", "record_text"), enumerate(records))
+
+
+def test_an_oversized_file_is_cut_into_parts_and_loads_the_same(spark, extracts):
+    whole, cut = read_csv_files(spark, extracts), read_csv_files(spark, extracts, max_file_bytes=10)
+    assert not set(cut.accepted.inputFiles()) & set(whole.accepted.inputFiles())
+    assert_same_rows(loading.extract_events(cut), loading.extract_events(whole))
+    assert_same_rows(*(loading.long_records(files).drop("source_file") for files in (cut, whole)))
+
+
 def test_keys_do_not_depend_on_how_files_are_delivered(spark, tmp_path, extracts):
     def load(name, *deliveries):
         tables = Warehouse(spark, f"{tmp_path}/{name}")
