@@ -1,6 +1,6 @@
 """Incidents in the feed: hours in which a channel or device departs from its own normal behaviour.
 
-Fixed limits judge the whole feed, so they miss a fault in one channel or device, and they fire all the
+Fixed limits watch the whole feed, so they miss a fault in one channel or device, and they fire all the
 time where a high share is normal. Here every series learns its own level and its own noise. Both are
 medians or quartiles, so the incidents themselves do not become the norm.
 """

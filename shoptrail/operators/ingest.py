@@ -11,7 +11,7 @@ from shoptrail.operators.keys import expand_copies, first_per_key, join_lookup,
 from shoptrail.schemas import EVENT_CONTENT, KEYED_EVENTS
 from shoptrail.sources.scratch import materialize
 
-# The CSV header of each text column of an event.
+# The CSV header of each text column of an event, and of the key in files that have one.
 HEADERS = {
     "client_id": "client_id",
     "page_url": "page_url",
@@ -22,6 +22,7 @@ HEADERS = {
     "user_agent": "user_agent",
     "clientid": "clientId",
 }
+KEY_HEADER = "Pkey"
 
 # Which of the rows sharing a key is admitted: the first in one of these orders.
 TIME_ORDER = ("ts", "client_id", "page_url", "referrer", "event_name", "event_data", "user_agent", "clientid")
@@ -37,6 +38,11 @@ def event_text(records: DataFrame, absent: str | None = None) -> list[Column]:
     ]
 
 
+def landed_events(landing: DataFrame) -> DataFrame:
+    """The key and event columns of a landing table whose CSV files brought their own key."""
+    return landing.select(F.col(KEY_HEADER).alias("pkey"), *event_text(landing, absent=""))
+
+
 def typed_events(text: DataFrame) -> DataFrame:
     """Turn empty event fields into nulls and `ts_text` into `ts` and `event_date`, null if unreadable."""
     fields = [name for name in text.columns if name in HEADERS or name == "pkey"]

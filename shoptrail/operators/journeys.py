@@ -81,6 +81,7 @@ class Journeys:
         hourly = self.orders.withColumn("hour", F.date_trunc("hour", "order_ts"))
         overlaps = (F.col("since") < F.col("hour") + HOUR) & (F.col("until") >= F.col("hour"))
         candidates = hourly.select(CLIENT, "hour").distinct().join(self._influence(), CLIENT).where(overlaps)
+        candidates = materialize(candidates, "hourly-channels")
         return (
             hourly.repartition(shuffle_partitions(hourly.sparkSession), CLIENT, "hour")
             .join(candidates.hint("merge"), [CLIENT, "hour"])

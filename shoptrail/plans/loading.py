@@ -118,8 +118,8 @@ def load_landed(landed: DataFrame, events: Table, quarantine: Table, label: str)
 
 def screen_events(events: DataFrame, clean: Table, quarantine: Table, now: datetime, rules: Rules = Rules()) -> None:
     """Write the events that break no row-level rule to `clean` and the rest, with reasons, to `quarantine`."""
-    judged = with_broken_rules(events, now, rules)
+    checked = with_broken_rules(events, now, rules)
     passes = F.col("reasons") == ""
     run_together(
-        clean.spark, lambda: clean.replace(judged.where(passes)), lambda: quarantine.replace(judged.where(~passes))
+        clean.spark, lambda: clean.replace(checked.where(passes)), lambda: quarantine.replace(checked.where(~passes))
     )

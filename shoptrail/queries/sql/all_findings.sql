@@ -17,14 +17,14 @@ WITH counted AS (
         max(ts) AS latest,
         epoch_us(max(ts)) - epoch_us(min(ts)) AS span,
         (SELECT coalesce(sum(copies), 0) FROM deduplicate_events WHERE copies > 1) AS repeated
-    FROM judged_events
+    FROM checked_events
     GROUP BY rule_set
 ), days AS (
     SELECT
         rule_set, event_date,
         sum(revenue) AS amount,
         amount / nullif(lag(amount) OVER (PARTITION BY rule_set ORDER BY event_date), 0) < min(min_ratio) AS fell
-    FROM judged_events
+    FROM checked_events
     WHERE is_purchase
     GROUP BY rule_set, event_date
 ), over_days AS (
@@ -42,7 +42,7 @@ WITH counted AS (
         count(DISTINCT user_agent) > 1 AS varying,
         bool_or(is_purchase)
             AND (unified_client IS NULL OR count(*) FILTER (event_name = 'product_added_to_cart') = 0) AS orphan
-    FROM (SELECT *, lag(ts) OVER (PARTITION BY rule_set, unified_client ORDER BY ts) AS previous FROM judged_events)
+    FROM (SELECT *, lag(ts) OVER (PARTITION BY rule_set, unified_client ORDER BY ts) AS previous FROM checked_events)
     GROUP BY rule_set, unified_client
 ), over_clients AS (
     SELECT rule_set, count_if(busy) AS busy, sum(pauses) AS pauses, count_if(varying) AS varying,

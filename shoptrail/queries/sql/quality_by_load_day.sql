@@ -12,6 +12,6 @@ SELECT
     count(*) FILTER (bad_name) AS unknown_names,
     count(*) FILTER (bad_revenue) AS invalid_revenues,
     count(*) FILTER (bad_agent) AS bot_events
-FROM judged_events
+FROM checked_events
 WHERE rule_set = 'default'
 GROUP BY load_date

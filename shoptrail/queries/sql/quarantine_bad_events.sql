@@ -11,5 +11,5 @@ SELECT
         if(bad_name, 'unknown_event_name', NULL),
         if(bad_revenue, 'invalid_revenue', NULL)
     ) AS reasons
-FROM judged_events
+FROM checked_events
 WHERE rule_set = 'default' AND reasons <> ''

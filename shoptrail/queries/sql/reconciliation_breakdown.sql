@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT
         event_date,
         revenue,
@@ -17,5 +17,5 @@ SELECT
     coalesce(sum(revenue) FILTER (known AND is_first), 0)::DECIMAL(28, 4) AS attributed_revenue,
     coalesce(sum(revenue) FILTER (known AND NOT is_first), 0)::DECIMAL(28, 4) AS repeated_revenue,
     coalesce(sum(revenue) FILTER (known AND is_first AND resent), 0)::DECIMAL(28, 4) AS resent_revenue
-FROM judged
+FROM checked
 GROUP BY event_date

@@ -11,9 +11,9 @@ WITH flagged AS (
 )
 SELECT
     gap_minutes,
-    count(*) AS sessions,
+    count(events) AS sessions,
     count(*) FILTER (events = 1) AS single_event_sessions,
     count(*) FILTER (buys) AS converting_sessions,
     avg(span / 1e6) AS mean_seconds
-FROM sessions
+FROM (SELECT unnest([5, 15, 30, 60, 1440]) AS gap_minutes) LEFT JOIN sessions USING (gap_minutes)
 GROUP BY gap_minutes

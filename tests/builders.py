@@ -2,14 +2,15 @@
 
 import json
 import random
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shoptrail.functions.events import PAGE_VIEW, PURCHASE, STANDARD_EVENTS
-from shoptrail.schemas import RECEIVED_EVENTS
+from shoptrail.schemas import LANDED_EVENTS, RECEIVED_EVENTS
 from shoptrail.sources.datasets import DATASETS
 
 
@@ -118,3 +119,31 @@ def awkward_extracts():
         for path, records in files.items()
         for number, text in enumerate(records)
     ]
+
+
+def awkward_data_sets(count, seed=0):
+    """Awkward events and extracts, with landed and stored rows that overlap the events but disagree with them."""
+    events, pick = awkward_events(count, seed), random.Random(seed).choice
+    timed = [row for row in events if row["ts"]]
+    stale = {"last_updated_date": date(2025, 1, 1), "device": "tablet"}
+    stale |= dict.fromkeys(["first_channel", "last_channel", "first_click_channel", "last_click_channel"], "old")
+    stale |= dict.fromkeys(["page_views", "add_to_carts", "checkouts_started", "purchases"], 1)
+
+    def session(row):
+        bounds = {"session_start": row["ts"] - timedelta(hours=pick([0, 1, 60])), "session_end": row["ts"]}
+        return stale | bounds | {"unified_client": row["client_id"], "session_id": pick(range(1, 9))}
+
+    def transaction(row):
+        name = pick([None, "", "7", f"t{pick(range(9))}", f"t{pick(range(count))}"])
+        return stale | {"transaction_id": name, "revenue": pick([None, Decimal(1)]), "purchase_date": row["ts"].date()}
+
+    def landed(row):
+        return {name: str(row.get(name.removesuffix("_text")) or "") for name in LANDED_EVENTS.names}
+
+    return {
+        "raw_events": events,
+        "extract_records": awkward_extracts(),
+        "landed_events": list(map(landed, events)),
+        "stored_sessions": list(map(session, timed[::9])) * 2,
+        "stored_attribution": list(map(transaction, timed[::9])),
+    }

@@ -6,7 +6,7 @@ import pytest
 
 from shoptrail.queries.catalog import QUERIES
 from shoptrail.queries.definitions import has_definition
-from tests.builders import awkward_events, awkward_extracts, data_folder
+from tests.builders import awkward_data_sets, data_folder
 from tests.comparing import assert_same_rows, defined
 
 ROWS_WITHOUT_DATA = {
@@ -43,8 +43,7 @@ class TestOnSampleAndAwkwardRows:
     @pytest.fixture(scope="class")
     @staticmethod
     def data_dir(tmp_path_factory, medium_data):
-        awkward = {"raw_events": awkward_events(1500), "extract_records": awkward_extracts()}
-        return data_folder(tmp_path_factory.mktemp("mixed"), medium_data, **awkward)
+        return data_folder(tmp_path_factory.mktemp("mixed"), medium_data, **awkward_data_sets(1500))
 
     @pytest.mark.parametrize("name", list(filter(has_definition, QUERIES)))
     def test_query_agrees_with_its_definition(self, results, data_dir, name):

@@ -8,6 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from shoptrail import schemas
+from shoptrail.operators.ingest import landed_events
 from shoptrail.plans import loading
 from shoptrail.plans.warehouse import Warehouse
 from shoptrail.queries.loading import extracts_to_keyed_events
@@ -120,3 +121,11 @@ def test_every_landed_row_is_admitted_or_rejected_with_its_reason(spark, tables)
         loading.load_landed(batch, events, rejected, label)
     assert_same_rows(events.read().select("pkey", "ts"), [("k", at("03-01 10:00")), ("K", None), ("n", None)])
     assert tuples(rejected.read().select("reason")) == [("conflict",), ("known_key",), ("null_key",), ("repeat",)]
+
+
+def test_a_csv_file_with_its_own_key_goes_through_the_landing_table(tmp_path, tables):
+    (tmp_path / "all.csv").write_text("Pkey,timestamp,clientId,extra\nk,2025-03-01T10:00:00Z,c,x\n")
+    loading.land_text([str(tmp_path)], tables.landing, tables.long_landing_records)
+    loading.load_landed(landed_events(tables.landing.read()), tables.typed_events, tables.rejected_landing, "all")
+    loaded = tables.typed_events.read().select("pkey", "ts", "clientid", "client_id")
+    assert_same_rows(loaded, [("k", at("03-01 10:00"), "c", None)])
