@@ -4,6 +4,7 @@ A run processes the day before its run date. Where a job takes a `label`, a seco
 label is skipped; without one it runs again, which picks up late events and otherwise changes nothing.
 """
 
+import re
 from collections.abc import Sequence
 from datetime import date, datetime
 
@@ -19,6 +20,8 @@ from shoptrail.sources.tables import Table
 
 STAGING_VIEW = "staged_events"
 
+_APPLIED_DAYS = re.compile(r"days-([\d-]+)-to-([\d-]+)")
+
 
 def refresh_staging(table: Table, events: DataFrame, label: str = "", view: str = STAGING_VIEW) -> DataFrame:
     """Stage the events that arrived after the last staged one, and publish the table under `view`."""
@@ -32,9 +35,14 @@ def refresh_staging(table: Table, events: DataFrame, label: str = "", view: str
 
 
 def replace_client_sessions(table: Table, staged: DataFrame, days: Sequence[date]) -> None:
-    """Replace the sessions of the clients active on `days`. The same days are never applied twice."""
-    label = f"days-{min(days)}-to-{max(days)}"
-    table.replace(session_refresh.replace_clients(table.read(), staged, days), label)
+    """Replace the sessions of the clients active on `days`.
+
+    Days within a range that was applied before are skipped, since that would double anonymous sessions.
+    """
+    applied = [match.groups() for match in map(_APPLIED_DAYS.fullmatch, table.labels()) if match]
+    days = [day for day in days if not any(first <= day.isoformat() <= last for first, last in applied)]
+    if days:
+        table.replace(session_refresh.replace_clients(table.read(), staged, days), f"days-{min(days)}-to-{max(days)}")
 
 
 def extend_sessions(table: Table, staged: DataFrame, first_day: date, last_day: date, label: str = "") -> None:

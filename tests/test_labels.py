@@ -109,6 +109,14 @@ def test_payloads_compare_by_value(spark):
     assert {frozenset(texts) for _, texts in found} == set(map(frozenset, groups))
 
 
+def test_long_texts_are_read_to_their_end(spark):
+    payload = '{"note": "' + 'a\\"' * 50_000 + '", "weight": 1e0, "revenue": 7}'
+    url = "/p?" + "x=1&" * 50_000 + "utm_source=last&"
+    events = frame(spark, [event("a", None, PURCHASE, event_data=payload, page_url=url)])
+    assert stage_events(events).select("channel", "revenue").collect() == [("last", 7)]
+    assert with_payload(events).select(canonical_payload()).first()[0].endswith('"revenue":7,"weight":1}')
+
+
 def test_times_are_read_strictly(spark):
     readable = {
         "2025-03-01 10:00:00": datetime(2025, 3, 1, 10),

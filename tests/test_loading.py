@@ -93,6 +93,12 @@ def test_an_oversized_file_is_cut_into_parts_and_loads_the_same(spark, extracts)
     assert_same_rows(*(loading.long_records(files).drop("source_file") for files in (cut, whole)))
 
 
+def test_a_field_with_very_many_quotes_survives(spark, tmp_path):
+    value = '"a",' * 50_000
+    (tmp_path / "long.csv").write_text('first,second\n"' + value.replace('"', '""') + '"\n')
+    assert read_csv_files(spark, [str(tmp_path)], max_file_bytes=10).accepted.first()[1:] == (value, None)
+
+
 def test_keys_do_not_depend_on_how_files_are_delivered(spark, tmp_path, extracts):
     def load(name, *deliveries):
         tables = Warehouse(spark, f"{tmp_path}/{name}")

@@ -11,6 +11,7 @@ from shoptrail.functions.times import DAY, day_range
 from shoptrail.operators import session_refresh, sessions
 from shoptrail.operators.sessions import SESSION_GAP
 from shoptrail.operators.staging import stage_events
+from shoptrail.plans.refreshing import replace_client_sessions
 from shoptrail.schemas import STORED_SESSIONS
 from shoptrail.sources.scratch import materialize
 from tests.builders import awkward_events, event, frame, purchase
@@ -77,6 +78,13 @@ def test_replacing_clients_forgets_their_earlier_days(spark, staged):
     assert_same_rows(session_refresh.replace_clients(nothing, staged, [MARCH_1, MARCH_2]), stored)
 
 
+def test_a_day_that_a_longer_run_has_covered_is_not_applied_again(staged, tables):
+    replace_client_sessions(tables.sessions, staged, [MARCH_1, MARCH_2])
+    before = tables.sessions.read()
+    replace_client_sessions(tables.sessions, staged, [MARCH_2])
+    assert_same_rows(tables.sessions.read(), before)
+
+
 def test_keeping_history_day_by_day_equals_a_rebuild_however_often_it_runs(spark, staged):
     stored = frame(spark, [], STORED_SESSIONS)
     for day in (MARCH_1, MARCH_2, MARCH_2):
