@@ -79,7 +79,7 @@ class Table:
         return self._scan([commit for commit in self._commits() if commit.label == label]).drop("commit")
 
     def folders(self) -> list[str]:
-        """The folders that hold the current rows. All others under `path` may be expired."""
+        """The folders that hold the current rows. Of all others, only the `_SUCCESS` marker is still needed."""
         return [self._folder(commit) for commit in self._live_commits()]
 
     def _folder(self, commit: Commit) -> str:
