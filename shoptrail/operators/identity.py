@@ -1,75 +1,17 @@
 """Identity stitching: client ids that events link, directly or through chains, are one person."""
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import CLIENT
+from shoptrail.operators.components import connected_components
 from shoptrail.operators.keys import join_lookup
-from shoptrail.sources.scratch import materialize
-from shoptrail.sources.small import from_pandas, to_pandas
 
-MAX_LOCAL_LINKS = 10_000
 
-
-def _distinct_links(pairs: DataFrame) -> DataFrame:
-    linked = pairs.where(F.col("a") != F.col("b"))
-    return linked.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    """Each node with the neighbour, or itself, that draws the lowest hash."""
-
-    def ticket(node: str):
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("draw"), F.col(node).alias("holder"))
-
-    ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(ticket("a"), ticket("b")).alias("best"))
-    return ends.groupBy("node").agg(F.min("best")["holder"].alias("leader"))
-
-
-def _solve_remainder(links: DataFrame) -> DataFrame:
-    """The components of a graph that is known to be small."""
-    pairs = to_pandas(links)
-    codes, nodes = pd.factorize(pd.concat([pairs["a"], pairs["b"]]))
-    ends = codes.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[ends[0]] != root[ends[1]]).any():
-        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-        while (root != root[root]).any():
-            root = root[root]
-    solved = pd.DataFrame({"node": nodes, "component": nodes[root]})
-    return from_pandas(links.sparkSession, solved, "node string, component string")
-
-
-def connected_components(pairs: DataFrame, max_local_links: int = MAX_LOCAL_LINKS) -> DataFrame:
-    """Label each `node` that the pairs `a`, `b` link to another with its `component`, one of its members.
-
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into a leader,
-    which shrinks chains and stars alike by a constant factor, so the number of passes is logarithmic.
-    The last `max_local_links` links are resolved in memory, which saves the many passes over a tiny graph.
-    """
-    links = materialize(_distinct_links(pairs), "links")
-    merges = []
-    while links.count() > max_local_links:
-        leaders = materialize(_choose_leaders(links, seed=len(merges)), "leaders")
-        for end in ("a", "b"):
-            led = join_lookup(links, leaders.withColumnRenamed("node", end), [end])
-            links = led.withColumn(end, F.col("leader")).drop("leader")
-        links = materialize(_distinct_links(links), "links")
-        merges.append(leaders)
-
-    components = _solve_remainder(links)
-    for leaders in reversed(merges):
-        led = join_lookup(leaders, components.withColumnRenamed("node", "leader"), ["leader"], "left")
-        components = led.select("node", F.coalesce("component", "leader").alias("component"))
-    return materialize(components, "components") if merges else components
-
-
-def linked_persons(events: DataFrame, max_local_links: int = MAX_LOCAL_LINKS) -> DataFrame:
+def linked_persons(events: DataFrame) -> DataFrame:
     """The ids that are linked to another, with their person: its smallest id and its number of ids."""
     pairs = events.select(F.col("client_id").alias("a"), F.col("clientid").alias("b"))
-    components = connected_components(pairs.where((F.col("a") != "") & (F.col("b") != "")), max_local_links)
+    components = connected_components(pairs.where((F.col("a") != "") & (F.col("b") != "")))
     persons = components.groupBy("component").agg(
         F.min("node").alias("person_id"), F.count("*").alias("person_size")
     )
@@ -78,12 +20,12 @@ def linked_persons(events: DataFrame, max_local_links: int = MAX_LOCAL_LINKS) ->
     )
 
 
-def stitch_identities(events: DataFrame, max_local_links: int = MAX_LOCAL_LINKS) -> DataFrame:
+def stitch_identities(events: DataFrame) -> DataFrame:
     """Every non-empty id in either id column, with its person. An unlinked id is a person alone."""
     ids = events.select(F.explode(F.array("client_id", "clientid")).alias(CLIENT)).where(F.col(CLIENT) != "")
     return (
         ids.distinct()
-        .join(linked_persons(events, max_local_links), CLIENT, "left")
+        .join(linked_persons(events), CLIENT, "left")
         .withColumn("person_id", F.coalesce("person_id", CLIENT))
         .fillna(1, ["person_size"])
     )

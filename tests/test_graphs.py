@@ -9,7 +9,7 @@ import pytest
 from shoptrail.functions.events import CLIENT, PAGE_VIEW, PURCHASE
 from shoptrail.operators import markov
 from shoptrail.operators.chains import MAX_HUBS
-from shoptrail.operators.identity import MAX_LOCAL_LINKS, stitch_identities
+from shoptrail.operators.identity import stitch_identities
 from shoptrail.operators.sessions import SESSION_GAP
 from shoptrail.operators.staging import trace_events
 from shoptrail.sources.datasets import raw_events
@@ -19,15 +19,14 @@ from tests.comparing import assert_same_rows, defined
 START, WON, LOST = range(3)
 
 
-@pytest.mark.parametrize("max_local_links", [MAX_LOCAL_LINKS, 20, 0])
-def test_long_chains_and_stars_become_one_person(spark, max_local_links):
+def test_long_chains_and_stars_become_one_person(spark):
     chain = random.Random(0).sample([f"chain{number}" for number in range(150)], 150)
     star = ["hub", *(f"ray{number}" for number in range(100))]
     links = [*pairwise(chain), *((ray, "hub") for ray in star), ("x", ""), ("", "y"), ("z", None), ("z", "z")]
     events = frame(spark, [event(old, None, clientid=new) for old, new in links * 2])
     persons = [chain, star, ["x"], ["y"], ["z"]]
     expected = [(member, min(person), len(person)) for person in persons for member in person]
-    assert_same_rows(stitch_identities(events, max_local_links), expected)
+    assert_same_rows(stitch_identities(events), expected)
 
 
 @pytest.fixture(scope="module")
