@@ -5,9 +5,8 @@ return the rows that stay, with every column as it was, whatever it is called. A
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shoptrail.llm.bpe import decode_documents, encode_documents
+from shoptrail.llm.bpe import encode_and_verify
 from shoptrail.llm.decontamination import Benchmark, drop_contaminated
 from shoptrail.llm.documents import configure_for_text, read_table, save_step
 from shoptrail.llm.exact_dedup import DigestIndex, drop_exact_copies
@@ -44,10 +43,7 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For each row its `doc_id`, `token_ids`, `n_tokens`, and whether the ids decode to the text, null as empty."""
     configure_for_text(spark)
-    tokenizer = byte_pair_tokenizer()
-    decoded = decode_documents(encode_documents(docs, tokenizer), tokenizer)
-    is_lossless = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return decoded.select("doc_id", "token_ids", "n_tokens", is_lossless.alias("decodes_to_text"))
+    return encode_and_verify(docs, byte_pair_tokenizer()).select("doc_id", "token_ids", "n_tokens", "decodes_to_text")
 
 
 STAGES = [

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.batches import batch_function, bounds_of, flat_bytes, ranges, slices
+from shoptrail.llm.batches import as_bytes, batch_function, bounds_of, flat_bytes, ranges, slices
 from shoptrail.llm.pre_tokens import character_kinds, piece_bounds
 
 NO_RANK = np.iinfo(np.int32).max
@@ -98,6 +98,11 @@ class BytePairTokenizer:
         data, token_bounds = flat_bytes(self.tokens.take(np.where((ids >= 0) & (ids < self.size), ids, self.size)))
         return slices(data, token_bounds[bounds])
 
+    def encode_verified(self, texts: pa.Array) -> pa.Array:
+        ids = self.encode(texts)
+        is_lossless = pc.equal(self.decode(ids), as_bytes(texts))
+        return pa.StructArray.from_arrays([ids, is_lossless], ["token_ids", "decodes_to_text"])
+
     def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of all pieces in some order, and for each piece where its ids start and how many they are."""
         data, bounds = flat_bytes(pieces)
@@ -193,3 +198,11 @@ def decode_documents(docs: DataFrame, tokenizer: BytePairTokenizer, ids_column:
     A null array, a null id and an id outside the vocabulary, such as a separator, stand for no bytes.
     """
     return docs.withColumn("decoded", batch_function(tokenizer.decode, "binary")(ids_column))
+
+
+def encode_and_verify(docs: DataFrame, tokenizer: BytePairTokenizer, text_column: str = "text") -> DataFrame:
+    """Like `encode_documents`, and add `decodes_to_text`, for which the ids are decoded before they leave the task."""
+    encode = batch_function(tokenizer.encode_verified, "token_ids array<int>, decodes_to_text boolean")
+    parts = {name: F.col("token_ids")[name] for name in ("token_ids", "decodes_to_text")}
+    parts["n_tokens"] = F.size(parts["token_ids"]).cast("long")
+    return docs.withColumn("token_ids", encode(text_column)).withColumns(parts)
