@@ -73,11 +73,8 @@ class Similarity:
 
 def _distinct_sets(outlines: DataFrame) -> DataFrame:
     """One numbered `node` for each distinct set that is not empty, with its first `document`."""
-    return (
-        outlines.where(F.col("size") > 0)
-        .groupBy("digest", "size")
-        .agg(F.min("row").alias("node"), F.min("document").alias("document"), F.any_value("head").alias("head"))
-    )
+    equals = outlines.where(F.col("size") > 0).groupBy("digest", "size")
+    return equals.agg(F.min("row").alias("node"), F.min("document").alias("document"))
 
 
 def _may_link(shared: Column, similarity: Similarity) -> Column:
@@ -86,11 +83,12 @@ def _may_link(shared: Column, similarity: Similarity) -> Column:
     return shared.cast("long") * denominator >= F.col("size") * numerator
 
 
-def _linkable_sets(sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _linkable_sets(outlines: DataFrame, similarity: Similarity) -> DataFrame:
     """Rule out the sets whose heads alone hold too many shingles that no other set has. That is most of a corpus."""
-    holders = sets.select("node", F.explode("head").alias("shingle")).groupBy("shingle")
-    private = holders.agg(F.min("node").alias("node"), F.count("*").alias("holders")).where(F.col("holders") == 1)
-    counted = sets.drop("head").join(private.groupBy("node").count(), "node", "left").fillna(0, ["count"])
+    held = outlines.withColumn("set", F.xxhash64("digest")).select("row", "set", F.explode("head").alias("shingle"))
+    holders = held.groupBy("shingle").agg(F.min("row").alias("node"), (F.min("set") == F.max("set")).alias("one_set"))
+    private = holders.where("one_set").groupBy("node").count()
+    counted = _distinct_sets(outlines).join(private, "node", "left").fillna(0, ["count"])
     return counted.where(_may_link(F.col("size") - F.col("count"), similarity)).select("node", "size", "document")
 
 
@@ -100,10 +98,10 @@ def _ordered_sets(sets: DataFrame, similarity: Similarity) -> DataFrame:
     Shingles that only this set has come first in every order. They can match nothing, so they are left out.
     """
     numerator, denominator = similarity.ratio
-    held = sets.select("node", "size", F.explode("shingles").alias("shingle"))
+    held = sets.select("node", F.explode("shingles").alias("shingle"))
     frequencies = held.groupBy("shingle").count().where(F.col("count") > 1)
     ranked = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
-    shared = join_lookup(held, frequencies, ["shingle"]).groupBy("node", "size").agg(ranked.alias("shingles"))
+    shared = join_lookup(held, frequencies, ["shingle"]).groupBy("node").agg(ranked.alias("shingles"))
     needed = F.expr(f"(size * {numerator} + {denominator - 1}) DIV {denominator}")
 
     def hashed_prefix(order: int) -> Column:
@@ -111,7 +109,8 @@ def _ordered_sets(sets: DataFrame, similarity: Similarity) -> DataFrame:
         return F.slice(F.sort_array(places), 1, "prefix")
 
     return (
-        shared.where(_may_link(F.size("shingles"), similarity))
+        shared.join(sets.select("node", "size"), "node")
+        .where(_may_link(F.size("shingles"), similarity))
         .withColumn("prefix", (F.size("shingles") - needed + 1).cast("int"))
         .withColumn("other_prefixes", F.array(*map(hashed_prefix, range(1, similarity.orders))))
     )
@@ -214,15 +213,15 @@ def near_duplicate_groups(
     outline = batch_function(similarity.outlines, "size long, digest binary, head array<long>")("text")
     outlines = texts.select("document", outline.alias("outline")).select("document", "outline.*")
     outlines = save_step(outlines.withColumn("row", F.monotonically_increasing_id()), "outlines")
-    nodes = _distinct_sets(outlines)
 
-    linkable = texts.join(save_step(_linkable_sets(nodes, similarity), "linkable"), "document")
+    # The linkable documents grow with the corpus, so they are not broadcast; and by hashing, no text is sorted.
+    linkable = texts.join(save_step(_linkable_sets(outlines, similarity), "linkable").hint("shuffle_hash"), "document")
     shingles = batch_function(similarity.shingle_sets, "array<long>")("text").alias("shingles")
     sets = save_step(linkable.dropDuplicates(["document"]).select("node", "size", shingles), "shingle-sets")
     merges = _merges(save_step(_ordered_sets(sets, similarity), "ordered-sets"), similarity)
 
-    grouped = relabel(nodes.select("digest", "document", F.col("node").alias("group")), "group", merges)
-    grouped = save_step(grouped, "set-groups")
+    nodes = _distinct_sets(outlines).select("digest", "document", F.col("node").alias("group"))
+    grouped = save_step(relabel(nodes, "group", merges), "set-groups")
     firsts = grouped.groupBy("group").agg(F.min("document").alias("first"))
     by_digest = join_lookup(grouped, firsts, ["group"]).select("digest", "first")
     first = F.coalesce("first", "document")
