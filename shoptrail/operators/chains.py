@@ -1,47 +1,24 @@
-"""Absorbing Markov chains estimated from counted moves.
+"""Absorbing Markov chains estimated from counted moves. They are solved in Spark, alike at every size."""
 
-The most visited states, the hubs, are at most `max_hubs`, so their matrix is solved directly. Any
-states beyond them are handled with joins, however many there are.
-"""
-
-from functools import cached_property, reduce
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.keys import join_lookup
 from shoptrail.sources.scratch import materialize
-from shoptrail.sources.small import from_pandas, to_pandas
-
-MAX_HUBS = 1000
-TOLERANCE = 1e-12
-
-_MOVES_PER_PASS = 8
-
-
-def _then(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The product of two sparse matrices with the columns `state`, `next` and `p`."""
-    left = first.select("state", F.col("next").alias("via"), F.col("p").alias("p_via"))
-    joined = left.join(second.withColumnRenamed("state", "via"), "via")
-    return joined.groupBy("state", "next").agg(F.sum(F.col("p_via") * F.col("p")).alias("p"))
-
-
-def _added(*matrices: DataFrame) -> DataFrame:
-    return reduce(DataFrame.unionByName, matrices).groupBy("state", "next").agg(F.sum("p").alias("p"))
 
+# Tasks carry this module's code with them, so it need not be installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def _expected_visits(steps: np.ndarray) -> np.ndarray:
-    """The inverse of (identity - steps): how often a walk from each state is at each state on average.
+TOLERANCE = 1e-12
+MOVES_PER_PASS = 12
+GROUP_SIZE = 128
 
-    Detours through one state after the other are added in. That keeps unreachable states at exactly 0, and
-    avoids NumPy's threaded solver, which can hang in a process that has forked to launch Spark.
-    """
-    visits = steps.copy()
-    for via in range(len(visits)):
-        visits += np.outer(visits[:, via], visits[via] / (1 - visits[via, via]))
-    return visits + np.eye(len(visits))
+_STEP = "state string, next string"
 
 
 class Chain:
@@ -51,104 +28,116 @@ class Chain:
     counts each state's `visits`, its `departures` to anywhere else, and the `successes` among those.
     """
 
-    def __init__(self, moves: DataFrame, max_hubs: int = MAX_HUBS):
-        self._spark = moves.sparkSession
+    def __init__(self, moves: DataFrame):
         moves = materialize(moves, "moves")
         # A move from a state to itself is a visit, but has no bearing on where the walk goes from there.
         moves_on = ~F.col("state").eqNullSafe(F.col("next"))
-        self.states = moves.groupBy("state").agg(
+        counts = {"departures": moves_on, "endings": F.isnull("next"), "successes": F.col("converted")}
+        states = moves.groupBy("state").agg(
             F.sum("moves").alias("visits"),
-            F.sum(F.when(moves_on, F.col("moves"))).alias("departures"),
-            F.sum(F.when(F.col("converted"), F.col("moves")).otherwise(0)).alias("successes"),
+            *(F.sum(F.when(condition, F.col("moves")).otherwise(0)).alias(name) for name, condition in counts.items()),
         )
-        self.states = self.states.withColumn("success", F.col("successes") / F.col("departures"))
-        self._steps = join_lookup(moves.where(moves_on & F.isnotnull("next")), self.states, ["state"]).select(
-            "state", "next", (F.col("moves") / F.col("departures")).alias("p")
-        )
-        busiest = to_pandas(self.states.orderBy(F.desc("visits"), "state").limit(max_hubs + 1))
-        self._hubs = busiest.head(max_hubs)
-        self._has_tail = len(busiest) > max_hubs
+        self.states = materialize(states, "states")
+        steps = join_lookup(moves.where(moves_on & F.isnotnull("next")), self.states, ["state"])
+        self._steps = materialize(steps.select("state", "next", F.expr("moves / departures AS p")), "steps")
 
     def conversion_probability(self) -> DataFrame:
-        """Each `state` with the `probability` that a walk from it ends in success."""
-        if self._has_tail:
-            return self._walk_to_the_end()
-        chances = (self._visits_between_hubs * self._hubs["success"].to_numpy()).sum(axis=1)
-        solved = self._hubs.assign(probability=chances.clip(0, 1))
-        return from_pandas(self._spark, solved, "state string, probability double")
-
-    def repeat_visits(self) -> DataFrame:
-        """Each `state` with `repeats`: how often a walk that has reached it departs from it on average."""
-        if self._has_tail:
-            return self._repeat_visits_through_hubs()
-        solved = self._hubs.assign(repeats=self._visits_between_hubs.diagonal())
-        return from_pandas(self._spark, solved, "state string, repeats double")
-
-    @cached_property
-    def _visits_between_hubs(self) -> np.ndarray:
-        return _expected_visits(self._hub_matrix(self._steps))
-
-    def _hub_matrix(self, steps: DataFrame) -> np.ndarray:
-        """The steps between hubs as a dense matrix."""
-        numbers = from_pandas(self._spark, self._hubs.reset_index(), "state string, index int")
-        cells = to_pandas(
-            steps.join(F.broadcast(numbers.toDF("state", "row")), "state")
-            .join(F.broadcast(numbers.toDF("next", "column")), "next")
-            .select("row", "column", "p")
-        )
-        matrix = np.zeros((len(self._hubs), len(self._hubs)))
-        np.add.at(matrix, (cells["row"], cells["column"]), cells["p"])
-        return matrix
-
-    def _walk_to_the_end(self) -> DataFrame:
-        """Value iteration. `walking`, the chance not to have ended yet, bounds the error of `probability`."""
-        steps, states = materialize(self._steps, "steps"), materialize(self.states, "states")
-        ended = states.select("state", F.col("success").alias("probability"), F.lit(0.0).alias("walking"))
-        values = ended.withColumn("walking", 1 - F.col("probability"))
-        chances = ("probability", "walking")
-        while not values.where(F.col("walking") > TOLERANCE).isEmpty():
-            for _ in range(_MOVES_PER_PASS):
-                onward = join_lookup(steps, values.withColumnRenamed("state", "next"), ["next"])
-                values = (
-                    onward.select("state", *((F.col("p") * F.col(name)).alias(name) for name in chances))
-                    .unionByName(ended)
-                    .groupBy("state")
-                    .agg(*(F.sum(name).alias(name) for name in chances))
-                )
+        """Each `state` with the `probability` that a walk from it ends in success, to within `TOLERANCE`.
+
+        Walks are followed one move further at a time: `won` and `ended` are the chances so far, and `winning` and
+        `ending` those at the latest move. Walks that end later succeed at a rate between the lowest and the highest
+        that any state has at this move, which settles the answer long before they have all ended.
+        """
+        chances = F.col("successes") / F.col("departures"), F.col("endings") / F.col("departures")
+        values = self.states.select("state", *chances, *chances).toDF("state", "won", "ended", "winning", "ending")
+        names, at_once = values.columns[1:], values.withColumns({"winning": F.lit(0.0), "ending": F.lit(0.0)})
+        rate, walking = F.try_divide("winning", "ending"), 1 - F.col("ended")
+        while True:
+            low, high, most = (value or 0.0 for value in values.agg(F.min(rate), F.max(rate), F.max(walking)).first())
+            if most * (high - low) <= TOLERANCE:
+                return values.select("state", F.least(F.col("won") + walking * low, F.lit(1.0)).alias("probability"))
+            for _ in range(MOVES_PER_PASS):
+                onward = join_lookup(self._steps, values.withColumnRenamed("state", "next"), ["next"])
+                shares = onward.select("state", *(F.expr(f"p * {name} AS {name}") for name in names)).union(at_once)
+                values = shares.groupBy("state").sum().toDF("state", *names)
             values = materialize(values, "values")
-        return values.drop("walking")
-
-    def _repeat_visits_through_hubs(self) -> DataFrame:
-        """Block inversion: detours through the rare states, the tail, are folded into steps between hubs."""
-        hubs = F.broadcast(from_pandas(self._spark, self._hubs, "state string"))
-
-        def steps(from_hub: bool, to_hub: bool) -> DataFrame:
-            side = {True: "left_semi", False: "left_anti"}
-            return self._steps.join(hubs, "state", side[from_hub]).join(hubs.toDF("next"), "next", side[to_hub])
-
-        def staying(states: DataFrame) -> DataFrame:
-            return states.select("state", F.col("state").alias("next"), F.lit(1.0).alias("p"))
-
-        walks = [staying(self.states.join(hubs, "state", "left_anti"))]
-        within_tail = materialize(steps(False, False), "tail")
-        while not walks[-1].isEmpty():
-            walks.append(materialize(_then(walks[-1], within_tail).where(F.col("p") > TOLERANCE), "walks"))
-        tail_visits = materialize(_added(*walks), "tail-visits")
-        to_hub = materialize(_then(tail_visits, steps(False, True)), "to-hub")
-        from_hub = _then(steps(True, False), tail_visits)
-
-        between_hubs = self._hub_matrix(_added(steps(True, True), _then(steps(True, False), to_hub)))
-        names = self._hubs["state"]
-        visits = pd.DataFrame(_expected_visits(between_hubs), names, names.rename("next"))
-        hub_visits = from_pandas(
-            self._spark, visits.stack().rename("p").reset_index(), "state string, next string, p double"
-        )
-        # A tail state is revisited within the tail, or by leaving for one hub and coming back from another.
-        by_way_of_hubs = (
-            to_hub.toDF("origin", "state", "leave")
-            .join(from_hub.toDF("next", "origin", "come_back"), "origin")
-            .join(hub_visits, ["state", "next"])
-            .select(F.col("origin").alias("state"), (F.col("leave") * F.col("p") * F.col("come_back")).alias("p"))
-        )
-        own = tail_visits.unionByName(hub_visits).where(F.col("state") == F.col("next")).drop("next")
-        return own.unionByName(by_way_of_hubs).groupBy("state").agg(F.sum("p").alias("repeats"))
+
+    def repeat_visits(self, group_size: int = GROUP_SIZE) -> DataFrame:
+        """Each `state` with `repeats`: how often a walk that has reached it departs from it on average.
+
+        States are eliminated in passes, those with few steps first, and detours through them become steps between
+        the others. Going back through the passes then gives, for each step only, the visits to its state on a walk
+        from its next (Takahashi's equations). The result is exact, and no table of all pairs of states is formed.
+        """
+        steps, passes = self._steps.union(self.states.select("state", "state", F.lit(0.0))), []
+        while not steps.isEmpty():
+            grouped = materialize(_with_groups(steps, group_size), "grouped-steps")
+            leaving = grouped.where(F.isnotnull("group"))
+            detours = leaving.groupBy("group").applyInPandas(_detours, f"{_STEP}, p double, group string")
+            detours = materialize(detours, "detours")
+            remaining = grouped.where(F.isnull("group")).select(*detours.columns).union(detours)
+            steps = remaining.groupBy("state", "next").agg(F.sum("p").alias("p"))
+            passes.append((leaving, detours))
+
+        returns = steps.withColumnRenamed("p", "returns").limit(0)
+        for leaving, detours in reversed(passes):
+            solved = detours.join(returns, ["state", "next"]).unionByName(leaving, allowMissingColumns=True)
+            own = solved.groupBy("group").applyInPandas(_returns, f"{_STEP}, returns double")
+            returns = materialize(returns.union(own), "returns")
+        return returns.where(F.col("state") == F.col("next")).select("state", F.col("returns").alias("repeats"))
+
+
+def _with_groups(steps: DataFrame, size: int) -> DataFrame:
+    """Add the `group` of states, if any, whose elimination removes each step. No step joins two groups.
+
+    The `size` states with the fewest steps are one group, and any other with fewer than all its neighbours is one.
+    """
+    ends = steps.select("state", "next").union(steps.select("next", "state"))
+    rank = F.struct(F.count("*").alias("steps"), F.xxhash64("state").alias("draw"), "state")
+    ranks = materialize(ends.groupBy("state").agg(rank.alias("rank")), "ranks")
+    neighbours = ends.join(ranks.withColumnRenamed("state", "next"), "next")
+    lowest = neighbours.groupBy("state").agg(F.min("rank").alias("rank")).where(F.col("rank.state") == F.col("state"))
+    alone = lowest.select("state", F.concat(F.lit("only "), "state").alias("group"))
+    together = ranks.orderBy("rank").limit(size).select("state", F.lit("").alias("group"))
+    groups = materialize(together.union(alone).groupBy("state").agg(F.min("group").alias("group")), "groups")
+    joined = steps.join(groups, "state", "left").join(groups.toDF("next", "next_group"), "next", "left")
+    sides = F.isnotnull("group").alias("from_inside"), F.isnotnull("next_group").alias("to_inside")
+    return joined.select("state", "next", "p", F.coalesce("group", "next_group").alias("group"), *sides)
+
+
+class _Group:
+    """A group's steps as matrices: the `entries` into it, the `visits` of a walk until it leaves, and the `exits`."""
+
+    def __init__(self, steps: pd.DataFrame):
+        inside = pd.Index(steps["state"][steps["from_inside"]].unique())
+        self.sources = pd.Index(steps["state"][~steps["from_inside"]].unique())
+        self.targets = pd.Index(steps["next"][~steps["to_inside"]].unique())
+        self.rows = pd.Index([*inside, *self.sources]).get_indexer(steps["state"])
+        self.columns = pd.Index([*inside, *self.targets]).get_indexer(steps["next"])
+        size = len(inside)
+        matrix = np.zeros((size + len(self.sources), size + len(self.targets)))
+        matrix[self.rows, self.columns] = steps["p"]
+        visits, self.exits, self.entries = matrix[:size, :size], matrix[:size, size:], matrix[size:, :size]
+        # Detours through one state after the other are added in, which keeps unreachable states at exactly 0.
+        for via in range(size):
+            visits += np.outer(visits[:, via], visits[via] / (1 - visits[via, via]))
+        self.visits = visits + np.eye(size)
+
+
+def _detours(steps: pd.DataFrame) -> pd.DataFrame:
+    """The steps that take the place of all ways through a group."""
+    group = _Group(steps)
+    cells = pd.MultiIndex.from_product([group.sources, group.targets], names=["state", "next"]).to_frame(index=False)
+    return cells.assign(p=(group.entries @ group.visits @ group.exits).ravel(), group=steps["group"].iloc[0])
+
+
+def _returns(rows: pd.DataFrame) -> pd.DataFrame:
+    """The `returns` of the steps that a group's elimination removed, from those of its detours."""
+    steps, detours = rows[rows["returns"].isna()], rows[rows["returns"].notna()]
+    group = _Group(steps.astype({"from_inside": bool, "to_inside": bool}))
+    outside = np.zeros((len(group.targets), len(group.sources)))
+    cells = group.targets.get_indexer(detours["next"]), group.sources.get_indexer(detours["state"])
+    outside[cells] = detours["returns"]
+    leaving, coming_back = group.visits @ group.exits, outside @ group.entries @ group.visits
+    table = np.block([[group.visits + leaving @ coming_back, leaving @ outside], [coming_back, outside]])
+    return steps[["state", "next"]].assign(returns=table[group.columns, group.rows])

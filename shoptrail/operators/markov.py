@@ -10,9 +10,10 @@ from shoptrail.functions.channels import DIRECT, is_marketing
 from shoptrail.functions.events import CLIENT, PURCHASE, is_event
 from shoptrail.functions.times import time_slice
 from shoptrail.operators.behaviour import session_views
-from shoptrail.operators.chains import MAX_HUBS, Chain
+from shoptrail.operators.chains import GROUP_SIZE, Chain
 from shoptrail.operators.keys import join_lookup
 from shoptrail.operators.timeline import SLICE, consecutive_pairs
+from shoptrail.session import run_together
 from shoptrail.sources.scratch import materialize
 
 
@@ -48,16 +49,19 @@ def _journey_steps(traced: DataFrame) -> DataFrame:
     )
 
 
-def markov_attribution(traced: DataFrame, max_hubs: int = MAX_HUBS) -> DataFrame:
+def markov_attribution(traced: DataFrame, group_size: int = GROUP_SIZE) -> DataFrame:
     """Credit each channel with its removal effect: the share of conversions that pass through it.
 
     The chance to reach a channel is its visits per journey divided by its visits per journey that reaches
     it. So one solution of the chain serves all channels, and none has to be removed and solved again.
     """
     steps = _journey_steps(traced)
-    chain = Chain(_count_moves(steps, [CLIENT], "channel"), max_hubs)
+    chain = Chain(_count_moves(steps, [CLIENT], "channel"))
     passing = F.col("departures") / F.col("repeats") * F.col("probability")
-    solved = chain.states.join(chain.conversion_probability(), "state").join(chain.repeat_visits(), "state")
+    chances, repeats = run_together(
+        traced.sparkSession, chain.conversion_probability, lambda: chain.repeat_visits(group_size)
+    )
+    solved = chain.states.join(chances, "state").join(repeats, "state")
     effects = materialize(solved.withColumns({"channel": F.col("state"), "passing": passing}), "removal-effects")
     buyers, all_passing = (F.lit(value or 0) for value in effects.agg(F.sum("successes"), F.sum("passing")).first())
     share = F.try_divide("passing", all_passing)
@@ -75,13 +79,13 @@ def markov_attribution(traced: DataFrame, max_hubs: int = MAX_HUBS) -> DataFrame
     )
 
 
-def page_purchase_probability(traced: DataFrame, max_hubs: int = MAX_HUBS) -> DataFrame:
+def page_purchase_probability(traced: DataFrame) -> DataFrame:
     """Each page with the chance that a visitor on it, moving as visitors usually do, goes on to buy.
 
     Views after a session's first purchase are left out.
     """
     views = session_views(traced).withColumn("converted", F.isnotnull("first_purchase"))
     views = views.where(~F.col("converted") | (F.col("ts") <= F.col("first_purchase")))
-    chain = Chain(_count_moves(views, [CLIENT, "session_id"], "page"), max_hubs)
+    chain = Chain(_count_moves(views, [CLIENT, "session_id"], "page"))
     solved = chain.states.select("state", "visits").join(chain.conversion_probability(), "state")
     return solved.toDF("page", "views", "purchase_probability")

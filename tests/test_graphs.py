@@ -1,17 +1,19 @@
-"""Identity stitching and Markov chains, both within their in-memory limits and beyond them."""
+"""Identity stitching and Markov chains against plain Python."""
 
 import random
 from collections import Counter, defaultdict
 from itertools import groupby, pairwise
 
+import numpy as np
 import pytest
 
 from shoptrail.functions.events import CLIENT, PAGE_VIEW, PURCHASE
 from shoptrail.operators import markov
-from shoptrail.operators.chains import MAX_HUBS
+from shoptrail.operators.chains import GROUP_SIZE, Chain
 from shoptrail.operators.identity import stitch_identities
 from shoptrail.operators.sessions import SESSION_GAP
 from shoptrail.operators.staging import trace_events
+from shoptrail.schemas import COUNT, FLAG, TEXT, columns
 from shoptrail.sources.datasets import raw_events
 from tests.builders import awkward_events, event, frame
 from tests.comparing import assert_same_rows, defined
@@ -59,8 +61,8 @@ def chances_to_win(walks, removed=None):
     return chances
 
 
-@pytest.mark.parametrize("max_hubs", [MAX_HUBS, 4])
-def test_removal_effects_equal_removing_each_channel_in_turn(traced, timelines, max_hubs):
+@pytest.mark.parametrize("group_size", [GROUP_SIZE, 4])
+def test_removal_effects_equal_removing_each_channel_in_turn(traced, timelines, group_size):
     walks = []
     for events, outcome in map(until_purchase, timelines):
         touches = sorted((row.ts, row.channel) for row in events if row.channel != "direct")
@@ -71,11 +73,10 @@ def test_removal_effects_equal_removing_each_channel_in_turn(traced, timelines,
     effects = {name: 1 - chances_to_win(walks, name)[START] / with_all for name in journeys}
     per_effect = sum(walk[-1] == WON for walk in walks) / sum(effects.values())
     expected = [(name, journeys[name], effect, effect * per_effect) for name, effect in effects.items()]
-    assert_same_rows(markov.markov_attribution(traced, max_hubs), expected)
+    assert_same_rows(markov.markov_attribution(traced, group_size), expected)
 
 
-@pytest.mark.parametrize("max_hubs", [MAX_HUBS, 2])
-def test_page_values_equal_the_solved_chain(traced, timelines, max_hubs):
+def test_page_values_equal_the_solved_chain(traced, timelines):
     walks = []
     for events in timelines:
         cuts = [index for index in range(1, len(events)) if events[index].ts - events[index - 1].ts > SESSION_GAP]
@@ -86,7 +87,25 @@ def test_page_values_equal_the_solved_chain(traced, timelines, max_hubs):
             walks.append([*(page for _, page in pages), outcome])
     views, chances = Counter(page for walk in walks for page in walk[:-1]), chances_to_win(walks)
     expected = [(page, count, chances[page]) for page, count in views.items()]
-    assert_same_rows(markov.page_purchase_probability(traced, max_hubs), expected)
+    assert_same_rows(markov.page_purchase_probability(traced), expected)
+
+
+def test_a_chain_of_thousands_of_states_equals_the_sum_over_its_walks(spark):
+    size, draw = 3000, np.random.default_rng(0)
+    states = np.arange(size)
+    onward = np.column_stack([(states + 1) % size, (states - 1) % size, draw.integers(0, 10, size)])
+    onward[:10, 2] = draw.integers(20, size - 1, 10)
+    wins = draw.integers(0, 10, size)
+    moves = [(str(state), str(after), False, 1) for state in states for after in onward[state]]
+    moves += [(str(at), None, won, int(n if won else 9 - n)) for at, n in enumerate(wins) for won in (True, False)]
+
+    visits = np.eye(size)
+    for _ in range(18):
+        visits = sum(visits[column] for column in onward.T) / 12
+        visits[states, states] += 1
+    chain = Chain(frame(spark, moves, columns(state=TEXT, next=TEXT, converted=FLAG, moves=COUNT)))
+    assert_same_rows(chain.repeat_visits(), zip(map(str, states), visits.diagonal()))
+    assert_same_rows(chain.conversion_probability(), zip(map(str, states), (visits * wins).sum(axis=1) / 12))
 
 
 def test_chains_of_hundreds_of_states_account_for_every_buyer(spark, large_data):
