@@ -2,33 +2,29 @@
 
 Fixed limits watch the whole feed, so they miss a fault in one channel or device, and they fire all the
 time where a high share is normal. Here every series learns its own level and its own noise. Both are
-medians or quartiles, so the incidents themselves do not become the norm.
+medians or quartiles, so the incidents themselves do not become the norm. Every channel is a series,
+and the less one has shown, the closer its level is held to that of the whole feed.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.events import CLIENT, PURCHASE, is_event
+from shoptrail.functions.events import CLIENT
 from shoptrail.functions.measures import largest, row_count, total
-from shoptrail.functions.times import HOUR
-from shoptrail.models.forecast import feed_days, is_weekend
+from shoptrail.functions.times import HOUR, utc
+from shoptrail.models.forecast import as_frequency, is_weekend, regularity
 from shoptrail.operators.sessions import sessionize
 from shoptrail.operators.validation import Rules
 from shoptrail.sources.scratch import materialize
 
 ALL = "(all)"
-OTHER = "(other)"
-
-# A channel with this share of all events is watched on its own, so there are at most 100 of them.
-MIN_CHANNEL_SHARE = 0.01
 
 # Hours that are this many deviations off, and at most this far apart, make up one incident.
 UNUSUAL_HOUR = 2.0
 MAX_LULL = 3 * HOUR
 
-# An order counts as at most this many typical ones, so that one large basket is no incident.
-MAX_ORDER_SIZE = 3
-
 # Three quarters of normally distributed values lie within this many deviations of their mean.
 _UPPER_QUARTILE = 1.15
 
@@ -47,30 +43,40 @@ def _shares(rules: Rules) -> dict[str, tuple[Column, float]]:
     }
 
 
-def _hourly_series(labelled: DataFrame, rules: Rules) -> DataFrame:
-    """Counts per hour of arrival, channel and device, with subtotals, and with zeros for silent hours."""
+def _is_whole_feed() -> Column:
+    return (F.col("channel") == ALL) & (F.col("device") == ALL)
+
+
+def _hourly_series(labelled: DataFrame, rules: Rules, now: datetime) -> DataFrame:
+    """Counts per hour of arrival, channel and device, with subtotals, from the first arrival to the last full hour.
+
+    Silent hours have zeros. A day on which nothing at all arrived is one fault, so only the whole feed has it.
+    """
+    amount = F.col("revenue").cast("double")
     counters = {
         "events": F.count("*"),
-        "purchases": F.count_if(is_event(PURCHASE)),
-        "revenue": F.sum("revenue").cast("double"),
+        "revenue": F.sum(amount),
+        "revenue_squares": F.sum(amount * amount),
         **{name: F.count_if(condition) for name, (condition, _) in _shares(rules).items()},
     }
-    hour = F.date_trunc("hour", "loaded_at").alias("hour_start")
-    cells = labelled.groupBy(hour, *_SERIES).agg(*(value.alias(name) for name, value in counters.items()))
-    cells = materialize(cells, "hourly-feed")
-
-    enough = MIN_CHANNEL_SHARE * cells.agg(F.sum("events")).scalar()
-    major = cells.groupBy("channel").agg(F.sum("events").alias("events")).where(F.col("events") >= enough)
-    is_major = F.col("channel").isin([row.channel for row in major.collect()])
-    first, last = feed_days(cells).agg(F.min("day"), F.max("day")).first()
-    start, end = F.lit(first).cast("timestamp"), F.lit(last).cast("timestamp") + 23 * HOUR
-    series = (
-        cells.withColumn("channel", F.explode(F.array(F.when(is_major, F.col("channel")).otherwise(OTHER), F.lit(ALL))))
-        .withColumn("device", F.explode(F.array("device", F.lit(ALL))))
-        .where(F.col("hour_start").between(start, end))
+    end = utc(now).replace(minute=0, second=0, microsecond=0)
+    arrived = labelled.where(F.col("loaded_at") < end).withColumn("hour_start", F.date_trunc("hour", "loaded_at"))
+    cells = arrived.groupBy("hour_start", *_SERIES).agg(*(value.alias(name) for name, value in counters.items()))
+    series = materialize(cells, "hourly-feed")
+    first, days = series.agg(F.min(F.unix_micros("hour_start")), F.collect_set(F.to_date("hour_start"))).first()
+    for name in _SERIES:
+        series = series.withColumn(name, F.explode(F.array(name, F.lit(ALL))))
+
+    start = F.timestamp_micros(F.lit(first).cast("long"))
+    every_day = F.sequence(F.to_date(start), F.lit(end.date()))
+    day_start = F.col("day").cast("timestamp")
+    zeros = (
+        series.select(*_SERIES)
+        .distinct()
+        .withColumn("day", F.explode(F.when(_is_whole_feed(), every_day).otherwise(F.lit(days))))
+        .select(*_SERIES, F.explode(F.sequence(day_start, day_start + 23 * HOUR, F.lit(HOUR))).alias("hour_start"))
+        .where(F.col("hour_start").between(start, end - HOUR))
     )
-    every_hour = F.explode(F.sequence(start, end, F.lit(HOUR)))
-    zeros = series.select(*_SERIES).distinct().withColumn("hour_start", every_hour)
     return (
         series.unionByName(zeros, allowMissingColumns=True)
         .groupBy("hour_start", *_SERIES)
@@ -78,79 +84,108 @@ def _hourly_series(labelled: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def _is_whole_feed() -> Column:
-    return (F.col("channel") == ALL) & (F.col("device") == ALL)
+def _calendar(series: DataFrame) -> DataFrame:
+    """Per hour: the feed's usual events at that time, `rhythm`, and the `weight` of its day in all that is learned."""
+    feed = series.where(_is_whole_feed())
+    feed = feed.withColumn("day_events", F.sum("events").over(Window.partitionBy(F.to_date("hour_start"))))
+    good_day = feed.where(F.col("events") > 0).agg(F.percentile("day_events", 0.75)).first()[0]
+    same_time_of_day = Window.partitionBy(F.hour("hour_start"))
+    same_kind_of_hour = Window.partitionBy(F.hour("hour_start"), is_weekend("hour_start"))
+    has_precedents = F.sum("weight").over(same_kind_of_hour) > 2 * F.max("weight").over(same_kind_of_hour)
+    usual = _weighted_median("events")
+    rhythm = F.when(has_precedents, usual.over(same_kind_of_hour)).otherwise(usual.over(same_time_of_day))
+    weighted = feed.withColumn("weight", as_frequency(regularity(F.col("day_events"), good_day)))
+    return weighted.select("hour_start", "weight", (rhythm + 0.5).alias("rhythm"))
+
+
+def _weighted_median(value: Column | str) -> Column:
+    return F.percentile(value, 0.5, F.col("weight"))
 
 
 def _signals(series: DataFrame, rules: Rules) -> DataFrame:
     """One row per series, hour and metric: what was `observed`, and the `exposure` it normally follows.
 
-    Volume follows the feed's daily rhythm, and all else follows volume. `unit` is the size of one
-    occurrence, which for revenue is a typical order.
+    Volume follows the feed's daily rhythm, and all else follows volume. `squares` sums the squared size of each
+    occurrence, which is 1 except for the amount of an order.
     """
-    same_time_of_day = Window.partitionBy(F.hour("hour_start"))
-    same_kind_of_hour = Window.partitionBy(F.hour("hour_start"), is_weekend("hour_start"))
-    feed_events = F.when(_is_whole_feed(), F.col("events"))
-    has_precedents = F.count(feed_events).over(same_kind_of_hour) >= 3
-    usual = F.median(feed_events)
-    rhythm = F.when(has_precedents, usual.over(same_kind_of_hour)).otherwise(usual.over(same_time_of_day))
-    order_value = F.when(F.col("revenue") > 0, F.col("revenue") / F.col("purchases"))
-    typical_order = F.coalesce(F.median(order_value).over(Window.partitionBy(*_SERIES)), F.lit(1.0))
 
-    def signal(
-        metric: str, limit: float | None = None, exposure: str = "events", unit: Column = F.lit(1.0)
-    ) -> Column:
-        most = MAX_ORDER_SIZE * F.col("purchases") if metric == "revenue" else F.col(metric)
+    def signal(metric: str, limit: float | None = None, exposure: str = "events", squares: str = "") -> Column:
         return F.struct(
             F.lit(metric).alias("metric"),
             F.col(metric).alias("observed"),
-            F.greatest(F.least(F.col(metric) / unit, most), F.lit(0.0)).alias("occurrences"),
+            F.col(squares or metric).alias("squares"),
             F.col(exposure).alias("exposure"),
-            unit.alias("unit"),
             F.lit(limit).cast("double").alias("limit"),
         )
 
     signals = (
         signal("events", exposure="rhythm"),
-        signal("revenue", unit=F.col("typical_order")),
+        signal("revenue", squares="revenue_squares"),
         *(signal(name, limit) for name, (_, limit) in _shares(rules).items()),
     )
-    prepared = series.withColumns({"rhythm": rhythm + 0.5, "typical_order": typical_order})
-    return prepared.select("hour_start", *_SERIES, F.inline(F.array(*signals))).where(F.col("exposure") > 0)
+    dated = series.join(materialize(_calendar(series), "feed-calendar"), "hour_start")
+    return dated.select("hour_start", "weight", *_SERIES, F.inline(F.array(*signals))).where(F.col("exposure") > 0)
 
 
 def _score_hours(signals: DataFrame) -> DataFrame:
-    """Add the `expected` value and a `score`: the Poisson deviance residual over the signal's own spread."""
+    """Add the `expected` value and a `score`: the Poisson deviance residual over the signal's own spread.
+
+    Each day is given one more occurrence, of the size `prior_unit` and at the rate `prior_level`. That decides the
+    `level` and the `unit` of a sparse series, and hardly moves those of a busy one.
+    """
     signal, one_day = Window.partitionBy(*_SIGNAL), Window.partitionBy(*_SIGNAL, F.to_date("hour_start"))
-    observed = F.col("occurrences")
-    # Half an occurrence is added to every day, so that nothing is ever held to be impossible.
-    daily_rate = (F.sum(observed).over(one_day) + 0.5) / F.sum("exposure").over(one_day)
-    normal, residual = F.col("normal"), F.col("residual")
-    deviance = 2 * (F.coalesce(observed * F.log(observed / normal), F.lit(0.0)) - (observed - normal))
-    spread = F.percentile(F.abs(residual), 0.75).over(signal) / _UPPER_QUARTILE
+    amount, prior_unit = F.greatest("observed", F.lit(0.0)), F.col("prior_unit")
+    daily_amount = F.sum(amount).over(one_day) + prior_unit
+    daily = {
+        "level": daily_amount / (F.sum("exposure").over(one_day) + prior_unit / F.col("prior_level")),
+        "unit": (F.sum("squares").over(one_day) + prior_unit**2) / daily_amount,
+    }
+    seen, normal, residual = amount / F.col("unit"), F.col("expected") / F.col("unit"), F.col("residual")
+    deviance = 2 * (F.coalesce(seen * F.log(seen / normal), F.lit(0.0)) - (seen - normal))
+    spread = F.percentile(F.abs(residual), 0.75, F.col("weight")).over(signal) / _UPPER_QUARTILE
     return (
-        signals.repartition(*_SIGNAL)
-        .withColumn("daily_rate", daily_rate)
-        .withColumn("normal", F.median("daily_rate").over(signal) * F.col("exposure"))
-        .withColumn("residual", F.signum(observed - normal) * F.sqrt(F.abs(deviance)))
-        .withColumns({"expected": normal * F.col("unit"), "score": residual / F.greatest(spread, F.lit(1.0))})
+        signals.withColumns(daily)
+        .withColumns({name: _weighted_median(name).over(signal) for name in daily})
+        .withColumn("expected", F.col("level") * F.col("exposure"))
+        .withColumn("residual", F.signum(seen - normal) * F.sqrt(F.abs(deviance)))
+        .withColumn("score", residual / F.greatest(spread, F.lit(1.0)))
     )
 
 
+def _score_all_series(signals: DataFrame, rules: Rules) -> DataFrame:
+    """Score the whole feed against its own means, and then every series with what the feed has shown as its prior.
+
+    Volumes differ by nature, so they keep their own mean. `noticed` says that the feed broke a limit in that hour.
+    """
+    signal, observed = Window.partitionBy(*_SIGNAL), F.col("observed")
+    amount = F.sum(F.greatest(observed, F.lit(0.0))).over(signal) + 0.5
+    means = {
+        "prior_level": amount / F.sum("exposure").over(signal),
+        "prior_unit": (F.sum("squares").over(signal) + 0.5) / amount,
+    }
+    feed = materialize(_score_hours(signals.where(_is_whole_feed()).withColumns(means)), "feed-scores")
+    # One row for each metric.
+    pooled = feed.groupBy("metric").agg(F.max("level").alias("prior_level"), F.max("unit").alias("prior_unit"))
+    own_or_pooled = F.when(F.col("metric") == "events", means["prior_level"]).otherwise(F.col("prior_level"))
+    lost_revenue = (F.col("metric") == "revenue") & (observed < (1 - rules.max_revenue_drop) * F.col("expected"))
+    breaks_limit = F.coalesce(lost_revenue | (observed > F.col("limit") * F.col("exposure")), F.lit(False))
+    scored = _score_hours(signals.join(F.broadcast(pooled), "metric").withColumn("prior_level", own_or_pooled))
+    return scored.join(feed.select("hour_start", "metric", breaks_limit.alias("noticed")), ["hour_start", "metric"])
+
+
 def feed_incidents(
-    labelled: DataFrame, rules: Rules = Rules(), min_score: float = 6.0, min_change: float = 0.2
+    labelled: DataFrame, now: datetime, rules: Rules = Rules(), min_score: float = 6.0, min_change: float = 0.2
 ) -> DataFrame:
     """Runs of hours in which a channel's or device's volume, revenue, nulls or bots were far from normal.
 
-    An incident is reported if its hours together are `min_score` deviations off, and `min_change` of the
-    expected value. `missed_by_fixed_limits` says that the feed as a whole kept to the `rules` meanwhile.
+    Every full hour of arrivals before `now` is scored, so a feed that has just stopped is an incident too. One is
+    reported if its hours together are `min_score` deviations off, and `min_change` of the expected value.
+    `missed_by_fixed_limits` says that the feed as a whole kept to the `rules` meanwhile.
     """
     observed, expected, score = F.col("observed"), F.col("expected"), F.col("score")
-    lost_revenue = (F.col("metric") == "revenue") & (observed < (1 - rules.max_revenue_drop) * expected)
-    breaks_limit = _is_whole_feed() & (lost_revenue | (observed > F.col("limit") * F.col("exposure")))
+    series = materialize(_hourly_series(labelled, rules, now), "hourly-series")
     unusual = (
-        _score_hours(_signals(_hourly_series(labelled, rules), rules))
-        .withColumn("noticed", F.count_if(breaks_limit).over(Window.partitionBy("hour_start", "metric")) > 0)
+        _score_all_series(_signals(series, rules), rules)
         .where(F.abs(score) >= UNUSUAL_HOUR)
         .withColumns({"direction": F.when(score > 0, "high").otherwise("low"), "ts": F.col("hour_start")})
     )

@@ -9,12 +9,14 @@ Aumann-Shapley value under this model.
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.ml.feature import CountVectorizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.channels import DIRECT, is_marketing
 from shoptrail.functions.events import CLIENT, PURCHASE, is_event
-from shoptrail.models.logistic import fit_logistic, sigmoid
+from shoptrail.models.logistic import fit_vectors, sigmoid
 from shoptrail.operators.attribution import LOOKBACK, channel_runs
 from shoptrail.operators.journeys import Journeys
 from shoptrail.operators.keys import join_lookup
@@ -22,24 +24,13 @@ from shoptrail.operators.staging import computed_once
 from shoptrail.session import run_together
 from shoptrail.sources.scratch import materialize
 
-# The commonest channels get a lift of their own if they occur in enough journeys; all others share one.
-# Together they fit the bits of one long integer.
-MAX_OWN_LIFTS = 60
-MIN_JOURNEYS = 20
-
 
 @dataclass(frozen=True)
 class ChannelLifts:
-    """The log-odds of a purchase without marketing, and what each channel adds to them."""
+    """The log-odds of a purchase without marketing, and a table of the `lift` that each `channel` adds to them."""
 
     baseline: float
-    own: dict[str, float]
-    shared: float
-
-    def of(self, channel: Column) -> Column:
-        known = {DIRECT: 0.0, **self.own}
-        lifts = F.map_from_arrays(F.lit(list(known)), F.lit(list(known.values())))
-        return F.coalesce(F.try_element_at(lifts, channel), F.lit(self.shared))
+    by_channel: DataFrame
 
 
 def _journey_channels(traced: DataFrame, lookback: timedelta) -> DataFrame:
@@ -58,20 +49,19 @@ def _journey_channels(traced: DataFrame, lookback: timedelta) -> DataFrame:
 
 
 def learn_lifts(traced: DataFrame, lookback: timedelta = LOOKBACK) -> ChannelLifts:
-    """Fit the lifts, none of them negative. Journeys with the same channels and outcome are one example."""
-    journeys = materialize(_journey_channels(traced, lookback), "journey-channels")
-    common = journeys.where(F.isnotnull("channel")).groupBy("channel").count().where(F.col("count") >= MIN_JOURNEYS)
-    names = [row.channel for row in common.orderBy(F.desc("count"), "channel").head(MAX_OWN_LIFTS)]
-
-    # A channel without a lift of its own is at position 0.
-    position = F.array_position(F.lit(names).cast("array<string>"), F.col("channel"))
-    bits = F.coalesce(F.bit_or(F.pow(2, position).cast("bigint")), F.lit(0))
-    patterns = journeys.groupBy(CLIENT, "bought").agg(bits.alias("bits")).groupBy("bits", "bought").count()
-    features = {f"has_{number}": F.getbit("bits", F.lit(number)) for number in range(len(names) + 1)}
-    examples = materialize(patterns, "journey-patterns").withColumns(features)
-    model = fit_logistic(examples, list(features), "bought", weight="count", non_negative=True)
-    shared, *own = model.coefficients.values()
-    return ChannelLifts(model.intercept, dict(zip(names, own)), shared)
+    """Fit a lift for every channel, none of them negative. A penalty holds those of rare channels close to 0.
+
+    Journeys with the same channels and outcome are one example, as a sparse vector over all channels.
+    """
+    channels = F.sort_array(F.collect_list("channel")).alias("channels")
+    journeys = _journey_channels(traced, lookback).groupBy(CLIENT, "bought").agg(channels)
+    patterns = journeys.groupBy("channels", F.col("bought").cast("double").alias("label"))
+    patterns = materialize(patterns.agg(F.count("*").cast("double").alias("weight")), "journey-patterns")
+    width = patterns.select(F.explode("channels")).distinct().count()
+    encoder = CountVectorizer(inputCol="channels", outputCol="features", vocabSize=max(width, 1)).fit(patterns)
+    baseline, lifts = fit_vectors(encoder.transform(patterns), width, sparse=True)
+    table = pa.table({"channel": pa.array(encoder.vocabulary, pa.string()), "lift": pa.array(lifts, pa.float64())})
+    return ChannelLifts(baseline, traced.sparkSession.createDataFrame(table))
 
 
 def split_orders(journeys: Journeys, lifts: ChannelLifts) -> DataFrame:
@@ -84,7 +74,8 @@ def split_orders(journeys: Journeys, lifts: ChannelLifts) -> DataFrame:
         journeys.marketing_only()
         .by_channel()
         .unionByName(journeys.orders.withColumn("channel", F.lit(DIRECT)))
-        .withColumn("lift", lifts.of(F.col("channel")))
+        .join(lifts.by_channel, "channel", "left")
+        .fillna(0.0, ["lift"])
         .withColumn("total_lift", F.sum(lift).over(Window.partitionBy("transaction_id")))
         .select(
             "transaction_id",

@@ -6,44 +6,53 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.agents import DEVICES, is_bot
-from shoptrail.functions.times import DAY, HOUR, between_days, midnight
+from shoptrail.functions.times import DAY, HOUR, midnight
 from shoptrail.sources.scratch import materialize
 
-# A day with less than this share of a good day's events only holds strays from wrong clocks or late arrivals.
-MIN_DAY_SHARE = 0.1
+HALF_LIFE_DAYS = 14
+# What a working day says about the total of a weekend day, or the other way round, relative to one of the same kind.
+OTHER_KIND_WEIGHT = 0.05
 
 
 def is_weekend(day: Column | str) -> Column:
     return F.weekday(day) >= 5
 
 
-def feed_days(hourly: DataFrame) -> DataFrame:
-    """Each `day` on which the feed ran, with its `day_events`, from counts of `events` by `hour_start`."""
-    days = hourly.groupBy(F.to_date("hour_start").alias("day")).agg(F.sum("events").alias("day_events"))
-    good_day = days.agg(F.percentile("day_events", 0.75)).scalar()
-    return days.where(F.col("day_events") >= MIN_DAY_SHARE * good_day)
+def as_frequency(weight: Column) -> Column:
+    """A weight of at most 1 as the whole number that `percentile` takes. A positive weight stays positive."""
+    return F.ceil(weight * 1e9)
 
 
-def forecast_hourly_volume(labelled: DataFrame, day: date, history_days: int = 28) -> DataFrame:
-    """Per hour of `day` and device: the events without robots, and their forecast from the days before.
+def regularity(day_events: Column, good_day: Column | float | None) -> Column:
+    """How far a day speaks for the feed. One with only strays from wrong clocks or late arrivals hardly does."""
+    return F.least(day_events / good_day, F.lit(1.0)) ** 2
 
-    The total is the median of earlier weekend days or earlier working days, whichever `day` is. It is spread
-    by the mean share of each hour and device, in which every day counts alike, so a flood distorts little.
+
+def forecast_hourly_volume(labelled: DataFrame, day: date) -> DataFrame:
+    """Per hour of `day` and device: the events without robots, and their forecast from all days before.
+
+    A day weighs less the older it is, and the further it falls short of a good recent day. The total is the
+    weighted median, mainly of weekend days or of working days, whichever `day` is. It is spread by the weighted
+    mean share of each hour and device, in which a flood counts no more than any other day.
     """
     counts = materialize(
-        labelled.where(between_days(day - history_days * DAY, day) & ~is_bot())
+        labelled.where((F.col("ts") < midnight(day + DAY)) & ~is_bot())
         .groupBy(F.date_trunc("hour", "ts").alias("hour_start"), "device")
         .agg(F.count("*").alias("events")),
         "hourly-volume",
     )
-    history = counts.where(F.col("hour_start") < midnight(day))
-    days = feed_days(history)
-    alike = F.when(is_weekend("day") == is_weekend(F.lit(day)), F.col("day_events"))
-    total, day_count = days.agg(F.coalesce(F.median(alike), F.median("day_events")), F.count("*")).first()
+    history = counts.where(F.col("hour_start") < midnight(day)).withColumn("day", F.to_date("hour_start"))
+    days = history.groupBy("day").agg(F.sum("events").alias("day_events"))
+    recency = 0.5 ** (F.datediff(F.lit(day), "day") / HALF_LIFE_DAYS)
+    good_day = days.agg(F.percentile("day_events", 0.75, as_frequency(recency**2))).first()[0]
+    days = days.withColumn("weight", recency * regularity(F.col("day_events"), good_day))
+    likeness = F.when(is_weekend("day") == is_weekend(F.lit(day)), 1.0).otherwise(OTHER_KIND_WEIGHT)
+    total = F.percentile("day_events", 0.5, as_frequency(F.col("weight") * likeness))
+    per_weight = days.agg(F.try_divide(total, F.sum("weight"))).first()[0]
     forecast = (
-        history.join(days, F.to_date("hour_start") == F.col("day"))
+        history.join(days, "day")
         .groupBy(F.timestamp_add("hour", F.hour("hour_start"), F.lit(midnight(day))).alias("hour_start"), "device")
-        .agg((F.sum(F.col("events") / F.col("day_events")) / day_count * total).alias("expected_events"))
+        .agg((F.sum(F.col("weight") * F.col("events") / F.col("day_events")) * per_weight).alias("expected_events"))
     )
     hours = [midnight(day) + hour * HOUR for hour in range(24)]
     return (

@@ -31,25 +31,34 @@ class LogisticModel:
         return F.round(sigmoid(sum(terms, F.lit(self.intercept))), 8)
 
 
-def fit_logistic(
-    examples: DataFrame, features: Sequence[str], label: str, weight: str | None = None, non_negative: bool = False
-) -> LogisticModel:
-    """Learn the boolean `label` from numeric `features` without nulls, using every example.
+def fit_vectors(training: DataFrame, width: int, sparse: bool = False) -> tuple[float, list[float]]:
+    """The intercept and coefficients for `features` vectors, a `label` of 0 or 1 and a `weight`, from every example.
 
-    `weight` names a column that says how many examples a row stands for. Unless both labels occur there is
-    nothing to learn, and the model is a smoothed base rate.
+    Unless both labels occur there is nothing to learn, and the model is a smoothed base rate. `sparse` is for
+    features that mark a presence: their coefficients are not negative, and the rarer, the more they shrink.
+    """
+    totals = training.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("label"))).first()
+    size, positives = (value or 0.0 for value in totals)
+    if positives in (0, size) or not width:
+        return math.log((positives + 0.5) / (size - positives + 0.5)), [0.0] * width
+    learner = LogisticRegression(weightCol="weight", regParam=PRIOR_STRENGTH / size, family="binomial", tol=1e-4)
+    if sparse:
+        # Standardizing would spare rare features. Each is penalized like one that half the examples have instead.
+        learner.setStandardization(False).setRegParam(0.25 * learner.getRegParam()).setTol(1e-7).setMaxIter(1000)
+        learner.setLowerBoundsOnCoefficients(Matrices.dense(1, width, [0.0] * width))
+    model = learner.fit(training)
+    return model.intercept, model.coefficients.toArray().tolist()
+
+
+def fit_logistic(examples: DataFrame, features: Sequence[str], label: str, weight: str | None = None) -> LogisticModel:
+    """Learn the boolean `label` from numeric `features` without nulls.
+
+    `weight` names a column that says how many examples a row stands for.
     """
     training = examples.select(
         array_to_vector(F.array(*features).cast("array<double>")).alias("features"),
         F.col(label).cast("double").alias("label"),
         (F.col(weight) if weight else F.lit(1)).cast("double").alias("weight"),
     )
-    totals = training.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("label"))).first()
-    size, positives = (value or 0.0 for value in totals)
-    if positives in (0, size) or not features:
-        return LogisticModel(math.log((positives + 0.5) / (size - positives + 0.5)), dict.fromkeys(features, 0.0))
-    learner = LogisticRegression(weightCol="weight", regParam=PRIOR_STRENGTH / size, family="binomial", tol=1e-4)
-    if non_negative:
-        learner.setLowerBoundsOnCoefficients(Matrices.dense(1, len(features), [0.0] * len(features)))
-    model = learner.fit(training)
-    return LogisticModel(model.intercept, dict(zip(features, model.coefficients.toArray().tolist())))
+    intercept, coefficients = fit_vectors(training, len(features))
+    return LogisticModel(intercept, dict(zip(features, coefficients)))

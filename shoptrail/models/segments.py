@@ -2,11 +2,11 @@
 
 Clients with equal counts are one weighted point, so the passes run over few rows. Spark ML's k-means
 ignores weights when it picks its starting centres, and would spend them on rare, extreme clients. So
-they are picked from the commonest points instead, and then refined on all points.
+k-means++ is run here, over all weighted points, with several restarts side by side in the same passes.
 """
 
-from collections.abc import Callable
-from functools import partial
+import json
+from itertools import count
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -18,77 +18,67 @@ from shoptrail.sources.scratch import materialize
 
 COUNTS = ("sessions", "page_views", "add_to_carts", "purchases")
 
-SEED_POINTS = 2000
-RESTARTS = 20
-MAX_PASSES = 50
+RESTARTS = 16
 TOLERANCE = 1e-3
 
-Recentre = Callable[[np.ndarray], np.ndarray]
 
+def _weighted_mean(value: Column) -> Column:
+    return F.sum(value * F.col("count")) / F.sum("count")
 
-def _converge(centres: np.ndarray, recentre: Recentre) -> np.ndarray:
-    """Move centres to the means of their points until they rest, or one would be left without points."""
-    usable = centres
-    for _ in range(MAX_PASSES):
-        means = recentre(centres)
-        if len(means) < len(centres):
-            break
-        usable, centres = centres, means
-        if np.abs(means - usable).max() < TOLERANCE:
-            break
-    return usable
 
+def _coordinates(clients: DataFrame) -> list[Column]:
+    """The logarithms of the counts in standard deviations. Distances do not depend on centring them."""
+    spreads = clients.agg(*(F.stddev_pop(F.log1p(name)) for name in COUNTS)).first()
+    return [F.log1p(name) / (spread if spread and spread > 1e-9 else 1.0) for name, spread in zip(COUNTS, spreads)]
 
-def _starting_centres(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
-    """The best of several weighted k-means++ runs over a bounded number of distinct points."""
-    random = np.random.default_rng(0)
 
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
+def _nearest(centres: Column) -> Column:
+    """The `segment` of the centre nearest to the `point`, and the squared `distance`; null without centres."""
 
-    def recentre(centres: np.ndarray) -> np.ndarray:
-        nearest = distances(centres).argmin(axis=1)
-        return np.array([np.average(points, 0, weights * (nearest == used)) for used in np.unique(nearest)])
+    def candidate(centre: Column, number: Column) -> Column:
+        squares = F.zip_with("point", centre, lambda own, other: (own - other) ** 2)
+        return F.struct(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b).alias("distance"), number.alias("segment"))
 
-    def draw() -> np.ndarray:
-        chosen, odds = [], weights
-        while len(chosen) < min(count, len(points)):
-            chosen.append(random.choice(len(points), p=odds / odds.sum()))
-            odds = weights * distances(points[chosen]).min(axis=1)
-        return points[chosen]
+    return F.array_min(F.transform(centres, candidate))
 
-    runs = (_converge(draw(), recentre) for _ in range(RESTARTS))
-    best = min(runs, key=lambda centres: np.average(distances(centres).min(axis=1), weights=weights))
-    return best[np.argsort(best.sum(axis=1))]
 
+def _assigned(points: DataFrame, runs: list[list]) -> DataFrame:
+    """Each point once per `run`, with the `nearest` of that run's centres."""
+    centres = F.from_json(F.lit(json.dumps(runs)), "array<array<array<double>>>")
+    per_run = points.select("*", F.posexplode(centres).alias("run", "centres"))
+    return per_run.withColumn("nearest", _nearest(F.col("centres")))
 
-def _weighted_mean(value: Column) -> Column:
-    return F.sum(value * F.col("count")) / F.sum("count")
 
+def _filled_up(points: DataFrame, runs: list[list], size: int) -> list[list]:
+    """Draw centres until every run has `size` of them, each point with the odds of its count times its distance."""
+    while min(map(len, runs)) < size:
+        uniform = (F.pmod(F.xxhash64("run", F.size("centres"), *COUNTS), F.lit(2**50)) + 0.5) / 2**50
+        ticket = F.try_divide(-F.log(uniform), F.col("count") * F.coalesce("nearest.distance", F.lit(1.0)))
+        drawn = dict(_assigned(points, runs).groupBy("run").agg(F.min_by("point", ticket)).collect())
+        runs = [[*centres, drawn[run]][:size] for run, centres in enumerate(runs)]
+    return runs
 
-def _coordinates(clients: DataFrame) -> list[Column]:
-    """The logarithms of the counts in standard deviations. Distances do not depend on centring them."""
-    spreads = clients.agg(*(F.stddev_pop(F.log1p(name)) for name in COUNTS)).first()
-    return [F.log1p(name) / (spread if spread and spread > 1e-9 else 1.0) for name, spread in zip(COUNTS, spreads)]
-
-
-def _nearest(coordinates: list[Column], centres: np.ndarray) -> Column:
-    candidates = (
-        F.struct(
-            sum((axis - value) ** 2 for axis, value in zip(coordinates, centre)).alias("distance"),
-            F.lit(number).alias("segment"),
-        )
-        for number, centre in enumerate(centres.tolist())
-    )
-    return F.array_min(F.array(*candidates))["segment"]
 
+def _best_centres(points: DataFrame, size: int) -> list:
+    """Move centres to the means of their points until they rest, drawing anew any that is left without points.
 
-def _recentre(points: DataFrame, coordinates: list[Column], centres: np.ndarray) -> np.ndarray:
-    means = points.groupBy(_nearest(coordinates, centres).alias("segment")).agg(*map(_weighted_mean, coordinates))
-    return np.array(sorted(means.collect()))[:, 1:]
+    Every third pass, the worse half of the runs is given up.
+    """
+    runs = [[]] * RESTARTS
+    for passes in count(1):
+        runs = _filled_up(points, runs, size)
+        mean = F.array(*(_weighted_mean(F.col("point")[axis]) for axis in range(len(COUNTS))))
+        spread = F.sum(F.col("count") * F.col("nearest.distance"))
+        clusters = sorted(_assigned(points, runs).groupBy("run", "nearest.segment").agg(mean, spread).collect())
+        means = [[centre for owner, _, centre, _ in clusters if owner == run] for run in range(len(runs))]
+        if len(runs) == 1 and len(means[0]) == size and np.abs(np.subtract(means, runs)).max() < TOLERANCE:
+            return sorted(runs[0], key=sum)
+        costs = np.bincount([cluster[0] for cluster in clusters], [cluster[3] for cluster in clusters])
+        survivors = (len(runs) + 1) // 2 if passes % 3 == 0 else len(runs)
+        runs = [means[run] for run in np.argsort(costs.astype(np.float32), kind="stable")[:survivors]]
 
 
-def client_segments(traced: DataFrame, segments: int = 5, seed_points: int = SEED_POINTS) -> DataFrame:
+def client_segments(traced: DataFrame, segments: int = 5) -> DataFrame:
     """Each client with its `COUNTS` and its `segment`, numbered from the least to the most active."""
     clients = materialize(
         sessionize(traced, activity_measures())
@@ -96,12 +86,8 @@ def client_segments(traced: DataFrame, segments: int = 5, seed_points: int = SEE
         .agg(F.count("*").alias("sessions"), *(F.sum(name).alias(name) for name in COUNTS[1:])),
         "client-counts",
     )
-    coordinates = _coordinates(clients)
-    points = materialize(clients.groupBy(*COUNTS).count(), "client-points")
-    commonest = points.orderBy(F.desc("count"), *COUNTS).limit(max(seed_points, segments))
-    seeds = np.array(commonest.select("count", *coordinates).collect())
-    if not seeds.size:
-        return clients.withColumn("segment", F.lit(0))
-    centres = _starting_centres(seeds[:, 1:], seeds[:, 0], segments)
-    centres = _converge(centres, partial(_recentre, points, coordinates))
-    return clients.withColumn("segment", _nearest(coordinates, centres))
+    point = F.array(*_coordinates(clients))
+    points = materialize(clients.groupBy(*COUNTS).count().withColumn("point", point), "client-points")
+    size = min(segments, points.count())
+    centres = _best_centres(points, size) if size else []
+    return _assigned(clients.withColumn("point", point), [centres]).select(*clients.columns, "nearest.segment")

@@ -11,7 +11,7 @@ from shoptrail.models.anomalies import feed_incidents
 from shoptrail.models.bots import score_bot_behaviour
 from shoptrail.models.forecast import forecast_hourly_volume
 from shoptrail.operators.staging import label_events
-from shoptrail.queries import LAST_DAY, RUN_DATE
+from shoptrail.queries import LAST_DAY, NOW, RUN_DATE
 from shoptrail.queries.inputs import traced_events
 from shoptrail.sources.datasets import raw_events
 
@@ -44,6 +44,6 @@ def learned_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.learned_attribution(traced_events(spark, data_dir))
 
 
-def learned_feed_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_feed_anomalies(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """List the incidents in which a channel or device left its normal volume, revenue, nulls or bots."""
-    return feed_incidents(label_events(raw_events(spark, data_dir), clean_channel))
+    return feed_incidents(label_events(raw_events(spark, data_dir), clean_channel), now)

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from shoptrail.functions.channels import clean_channel
 from shoptrail.functions.events import CLIENT
 from shoptrail.models.anomalies import feed_incidents
-from shoptrail.models.attribution import learned_attribution
+from shoptrail.models.attribution import learn_lifts, learned_attribution
 from shoptrail.models.bots import score_bot_behaviour
 from shoptrail.models.forecast import forecast_hourly_volume
 from shoptrail.models.propensity import purchase_propensity
-from shoptrail.models.segments import COUNTS, SEED_POINTS, client_segments
+from shoptrail.models.segments import COUNTS, client_segments
 from shoptrail.operators.staging import label_events, trace_events
 from shoptrail.queries import models
 from shoptrail.sources.datasets import raw_events
@@ -65,9 +65,8 @@ def test_a_client_is_not_scored_by_its_own_label(spark):
     assert honest.score == pytest.approx(posing.score)
 
 
-@pytest.mark.parametrize("seed_points", [SEED_POINTS, 60])
-def test_segments_are_compact_and_stable(spark, large_data, seed_points):
-    clients = client_segments(trace_events(raw_events(spark, large_data)), seed_points=seed_points).toPandas()
+def test_segments_are_compact_and_stable(spark, large_data):
+    clients = client_segments(trace_events(raw_events(spark, large_data))).toPandas()
     select = """
         SELECT unified_client, count(*), sum(page_views), sum(add_to_carts), sum(purchases)
         FROM result WHERE unified_client IS NOT NULL GROUP BY 1"""
@@ -107,6 +106,23 @@ def test_the_forecast_knows_weekends_and_ignores_floods_strays_and_the_day_itsel
     assert_same_rows(forecast.where("expected_events > 0"), [(at("03-08 09:00"), "desktop", 3, 40.0)])
 
 
+def test_the_forecast_uses_history_of_any_age(spark):
+    forecast = forecast_hourly_volume(label_events(frame(spark, [event("a", "01-04 09:30")] * 7)), date(2025, 12, 6))
+    assert_same_rows(forecast.where("expected_events > 0"), [(at("12-06 09:00"), "desktop", 0, 7.0)])
+
+
+def test_the_hundredth_commonest_channel_gets_its_own_lift(spark):
+    events = []
+    for rank, channel in enumerate([None, *(f"channel {rank}" for rank in range(1, 101))]):
+        for number in range(5000 if rank == 0 else 500 - rank):
+            events.append(event(f"{rank}-{number}", "03-01", channel=channel))
+            if number % (2 if rank == 100 else 10) == 0:
+                events.append(purchase(f"{rank}-{number}", "03-02", f"{rank}-{number}", 10))
+    lifts = dict(learn_lifts(trace_events(frame(spark, events))).by_channel.collect())
+    assert lifts.pop("channel 100") == pytest.approx(math.log(9), abs=0.15)
+    assert len(lifts) == 99 and max(lifts.values()) < 0.1
+
+
 def test_learned_attribution_recovers_planted_lifts_and_splits_all_revenue(spark):
     chance, lifts, events = random.Random(0).random, {"strong": 1.5, "weak": 0.5, "useless": 0.0}, []
     for client in map(str, range(8000)):
@@ -140,7 +156,7 @@ def test_feed_incidents_are_the_planted_faults_and_nothing_else(spark):
             bought = draw.binomial(size, 0.3)
             events += [event("a", ts, channel=channel, user_agent=agent, referrer=referrer)] * (size - bought)
             events += [purchase("a", ts, "t", revenue, channel, user_agent=agent, referrer=referrer)] * bought
-    incidents = feed_incidents(label_events(frame(spark, events), clean_channel)).toPandas()
+    incidents = feed_incidents(label_events(frame(spark, events), clean_channel), at("03-11")).toPandas()
     for edge in ("started_at", "ended_at"):
         incidents[edge] = (incidents[edge] - at("03-01")) // pd.Timedelta(hours=1)
     finest = incidents.query("channel != '(all)' and device != '(all)'")
@@ -151,3 +167,17 @@ def test_feed_incidents_are_the_planted_faults_and_nothing_else(spark):
     ]
     assert_same_rows(finest.iloc[:, :6].itertuples(index=False), expected)
     assert incidents.missed_by_fixed_limits.all()
+
+
+def test_a_fresh_outage_a_fault_in_a_tiny_channel_and_amounts_in_cents_are_incidents(spark):
+    events = [event("a stray", "01-01")]
+    for hour in range(8 * 24):
+        ts, is_down = at("03-01") + timedelta(hours=hour), hour >= 7 * 24
+        events += [event("a", ts, channel="ads", referrer="r")] * (25 if is_down else 500)
+        events += [purchase("a", ts, "t", 2000 if 90 <= hour < 93 else 20, "ads", referrer="r")] * 3 * (not is_down)
+        events += [event("a", ts, channel="tiny", referrer=None if 30 <= hour < 36 else "r")] * 2
+    incidents = feed_incidents(label_events(frame(spark, events), clean_channel), at("03-09 05:30"))
+    found = {tuple(row) for row in incidents.select(*incidents.columns[:6]).collect()}
+    assert ("(all)", "(all)", "events", "low", at("03-08"), at("03-09 05:00")) in found
+    assert ("tiny", "desktop", "null_referrers", "high", at("03-02 06:00"), at("03-02 12:00")) in found
+    assert ("ads", "desktop", "revenue", "high", at("03-04 18:00"), at("03-04 21:00")) in found
