@@ -1,12 +1,18 @@
 """Strict reading of the JSON payload in `event_data`, through Spark's variant type."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.schemas import MONEY
 
 _NUMBER = r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,4})?\s*\z"
-_JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[-\d][-+.\dE]*+|[^-"\d]++'
+_JSON_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"?|[-\d][-+.\deE]*+|[^-"\d]++'
+_JSON_NUMBER = r"\A(-?)(0|[1-9]\d*+)(?:\.(\d++))?(?:[eE]([-+]?0*\d{1,18}))?\z"
+# Spark reads a plainly spelled number of up to 38 digits exactly, and any other as a double.
+_EXACT_DIGITS = 38
+_MAY_BE_ROUNDED = rf"\d[eE][-+\d]|[\d.]{{{_EXACT_DIGITS}}}"
 
 
 def with_payload(events: DataFrame, only: Column | None = None) -> DataFrame:
@@ -48,11 +54,39 @@ def payload_revenue() -> Column:
     return F.when(text.rlike(_NUMBER), text.try_cast(MONEY))
 
 
-def _without_exponent(token: Column) -> Column:
-    """Spell a token that was printed as a double the way an equal decimal is printed."""
-    exact = token.try_cast("decimal(38,18)")
-    is_double = token.rlike(r"\A-?\d.*(E|\.0\z)") & (exact.cast("double") == token.try_cast("double"))
-    return F.when(is_double, F.to_json(exact.cast("variant"))).otherwise(token)
+def _reparsed(respell: Callable[[Column], Column]) -> Column:
+    """The payload parsed after each of its numbers has been respelled as text."""
+    tokens = F.regexp_extract_all("event_data", F.lit(_JSON_TOKEN), 0)
+    respelled = F.transform(tokens, lambda token: F.when(token.rlike(_JSON_NUMBER), respell(token)).otherwise(token))
+    return F.try_parse_json(F.array_join(respelled, ""))
+
+
+def payload_identifier(key: str) -> Column:
+    """Like `payload_field`, but a whole number keeps all its digits, however many they are."""
+    too_long = rf"\d{{{_EXACT_DIGITS + 1}}}"
+    quoted = _reparsed(lambda number: F.regexp_replace(number, rf"\A-?{too_long}\d*\z", '"$0"'))
+    needs_care = F.isnotnull("payload") & F.col("event_data").rlike(too_long)
+    return F.when(needs_care, F.try_variant_get(quoted, f"$.{key}", "string")).otherwise(payload_field(key))
+
+
+def _standard_spelling(number: Column) -> Column:
+    """The number without an exponent if Spark then reads it exactly, or else a marked string of digits and power."""
+    sign, whole, fraction, exponent = (F.regexp_extract(number, _JSON_NUMBER, group) for group in (1, 2, 3, 4))
+    zero, padded = F.lit("0"), F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    digits = F.rtrim(padded, zero)
+    power = F.coalesce(exponent.try_cast("long"), F.lit(0)) - F.length(fraction) + F.length(padded) - F.length(digits)
+    spelled = F.concat(sign, digits, F.lit("e"), power.cast("string"))
+    wide = F.lpad(digits, F.greatest(F.length(digits), 1 - power).cast("int"), zero)
+    return (
+        F.when(digits == "", zero)
+        .when(F.greatest(F.length(digits) + F.greatest(power, F.lit(0)), -power) > _EXACT_DIGITS, _marked(spelled))
+        .when(power >= 0, F.concat(sign, digits, F.repeat(zero, power.cast("int"))))
+        .otherwise(F.concat(sign, F.left(wide, F.length(wide) + power), F.lit("."), F.right(wide, -power)))
+    )
+
+
+def _marked(text: Column) -> Column:
+    return F.concat(F.lit(r'"\u0000number '), text, F.lit('"'))
 
 
 def canonical_payload() -> Column:
@@ -60,8 +94,6 @@ def canonical_payload() -> Column:
 
     An invalid payload stands for itself.
     """
-    printed = F.to_json(payload_as("variant"))
-    tokens = F.regexp_extract_all(printed, F.lit(_JSON_TOKEN), 0)
-    respelled = F.array_join(F.transform(tokens, _without_exponent), "")
-    has_exponent = F.col("event_data").rlike(r"\d[eE][-+\d]")
-    return F.coalesce(F.when(has_exponent, respelled).otherwise(printed), "event_data")
+    needs_care = F.isnotnull("payload") & F.col("event_data").rlike(_MAY_BE_ROUNDED)
+    value = F.when(needs_care, _reparsed(_standard_spelling)).otherwise(payload_as("variant"))
+    return F.coalesce(F.to_json(value), "event_data")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.agents import device
 from shoptrail.functions.channels import SOURCE_PARAMETER, clean_channel, staged_channel
 from shoptrail.functions.events import CLIENT, PURCHASE, is_event, is_traceable, unified_client
-from shoptrail.functions.payload import may_hold, payload_field, payload_revenue, with_payload
+from shoptrail.functions.payload import may_hold, payload_field, payload_identifier, payload_revenue, with_payload
 from shoptrail.schemas import MONEY, STAGED_EVENTS
 
 ChannelRule = Callable[[Column, Column, Column], Column]
@@ -62,5 +62,5 @@ def purchase_events(staged: DataFrame) -> DataFrame:
     """The purchases among staged events, with the `transaction_id` of their payload."""
     purchases = with_payload(staged.where(is_event(PURCHASE)))
     # Taking the revenue from the same parse lets Spark drop the one that labelled it.
-    fields = {"transaction_id": payload_field("transaction_id"), "revenue": payload_revenue()}
+    fields = {"transaction_id": payload_identifier("transaction_id"), "revenue": payload_revenue()}
     return purchases.withColumns(fields).drop("payload")

@@ -10,7 +10,7 @@ from shoptrail.functions.channels import clean_channel, clean_channel_step, stag
 from shoptrail.functions.events import PURCHASE
 from shoptrail.functions.payload import canonical_payload, has_invalid_payload, with_payload
 from shoptrail.functions.times import parse_time
-from shoptrail.operators.staging import purchase_events, stage_events, with_channels
+from shoptrail.operators.staging import purchase_events, purchase_events, stage_events, with_channels
 from shoptrail.schemas import TEXT, columns
 from tests.builders import event, frame
 
@@ -101,6 +101,16 @@ def test_payloads_compare_by_value(spark):
         {'"100"'},
         {"12345678901234567890.1"},
         {"12345678901234567890.2"},
+        {"1e21", "1" + "0" * 21, "0.1E+22"},
+        {"-1e-19", "-0." + "0" * 18 + "10"},
+        {"1e60", "1" + "0" * 60 + ".0"},
+        {"1e-38", "0." + "0" * 37 + "1"},
+        {"2.5", "2.5" + "0" * 50, "25e-1"},
+        {"0", "-0.0", "0e99"},
+        {"7" * 41 + "1"},
+        {"7" * 41 + "2"},
+        {"1e400"},
+        {"1e401"},
         {"{x"},
         {"{ x"},
     ]
@@ -109,6 +119,12 @@ def test_payloads_compare_by_value(spark):
     assert {frozenset(texts) for _, texts in found} == set(map(frozenset, groups))
 
 
+def test_a_numeric_transaction_id_keeps_all_its_digits(spark):
+    ids = ["7" * 41 + "1", "7" * 41 + "2", "9" * 38, "12"]
+    purchases = purchases_with(spark, [f'{{"transaction_id": {each}, "note": "{"1" * 50}"}}' for each in ids])
+    assert sorted(row.transaction_id for row in purchase_events(stage_events(purchases)).collect()) == sorted(ids)
+
+
 def test_long_texts_are_read_to_their_end(spark):
     payload = '{"note": "' + 'a\\"' * 50_000 + '", "weight": 1e0, "revenue": 7}'
     url = "/p?" + "x=1&" * 50_000 + "utm_source=last&"
