@@ -80,8 +80,8 @@ class Journeys:
         # over its channels in many tasks rather than in one.
         hourly = self.orders.withColumn("hour", F.date_trunc("hour", "order_ts"))
         overlaps = (F.col("since") < F.col("hour") + HOUR) & (F.col("until") >= F.col("hour"))
-        candidates = hourly.select(CLIENT, "hour").distinct().join(self._influence(), CLIENT).where(overlaps)
-        candidates = materialize(candidates, "hourly-channels")
+        hours = hourly.select(CLIENT, "purchase_date", "hour")
+        candidates = materialize(self._with_influences(hours).where(overlaps).drop("purchase_date"), "hourly-channels")
         return (
             hourly.repartition(shuffle_partitions(hourly.sparkSession), CLIENT, "hour")
             .join(candidates.hint("merge"), [CLIENT, "hour"])
@@ -98,13 +98,8 @@ class Journeys:
         day, is_end = F.col("purchase_date"), F.col("is_end")
         last_instant = day.cast("timestamp") + (DAY - MICROSECOND)
         edge = F.when(is_end, F.least("until", last_instant)).otherwise(F.col("since") - MICROSECOND)
-        edges = (
-            self.orders.select(CLIENT, day)
-            .distinct()
-            .join(self._influence(), CLIENT)
-            .where(day.between(F.to_date("since"), F.to_date("until")))
-            .withColumn("is_end", F.explode(F.lit([False, True])))
-        )
+        periods = self._with_influences(self.orders.select(CLIENT, day))
+        edges = periods.withColumn("is_end", F.explode(F.lit([False, True])))
 
         def signed(name: str) -> Column:
             return F.when(is_end, F.col(name)).otherwise(-F.col(name))
@@ -118,6 +113,17 @@ class Journeys:
             .where(F.col("orders") > 0)
         )
 
+    def _with_influences(self, times: DataFrame) -> DataFrame:
+        """The distinct `times`, each with the periods of influence on its client that overlap its `purchase_date`.
+
+        The join is by client and day, so a busy client's days go to different tasks. Their number is fixed,
+        because adaptive execution would judge by the small input and put them together again.
+        """
+        keys = [CLIENT, "purchase_date"]
+        days = F.explode(F.sequence(F.to_date("since"), F.to_date("until")))
+        spread = times.repartition(shuffle_partitions(times.sparkSession), *keys).distinct()
+        return spread.join(self._influence().withColumn("purchase_date", days).hint("merge"), keys)
+
     def _influence(self) -> DataFrame:
         """Per client and channel: disjoint periods, `since` to `until`, in which it would touch an order."""
         until = F.col("last") + self.lookback
