@@ -3,13 +3,26 @@
 import argparse
 import inspect
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from dataclasses import fields
+from datetime import date, datetime, timedelta, timezone
+from decimal import Decimal
 
+from shoptrail.operators.validation import Rules
 from shoptrail.plans.daily import day_before, load_and_run_daily, run_daily, run_first_load, run_summary
+from shoptrail.plans.loading import load_keyed_delivery
+from shoptrail.plans.publishing import publish
 from shoptrail.plans.warehouse import Warehouse
 from shoptrail.queries.catalog import QUERIES
 from shoptrail.schemas import RECEIVED_EVENTS
 from shoptrail.session import start_session
+from shoptrail.sources.feeds import Feed
+
+_QUERY_OPTIONS = ("root", "now", "run_date", "first_day", "last_day", "database")
+
+
+def _rules(arguments: argparse.Namespace) -> Rules:
+    given = {rule.name: getattr(arguments, rule.name, None) for rule in fields(Rules)}
+    return Rules(**{name: value for name, value in given.items() if value is not None})
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -19,8 +32,11 @@ def _list(_: argparse.Namespace) -> None:
 
 def _query(arguments: argparse.Namespace) -> None:
     query = QUERIES[arguments.name]
-    location = {"root": arguments.root} if "root" in inspect.signature(query).parameters else {}
-    result = query(start_session(), arguments.data_dir, **location)
+    options = {name: value for name in _QUERY_OPTIONS if (value := getattr(arguments, name)) is not None}
+    options |= {"rules": rules} if (rules := _rules(arguments)) != Rules() else {}
+    if unknown := sorted(options.keys() - inspect.signature(query).parameters.keys()):
+        raise SystemExit(f"{arguments.name} takes no {', '.join(unknown)}")
+    result = query(start_session(), arguments.data_dir, **options)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -29,7 +45,7 @@ def _query(arguments: argparse.Namespace) -> None:
 
 def _first_load(arguments: argparse.Namespace) -> None:
     tables = Warehouse(start_session(), arguments.warehouse)
-    run_first_load(arguments.extracts, tables)
+    run_first_load(arguments.extracts, tables, _rules(arguments))
     tables.health.read().orderBy("monitor_date", ascending=False).show(30)
 
 
@@ -37,40 +53,71 @@ def _daily(arguments: argparse.Namespace) -> None:
     tables = Warehouse(start_session(), arguments.warehouse)
     now = arguments.now or datetime.now(timezone.utc)
     if arguments.extracts:
-        load_and_run_daily(arguments.extracts, tables, now, keep_history=arguments.keep_history)
+        load_and_run_daily(arguments.extracts, tables, now, _rules(arguments), arguments.keep_history)
     else:
-        events = tables.spark.read.schema(RECEIVED_EVENTS).parquet(arguments.events)
-        run_daily(events, tables, now, keep_history=arguments.keep_history)
+        events = Feed.at(tables.spark, [arguments.events], RECEIVED_EVENTS)
+        run_daily(events, tables, now, _rules(arguments), arguments.keep_history)
+    if arguments.database:
+        publish(tables, arguments.database)
     tables.findings.read().show(30, truncate=False)
     run_summary(tables, day_before(now)).show(truncate=False, vertical=True)
 
 
+def _deliver(arguments: argparse.Namespace) -> None:
+    tables = Warehouse(start_session(), arguments.warehouse)
+    load_keyed_delivery(arguments.files, tables)
+    tables.delivered_events.read().groupBy("delivery").count().orderBy("delivery", ascending=False).show()
+
+
+def _rule_options() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(add_help=False)
+    rules = parser.add_argument_group("what the validator accepts")
+    rules.add_argument("--expected-event-names", nargs="+", metavar="NAME")
+    rules.add_argument("--revenue-threshold", type=Decimal, metavar="AMOUNT", help="a purchase must bring more")
+    rules.add_argument("--bot-regex", metavar="REGEX", help="matches the user agents of robots, in any case")
+    rules.add_argument("--max-null-client-share", type=float, metavar="FRACTION")
+    rules.add_argument("--max-revenue-drop", type=float, metavar="FRACTION", help="from one day to the next")
+    rules.add_argument("--large-gap", type=lambda hours: timedelta(hours=float(hours)), metavar="HOURS")
+    rules.add_argument("--max-events-per-client", type=int, metavar="COUNT")
+    return parser
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shoptrail", description="Clickstream analytics for a web shop.")
-    commands = parser.add_subparsers(required=True)
+    commands, rules = parser.add_subparsers(required=True), [_rule_options()]
     commands.add_parser("list", help="name every query").set_defaults(run=_list)
 
-    query = commands.add_parser("query", help="run one query over a folder of data sets")
+    query = commands.add_parser("query", parents=rules, help="run one query over a folder of data sets")
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("data_dir")
-    query.add_argument("--root", help="where a job that writes tables keeps them")
+    query.add_argument("--root", help="where the live tables are that the query writes or reads")
+    query.add_argument("--now", type=datetime.fromisoformat, help="the current time, in UTC unless it names a zone")
+    for option in ("--run-date", "--first-day", "--last-day"):
+        query.add_argument(option, type=date.fromisoformat, metavar="DATE")
+    query.add_argument("--database", help="the catalog database in which a query publishes the live tables")
     query.add_argument("--output", help="a new folder for the whole result, as Parquet")
     query.add_argument("--rows", type=int, default=30, help="how many rows to print otherwise")
     query.set_defaults(run=_query)
 
-    first_load = commands.add_parser("first-load", help="fill an empty warehouse from daily CSV extracts")
+    first_load = commands.add_parser("first-load", parents=rules, help="fill a new warehouse from daily CSV extracts")
     first_load.add_argument("warehouse")
     first_load.add_argument("extracts", nargs="+", help="CSV files, or folders of them")
     first_load.set_defaults(run=_first_load)
 
-    daily = commands.add_parser("daily", help="process yesterday; run it again to resume after a stop")
+    daily = commands.add_parser("daily", parents=rules, help="process yesterday; run it again to resume after a stop")
     daily.add_argument("warehouse")
     source = daily.add_mutually_exclusive_group(required=True)
     source.add_argument("--extracts", nargs="+", help="CSV files, or folders of them; known files are skipped")
     source.add_argument("--events", help="a Parquet table of all received events")
     daily.add_argument("--now", type=datetime.fromisoformat, help="the time of the run, by default the present")
     daily.add_argument("--keep-history", action="store_true", help="keep the earlier sessions of active clients")
+    daily.add_argument("--database", help="publish staging, sessions, attribution and health as views in it")
     daily.set_defaults(run=_daily)
+
+    deliver = commands.add_parser("deliver", help="load one delivery of CSV files that bring their own key")
+    deliver.add_argument("warehouse")
+    deliver.add_argument("files", nargs="+", help="CSV files, or folders of them")
+    deliver.set_defaults(run=_deliver)
     return parser
 
 

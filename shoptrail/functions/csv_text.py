@@ -4,27 +4,28 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A field, quoted or not, and the comma that ends it.
-_FIELD = r'((?:"[^"]*+")*+[^,]*+),'
+FIELD = r'((?:"[^"]*+")*+[^,]*+),'
 
 # Any number of finished fields, and then one whose opening quote is never closed.
 _QUOTED_TEXT = r'"(?:[^"]++|"")*+'
-_UNFINISHED = rf'\A(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}\z'
+UNFINISHED = rf'(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}'
 
 
 def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
     """Whether the line stops inside a quoted field, so that its record goes on in the next one."""
-    return (F.concat(F.lit('"'), line) if starts_in_quotes else line).rlike(_UNFINISHED)
+    return (F.concat(F.lit('"'), line) if starts_in_quotes else line).rlike(rf"\A{UNFINISHED}\z")
 
 
 def field_count(record: Column) -> Column:
-    return F.regexp_count(F.concat(record, F.lit(",")), F.lit(_FIELD))
+    return F.regexp_count(F.concat(record, F.lit(",")), F.lit(FIELD))
 
 
 def _unquoted(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    is_quoted = field.startswith('"') & field.endswith('"')
+    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def split_fields(record: Column) -> Column:
     """The record's fields as an array, with their quoting removed."""
-    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1), _unquoted)
+    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(FIELD), 1), _unquoted)

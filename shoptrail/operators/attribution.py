@@ -18,6 +18,7 @@ from shoptrail.operators.staging import purchase_events
 from shoptrail.operators.timeline import look_back
 from shoptrail.schemas import ATTRIBUTION, STORED_ATTRIBUTION
 from shoptrail.sources.scratch import materialize
+from shoptrail.sources.tables import Revision
 
 LOOKBACK = WEEK
 
@@ -98,22 +99,22 @@ def as_first_inserted(attributed: DataFrame) -> DataFrame:
     return named.select("first.purchase_date", "first.revenue").unionByName(nameless)
 
 
-def upsert_attribution(stored: DataFrame, attributed: DataFrame, days: Sequence[date]) -> DataFrame:
+def upsert_attribution(stored: DataFrame, attributed: DataFrame, days: Sequence[date]) -> Revision:
     """Upsert the attribution rows of `days` by transaction, as the run after each day would have.
 
     A known id takes the new credit, even a null, but keeps its stored purchase date. Rows without an id
     cannot be matched, so those of `days` are replaced as a whole. Repeating this changes nothing.
     """
     latest = latest_per_transaction(attributed).withColumn("last_updated_date", F.date_add("latest_date", 1))
-    overwritten = (*CREDIT, "last_updated_date")
-    update = F.col("update")
-    remaining = stored.where(F.isnotnull("transaction_id") | ~F.col("purchase_date").isin(*days))
-    updated = join_lookup(
-        remaining, latest.select("transaction_id", F.struct(*overwritten).alias("update")), ["transaction_id"], "left"
-    ).withColumns({name: F.when(update.isNull(), F.col(name)).otherwise(update[name]) for name in overwritten})
-    inserted = latest.join(stored.select("transaction_id").distinct(), "transaction_id", "left_anti")
+    resent = latest.select("transaction_id", F.lit(True).alias("is_resent"))
+    compared = join_lookup(stored, resent, ["transaction_id"], "left")
+    goes = F.isnotnull("is_resent") | (F.isnull("transaction_id") & F.col("purchase_date").isin(*days))
+    places = stored.select("transaction_id", F.col("purchase_date").alias("stored_date"))
+    named = latest.join(places, "transaction_id", "left")
+    named = named.withColumn("purchase_date", F.coalesce("stored_date", "purchase_date"))
     nameless = attributed.where(F.isnull("transaction_id")).withColumn(
         "last_updated_date", F.date_add("purchase_date", 1)
     )
     names = STORED_ATTRIBUTION.names
-    return updated.select(*names).unionByName(inserted.select(*names)).unionByName(nameless)
+    added = named.select(*names).unionByName(nameless)
+    return Revision(compared.where(~goes).select(*names), compared.where(goes).select(*names), added)

@@ -40,7 +40,8 @@ def event_text(records: DataFrame, absent: str | None = None) -> list[Column]:
 
 def landed_events(landing: DataFrame) -> DataFrame:
     """The key and event columns of a landing table whose CSV files brought their own key."""
-    return landing.select(F.col(KEY_HEADER).alias("pkey"), *event_text(landing, absent=""))
+    key = F.col(KEY_HEADER) if KEY_HEADER in landing.columns else F.lit("")
+    return landing.select(key.alias("pkey"), *event_text(landing, absent=""))
 
 
 def typed_events(text: DataFrame) -> DataFrame:

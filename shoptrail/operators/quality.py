@@ -34,14 +34,24 @@ def with_broken_rules(events: DataFrame, now: datetime, rules: Rules = Rules())
     return computed_once(with_payload(events).withColumn("reasons", reasons).drop("payload"), "reasons")
 
 
+def _first_arrivals(events: DataFrame) -> DataFrame:
+    arrival = ("loaded_at", "pkey", "event_data", "page_url", "referrer", "user_agent")
+    compared = with_payload(events).withColumn("content", canonical_payload())
+    return first_per_key(compared, [*EVENT_IDENTITY, "content"], arrival).select(*RECEIVED_EVENTS.names, "copies")
+
+
 def deduplicate(events: DataFrame) -> DataFrame:
     """The first arrival of each event, whatever keys its copies carry, with their number as `copies`."""
-    arrival = ("loaded_at", "pkey", "event_data", "page_url", "referrer", "user_agent")
-    alone, contested = split_contested(events, EVENT_IDENTITY)
-    compared = with_payload(contested).withColumn("content", canonical_payload())
-    firsts = first_per_key(compared, [*EVENT_IDENTITY, "content"], arrival)
-    names = (*RECEIVED_EVENTS.names, "copies")
-    return firsts.select(*names).unionByName(alone.withColumn("copies", F.lit(1)).select(*names))
+    alone, contested = split_contested(events.select(*RECEIVED_EVENTS.names), EVENT_IDENTITY)
+    return _first_arrivals(contested).unionByName(alone.withColumn("copies", F.lit(1)))
+
+
+def split_copies(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Of events with unique keys, the rows that `deduplicate` keeps and those that it drops."""
+    alone, contested = split_contested(events.select(*RECEIVED_EVENTS.names), EVENT_IDENTITY)
+    contested = materialize(contested, "contested-events")
+    firsts = _first_arrivals(contested).drop("copies")
+    return alone.unionByName(firsts), contested.join(firsts, "pkey", "left_anti")
 
 
 def counters_by_load_day(events: DataFrame, rules: Rules = Rules()) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Ways to bring a stored session table up to date. Each maps the stored rows to the next ones.
+"""Ways to bring a stored session table up to date. Each says which stored rows go and which rows come.
 
 A refresh of several days equals the daily refreshes applied in order, but is computed in one pass.
 """
@@ -15,6 +15,7 @@ from shoptrail.operators.keys import join_lookup
 from shoptrail.operators.sessions import SESSION_GAP, build_sessions
 from shoptrail.schemas import SESSIONS, STORED_SESSIONS
 from shoptrail.sources.scratch import materialize
+from shoptrail.sources.tables import Revision
 
 SESSION_KEY = (CLIENT, "session_id")
 
@@ -31,7 +32,7 @@ def stale_sessions(stored: DataFrame, staged: DataFrame, day: date) -> DataFrame
 
 def replace_clients(
     stored: DataFrame, staged: DataFrame, days: Sequence[date], gap: timedelta = SESSION_GAP
-) -> DataFrame:
+) -> Revision:
     """For each day, replace all stored sessions of that day's clients by that day's sessions.
 
     So a client keeps only its latest active day, numbered from 1 and cut at midnight. Anonymous sessions
@@ -43,8 +44,8 @@ def replace_clients(
         fresh = fresh.withColumn("latest_day", F.max("event_date").over(Window.partitionBy(CLIENT)))
         fresh = fresh.where(F.isnull(CLIENT) | (F.col("event_date") == F.col("latest_day")))
     fresh = fresh.withColumn("last_updated_date", F.date_add("event_date", 1))
-    kept = join_lookup(stored, active_clients(events), [CLIENT], "left_anti")
-    return kept.unionByName(fresh.select(*STORED_SESSIONS.names))
+    kept, removed = (join_lookup(stored, active_clients(events), [CLIENT], how) for how in ("left_anti", "left_semi"))
+    return Revision(kept, removed, fresh.select(*STORED_SESSIONS.names))
 
 
 def _is_reopened(gap: timedelta) -> Column:
@@ -67,7 +68,7 @@ def _stored_history(stored: DataFrame, events: DataFrame, gap: timedelta) -> Dat
 
 def keep_history(
     stored: DataFrame, staged: DataFrame, first_day: date, last_day: date, gap: timedelta = SESSION_GAP
-) -> DataFrame:
+) -> Revision:
     """Refresh the days from `first_day` to `last_day`, keeping older sessions and continuing their numbers.
 
     On a day that a client is active, its sessions that end within the gap before that day, or later, are
@@ -78,7 +79,7 @@ def keep_history(
         raise ValueError(f"a daily refresh needs a gap of at most one day, not {gap}")
     events = staged.where(between_days(first_day, last_day))
     history = materialize(_stored_history(stored, events, gap), "session-history")
-    kept = join_lookup(stored, history, [CLIENT], "left").where(~_is_reopened(gap))
+    compared = join_lookup(stored, history, [CLIENT], "left")
 
     reaching_back = history.where(F.col("restart") < midnight(first_day)).select(CLIENT, "restart")
     earliest_day = reaching_back.agg(F.min(F.to_date("restart"))).first()[0]
@@ -97,8 +98,8 @@ def keep_history(
             "last_updated_date": F.date_add(F.greatest("built_on", "first_active"), 1),
         }
     )
-    names = STORED_SESSIONS.names
-    return kept.select(*names).unionByName(fresh.select(*names))
+    parts = compared.where(~_is_reopened(gap)), compared.where(_is_reopened(gap)), fresh
+    return Revision(*(part.select(*STORED_SESSIONS.names) for part in parts))
 
 
 def repair_changes(

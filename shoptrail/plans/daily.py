@@ -1,7 +1,7 @@
 """The whole daily job, and the first load that fills an empty warehouse from CSV extracts.
 
-Every step commits under the label of its run. So after a stop, the same call carries on with the steps
-that are missing and ends with the same tables as an unbroken run.
+Every step commits under a label that names its run and input. So after a stop, the same call carries on
+with the steps that are missing and ends with the same tables as an unbroken run.
 """
 
 from collections.abc import Sequence
@@ -14,15 +14,22 @@ from shoptrail.functions.measures import money_sum
 from shoptrail.functions.times import DAY, RUN_DELAY, midnight, utc
 from shoptrail.operators.attribution import as_first_inserted, attribute, upsert_attribution
 from shoptrail.operators.monitoring import dashboard
+from shoptrail.operators.session_refresh import replace_clients, stale_sessions
 from shoptrail.operators.staging import label_events
 from shoptrail.operators.validation import Rules, validate_events
 from shoptrail.plans import refreshing
 from shoptrail.plans.loading import load_new_extracts
+from shoptrail.plans.publishing import publish
 from shoptrail.plans.warehouse import Warehouse
+from shoptrail.schemas import RECEIVED_EVENTS
 from shoptrail.session import run_together
 from shoptrail.sources.archive import extract_date
 from shoptrail.sources.csv_files import list_files
+from shoptrail.sources.feeds import Feed
 from shoptrail.sources.scratch import materialize
+from shoptrail.sources.tables import Table, step_of
+
+_FIRST_LOAD = "first-load"
 
 
 def day_before(now: datetime) -> date:
@@ -30,43 +37,80 @@ def day_before(now: datetime) -> date:
     return utc(now).date() - DAY
 
 
+def events_of(table: Table) -> Feed:
+    """A table of the warehouse as the input of a daily run."""
+    return Feed.at(table.spark, table.folders(), RECEIVED_EVENTS, recursiveFileLookup=True)
+
+
 def run_daily(
-    events: DataFrame, tables: Warehouse, now: datetime, rules: Rules = Rules(), keep_history: bool = False
+    events: Feed, tables: Warehouse, now: datetime, rules: Rules = Rules(), keep_history: bool = False
 ) -> None:
     """Validate and stage the received events, refresh yesterday's sessions and attribution, then log health.
 
-    Findings never stop the run. Without `keep_history`, an active client keeps only yesterday's sessions.
+    Findings never stop the run. Without `keep_history`, an active client keeps only yesterday's sessions. Health
+    is measured on the received events, so that a loss on the way to the other tables shows.
+
+    If events have arrived since, the latest day can be run again and is then redone. For a day that others have
+    followed, they are only staged.
     """
     day = day_before(now)
-    label = f"day-{day}"
+    label, steps = f"day-{day}.{events.version}", list(map(step_of, tables.health.labels()))
+    if step_of(label) in steps and step_of(label) != steps[-1]:
+        refreshing.refresh_staging(tables.staging, events)
+        return
 
     def refresh_sessions(staged: DataFrame) -> None:
         if keep_history:
             refreshing.extend_sessions(tables.sessions, staged, day, day, label)
         else:
-            refreshing.replace_client_sessions(tables.sessions, staged, [day])
+            refreshing.replace_client_sessions(tables.sessions, staged, [day], events.version)
 
     def refresh_tables() -> None:
-        staged = refreshing.refresh_staging(tables.staging, events, label)
+        staged = refreshing.refresh_staging(tables.staging, events)
         run_together(
             tables.spark,
             lambda: refresh_sessions(staged),
             lambda: refreshing.refresh_attribution(tables.attribution, staged, [day], label),
         )
-        refreshing.log_health(tables.health, staged, tables.attribution.read(), [day], now, label)
+        refreshing.log_health(tables.health, label_events(events.rows), tables.attribution.read(), [day], now, label)
         tables.dashboard.replace(dashboard(tables.health.read()), label)
 
     run_together(
-        tables.spark, lambda: tables.findings.replace(validate_events(events, rules, now), label), refresh_tables
+        tables.spark, lambda: tables.findings.replace(validate_events(events.rows, rules, now), label), refresh_tables
     )
 
 
+def run_and_report(events: Feed, tables: Warehouse, database: str, now: datetime, rules: Rules = Rules()) -> None:
+    """Run the daily job, publish its tables in `database`, and add what their readers see to `run_reports`.
+
+    That is the dashboard and the sizes of the tables after the run, and the sessions that were due to be replaced.
+    """
+    run_date = F.lit(utc(now).date()).alias("run_date")
+    label = f"run-{utc(now).date()}"
+
+    def published(name: str) -> DataFrame:
+        return tables.spark.table(f"`{database}`.{name}")
+
+    if not tables.run_previews.has(label):
+        refreshing.refresh_staging(tables.staging, events)
+        publish(tables, database, ["staging", "sessions"])
+        stale = stale_sessions(published("sessions"), published("staging"), day_before(now))
+        tables.run_previews.append(stale.agg(run_date, F.count("*").alias("stale_sessions")), label)
+    run_daily(events, tables, now, rules)
+    publish(tables, database)
+
+    counted = {"staged_rows": "staging", "session_rows": "sessions", "attribution_rows": "attribution"}
+    totals = {column: published(name).agg(F.count("*")).scalar() for column, name in counted.items()}
+    report = dashboard(published("health")).select(run_date, "*").withColumns(totals)
+    tables.run_reports.append(report.join(tables.run_previews.read(), "run_date"), label)
+
+
 def load_and_run_daily(
     paths: Sequence[str], tables: Warehouse, now: datetime, rules: Rules = Rules(), keep_history: bool = False
 ) -> None:
     """Load the CSV extracts under `paths` that are new, and run the daily job on the warehouse's own events."""
     load_new_extracts(list_files(tables.spark, paths), tables, now)
-    run_daily(tables.events.read(), tables, now, rules, keep_history)
+    run_daily(events_of(tables.events), tables, now, rules, keep_history)
 
 
 def run_summary(tables: Warehouse, day: date) -> DataFrame:
@@ -93,27 +137,32 @@ def _extract_days(files: DataFrame) -> list[date]:
 def run_first_load(paths: Sequence[str], tables: Warehouse, rules: Rules = Rules()) -> None:
     """Load CSV extracts and fill the empty tables as if the daily job had run after each extract's day.
 
-    All days are computed together, so the cost does not grow with their number.
+    All days are computed together, so the cost does not grow with their number. With further extracts it starts
+    over from the loaded events, unless daily runs have built on the tables since.
     """
-    label, files = "first-load", list_files(tables.spark, paths)
+    files = list_files(tables.spark, paths).union(tables.delivered_files.read())
     days = _extract_days(files)
     if not days:
         return
+    if set(map(step_of, tables.health.labels())) - {_FIRST_LOAD}:
+        raise ValueError(f"{tables.root} is past its first load; bring new extracts in with the daily job")
     last_run = midnight(days[-1]) + RUN_DELAY
     load_new_extracts(files, tables, last_run)
-    events = tables.events.read()
+    version = f"deliveries-{len(tables.delivered_files.labels())}"
+    label, events = f"{_FIRST_LOAD}.{version}", tables.events.read()
     staged = label_events(events)
+    sessions = replace_clients(tables.sessions.read().limit(0), staged, days).rows
 
     def attribute_and_log() -> None:
         if not tables.health.has(label):
-            attributed = materialize(attribute(staged, days), "attributed")
-            tables.attribution.replace(upsert_attribution(tables.attribution.read(), attributed, days), label)
+            attributed, nothing = materialize(attribute(staged, days), "attributed"), tables.attribution.read().limit(0)
+            tables.attribution.replace(upsert_attribution(nothing, attributed, days).rows, label)
             refreshing.log_health(tables.health, staged, as_first_inserted(attributed), days, label=label)
         tables.dashboard.replace(dashboard(tables.health.read()), label)
 
     run_together(
         tables.spark,
         lambda: tables.findings.replace(validate_events(events, rules, last_run), label),
-        lambda: refreshing.replace_client_sessions(tables.sessions, staged, days),
+        lambda: tables.sessions.replace(sessions, f"{refreshing.days_step(days)}.{version}"),
         attribute_and_log,
     )

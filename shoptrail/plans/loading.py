@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import utc
@@ -11,48 +11,53 @@ from shoptrail.operators import ingest
 from shoptrail.operators.keys import join_lookup
 from shoptrail.operators.quality import with_broken_rules
 from shoptrail.operators.validation import Rules
+from shoptrail.plans.intake import load_new_rows
 from shoptrail.plans.warehouse import Warehouse
 from shoptrail.session import run_together
 from shoptrail.sources.archive import extract_date, extract_path
-from shoptrail.sources.csv_files import CsvRecords, CsvTable, header_column, literal_path, read_csv_files
+from shoptrail.sources.csv_files import CsvRecords, CsvTable, header_column, literal_path, read_csv_files, unused_name
+from shoptrail.sources.feeds import Feed, fingerprint
 from shoptrail.sources.scratch import materialize
 from shoptrail.sources.tables import Table
 
 
 def long_records(files: CsvRecords) -> DataFrame:
     """The records with too many fields, with the path of their extract."""
-    return files.too_long.withColumn("file_path", extract_path(F.col("source_file")))
+    return files.too_long.withColumn("file_path", extract_path(F.col(files.source)))
 
 
 def extract_events(files: CsvRecords) -> DataFrame:
     """The accepted records as typed events, with the path of their extract."""
-    path = extract_path(F.col("source_file")).alias("file_path")
+    path = extract_path(F.col(files.source)).alias("file_path")
     return ingest.typed_events(files.accepted.select(path, *ingest.event_text(files.accepted)))
 
 
 def combine_extracts(spark: SparkSession, paths: Sequence[str], target: str, quarantine: Table) -> CsvTable:
-    """Stack daily extracts by column name into one CSV data set per `extract_month` under `target`."""
+    """Stack daily extracts by column name into one CSV data set per month, a partition under `target`."""
     files = read_csv_files(spark, paths)
     absent = [header for header in ingest.HEADERS.values() if header not in files.accepted.columns]
+    month = unused_name("extract_month", files.accepted.columns)
     combined = (
         files.accepted.withColumns({header: F.lit(None).cast("string") for header in absent})
-        .withColumn("extract_month", F.date_format(extract_date(F.col("source_file")), "yyyy-MM"))
-        .drop("source_file")
+        .withColumn(month, F.date_format(extract_date(F.col(files.source)), "yyyy-MM"))
+        .drop(files.source)
     )
-    months = CsvTable(spark, target, combined.schema, ["extract_month"])
+    months = CsvTable(spark, target, combined.schema, [month])
     run_together(spark, lambda: months.replace(combined), lambda: quarantine.replace(long_records(files)))
     return months
 
 
+def _landed_text(files: CsvRecords) -> DataFrame:
+    """A text column per header, with '' for a missing value. Without any header there is only the file's name."""
+    names = [name for name in files.accepted.columns if name != files.source] or [files.source]
+    return files.accepted.select(*(F.coalesce(header_column(name), F.lit("")).alias(name) for name in names))
+
+
 def land_text(paths: Sequence[str], landing: Table, quarantine: Table) -> None:
     """Replace `landing` by the records of any CSV files: a text column per header, '' for a missing value."""
     files = read_csv_files(landing.spark, paths, null_tokens=())
-    names = [name for name in files.accepted.columns if name != "source_file"]
-    text = files.accepted.select("source_file", *(F.coalesce(header_column(n), F.lit("")).alias(n) for n in names))
     run_together(
-        landing.spark,
-        lambda: landing.replace(text.drop("source_file") if names else text),
-        lambda: quarantine.replace(long_records(files)),
+        landing.spark, lambda: landing.replace(_landed_text(files)), lambda: quarantine.replace(long_records(files))
     )
 
 
@@ -89,31 +94,75 @@ def load_new_extracts(files: DataFrame, tables: Warehouse, now: datetime) -> Non
             load_extracts(paths, tables.events, tables.long_records, now, label)
 
 
-def admit_events(batch: DataFrame, events: Table, quarantine: Table, order: Sequence[str], label: str) -> None:
+def admit_events(
+    batch: DataFrame,
+    events: Table,
+    quarantine: Table,
+    order: Sequence[str],
+    label: str,
+    keys: DataFrame | None = None,
+    **stamps: Column,
+) -> None:
     """Append the first row in `order` of each new key to `events`, and all other rows to `quarantine`.
 
     `label` names the batch, and admitting it again changes nothing, also after a stop between the two writes.
+    `keys` may stand in for the stored events when known keys are looked up. Admitted rows also get the `stamps`.
     """
     if events.has(label) and quarantine.has(label):
         return
     batch = batch.select("pkey", *order)
     returning = batch.limit(0)
     if events.exists():
-        known = events.read_without(label).select("pkey").join(batch.select("pkey").distinct(), "pkey", "left_semi")
+        keys = events.read_without(label) if keys is None else keys
+        known = keys.select("pkey").join(batch.select("pkey").distinct(), "pkey", "left_semi")
         known = materialize(known, "known-keys")
         returning = join_lookup(batch, known, ["pkey"], "left_semi")
         batch = join_lookup(batch, known, ["pkey"], "left_anti")
     admitted, rejected = ingest.split_by_key(batch, order)
+    admitted = admitted.withColumns({"event_date": F.to_date("ts"), **stamps})
+    rejected = rejected.unionByName(returning.withColumn("reason", F.lit("known_key")))
     run_together(
-        events.spark,
-        lambda: events.append(admitted.withColumn("event_date", F.to_date("ts")), label),
-        lambda: quarantine.append(rejected.unionByName(returning.withColumn("reason", F.lit("known_key"))), label),
+        events.spark, lambda: events.append_batch(admitted, label), lambda: quarantine.append_batch(rejected, label)
     )
 
 
-def load_landed(landed: DataFrame, events: Table, quarantine: Table, label: str) -> None:
-    """Type an all-text landing table and admit it to `events`, which is created if absent."""
-    admit_events(ingest.typed_events(landed), events, quarantine, ingest.TIME_ORDER, label)
+def split_received(received: Feed, admitted: Table, rejected: Table) -> None:
+    """Replace the tables by the first arrival of each key and by all other rows, unless the feed is unchanged.
+
+    All rows are judged anew, because a new one may have arrived before the one that held its key.
+    """
+    label = f"input-{received.version}"
+    if not (admitted.has(label) and rejected.has(label)):
+        firsts, others = ingest.split_by_key(received.rows, ingest.ARRIVAL_ORDER)
+        run_together(admitted.spark, lambda: admitted.replace(firsts, label), lambda: rejected.replace(others, label))
+
+
+def load_landed(landed: Feed, events: Table, quarantine: Table) -> None:
+    """Type the rows of an all-text landing table that neither table holds yet, and admit or quarantine them."""
+
+    def admit(batch: DataFrame, label: str) -> None:
+        admit_events(batch, events, quarantine, ingest.TIME_ORDER, label)
+
+    load_new_rows(landed, [events, quarantine], admit, lambda rows: ingest.typed_events(rows).drop("event_date"))
+
+
+def load_keyed_delivery(paths: Sequence[str], tables: Warehouse) -> None:
+    """Land one delivery of CSV files that bring their own key as text, and admit its events under its number.
+
+    Stored events never change, so a row with a known key is quarantined, like one without a key. A delivery is
+    recognized by its records, and loading them again, also from other files, changes nothing.
+    """
+    files = read_csv_files(tables.spark, paths, null_tokens=())
+    text, landing = _landed_text(files), tables.delivered_text
+    label = f"delivery-{fingerprint(text)}-{fingerprint(files.too_long.select('record_text'))}"
+    run_together(
+        tables.spark,
+        lambda: landing.append(text, label),
+        lambda: tables.long_landing_records.append(long_records(files), label),
+    )
+    typed = ingest.typed_events(ingest.landed_events(landing.written_under(label)))
+    number = F.lit(landing.labels().index(label) + 1)
+    admit_events(typed, tables.delivered_events, tables.rejected_deliveries, ingest.TIME_ORDER, label, delivery=number)
 
 
 def screen_events(events: DataFrame, clean: Table, quarantine: Table, now: datetime, rules: Rules = Rules()) -> None:

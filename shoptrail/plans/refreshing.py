@@ -9,46 +9,51 @@ from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shoptrail.operators import monitoring, session_refresh
 from shoptrail.operators.attribution import attribute, upsert_attribution
 from shoptrail.operators.staging import label_events
-from shoptrail.schemas import STAGED_EVENTS
+from shoptrail.plans.intake import load_new_rows
+from shoptrail.schemas import STAGED_EVENTS, STORED_STAGING
+from shoptrail.sources.feeds import Feed
 from shoptrail.sources.scratch import materialize
-from shoptrail.sources.tables import Table
+from shoptrail.sources.tables import RevisedTable, Table, step_of
 
 STAGING_VIEW = "staged_events"
 
 _APPLIED_DAYS = re.compile(r"days-([\d-]+)-to-([\d-]+)")
 
 
-def refresh_staging(table: Table, events: DataFrame, label: str = "", view: str = STAGING_VIEW) -> DataFrame:
-    """Stage the events that arrived after the last staged one, and publish the table under `view`."""
-    staged_until = table.read().agg(F.max(F.unix_micros("loaded_at"))).first()[0] if table.exists() else None
-    if staged_until is not None:
-        events = events.where(F.col("loaded_at") > F.timestamp_micros(F.lit(staged_until)))
-    table.append(label_events(events), label)
+def refresh_staging(table: Table, events: Feed, view: str = STAGING_VIEW) -> DataFrame:
+    """Stage every event that the table lacks, whenever it claims to have arrived, and publish it under `view`."""
+    load_new_rows(events, [table], table.append_batch, lambda rows: label_events(rows).select(*STORED_STAGING.names))
     staged = table.read().select(*STAGED_EVENTS.names)
     staged.createOrReplaceTempView(view)
     return staged
 
 
-def replace_client_sessions(table: Table, staged: DataFrame, days: Sequence[date]) -> None:
+def days_step(days: Sequence[date]) -> str:
+    return f"days-{min(days)}-to-{max(days)}"
+
+
+def replace_client_sessions(table: RevisedTable, staged: DataFrame, days: Sequence[date], version: str = "") -> None:
     """Replace the sessions of the clients active on `days`.
 
-    Days within a range that was applied before are skipped, since that would double anonymous sessions.
+    The latest range is applied afresh if the events have another `version`. Otherwise, days within a range that
+    was applied before are skipped, since that would double anonymous sessions.
     """
-    applied = [match.groups() for match in map(_APPLIED_DAYS.fullmatch, table.labels()) if match]
-    days = [day for day in days if not any(first <= day.isoformat() <= last for first, last in applied)]
+    steps = list(map(step_of, table.labels()))
+    if days and [step_of(commit.label) for commit in table.live_commits()[-1:]] != [days_step(days)]:
+        applied = [match.groups() for match in map(_APPLIED_DAYS.fullmatch, steps) if match]
+        days = [day for day in days if not any(first <= day.isoformat() <= last for first, last in applied)]
     if days:
-        table.replace(session_refresh.replace_clients(table.read(), staged, days), f"days-{min(days)}-to-{max(days)}")
+        label = f"{days_step(days)}.{version}"
+        table.revise(lambda stored: session_refresh.replace_clients(stored, staged, days), label)
 
 
-def extend_sessions(table: Table, staged: DataFrame, first_day: date, last_day: date, label: str = "") -> None:
+def extend_sessions(table: RevisedTable, staged: DataFrame, first_day: date, last_day: date, label: str = "") -> None:
     """Refresh the sessions of a range of days, keeping history and joining sessions across midnight."""
-    if not table.has(label):
-        table.replace(session_refresh.keep_history(table.read(), staged, first_day, last_day), label)
+    table.revise(lambda stored: session_refresh.keep_history(stored, staged, first_day, last_day), label)
 
 
 def repair_sessions(table: Table, staged: DataFrame, clients: DataFrame) -> DataFrame:
@@ -59,11 +64,11 @@ def repair_sessions(table: Table, staged: DataFrame, clients: DataFrame) -> Data
     return changes
 
 
-def refresh_attribution(table: Table, staged: DataFrame, days: Sequence[date], label: str = "") -> None:
+def refresh_attribution(table: RevisedTable, staged: DataFrame, days: Sequence[date], label: str = "") -> None:
     """Attribute the purchases of `days` and upsert them by transaction."""
     if not table.has(label):
         attributed = materialize(attribute(staged, days), "attributed")
-        table.replace(upsert_attribution(table.read(), attributed, days), label)
+        table.revise(lambda stored: upsert_attribution(stored, attributed, days), label)
 
 
 def log_health(

@@ -5,7 +5,7 @@ from pyspark.sql.types import StructType
 
 from shoptrail import schemas
 from shoptrail.sources.scratch import scratch_folder
-from shoptrail.sources.tables import Table
+from shoptrail.sources.tables import RevisedTable, Table
 
 
 class Warehouse:
@@ -15,8 +15,8 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, **locations: str):
-        def table(name: str, schema: StructType | None, *partition_by: str) -> Table:
-            return Table(spark, locations.pop(name, f"{self.root}/{name}"), schema, partition_by)
+        def table(name: str, schema: StructType | None, *partition_by: str, kind: type[Table] = Table) -> Table:
+            return kind(spark, locations.pop(name, f"{self.root}/{name}"), schema, partition_by)
 
         self.spark = spark
         self.root = root or scratch_folder(spark, "warehouse")
@@ -33,7 +33,13 @@ class Warehouse:
         self.typed_events = table("typed_events", schemas.DATED_EVENTS, "event_date")
         self.rejected_landing = table("rejected_landing", schemas.REJECTED_LANDING)
 
-        # Received events, split by the primary key, by the row-level rules, or by their content.
+        # From successive CSV deliveries that bring their own key.
+        self.delivered_text = table("delivered_text", None)
+        self.delivered_events = table("delivered_events", schemas.DELIVERED_EVENTS, "event_date")
+        self.rejected_deliveries = table("rejected_deliveries", schemas.REJECTED_LANDING)
+
+        # Received events, whole and split by the primary key, by the row-level rules, or by their content.
+        self.received = table("received", schemas.RECEIVED_EVENTS)
         self.admitted = table("admitted", schemas.RECEIVED_EVENTS)
         self.rejected = table("rejected", schemas.REJECTED_EVENTS)
         self.clean = table("clean", schemas.RECEIVED_EVENTS)
@@ -43,10 +49,18 @@ class Warehouse:
         # What the daily job derives.
         self.findings = table("findings", schemas.FINDINGS)
         self.staging = table("staging", schemas.STORED_STAGING, "event_date")
-        self.sessions = table("sessions", schemas.STORED_SESSIONS)
-        self.attribution = table("attribution", schemas.STORED_ATTRIBUTION)
+        self.sessions = table("sessions", schemas.STORED_SESSIONS, "last_updated_date", kind=RevisedTable)
+        self.attribution = table("attribution", schemas.STORED_ATTRIBUTION, "purchase_date", kind=RevisedTable)
         self.health = table("health", schemas.HEALTH_LOG)
         self.dashboard = table("dashboard", schemas.DASHBOARD)
+        self.run_previews = table("run_previews", schemas.RUN_PREVIEWS)
+        self.run_reports = table("run_reports", schemas.RUN_REPORTS)
+
+        # What passes all gates, what does not, and what is built from the former.
+        self.mart_events = table("mart_events", schemas.CLEAN_EVENTS, "event_date")
+        self.removed_events = table("removed_events", schemas.REMOVED_EVENTS)
+        self.mart_sessions = table("mart_sessions", schemas.SESSIONS)
+        self.mart_attribution = table("mart_attribution", schemas.ATTRIBUTION, "purchase_date")
 
         # What is built from the whole history.
         self.rebuilt_sessions = table("rebuilt_sessions", schemas.SESSIONS)

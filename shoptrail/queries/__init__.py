@@ -2,7 +2,8 @@
 
 `data_dir` holds the data sets of `sources.datasets` and is never changed. A job that writes tables keeps
 them under its `root`, or else in new folders under `spark.checkpoint.dir`, and returns the rows as it
-reads them back. Calling it again with the same `root` resumes it after a stop and applies nothing twice.
+reads them back. Calling it again with the same `root` resumes it after a stop, takes in whatever the data
+sets have gained since, and applies nothing twice.
 """
 
 from datetime import date, datetime, timezone

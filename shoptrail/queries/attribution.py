@@ -23,7 +23,7 @@ def _journeys(spark: SparkSession, data_dir: str, lookback: timedelta = LOOKBACK
 def attribution_rebuild(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Credit the purchases of every day to a first and a last channel, and store them by day."""
     table = Warehouse(spark, root).rebuilt_attribution
-    table.replace(attribute(staged_events(spark, data_dir)))
+    table.replace(attribute(staged_events(spark, data_dir, root)))
     return table.read()
 
 
@@ -39,7 +39,7 @@ def attribution_catch_up(
 ) -> DataFrame:
     """Make up for missed daily upserts in one pass."""
     table = stocked_warehouse(spark, data_dir, root).attribution
-    refresh_attribution(table, staged_events(spark, data_dir), day_range(first_day, last_day))
+    refresh_attribution(table, staged_events(spark, data_dir, root), day_range(first_day, last_day))
     return table.read()
 
 

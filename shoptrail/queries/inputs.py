@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.operators.staging import stage_events, trace_events
+from shoptrail.plans.refreshing import refresh_staging
 from shoptrail.plans.warehouse import Warehouse
 from shoptrail.sources.archive import restore_extracts
-from shoptrail.sources.datasets import raw_events, read_dataset
+from shoptrail.sources.datasets import raw_events, read_dataset, read_feed
 
 
-def staged_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def staged_events(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The staging table under `root`, brought up to date. Where there is none, the raw events are labelled."""
+    if root and (table := Warehouse(spark, root).staging).exists():
+        return refresh_staging(table, read_feed(spark, data_dir, "raw_events"))
     return stage_events(raw_events(spark, data_dir))
 
 
@@ -17,9 +21,9 @@ def traced_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_folders(data_dir: str, tables: Warehouse) -> list[str]:
-    """Lay the archived records out as daily CSV files beside the tables, once, and return where they are."""
+    """Lay the archived records out as daily CSV files beside the tables, each once, and return where they are."""
     records = read_dataset(tables.spark, data_dir, "extract_records")
-    return restore_extracts(records, f"{tables.root}/daily_extracts", "archive")
+    return restore_extracts(records, f"{tables.root}/daily_extracts")
 
 
 def stocked_warehouse(spark: SparkSession, data_dir: str, root: str | None) -> Warehouse:

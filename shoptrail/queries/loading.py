@@ -8,7 +8,7 @@ from shoptrail.plans.warehouse import Warehouse
 from shoptrail.queries import NOW
 from shoptrail.queries.inputs import extract_folders
 from shoptrail.sources.csv_files import CsvTable, list_files
-from shoptrail.sources.datasets import raw_events, read_dataset
+from shoptrail.sources.datasets import read_dataset, read_feed
 
 
 def _combine(data_dir: str, tables: Warehouse) -> CsvTable:
@@ -22,8 +22,9 @@ def combine_daily_extracts(spark: SparkSession, data_dir: str, root: str | None
     Headers drift from day to day, so stacking by position would put values in the wrong columns. Records
     with more fields than their header are quarantined with the name of their file.
     """
-    records = _combine(data_dir, Warehouse(spark, root)).read()
-    return records.select("extract_month", *ingest.event_text(records))
+    months = _combine(data_dir, Warehouse(spark, root))
+    records = months.read()
+    return records.select(records[months.partition_by[0]].alias("extract_month"), *ingest.event_text(records))
 
 
 def load_text_landing(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -42,8 +43,8 @@ def load_raw_events(spark: SparkSession, data_dir: str, root: str | None = None)
 
     Of the rows that share a key the earliest is kept. The others, and those without a key, are quarantined.
     """
-    tables, landed = Warehouse(spark, root), read_dataset(spark, data_dir, "landed_events")
-    loading.load_landed(landed, tables.typed_events, tables.rejected_landing, "landing")
+    tables, landed = Warehouse(spark, root), read_feed(spark, data_dir, "landed_events")
+    loading.load_landed(landed, tables.typed_events, tables.rejected_landing)
     return tables.typed_events.read()
 
 
@@ -61,6 +62,6 @@ def extract_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_key_rows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Enforce the primary key and list the refused rows as keyless, redelivered or conflicting."""
-    tables, events = Warehouse(spark, root), raw_events(spark, data_dir)
-    loading.admit_events(events, tables.admitted, tables.rejected, ingest.ARRIVAL_ORDER, "received")
+    tables = Warehouse(spark, root)
+    loading.split_received(read_feed(spark, data_dir, "raw_events"), tables.admitted, tables.rejected)
     return tables.rejected.read()

@@ -1,19 +1,22 @@
 """Monitoring: the health log, its dashboard, and the whole runs that end in it."""
 
+import hashlib
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoptrail.functions.times import day_range, on_days
+from shoptrail.functions.times import DAY, day_range, on_days, utc
 from shoptrail.operators import audits, monitoring
 from shoptrail.operators.attribution import attributable
 from shoptrail.operators.staging import label_events
-from shoptrail.plans.daily import day_before, run_daily, run_first_load, run_summary
+from shoptrail.operators.validation import Rules
+from shoptrail.plans.daily import day_before, events_of, run_and_report, run_daily, run_first_load, run_summary
 from shoptrail.plans.refreshing import log_health
 from shoptrail.plans.warehouse import Warehouse
 from shoptrail.queries import FIRST_DAY, LAST_DAY, NOW
 from shoptrail.queries.inputs import extract_folders, staged_events, stocked_warehouse
-from shoptrail.sources.datasets import raw_events, read_dataset
+from shoptrail.sources.datasets import raw_events, read_feed
 
 
 def health_daily_upsert(
@@ -35,9 +38,9 @@ def health_backfill(
     return log.read()
 
 
-def health_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the 30 newest days of the health log."""
-    return monitoring.dashboard(read_dataset(spark, data_dir, "health_log"))
+def health_dashboard(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Show the 30 newest days of the health log under `root`, or of the stored one."""
+    return monitoring.dashboard(stocked_warehouse(spark, data_dir, root).health.read())
 
 
 def reconciliation_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,10 +54,10 @@ def revenue_against_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attribution_drift(
-    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY, root: str | None = None
 ) -> DataFrame:
     """List the transactions that the stored attribution table lacks, has wrong, or has without a purchase."""
-    stored = read_dataset(spark, data_dir, "stored_attribution")
+    stored = stocked_warehouse(spark, data_dir, root).attribution.read()
     return audits.attribution_drift(stored, staged_events(spark, data_dir), day_range(first_day, last_day))
 
 
@@ -63,16 +66,48 @@ def run_time_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.run_time_sensitivity(label_events(raw_events(spark, data_dir)))
 
 
-def daily_run(spark: SparkSession, data_dir: str, now: datetime = NOW, root: str | None = None) -> DataFrame:
+def daily_run(
+    spark: SparkSession, data_dir: str, now: datetime = NOW, root: str | None = None, rules: Rules = Rules()
+) -> DataFrame:
     """Run the whole daily job on the tables under `root`, and sum up the result in one row.
 
     Tables that are missing there start from the stored ones in the data folder.
     """
     tables = stocked_warehouse(spark, data_dir, root)
-    run_daily(raw_events(spark, data_dir), tables, now)
+    run_daily(read_feed(spark, data_dir, "raw_events"), tables, now, rules)
     return run_summary(tables, day_before(now))
 
 
+def daily_runs_to_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = NOW,
+    root: str | None = None,
+    rules: Rules = Rules(),
+    runs: int = 3,
+    database: str | None = None,
+) -> DataFrame:
+    """Replay the last daily runs up to `now` while the events arrive, and show the dashboard after each.
+
+    A run sees the events that had arrived by its time, and the last one sees all. The live tables are published
+    as views in `database`, by default one named after the root. A root holds one replay; `daily_run` carries it on.
+    """
+    tables, events = stocked_warehouse(spark, data_dir, root), read_feed(spark, data_dir, "raw_events")
+    database = database or f"shoptrail_{hashlib.sha256(tables.root.encode()).hexdigest()[:12]}"
+    times = [utc(now) - days * DAY for days in reversed(range(runs))]
+    labels = [f"input-{events.version}.{time:%Y%m%dT%H%M%S}-of-{times[-1].date()}" for time in times]
+    if tables.received.labels() != labels[: len(tables.received.labels())]:
+        raise ValueError(f"{tables.root} holds a replay of other events or runs; carry it on with daily_run")
+    seen = F.lit(False)
+    for time, label in zip(times, labels):
+        arrived = F.lit(True) if time == times[-1] else F.col("loaded_at") <= time
+        tables.received.append(events.rows.where(arrived & ~seen), label)
+        if label == tables.received.labels()[-1]:
+            run_and_report(events_of(tables.received), tables, database, time, rules)
+        seen = arrived
+    return tables.run_reports.read()
+
+
 def extracts_to_health_log(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Fill an empty warehouse from the daily CSV extracts, and show its health row for each day."""
     tables = Warehouse(spark, root)

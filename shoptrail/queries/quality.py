@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.functions.events import CLIENT, unified_client
 from shoptrail.operators import quality
+from shoptrail.operators.validation import Rules
+from shoptrail.plans.cleaning import account_for_rows, build_clean_marts
 from shoptrail.plans.loading import screen_events
 from shoptrail.plans.warehouse import Warehouse
 from shoptrail.queries import NOW
@@ -14,11 +16,11 @@ from shoptrail.sources.datasets import raw_events
 
 
 def quarantine_bad_events(
-    spark: SparkSession, data_dir: str, now: datetime = NOW, root: str | None = None
+    spark: SparkSession, data_dir: str, now: datetime = NOW, root: str | None = None, rules: Rules = Rules()
 ) -> DataFrame:
     """Split the events into a clean table and a quarantine, and list the bad ones with all their reasons."""
     tables = Warehouse(spark, root)
-    screen_events(raw_events(spark, data_dir), tables.clean, tables.quarantine, now)
+    screen_events(raw_events(spark, data_dir), tables.clean, tables.quarantine, now, rules)
     client = unified_client().alias(CLIENT)
     return tables.quarantine.read().select("pkey", client, "ts", "event_name", "event_data", "reasons")
 
@@ -30,6 +32,15 @@ def deduplicate_events(spark: SparkSession, data_dir: str, root: str | None = No
     return events.read()
 
 
+def clean_events_to_marts(
+    spark: SparkSession, data_dir: str, now: datetime = NOW, root: str | None = None, rules: Rules = Rules()
+) -> DataFrame:
+    """Build sessions and attribution without refused, repeated, bad and bot events, and account for each day's rows."""
+    tables, events = Warehouse(spark, root), raw_events(spark, data_dir)
+    build_clean_marts(events, tables, now, rules)
+    return account_for_rows(events, tables)
+
+
 def quality_by_load_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count nulls, invalid values and bots per day of arrival, to date a change in the feed."""
     return quality.counters_by_load_day(raw_events(spark, data_dir))

@@ -13,7 +13,7 @@ from shoptrail.plans import refreshing
 from shoptrail.plans.warehouse import Warehouse
 from shoptrail.queries import FIRST_DAY, LAST_DAY, RUN_DATE
 from shoptrail.queries.inputs import staged_events, stocked_warehouse, traced_events
-from shoptrail.sources.datasets import raw_events, read_dataset
+from shoptrail.sources.datasets import raw_events, read_feed
 
 
 def event_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def event_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def sessions_rebuild(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild the session table from the whole event history."""
     table = Warehouse(spark, root).rebuilt_sessions
-    table.replace(sessions.build_sessions(staged_events(spark, data_dir)))
+    table.replace(sessions.build_sessions(staged_events(spark, data_dir, root)))
     return table.read()
 
 
@@ -38,9 +38,11 @@ def session_gap_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.gap_sensitivity(traced_events(spark, data_dir))
 
 
-def sessions_stale_preview(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Show the stored sessions that the daily refresh would delete."""
-    stored = read_dataset(spark, data_dir, "stored_sessions")
+def sessions_stale_preview(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, root: str | None = None
+) -> DataFrame:
+    """Show the sessions that the daily refresh would delete from the table under `root`, or from the stored one."""
+    stored = stocked_warehouse(spark, data_dir, root).sessions.read()
     return stale_sessions(stored, staged_events(spark, data_dir), run_date - DAY)
 
 
@@ -49,7 +51,8 @@ def sessions_daily_refresh(
 ) -> DataFrame:
     """Replace all stored sessions of yesterday's clients by yesterday's sessions."""
     table = stocked_warehouse(spark, data_dir, root).sessions
-    refreshing.replace_client_sessions(table, staged_events(spark, data_dir), [run_date - DAY])
+    version = read_feed(spark, data_dir, "raw_events").version
+    refreshing.replace_client_sessions(table, staged_events(spark, data_dir, root), [run_date - DAY], version)
     return table.read()
 
 
@@ -65,7 +68,7 @@ def sessions_catch_up(
 ) -> DataFrame:
     """Make up for missed history-keeping refreshes in one pass."""
     table = stocked_warehouse(spark, data_dir, root).sessions
-    refreshing.extend_sessions(table, staged_events(spark, data_dir), first_day, last_day)
+    refreshing.extend_sessions(table, staged_events(spark, data_dir, root), first_day, last_day)
     return table.read()
 
 

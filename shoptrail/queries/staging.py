@@ -6,12 +6,12 @@ from shoptrail.functions.channels import clean_channel, clean_channel_step, stag
 from shoptrail.operators.staging import with_channels
 from shoptrail.plans.refreshing import refresh_staging
 from shoptrail.plans.warehouse import Warehouse
-from shoptrail.sources.datasets import raw_events
+from shoptrail.sources.datasets import raw_events, read_feed
 
 
 def stage_events(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store every event by day with its client, channel, device and revenue, as the view `staged_events`."""
-    return refresh_staging(Warehouse(spark, root).staging, raw_events(spark, data_dir))
+    return refresh_staging(Warehouse(spark, root).staging, read_feed(spark, data_dir, "raw_events"))
 
 
 def event_channels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.plans.warehouse import Warehouse
-from shoptrail.sources.datasets import raw_events, read_dataset
+from shoptrail.sources.datasets import read_dataset, read_feed
 from shoptrail.sources.scratch import scratch_folder
 from shoptrail.streaming import loading
 from shoptrail.streaming.arrivals import LiveTable
@@ -21,7 +21,7 @@ from shoptrail.streaming.visits import AbandonedCheckouts, LiveSessions
 def _after_replay(live_table: type[LiveTable], spark: SparkSession, data_dir: str, root: str | None) -> DataFrame:
     root = root or scratch_folder(spark, "stream")
     table = live_table(spark, f"{root}/live")
-    replay_events(raw_events(spark, data_dir).select(*table.INPUT), table.follow, root)
+    replay_events(read_feed(spark, data_dir, "raw_events"), table.follow, root, table.INPUT, table.HAS_WATERMARK)
     return table.read()
 
 
@@ -36,7 +36,8 @@ def stream_extract_ingest(spark: SparkSession, data_dir: str, root: str | None =
 def stream_stage_events(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep the staging table current by labelling each event as it arrives."""
     tables = Warehouse(spark, root)
-    replay_events(raw_events(spark, data_dir), partial(loading.stage, staging=tables.staging), tables.root)
+    job = partial(loading.stage, staging=tables.staging)
+    replay_events(read_feed(spark, data_dir, "raw_events"), job, tables.root)
     return tables.staging.read().drop("loaded_at")
 
 
@@ -44,7 +45,7 @@ def stream_enforce_key(spark: SparkSession, data_dir: str, root: str | None = No
     """Admit the first arrival of each key and quarantine all others, however late they come."""
     tables = Warehouse(spark, root)
     job = partial(loading.enforce_key, events=tables.admitted, quarantine=tables.rejected)
-    replay_events(raw_events(spark, data_dir), job, tables.root)
+    replay_events(read_feed(spark, data_dir, "raw_events"), job, tables.root)
     return tables.admitted.read()
 
 

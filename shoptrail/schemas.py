@@ -7,6 +7,7 @@ from pyspark.sql.types import (
     DateType,
     DecimalType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -51,6 +52,9 @@ REJECTED_LANDING = columns(*EVENT, reason=TEXT)
 QUARANTINED_EVENTS = columns(*RECEIVED_EVENTS, reasons=TEXT)
 DEDUPLICATED_EVENTS = columns(*RECEIVED_EVENTS, copies=COUNT)
 DATED_EVENTS = columns(*EVENT, event_date=DATE)
+DELIVERED_EVENTS = columns(*DATED_EVENTS, delivery=IntegerType())
+CLEAN_EVENTS = columns(*RECEIVED_EVENTS, event_date=DATE)
+REMOVED_EVENTS = columns(*CLEAN_EVENTS, gate=TEXT, reason=TEXT)
 KEYED_EVENTS = columns(*DATED_EVENTS, occurrence=COUNT)
 LOADED_EVENTS = columns(*KEYED_EVENTS, loaded_at=TIME)
 FILED_EVENTS = columns(*columns(file_path=TEXT), *EVENT_CONTENT, event_date=DATE)
@@ -58,6 +62,7 @@ FILED_EVENTS = columns(*columns(file_path=TEXT), *EVENT_CONTENT, event_date=DATE
 LANDED_EVENTS = columns(**{("ts_text" if name == "ts" else name): TEXT for name in EVENT.names})
 EXTRACT_RECORDS = columns(file_path=TEXT, file_date=DATE, record_no=COUNT, record_text=TEXT)
 DELIVERED_FILES = columns(uri=TEXT)
+FEED_FILES = columns(uri=TEXT, size=COUNT, modified=TIME)
 LONG_RECORDS = columns(file_path=TEXT, record_text=TEXT)
 
 FINDINGS = columns(check_type=TEXT, issue_description=TEXT, details=TEXT)
@@ -114,6 +119,15 @@ HEALTH_LOG = columns(
     bot_percentage=REAL,
 )
 DASHBOARD = without(HEALTH_LOG, "max_timestamp", "raw_revenue_sum", "bot_event_count")
+RUN_PREVIEWS = columns(run_date=DATE, stale_sessions=COUNT)
+RUN_REPORTS = columns(
+    *columns(run_date=DATE),
+    *DASHBOARD,
+    stale_sessions=COUNT,
+    staged_rows=COUNT,
+    session_rows=COUNT,
+    attribution_rows=COUNT,
+)
 
 PERSONS = columns(unified_client=TEXT, person_id=TEXT, person_size=COUNT)
 CLIENT_SKETCHES = columns(event_date=DATE, channel=TEXT, events=COUNT, sketch=BinaryType())

@@ -26,6 +26,8 @@ TUNING = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A task writes the few days that it holds side by side, and only sorts its rows if there are more.
     "spark.sql.maxConcurrentOutputFileWriters": "24",
+    # A few months of daily folders are listed faster directly than by a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Unlike the default INT96, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Only ASCII words are matched in any case, and ICU's tables take seconds to load in every executor.

@@ -1,75 +1,27 @@
-"""Turning CSV extracts into a table of records, the archive, and restoring them from it.
+"""Restoring CSV extracts from the archive, a table of their records.
 
-A CSV file with line breaks inside fields can only be read by one task. So a long extract is restored in
-parts that each start with its header, and the folder of a part says which extract it belongs to.
+A long extract is restored in parts that each start with its header, so that many tasks write it. The folder of a
+part says which extract it belongs to.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.csv_text import ends_in_quotes
+from shoptrail.schemas import COUNT, DATE, TEXT, columns
 from shoptrail.sources.scratch import materialize
 from shoptrail.sources.tables import Table
 
 _RESTORED = r"/extract=([\d-]*)_\d+_([^/]*)/[^/]*$"
 _DAY_IN_NAME = r"(\d{8})[^/]*$"
 
-
-def _accumulate_quoting(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Extend `if_outside` and `if_inside` from each piece of text to all text up to its end.
-
-    They say whether the text ends in quotes if it starts outside or inside them. A piece either keeps that
-    state, flips it, or settles it whatever came before, so the last settled state and the flips since decide.
-    """
-    if_outside, if_inside, flipped = F.col("if_outside"), F.col("if_inside"), F.col("flipped")
-    settled = F.last(F.when(if_outside == if_inside, if_outside != flipped), ignorenulls=True).over(in_order)
-    starts = {"if_outside": F.lit(False), "if_inside": F.lit(True)}
-    counted = pieces.withColumn("flipped", F.count_if(if_outside & ~if_inside).over(in_order) % 2 == 1)
-    return counted.withColumns({name: F.coalesce(settled, start) != flipped for name, start in starts.items()})
-
-
-def archive_extracts(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The records of CSV files of any size, numbered from the header as 0.
-
-    Lines are read block by block in parallel. A block does not know whether it starts inside a quoted field,
-    so it works out both cases, and one summary row per block decides between them.
-    """
-    text = F.col("value")
-    lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
-        text,
-        ends_in_quotes(text, starts_in_quotes=False).alias("if_outside"),
-        ends_in_quotes(text, starts_in_quotes=True).alias("if_inside"),
-    )
-    in_block = Window.partitionBy("file_path", "block").orderBy("position")
-    in_file = Window.partitionBy("file_path").orderBy("block")
-    lines = materialize(_accumulate_quoting(lines, in_block), "csv-lines")
-
-    def actual(if_outside: str, if_inside: str) -> Column:
-        return F.when(F.col("starts_inside"), F.col(if_inside)).otherwise(F.col(if_outside))
-
-    summaries = lines.groupBy("file_path", "block").agg(
-        *(F.max_by(case, "position").alias(case) for case in ("if_outside", "if_inside")),
-        *(F.count_if(~F.col(case)).alias(f"records_{case}") for case in ("if_outside", "if_inside")),
-    )
-    records, ends_record = actual("records_if_outside", "records_if_inside"), ~actual("if_outside", "if_inside")
-    blocks = (
-        _accumulate_quoting(summaries, in_file)
-        .withColumn("starts_inside", F.lag("if_outside", default=False).over(in_file))
-        .select("file_path", "block", "starts_inside", (F.sum(records).over(in_file) - records).alias("earlier"))
-    )
-    record_no = F.col("earlier") + F.count_if(ends_record).over(in_block) - ends_record.cast("int")
-    whole_text = F.array_join(F.sort_array(F.collect_list(F.struct("block", "position", text)))["value"], "\n")
-    return (
-        lines.join(blocks, ["file_path", "block"])
-        .withColumn("record_no", record_no)
-        .groupBy("file_path", extract_date(F.col("file_path")).alias("file_date"), "record_no")
-        .agg(F.regexp_replace(whole_text, r"\r\z", "").alias("record_text"))
-    )
+_PARTS = columns(
+    file_path=TEXT,
+    part=COUNT,
+    header=columns(record_no=COUNT, file_date=DATE, record_text=TEXT),
+    first=COUNT,
+    last=COUNT,
+    checksum=COUNT,
+)
 
 
 class _ExtractFiles(Table):
@@ -80,24 +32,51 @@ class _ExtractFiles(Table):
         return in_order.drop("record_no").write.format("text").option("maxRecordsPerFile", 0)
 
 
-def restore_extracts(records: DataFrame, folder: str, label: str = "", records_per_part: int = 200_000) -> list[str]:
-    """Add archived records to `folder` as CSV files, once per `label`, and return the subfolders with files."""
-    records = records.withColumn("part", F.abs(F.expr(f"record_no DIV {records_per_part:d}")))
+def _new_parts(records: DataFrame, planned: DataFrame) -> DataFrame:
+    """The parts that the records form beyond those `planned` before. Those must still be as they were."""
+    known = planned.groupBy("file_path").agg(F.max("last").alias("known"), F.bit_xor("checksum").alias("expected"))
+    is_known = F.col("record_no") <= F.col("known")
+    has_changed = F.isnull("part") & (F.col("checksum") != F.col("expected"))
+    refusal = F.format_string("records of %s have changed since they were restored; use a new root", "file_path")
+    return (
+        records.join(known, "file_path", "left")
+        .groupBy("file_path", "expected", F.when(is_known, None).otherwise(F.col("part")).alias("part"))
+        .agg(
+            F.min(F.struct("record_no", "file_date", "record_text")).alias("header"),
+            F.min("record_no").alias("first"),
+            F.max("record_no").alias("last"),
+            F.bit_xor(F.xxhash64("record_no", "record_text")).alias("checksum"),
+        )
+        .withColumn("header", F.min("header").over(Window.partitionBy("file_path")))
+        .where(F.when(has_changed, F.raise_error(refusal)).otherwise(F.isnotnull("part")))
+    )
+
+
+def _lines(records: DataFrame, parts: DataFrame) -> DataFrame:
     # '~' stands for '%', which folder names and URIs would each escape once more.
     safe_path = F.translate(F.replace(F.url_encode("file_path"), F.lit("*"), F.lit("%2A")), "%", "~")
     day = F.coalesce(F.col("header.file_date").cast("string"), F.lit(""))
-    parts = materialize(
-        records.groupBy("file_path", "part")
-        .agg(F.min(F.struct("record_no", "file_date", "record_text")).alias("header"))
-        .withColumn("header", F.min("header").over(Window.partitionBy("file_path")))
-        .withColumn("extract", F.concat_ws("_", day, "part", safe_path)),
-        "extract-parts",
-    )
-    line = ["extract", "record_no", "record_text"]
-    bodies = records.join(parts, ["file_path", "part"]).where(F.col("record_no") > F.col("header.record_no"))
-    lines = parts.select("extract", "header.*").select(line).unionByName(bodies.select(line))
-    files = _ExtractFiles(records.sparkSession, folder, partition_by=["extract"])
-    files.append(lines, label)
+    parts = parts.withColumn("extract", F.concat_ws("_", day, "part", safe_path))
+    line, number = ["extract", "record_no", "record_text"], F.col("record_no")
+    is_body = number.between(F.col("first"), F.col("last")) & (number > F.col("header.record_no"))
+    bodies = records.join(parts, ["file_path", "part"]).where(is_body)
+    return parts.select("extract", "header.*").select(line).unionByName(bodies.select(line))
+
+
+def restore_extracts(records: DataFrame, folder: str, records_per_part: int = 200_000) -> list[str]:
+    """Add the archived records that `folder` lacks to it as CSV files, and return all its subfolders with files.
+
+    Extracts may be new or have grown at the end; one whose earlier records have changed is refused. The parts are
+    recorded before they are written, so a restart writes the very same ones.
+    """
+    spark = records.sparkSession
+    records = records.withColumn("part", F.abs(F.expr(f"record_no DIV {records_per_part:d}")))
+    files, planned = _ExtractFiles(spark, folder, partition_by=["extract"]), Table(spark, f"{folder}_parts", _PARTS)
+    parts = _new_parts(records, planned.read())
+    if not planned.exists() or not (parts := materialize(parts, "extract-parts")).isEmpty():
+        planned.append(parts, f"delivery-{len(planned.labels())}")
+    for label in sorted(set(planned.labels()) - set(files.labels())):
+        files.append(_lines(records, planned.written_under(label)), label)
     return files.folders()
 
 

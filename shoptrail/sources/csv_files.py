@@ -1,23 +1,20 @@
 """CSV files whose headers differ from one to the next.
 
-Spark binds the columns of a CSV scan by position, which silently mixes up such files. So files are
-grouped by header, each group is one scan, and the scans are stacked by column name.
+Spark's own reader binds columns by position, which silently mixes up such files, and gives a file with line breaks
+in its fields to a single task. Here every record is matched with the header of its own file instead.
 """
 
-import csv
 import re
-from collections.abc import Sequence
-from functools import partial, reduce
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, Row, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.csv_text import field_count
-from shoptrail.schemas import TEXT, columns
-from shoptrail.sources.archive import archive_extracts, restore_extracts
-from shoptrail.sources.scratch import scratch_folder
+from shoptrail.functions.csv_text import field_count, split_fields
+from shoptrail.sources.csv_records import scan_records
+from shoptrail.sources.feeds import file_listing
 from shoptrail.sources.tables import Table
 
 # How extracts spell a missing value, besides leaving the field empty.
@@ -32,21 +29,16 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Spark gives a file with line breaks in its fields to a single task, so a larger one is first cut into parts.
-MAX_FILE_BYTES = 2 * 2**30
-
-# Columns that the jobs add beside those of the header.
-_RESERVED_NAMES = ("source_file", "extract_month", "commit")
-
 
 class CsvRecords(NamedTuple):
     """Records with one text column per header name, and apart, those with more fields than their header.
 
-    Both have the URI of their file as `source_file`.
+    Both have the URI of their file in the column `source`, which is `source_file` unless a header has that name.
     """
 
     accepted: DataFrame
     too_long: DataFrame
+    source: str
 
 
 class CsvTable(Table):
@@ -64,30 +56,48 @@ def header_column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def read_csv_files(
-    spark: SparkSession,
-    paths: Sequence[str],
-    null_tokens: Sequence[str] = NULL_TOKENS,
-    max_file_bytes: int = MAX_FILE_BYTES,
-) -> CsvRecords:
+def unused_name(name: str, taken: Collection[str]) -> str:
+    """A name for a column of our own beside those of a header."""
+    while name in taken:
+        name += "_"
+    return name
+
+
+def read_csv_files(spark: SparkSession, paths: Sequence[str], null_tokens: Sequence[str] = NULL_TOKENS) -> CsvRecords:
     """Read the given files and all files under the given folders, each by its own header.
 
     Empty records are skipped. Absent columns, missing trailing fields, empty fields and `null_tokens`
     are null. All other text is unchanged.
     """
-    headers = _files_by_header(spark, paths, max_file_bytes)
-    if not headers:
-        nothing = spark.range(0).select(F.lit("").alias("source_file"))
-        return CsvRecords(nothing, nothing.withColumn("record_text", F.lit("")))
-    groups = [_read_alike(spark, files, _column_names(header), null_tokens) for header, files in headers]
-    stack = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True))
-    return CsvRecords(*map(stack, zip(*groups)))
+    headers, records = scan_records(spark, paths)
+    header, text = F.col("header"), F.col("record_text")
+    distinct = sorted(headers.select(header).distinct().select(header, split_fields(header)).collect())
+    layouts = [_column_names(fields) for _, fields in distinct]
+    names = list(dict.fromkeys(name for layout in layouts for name in layout))
+    source = unused_name("source_file", names)
+
+    def by_layout(values: list[int]) -> Column:
+        return F.get(F.lit(values).cast("array<int>"), "layout")
+
+    def value(name: str) -> Column:
+        field = F.get("fields", by_layout([layout.index(name) if name in layout else -1 for layout in layouts]))
+        return F.when(~field.isin("", *null_tokens), field).alias(name)
+
+    number = F.array_position(F.lit([each.header for each in distinct]).cast("array<string>"), header) - 1
+    records = records.join(headers.select("file_path", number.cast("int").alias("layout")), "file_path")
+    width, file = by_layout(list(map(len, layouts))), F.col("file_path").alias(source)
+    # Behind a generator, a record is split once although a filter and every column refer to its fields.
+    split = records.withColumn("fields", F.explode(F.array(split_fields(text))))
+    return CsvRecords(
+        split.where(F.size("fields") <= width).select(file, *map(value, names)),
+        records.where(~F.col("fits") & (field_count(text) > width)).select(file, text),
+        source,
+    )
 
 
 def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The `uri` of the given files and of all files under the given folders. None of them is opened."""
-    files = spark.read.load(list(paths), format="binaryFile", recursiveFileLookup=True)
-    return files.select(F.col("_metadata.file_path").alias("uri"))
+    """The `uri` of the given files and of all files under the given folders."""
+    return file_listing(spark, paths).select("uri")
 
 
 def literal_path(uri: str) -> str:
@@ -95,67 +105,12 @@ def literal_path(uri: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
 
 
-def _group_by_first_line(spark: SparkSession, paths: Sequence[str], max_file_bytes: int) -> list[Row]:
-    """Each distinct first `line` with the `uris` of its files, `oversized` ones apart. The executors read them."""
-    oversized = (F.col("_metadata.file_size") > max_file_bytes).alias("oversized")
-    return (
-        spark.read.text(list(paths), recursiveFileLookup=True)
-        .where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
-        .select("_metadata.file_path", oversized, "value", F.monotonically_increasing_id().alias("position"))
-        .groupBy("file_path", "oversized")
-        .agg(F.min_by("value", "position").alias("line"))
-        .groupBy("line", "oversized")
-        .agg(F.collect_list("file_path").alias("uris"))
-        .collect()
-    )
-
-
-def _files_by_header(
-    spark: SparkSession, paths: Sequence[str], max_file_bytes: int
-) -> list[tuple[list[str], list[str]]]:
-    """Headers with the files that have them. An oversized file is replaced by parts in scratch space."""
-    groups = _group_by_first_line(spark, paths, max_file_bytes)
-    if oversized := [literal_path(uri) for group in groups if group.oversized for uri in group.uris]:
-        parts = restore_extracts(archive_extracts(spark, oversized), scratch_folder(spark, "csv-parts"))
-        groups = [group for group in groups if not group.oversized] + _group_by_first_line(spark, parts, max_file_bytes)
-    headers = []
-    for line, _, uris in sorted(groups):
-        files = sorted(map(literal_path, uris))
-        if line.count('"') % 2 == 0:
-            headers.append((next(csv.reader([line])), files))
-        else:
-            # A quoted name goes on in the next line, so the first line does not settle the header.
-            reader = spark.read.options(**DIALECT).option("header", False)
-            headers += [(list(reader.csv(file).first()), [file]) for file in files]
-    return headers
-
-
-def _column_names(header: Sequence[str | None]) -> list[str]:
-    """The header's names, with a suffix for those that are repeated or reserved, and a name for blanks."""
-    taken = list(_RESERVED_NAMES)
+def _column_names(header: Sequence[str]) -> list[str]:
+    """The header's names, with a suffix for those that are repeated, and a name for blanks."""
+    taken = []
     for position, name in enumerate(header, start=1):
         name = name or f"column_{position}"
         while name in taken:
             name = f"{name}_{position}"
         taken.append(name)
-    return taken[len(_RESERVED_NAMES) :]
-
-
-def _read_alike(spark: SparkSession, files: list[str], names: list[str], null_tokens: Sequence[str]) -> CsvRecords:
-    fields = [f"field_{position}" for position in range(len(names))]
-    records = (
-        spark.read.options(columnNameOfCorruptRecord="misfit", columnPruning=False, **DIALECT)
-        .csv(files, schema=columns(**dict.fromkeys([*fields, "misfit"], TEXT)))
-        .withColumn("source_file", F.col("_metadata.file_path"))
-    )
-    # Spark keeps the text of a record that is too short or too long, but does not say which it was. It also
-    # refuses to read that text alone, so for the other records the first field stands in as a width.
-    misfit = F.btrim("misfit", F.lit("\r\n"))
-    too_long = F.coalesce(field_count(misfit), F.isnotnull(fields[0]).cast("int")) > len(names)
-    values = (
-        F.when(~F.col(field).isin("", *null_tokens), F.col(field)).alias(name) for field, name in zip(fields, names)
-    )
-    return CsvRecords(
-        records.where(~too_long).select("source_file", *values),
-        records.where(too_long).select("source_file", misfit.alias("record_text")),
-    )
+    return taken

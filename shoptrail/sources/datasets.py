@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail import schemas
 from shoptrail.session import configure
+from shoptrail.sources.feeds import Feed
 
 DATASETS = {
     "raw_events": schemas.RECEIVED_EVENTS,
@@ -20,6 +21,11 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).read.schema(DATASETS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_feed(spark: SparkSession, data_dir: str, name: str) -> Feed:
+    """The same data set, for a job that must tell what it has loaded from what is new."""
+    return Feed.at(configure(spark), [f"{data_dir}/{name}.parquet"], DATASETS[name])
+
+
 def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events as they were received, before any key is enforced."""
     return read_dataset(spark, data_dir, "raw_events")

@@ -22,11 +22,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark)}/shoptrail-{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     """Write `rows` to scratch space and read them back.
 
     This cuts the lineage, lets several plans share the work, and tells the optimizer the true size.
     """
     path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -8,8 +8,14 @@ def _locate(spark: SparkSession, path: str) -> tuple:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and host, which means the same place from any session."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
-    """The path with the scheme and host that Spark would give it, so that other libraries find the same place."""
+    """The `qualified` path escaped as a URI, so that other libraries find the same place."""
     file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString()
 

@@ -6,7 +6,7 @@ and nothing is ever overwritten or removed. A table takes one writer at a time.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -14,10 +14,15 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoptrail.schemas import FLAG, TEXT, columns
+from shoptrail.schemas import COUNT, TEXT, columns
 from shoptrail.sources import storage
 
-_COMMIT_FOLDER = re.compile(r"commit=(\d+)-(replace|append)-([\w.-]*)", re.ASCII)
+_COMMIT_FOLDER = re.compile(r"commit=(\d+)-(replace|append|since\d+)-([\w.-]*)", re.ASCII)
+
+
+def step_of(label: str) -> str:
+    """Labels that differ only after a dot are parts or versions of one step."""
+    return label.partition(".")[0]
 
 
 class Commit(NamedTuple):
@@ -29,6 +34,11 @@ class Commit(NamedTuple):
     def name(self) -> str:
         return f"{self.number:09d}-{self.mode}-{self.label}"
 
+    @property
+    def since(self) -> int:
+        """The commit takes the place of all earlier ones from this number on."""
+        return int({"replace": 0, "append": self.number}.get(self.mode, self.mode.removeprefix("since")))
+
 
 @dataclass
 class Table:
@@ -45,11 +55,21 @@ class Table:
     schema: StructType | None = None
     partition_by: Sequence[str] = ()
     starts_from: DataFrame | None = None
+    max_commits: int = 20
     _finished: set[Commit] = field(default_factory=set, init=False, repr=False)
 
     def exists(self) -> bool:
         return self.starts_from is not None or bool(self._commits())
 
+    def create(self) -> None:
+        """Write the table if it is absent."""
+        if not self._commits():
+            self.replace(self._initial_rows())
+
+    def writes(self) -> list[Commit]:
+        """The committed writes, oldest first, without those that only merged others."""
+        return [commit for commit in self._commits() if commit.label or not commit.mode.startswith("since")]
+
     def labels(self) -> list[str]:
         """The labels of the committed writes, oldest first."""
         return [commit.label for commit in self._commits() if commit.label]
@@ -62,25 +82,47 @@ class Table:
         self._commit(rows, "replace", label)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
-        if self.starts_from is not None and not self._commits():
-            self.replace(self.starts_from)
+        if self.starts_from is not None:
+            self.create()
         self._commit(rows, "append", label)
 
+    def append_batch(self, rows: DataFrame, label: str = "") -> None:
+        """Append, after merging recent commits if the table would otherwise have more than `max_commits` folders.
+
+        A commit joins a merge only once as many writes have followed as it holds, so a row is rewritten a
+        logarithmic number of times. Do not use this on a folder that a stream reads.
+        """
+        live = self.live_commits()
+        if len(live) >= self.max_commits and not self.has(label):
+            spans = [commit.number - commit.since + 1 for commit in live]
+            start = next((at for at, span in enumerate(spans) if span <= sum(spans[at + 1 :])), 0)
+            self._commit(self._condensed(self._scan(live[start:])), f"since{live[start].since}", "")
+        self.append(rows, label)
+
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows."""
-        return self._scan(self._live_commits()).drop("commit")
+        return self._rows(self.live_commits())
 
-    def read_without(self, label: str) -> DataFrame:
-        """The table minus the rows that were appended under this label, if any."""
-        return self._scan([commit for commit in self._live_commits() if commit.label != label]).drop("commit")
+    def read_without(self, step: str) -> DataFrame:
+        """The table minus the rows that its latest step has appended, if any."""
+        return self._rows([commit for commit in self.live_commits() if step_of(commit.label) != step])
 
     def written_under(self, label: str) -> DataFrame:
         """The rows of the write with this label."""
-        return self._scan([commit for commit in self._commits() if commit.label == label]).drop("commit")
+        return self._rows([commit for commit in self._commits() if commit.label == label])
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows. Of all others, only the `_SUCCESS` marker is still needed."""
-        return [self._folder(commit) for commit in self._live_commits()]
+        return [self._folder(commit) for commit in self.live_commits()]
+
+    def live_commits(self) -> list[Commit]:
+        """The commits that hold the current rows."""
+        live = []
+        for commit in self._commits():
+            while live and live[-1].number >= commit.since:
+                live.pop()
+            live.append(commit)
+        return live
 
     def _folder(self, commit: Commit) -> str:
         return f"{self.path}/commit={commit.name}"
@@ -99,11 +141,6 @@ class Table:
         matches = filter(None, map(_COMMIT_FOLDER.fullmatch, storage.list_names(self.spark, self.path)))
         return sorted(Commit(int(match[1]), match[2], match[3]) for match in matches)
 
-    def _live_commits(self) -> list[Commit]:
-        commits = self._commits()
-        start = max((commit.number for commit in commits if commit.mode == "replace"), default=0)
-        return [commit for commit in commits if commit.number >= start]
-
     def _commit(self, rows: DataFrame, mode: str, label: str) -> None:
         if not re.fullmatch(r"[\w.-]*", label, re.ASCII):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
@@ -120,12 +157,23 @@ class Table:
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("parquet")
 
+    def _condensed(self, rows: DataFrame) -> DataFrame:
+        """What a merge writes for the rows of its commits."""
+        return rows.hint("rebalance", *self.partition_by)
+
+    def _rows(self, commits: Sequence[Commit]) -> DataFrame:
+        rows = self._scan(commits)
+        return rows if self.schema is None else rows.to(self.schema)
+
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
+        """The stored rows, each with the name of its `commit` if the schema leaves that column free."""
         if not commits:
             return self._initial_rows().withColumn("commit", F.lit(""))
         folders = [self._folder(commit) for commit in commits]
         if self.schema is None:
-            return self._reader().load(folders, basePath=self.path)
+            return self._reader().load(folders, mergeSchema=True, recursiveFileLookup=True)
+        if "commit" in self.schema.names:
+            return self._reader().load(folders, schema=self.schema)
         # Spark moves partition columns to the end.
         schema = columns(*self.schema, commit=TEXT)
         return self._reader().load(folders, schema=schema, basePath=self.path).to(schema)
@@ -141,46 +189,80 @@ class Table:
 
 @dataclass
 class KeyedTable(Table):
-    """A table with one row per `key` that takes frequent small upserts.
-
-    An upsert only appends its rows, and readers take the newest per key. After `max_commits` of them the
-    next upsert writes the merged table instead, which bounds the cost of reading.
-    """
+    """A table with one row per `key`. An upsert only appends its rows, and readers take the newest per key."""
 
     key: Sequence[str] = ()
-    max_commits: int = 20
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
-        if len(self._live_commits()) < self.max_commits:
-            self.append(rows, label)
-        else:
-            # '~' sorts after the name of every commit.
-            newest = rows.select(*self.schema.names, F.lit("~").alias("commit"))
-            self.replace(self._newest(self._scan(self._live_commits()).unionByName(newest)), label)
+        self.append_batch(rows, label)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose key is among `keys`."""
-        versions = self._scan(self._live_commits())
-        return self._newest(versions if keys is None else versions.join(keys, list(self.key), "left_semi"))
+        versions = self._scan(self.live_commits())
+        return self._condensed(versions if keys is None else versions.join(keys, list(self.key), "left_semi"))
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
+    def _condensed(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in self.schema.names if name not in self.key))
-        newest = versions.groupBy(*self.key).agg(F.max_by(values, "commit").alias("values"))
+        newest = rows.groupBy(*self.key).agg(F.max_by(values, "commit").alias("values"))
         return newest.select(*self.key, "values.*").select(*self.schema.names)
 
 
-class SettlingTable(Table):
-    """A table of rows that stay open to change for a while and then settle for good.
+class Revision(NamedTuple):
+    """What a job makes of a table: each stored row is `kept` or `removed`, and further ones are `added`."""
+
+    kept: DataFrame
+    removed: DataFrame
+    added: DataFrame
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.kept.unionByName(self.added)
+
 
-    Each append holds the rows that have just settled and all that are still open, told apart by
-    `is_open`. So settled rows are written once, and only the last append's open rows count.
+class RevisedTable(Table):
+    """A table whose writes hold only what changes: added rows count 1 in `copies`, and removed ones -1.
+
+    Readers add these up. A filter on any column still reaches the files, so a day is read alone.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        super().__init__(spark, path, columns(*schema, is_open=FLAG), ["is_open"])
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()):
+        super().__init__(spark, path, columns(*schema, copies=COUNT), partition_by)
+        self.names = schema.names
 
-    def open_rows(self) -> DataFrame:
-        return self._scan(self._live_commits()[-1:]).where("is_open").drop("commit", "is_open")
+    def change(self, removed: DataFrame, added: DataFrame, label: str = "") -> None:
+        """Take out rows that the table holds and add others, both or neither."""
+        self.append_batch(self._signed(removed, added), label)
 
-    def read(self) -> DataFrame:
-        return super().read().where("NOT is_open").drop("is_open").unionByName(self.open_rows())
+    def revise(self, revision_of: Callable[[DataFrame], Revision], label: str = "") -> None:
+        """Apply the revision of the current rows. A new version of the last step is applied in place of the old."""
+        if self.has(label):
+            return
+        live = self.live_commits()
+        redone = live.pop() if live and label and step_of(live[-1].label) == step_of(label) else None
+        revision = revision_of(self._rows(live))
+        if not live:
+            self.replace(revision.rows, label)
+        elif redone:
+            self._commit(self._signed(revision.removed, revision.added), f"since{redone.since}", label)
+        else:
+            self.change(revision.removed, revision.added, label)
+
+    def _signed(self, removed: DataFrame, added: DataFrame) -> DataFrame:
+        return self._counted(removed, -1).unionByName(self._counted(added))
+
+    def _counted(self, rows: DataFrame, copies: int = 1) -> DataFrame:
+        return rows.select(*self.names, F.lit(copies).cast(COUNT).alias("copies"))
+
+    def _commit(self, rows: DataFrame, mode: str, label: str) -> None:
+        counted = rows if "copies" in rows.columns else self._counted(rows)
+        super()._commit(counted.hint("rebalance", *self.partition_by), mode, label)
+
+    def _condensed(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.names).agg(F.sum("copies").alias("copies")).where(F.col("copies") != 0)
+
+    def _rows(self, commits: Sequence[Commit]) -> DataFrame:
+        rows = self._scan(commits)
+        if any(commit.mode != "replace" for commit in commits):
+            copies = F.array_repeat(F.lit(0), F.col("copies").cast("int"))
+            rows = self._condensed(rows).withColumn("copies", F.explode(copies))
+        return rows.select(*self.names)

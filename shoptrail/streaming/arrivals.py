@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.functions.events import CLIENT
-from shoptrail.functions.times import DAY, micros
+from shoptrail.functions.times import DAY
 from shoptrail.schemas import RECEIVED_EVENTS
 from shoptrail.session import overriding
 
@@ -53,6 +53,7 @@ class LiveTable(Protocol):
     """A table under `path` that a streaming job keeps current from the `INPUT` columns of raw events."""
 
     INPUT: tuple[str, ...]
+    HAS_WATERMARK: bool
 
     def __init__(self, spark: SparkSession, path: str): ...
 
@@ -86,9 +87,3 @@ def is_timely(max_skew: timedelta = MAX_CLOCK_SKEW) -> Column:
     """Whether a labelled event has a client and a time within `max_skew` of its arrival; never null."""
     near_arrival = F.col("ts").between(F.col("loaded_at") - max_skew, F.col("loaded_at") + max_skew)
     return F.isnotnull(CLIENT) & F.isnotnull("ts") & near_arrival
-
-
-def horizon(batch: DataFrame, max_skew: timedelta = MAX_CLOCK_SKEW) -> Column | None:
-    """The earliest time that a timely event of a later batch can have; None for an empty batch."""
-    latest_arrival = batch.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
-    return None if latest_arrival is None else F.timestamp_micros(F.lit(latest_arrival - micros(max_skew)))

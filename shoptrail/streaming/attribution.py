@@ -24,6 +24,13 @@ from shoptrail.sources.tables import KeyedTable, Table
 from shoptrail.streaming.arrivals import StreamingJob
 
 
+class _Runs(Table):
+    """A merge leaves one run for each client, channel and period, however many batches have touched it."""
+
+    def _condensed(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(CLIENT, "channel", "period").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+
+
 class LiveAttribution:
     """One row per transaction id, revised whenever a late touch or a resent purchase concerns it.
 
@@ -33,13 +40,14 @@ class LiveAttribution:
     """
 
     INPUT = ("client_id", "clientid", "ts", "event_name", "event_data", "page_url", "referrer", "loaded_at")
+    HAS_WATERMARK = False
 
     _RUNS = columns(unified_client=TEXT, channel=TEXT, first=TIME, last=TIME, period=COUNT)
     _PURCHASES = columns(unified_client=TEXT, ts=TIME, transaction_id=TEXT, revenue=MONEY, period=COUNT)
     _TRANSACTIONS = columns(*ATTRIBUTION, latest_date=DATE)
 
     def __init__(self, spark: SparkSession, path: str, lookback: timedelta = LOOKBACK):
-        self._runs = Table(spark, f"{path}/runs", self._RUNS, ["period"])
+        self._runs = _Runs(spark, f"{path}/runs", self._RUNS, ["period"])
         self._purchases = Table(spark, f"{path}/purchases", self._PURCHASES, ["period"])
         self._transactions = KeyedTable(spark, f"{path}/transactions", self._TRANSACTIONS, key=["transaction_id"])
         self._lookback = lookback
@@ -55,8 +63,8 @@ class LiveAttribution:
         purchases = distinct_purchases(events).withColumn("period", time_slice("ts", self._lookback))
         run_together(
             batch.sparkSession,
-            lambda: self._runs.append(channel_runs(events, self._lookback), label),
-            lambda: self._purchases.append(purchases, label),
+            lambda: self._runs.append_batch(channel_runs(events, self._lookback), label),
+            lambda: self._purchases.append_batch(purchases, label),
         )
         if not self._transactions.has(label):
             self._transactions.upsert(self._revised_by(self._runs.written_under(label)), label)

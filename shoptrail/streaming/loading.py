@@ -1,16 +1,46 @@
 """Streaming loads: CSV extracts, the primary key and staging. None of them drops a row for being late."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from shoptrail.operators.ingest import ARRIVAL_ORDER
 from shoptrail.operators.staging import label_events
 from shoptrail.plans.loading import admit_events, extract_events, long_records
+from shoptrail.schemas import COUNT, TEXT, columns
 from shoptrail.session import run_together
 from shoptrail.sources.csv_files import literal_path, read_csv_files
 from shoptrail.sources.tables import Table
 from shoptrail.streaming.arrivals import StreamingJob
 
 
+class KeyRegister(Table):
+    """The keys of an event table, in small row groups sorted by a `slot`, so that a lookup skips the other slots."""
+
+    SLOTS = 2**16
+
+    def __init__(self, events: Table):
+        schema = columns(slot=COUNT, pkey=TEXT)
+        super().__init__(events.spark, f"{events.path}_keys", schema, max_commits=events.max_commits)
+        self._events = events
+
+    def among(self, batch: DataFrame, label: str) -> DataFrame:
+        """The keys from writes other than `label` that share a slot with the batch. The register first catches up."""
+        registered = {label, *self.labels()}
+        for missed in (each for each in self._events.labels() if each not in registered):
+            self.append_batch(self._slotted(self._events.written_under(missed)), missed)
+        slots = [str(slot) for (slot,) in self._slotted(batch).select("slot").distinct().collect()]
+        return self.read().where(f"slot IN ({', '.join(slots) or 'NULL'})")
+
+    def _slotted(self, rows: DataFrame) -> DataFrame:
+        return rows.select(F.pmod(F.xxhash64("pkey"), F.lit(self.SLOTS)).alias("slot"), "pkey")
+
+    def _condensed(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange("slot")
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return super()._writer(rows.sortWithinPartitions("slot")).option("parquet.block.size", 4 * 2**20)
+
+
 def ingest_extracts(files: DataFrame, events: Table, quarantine: Table) -> StreamingJob:
     """Load each of `arriving_files` exactly once, by its own header, into the typed event table."""
 
@@ -19,18 +49,23 @@ def ingest_extracts(files: DataFrame, events: Table, quarantine: Table) -> Strea
         extracts = read_csv_files(events.spark, [literal_path(uri) for (uri,) in batch.collect()])
         run_together(
             events.spark,
-            lambda: events.append(extract_events(extracts), label),
-            lambda: quarantine.append(long_records(extracts), label),
+            lambda: events.append_batch(extract_events(extracts), label),
+            lambda: quarantine.append_batch(long_records(extracts), label),
         )
 
     return StreamingJob(files, load)
 
 
 def enforce_key(arrivals: DataFrame, events: Table, quarantine: Table) -> StreamingJob:
-    """Admit the first arrival of each key. The event table itself remembers keys, so none ever expires."""
-    return StreamingJob(arrivals, lambda batch, label: admit_events(batch, events, quarantine, ARRIVAL_ORDER, label))
+    """Admit the first arrival of each key. Keys are remembered in a table, so none ever expires."""
+    register = KeyRegister(events)
+
+    def admit(batch: DataFrame, label: str) -> None:
+        admit_events(batch, events, quarantine, ARRIVAL_ORDER, label, register.among(batch, label))
+
+    return StreamingJob(arrivals, admit)
 
 
 def stage(arrivals: DataFrame, staging: Table) -> StreamingJob:
     """Label each arriving event once and append it to the staging table."""
-    return StreamingJob(label_events(arrivals), staging.append)
+    return StreamingJob(label_events(arrivals), staging.append_batch)

@@ -45,6 +45,7 @@ class DailyHealth:
     """Volume, latest time, raw revenue and bot share per day. No event is too late to update its day."""
 
     INPUT = ("ts", "event_name", "event_data", "user_agent", "loaded_at")
+    HAS_WATERMARK = False
     SCHEMA = without(HEALTH_LOG, "daily_revenue", "purchase_count", "data_age_hours", "reconciliation_diff")
 
     def __init__(self, spark: SparkSession, path: str):
@@ -64,6 +65,7 @@ class QualityAlerts:
     """
 
     INPUT = ("client_id", "clientid", "ts", "event_name", "referrer", "user_agent", "loaded_at")
+    HAS_WATERMARK = True
     SCHEMA = columns(hour_start=TIME, check_name=TEXT, events=COUNT, offending=COUNT, share=REAL, firing=FLAG)
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = Rules(), max_delay: timedelta = 6 * HOUR):
@@ -103,6 +105,7 @@ class ClientBursts:
     """The half-overlapping windows of event time in which a client sent more than `max_events` events."""
 
     INPUT = ("client_id", "clientid", "ts", "user_agent", "loaded_at")
+    HAS_WATERMARK = True
     SCHEMA = columns(unified_client=TEXT, window_start=TIME, events=COUNT, declared_bot=FLAG)
 
     def __init__(self, spark: SparkSession, path: str, max_events: int = 10, window: timedelta = 10 * MINUTE):

@@ -1,15 +1,18 @@
 """Backfilling a streaming job from stored data, in a few deliveries with a restart of the job for each.
 
-Deliveries are committed under their number, so a replay that was stopped can simply be run again.
+Only what the job's inbox lacks is delivered. So a replay can be run again after a stop, or when the data has grown.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from shoptrail.plans.intake import load_new_rows
+from shoptrail.schemas import RECEIVED_EVENTS
 from shoptrail.sources.archive import restore_extracts
+from shoptrail.sources.feeds import Feed
 from shoptrail.sources.tables import Table
 from shoptrail.streaming.arrivals import StreamingJob, arriving_events, arriving_files
 
@@ -23,26 +26,41 @@ class _Inbox(Table):
         return super()._writer(rows).option("parquet.block.size", 8 * 2**20)
 
 
-def _equal_ranges(rows: DataFrame, position: Column, count: int) -> list[tuple[int, int]]:
-    """Half-open ranges of equal length that together cover an integer column."""
-    low, high = rows.agg(F.min(position), F.max(position)).first()
-    if low is None:
-        return []
-    return list(pairwise(sorted({low + (high + 1 - low) * step // count for step in range(count + 1)})))
+def _equal_ranges(low: int, high: int, count: int) -> list[tuple[int, int]]:
+    """Ranges of equal length, both ends included, that together cover the integers from `low` to `high`."""
+    edges = sorted({low + (high + 1 - low) * step // count for step in range(count + 1)})
+    return [(start, end - 1) for start, end in pairwise(edges)]
 
 
-def replay_events(events: DataFrame, job: JobBuilder, folder: str, deliveries: int = 3) -> None:
-    """Deliver stored events to a job in their order of arrival. `folder` holds its inbox and checkpoint."""
-    inbox = _Inbox(events.sparkSession, f"{folder}/inbox")
-    for number, (low, high) in enumerate(_equal_ranges(events, F.unix_micros("loaded_at"), deliveries)):
-        arrived = F.col("loaded_at").between(F.timestamp_micros(F.lit(low)), F.timestamp_micros(F.lit(high - 1)))
-        inbox.append(events.where(arrived), f"delivery-{number}")
-        job(arriving_events(inbox.spark, inbox.path)).drain(f"{folder}/checkpoint")
+def replay_events(
+    events: Feed,
+    job: JobBuilder,
+    folder: str,
+    columns: Sequence[str] = tuple(RECEIVED_EVENTS.names),
+    has_watermark: bool = False,
+    deliveries: int = 3,
+) -> None:
+    """Deliver `columns` of stored events to a job in their order of arrival. `folder` holds inbox and checkpoint.
+
+    A job that `has_watermark` would drop new events that arrived before those it has had, so they are refused.
+    """
+    inbox = _Inbox(events.rows.sparkSession, f"{folder}/inbox", events.rows.select(*columns).schema)
+    arrival = F.unix_micros("loaded_at")
+
+    def deliver(rows: DataFrame, label: str) -> None:
+        first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
+        if has_watermark and not inbox.read_without(label).where(arrival > first).isEmpty():
+            raise ValueError(f"new events arrived before some that {folder} has had; replay into a new folder")
+        for number, edges in enumerate(_equal_ranges(first or 0, last or 0, deliveries)):
+            arrived = F.col("loaded_at").between(*(F.timestamp_micros(F.lit(edge)) for edge in edges))
+            inbox.append(rows.where(arrived), f"{label}.{number}")
+            job(arriving_events(inbox.spark, inbox.path)).drain(f"{folder}/checkpoint")
+
+    load_new_rows(events, [inbox], deliver, lambda rows: rows.select(*columns))
 
 
 def replay_extracts(records: DataFrame, job: JobBuilder, folder: str, deliveries: int = 2) -> None:
-    """Deliver archived extracts to a job as whole CSV files, in no particular order."""
-    position = F.hash("file_path").cast("bigint")
-    for number, (low, high) in enumerate(_equal_ranges(records, position, deliveries)):
-        restore_extracts(records.where(position.between(low, high - 1)), f"{folder}/inbox", f"delivery-{number}")
+    """Deliver archived extracts to a job as CSV files, in no particular order."""
+    for edges in _equal_ranges(-(2**31), 2**31 - 1, deliveries):
+        restore_extracts(records.where(F.hash("file_path").between(*edges)), f"{folder}/inbox")
         job(arriving_files(records.sparkSession, f"{folder}/inbox")).drain(f"{folder}/checkpoint")

@@ -1,9 +1,9 @@
 """Sessions and abandoned checkouts from events that arrive out of order.
 
 Spark's session windows and stream joins publish a row only when the watermark has passed it, here two
-days later, and keep all of a client's state in one task. These jobs merge each batch into the rows that
-are still open instead, with the batch operators, so results are current and a hot client is split.
-Batches must come in the order of `loaded_at`.
+days later, and keep all of a client's state in one task. These jobs merge each batch into the stored rows
+that it can affect instead, with the batch operators, and write only what changes. So results are current,
+a hot client is split, and batches may come in any order.
 """
 
 from datetime import timedelta
@@ -13,12 +13,25 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.events import CHECKOUT_START, CLIENT, PURCHASE, is_event
 from shoptrail.functions.times import MINUTE, micros, time_slice
+from shoptrail.operators.keys import join_lookup
 from shoptrail.operators.sessions import SESSION_GAP, merge_pieces, session_pieces, table_measures
 from shoptrail.operators.staging import label_events
-from shoptrail.schemas import RECEIVED_EVENTS, SESSIONS, TEXT, TIME, columns, without
+from shoptrail.schemas import DATE, RECEIVED_EVENTS, SESSIONS, TEXT, TIME, columns, without
 from shoptrail.session import run_together
-from shoptrail.sources.tables import SettlingTable, Table
-from shoptrail.streaming.arrivals import StreamingJob, horizon, is_timely
+from shoptrail.sources.scratch import materialize
+from shoptrail.sources.tables import RevisedTable, Table
+from shoptrail.streaming.arrivals import StreamingJob, is_timely
+
+
+def _within_reach(table: Table, arrived: DataFrame, start: str, end: str, reach: timedelta) -> DataFrame:
+    """The stored rows that come within `reach` of the time that their client's arrived rows span.
+
+    The table is partitioned by the `day` on which its rows end, so days before the batch are not read.
+    """
+    spans = arrived.groupBy(CLIENT).agg((F.min(start) - reach).alias("since"), (F.max(end) + reach).alias("until"))
+    first_day = arrived.agg(F.to_date(F.min(start) - reach)).first()[0]
+    recent = join_lookup(table.read().where(F.col("day") >= first_day), spans, [CLIENT])
+    return recent.where((F.col(end) >= F.col("since")) & (F.col(start) <= F.col("until"))).drop("since", "until")
 
 
 class LiveSessions:
@@ -28,9 +41,12 @@ class LiveSessions:
     """
 
     INPUT = tuple(RECEIVED_EVENTS.names)
+    HAS_WATERMARK = False
+
+    _SESSIONS = columns(*without(SESSIONS, "session_id"), day=DATE)
 
     def __init__(self, spark: SparkSession, path: str, gap: timedelta = SESSION_GAP):
-        self._sessions = SettlingTable(spark, f"{path}/sessions", without(SESSIONS, "session_id"))
+        self._sessions = RevisedTable(spark, f"{path}/sessions", self._SESSIONS, ["day"])
         self.set_aside = Table(spark, f"{path}/set_aside", RECEIVED_EVENTS)
         self._gap = gap
 
@@ -38,25 +54,24 @@ class LiveSessions:
         return StreamingJob(arrivals, self._absorb)
 
     def read(self) -> DataFrame:
-        return self._sessions.read()
+        return self._sessions.read().drop("day")
 
     def _absorb(self, batch: DataFrame, label: str) -> None:
         events = label_events(batch)
         run_together(
             batch.sparkSession,
-            lambda: self.set_aside.append(events.where(~is_timely()), label),
+            lambda: self.set_aside.append_batch(events.where(~is_timely()), label),
             lambda: self._extend_sessions(events, label),
         )
 
     def _extend_sessions(self, events: DataFrame, label: str) -> None:
-        earliest_to_come = horizon(events)
-        if earliest_to_come is None:
+        if self._sessions.has(label):
             return
         measures = table_measures()
-        pieces = session_pieces(events.where(is_timely()), measures, self._gap).drop("slice")
-        sessions = merge_pieces(pieces.unionByName(self._sessions.open_rows()), measures, self._gap)
-        is_open = F.col("session_end") + self._gap >= earliest_to_come
-        self._sessions.append(sessions.withColumn("is_open", is_open), label)
+        pieces = materialize(session_pieces(events.where(is_timely()), measures, self._gap).drop("slice"), "pieces")
+        touched = _within_reach(self._sessions, pieces, "session_start", "session_end", self._gap)
+        merged = merge_pieces(pieces.unionByName(touched.drop("day")), measures, self._gap)
+        self._sessions.change(touched, merged.withColumn("day", F.to_date("session_end")), label)
 
 
 class AbandonedCheckouts:
@@ -66,12 +81,13 @@ class AbandonedCheckouts:
     """
 
     INPUT = ("client_id", "clientid", "ts", "event_name", "loaded_at")
+    HAS_WATERMARK = False
 
     _SIGNALS = columns(unified_client=TEXT, ts=TIME, event_name=TEXT, loaded_at=TIME)
 
     def __init__(self, spark: SparkSession, path: str, patience: timedelta = 30 * MINUTE):
-        # Holds the unpaid checkouts, and the purchases for as long as a checkout of theirs may still arrive.
-        self._signals = SettlingTable(spark, path, self._SIGNALS)
+        # Holds the unpaid checkouts, and the purchases, since a checkout of theirs may still arrive.
+        self._signals = RevisedTable(spark, path, columns(*self._SIGNALS, day=DATE), ["day"])
         self._patience = patience
 
     def follow(self, arrivals: DataFrame) -> StreamingJob:
@@ -83,19 +99,17 @@ class AbandonedCheckouts:
         return checkouts.select(CLIENT, F.col("ts").alias("started_at"), F.col("loaded_at").alias("first_loaded"))
 
     def _absorb(self, batch: DataFrame, label: str) -> None:
-        earliest_to_come = horizon(batch)
-        if earliest_to_come is None:
+        if self._signals.has(label):
             return
+        touched = _within_reach(self._signals, batch, "ts", "ts", self._patience)
         signals = (
-            batch.unionByName(self._signals.open_rows())
+            batch.unionByName(touched.drop("day"))
             .groupBy(CLIENT, "ts", "event_name")
             .agg(F.min("loaded_at").alias("loaded_at"))
         )
         checkouts, purchases = signals.where(is_event(CHECKOUT_START)), signals.where(is_event(PURCHASE))
-        ts, deadline = F.col("ts"), F.col("ts") + self._patience
-        unpaid = self._unpaid(checkouts, purchases).withColumn("is_open", deadline >= earliest_to_come)
-        remembered = purchases.where(ts >= earliest_to_come).withColumn("is_open", F.lit(True))
-        self._signals.append(unpaid.unionByName(remembered), label)
+        remaining = self._unpaid(checkouts, purchases).unionByName(purchases)
+        self._signals.change(touched, remaining.withColumn("day", F.to_date("ts")), label)
 
     def _unpaid(self, checkouts: DataFrame, purchases: DataFrame) -> DataFrame:
         """With slices as long as the patience, only two purchases can decide whether a checkout is paid.

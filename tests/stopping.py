@@ -27,7 +27,7 @@ def run_with_stops(job):
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Table, "_commit", commit_and_stop)
-        for stops in range(20):
+        for stops in range(40):
             stopped.clear()
             try:
                 job()

@@ -79,4 +79,6 @@ def test_an_upsert_keeps_the_first_date_and_can_be_repeated(spark):
     ]
     attributed = frame(spark, [row(*values, MARCH_2) for values in batch], ATTRIBUTION)
     for before in (stored, expected):
-        assert_same_rows(upsert_attribution(frame(spark, before, STORED_ATTRIBUTION), attributed, [MARCH_2]), expected)
+        revision = upsert_attribution(frame(spark, before, STORED_ATTRIBUTION), attributed, [MARCH_2])
+        assert_same_rows(revision.rows, expected)
+        assert_same_rows(revision.kept.union(revision.removed), before)

@@ -1,12 +1,13 @@
 """No task receives a hot key whole, as measured from Spark's event log.
 
 A third of the events are copies of one purchase, and another third belong to one client. Broadcasts are off
-and size limits are scaled down, so that Spark plans the small input as it would a huge one.
+and size limits are scaled down, so that Spark plans the small input as it would a huge one. For the reports
+that pair orders with channels, one client has all orders and thousands of channels.
 """
 
 import json
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from concurrent.futures import ProcessPoolExecutor
 from datetime import timedelta
 from multiprocessing import get_context
@@ -14,6 +15,8 @@ from multiprocessing import get_context
 import pyarrow.parquet as pq
 import pytest
 
+from shoptrail.plans.loading import land_text
+from shoptrail.plans.warehouse import Warehouse
 from shoptrail.queries.catalog import QUERIES
 from shoptrail.schemas import RECEIVED_EVENTS
 from shoptrail.session import start_session
@@ -33,6 +36,15 @@ NAMES = (
     "page_transitions",
 )
 
+CHANNELS, DAYS, ORDERS_A_DAY = 2000, 56, 8
+JOURNEY_NAMES = (
+    "order_touchpoints",
+    "conversion_paths",
+    "learned_attribution",
+    "channel_first_vs_last",
+    "attribution_multi_touch",
+)
+
 SETTINGS = {
     "spark.master": "local[*]",
     "spark.eventLog.enabled": "true",
@@ -59,35 +71,66 @@ def skewed_events():
     return draw.sample(events, len(events))
 
 
+def many_channels():
+    touches = [event("busy", at("01-01") + timedelta(DAYS * n / CHANNELS), channel=f"c{n}") for n in range(CHANNELS)]
+    times = (at("01-01") + timedelta(n / ORDERS_A_DAY) for n in range(DAYS * ORDERS_A_DAY))
+    return touches + [purchase("busy", ts, f"t{ts}", 1) for ts in times]
+
+
 def run_queries(folder):
     folders = {"spark.eventLog.dir": f"{folder}/log", "spark.checkpoint.dir": f"{folder}/shared"}
     spark = start_session(SETTINGS | folders)
-    for name in NAMES:
+    for name in NAMES + JOURNEY_NAMES:
         spark.sparkContext.setLocalProperty("query", name)
-        QUERIES[name](spark, folder).write.format("noop").mode("append").save()
+        result = QUERIES[name](spark, folder if name in NAMES else f"{folder}/journeys")
+        result.write.format("noop").mode("append").save()
+    spark.sparkContext.setLocalProperty("query", "landing")
+    tables = Warehouse(spark)
+    land_text([f"{folder}/events.csv"], tables.landing, tables.long_records)
     spark.stop()
 
 
 @pytest.fixture(scope="module")
-def shuffle_reads(tmp_path_factory):
-    """Per query, the number of shuffled records that each of its tasks read."""
+def tasks(tmp_path_factory):
+    """Per query, the records that each of its tasks read from shuffles and files, and the most rows of any step."""
     folder = tmp_path_factory.mktemp("skewed")
     (folder / "log").mkdir()
+    (folder / "journeys").mkdir()
     pq.write_table(arrow(skewed_events(), RECEIVED_EVENTS), folder / "raw_events.parquet", row_group_size=2000)
+    pq.write_table(arrow(many_channels(), RECEIVED_EVENTS), folder / "journeys" / "raw_events.parquet")
+    (folder / "events.csv").write_text("client_id,event_data\n" + 'a,"{""k"": 1}"\n' * HOT_ROWS * 2)
     # The event log needs a Spark context of its own, and so a process of its own.
     with ProcessPoolExecutor(1, get_context("spawn")) as process:
         process.submit(run_queries, str(folder)).result()
 
-    query_of_stage, reads = {}, defaultdict(list)
+    query_of_stage, found = {}, defaultdict(list)
     for entry in map(json.loads, next(folder.glob("log/local-*")).read_text().splitlines()):
         if entry["Event"] == "SparkListenerStageSubmitted":
             query_of_stage[entry["Stage Info"]["Stage ID"]] = entry["Properties"]["query"]
         elif entry["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in entry:
-            records = entry["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
-            reads[query_of_stage[entry["Stage ID"]]].append(records)
-    return reads
+            metrics, counters = entry["Task Metrics"], entry["Task Info"]["Accumulables"]
+            produced = (int(each["Update"]) for each in counters if each["Name"] == "number of output rows")
+            task = Counter(
+                shuffled=metrics["Shuffle Read Metrics"]["Total Records Read"],
+                scanned=metrics["Input Metrics"]["Records Read"],
+                produced=max(produced, default=0),
+            )
+            found[query_of_stage[entry["Stage ID"]]].append(task)
+    return found
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_no_task_reads_even_half_of_a_hot_key(shuffle_reads, name):
-    assert 0 < max(shuffle_reads[name]) < HOT_ROWS / 2
+def test_no_task_reads_even_half_of_a_hot_key(tasks, name):
+    assert 0 < max(task["shuffled"] for task in tasks[name]) < HOT_ROWS / 2
+
+
+@pytest.mark.parametrize("name", JOURNEY_NAMES)
+def test_no_task_forms_even_half_of_a_hot_clients_pairs_of_order_and_channel(tasks, name):
+    pairs = ORDERS_A_DAY * 7 * CHANNELS
+    assert 0 < max(task["produced"] for task in tasks[name]) < pairs / 2
+
+
+def test_one_csv_file_is_shared_by_tasks_and_scanned_once(tasks):
+    scanned = [task["scanned"] for task in tasks["landing"]]
+    # The text is read once. Of the stored records, each is read for the table and at most once for the quarantine.
+    assert max(scanned) < HOT_ROWS * 2 and sum(scanned) < 3 * HOT_ROWS * 2

@@ -7,10 +7,11 @@ import pytest
 
 from shoptrail.cli import main
 from shoptrail.functions.times import RUN_DELAY, day_range, midnight
-from shoptrail.plans.daily import run_daily, run_first_load
+from shoptrail.plans.daily import events_of, run_daily, run_first_load
 from shoptrail.plans.warehouse import Warehouse
 from shoptrail.queries.catalog import QUERIES
 from shoptrail.queries.monitoring import daily_run
+from shoptrail.queries.validation import STRICT_RULES
 from tests.builders import awkward_events
 from tests.comparing import assert_same_rows, defined
 from tests.stopping import run_with_stops
@@ -32,7 +33,7 @@ def write_extracts(folder, day_of):
 
 
 def test_a_daily_run_stopped_after_every_commit_ends_with_the_right_tables(spark, small_data, tmp_path):
-    assert run_with_stops(lambda: daily_run(spark, small_data, root=str(tmp_path))) == 6
+    assert run_with_stops(lambda: daily_run(spark, small_data, root=str(tmp_path))) == 7
     tables = Warehouse(spark, str(tmp_path))
     definitions = {
         "validate_event_data": tables.findings,
@@ -51,7 +52,7 @@ def test_a_first_load_with_stops_equals_a_daily_run_for_each_day(spark, tmp_path
     at_once, by_day = Warehouse(spark, f"{tmp_path}/at-once"), Warehouse(spark, f"{tmp_path}/by-day")
     assert run_with_stops(lambda: run_first_load(extracts, at_once)) == 8
     for day in DAYS:
-        run_daily(at_once.events.read(), by_day, midnight(day) + RUN_DELAY)
+        run_daily(events_of(at_once.events), by_day, midnight(day) + RUN_DELAY)
     for name in ("findings", "sessions", "attribution", "health", "dashboard"):
         assert_same_rows(getattr(at_once, name).read(), getattr(by_day, name).read())
 
@@ -78,3 +79,26 @@ def test_the_command_line_lists_and_runs_queries(spark, small_data, tmp_path, ca
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
     main(["query", "health_dashboard", small_data, "--output", f"{tmp_path}/dashboard"])
     assert spark.read.parquet(f"{tmp_path}/dashboard").count() == 30
+
+
+def test_the_command_line_takes_the_time_the_tables_and_the_rules(spark, small_data, tmp_path):
+    options = ["--now", "2026-03-01", "--expected-event-names", *STRICT_RULES.expected_event_names]
+    options += ["--revenue-threshold", "50", "--bot-regex", STRICT_RULES.bot_regex, "--max-null-client-share", "0.02"]
+    options += ["--max-revenue-drop", "0.2", "--large-gap", "48", "--max-events-per-client", "25"]
+    main(["query", "validate_event_data", small_data, "--output", f"{tmp_path}/findings", *options])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/findings"), defined("validate_with_parameters", small_data)[1])
+    with pytest.raises(SystemExit, match="takes no root"):
+        main(["query", "session_funnel", small_data, "--root", str(tmp_path)])
+
+
+def test_reports_read_the_live_tables(spark, small_data, tmp_path):
+    def run(name, **options):
+        return QUERIES[name](spark, small_data, root=str(tmp_path), **options)
+
+    run("health_daily_upsert", now=midnight(date(2025, 4, 2)))
+    assert run("health_dashboard").first().monitor_date == date(2025, 4, 1)
+    run("sessions_daily_refresh")
+    assert {row.last_updated_date for row in run("sessions_stale_preview").collect()} == {date(2025, 3, 9)}
+    drift = run("attribution_drift").count()
+    run("attribution_catch_up")
+    assert run("attribution_drift").count() < drift

@@ -8,15 +8,17 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from shoptrail import schemas
-from shoptrail.operators.ingest import landed_events
+from shoptrail.operators.ingest import TIME_ORDER, typed_events
 from shoptrail.plans import loading
 from shoptrail.plans.warehouse import Warehouse
 from shoptrail.queries.loading import extracts_to_keyed_events
 from shoptrail.session import overriding
-from shoptrail.sources.archive import archive_extracts, restore_extracts
+from shoptrail.sources.archive import restore_extracts
 from shoptrail.sources.csv_files import list_files, read_csv_files
+from shoptrail.sources.csv_records import scan_records
 from tests.builders import at, awkward_extracts, frame
 from tests.comparing import assert_same_rows, defined, tuples
+from tests.stopping import run_with_stops
 
 # Made up for the test. The second file starts with a byte order mark and ends its lines as Windows does.
 FILES = {
@@ -74,29 +76,40 @@ def test_a_long_extract_is_restored_in_parts_that_read_like_the_whole(spark, tmp
     for size in (3, 1000):
         restore_extracts(records, f"{tmp_path}/{size}", records_per_part=size)
         loaded.append(loading.extract_events(read_csv_files(spark, [f"{tmp_path}/{size}"])))
-    assert len(loaded[0].inputFiles()) > len(loaded[1].inputFiles())
+    assert len(list(tmp_path.glob("3/*/*/part*"))) > len(list(tmp_path.glob("1000/*/*/part*")))
     assert_same_rows(*loaded)
 
 
 @given(records=st.lists(st.lists(FIELDS, max_size=4).map(",".join), min_size=40, max_size=60))
 def test_a_file_read_in_tiny_blocks_gives_back_its_records(spark, tmp_path, records):
     (tmp_path / "events.csv").write_text("".join(f"{record}\r\n" for record in records), encoding="utf-8", newline="")
-    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "40"}):
-        archived = archive_extracts(spark, [str(tmp_path)])
-    assert_same_rows(archived.select("record_no", "record_text"), enumerate(records))
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "40", "spark.sql.files.maxPartitionNum": "4"}):
+        headers, others = scan_records(spark, [str(tmp_path)])
+    expected = [(record,) for record in records if record]
+    assert_same_rows(headers.select("header"), expected[:1])
+    assert_same_rows(others.select("record_text"), expected[1:])
 
 
-def test_an_oversized_file_is_cut_into_parts_and_loads_the_same(spark, extracts):
-    whole, cut = read_csv_files(spark, extracts), read_csv_files(spark, extracts, max_file_bytes=10)
-    assert not set(cut.accepted.inputFiles()) & set(whole.accepted.inputFiles())
+def test_files_load_the_same_in_many_blocks_as_in_one(spark, extracts):
+    whole = read_csv_files(spark, extracts)
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "10", "spark.sql.files.maxPartitionNum": "4"}):
+        cut = read_csv_files(spark, extracts)
     assert_same_rows(loading.extract_events(cut), loading.extract_events(whole))
-    assert_same_rows(*(loading.long_records(files).drop("source_file") for files in (cut, whole)))
+    assert_same_rows(cut.too_long, whole.too_long)
+
+
+def test_headers_keep_the_names_that_the_jobs_use_themselves(spark, tmp_path, tables, quarantine):
+    (tmp_path / "events_20250301.csv").write_text("commit,source_file,extract_month,fields,layout\n1,2,3,4,5\n")
+    months = loading.combine_extracts(spark, [f"{tmp_path}/events_20250301.csv"], f"{tmp_path}/months", quarantine)
+    loading.land_text(months.folders(), tables.landing, tables.long_landing_records)
+    for table in (months, tables.landing):
+        assert table.read().select("commit", "source_file", "extract_month", "fields").collect() == [tuple("1234")]
 
 
 def test_a_field_with_very_many_quotes_survives(spark, tmp_path):
     value = '"a",' * 50_000
     (tmp_path / "long.csv").write_text('first,second\n"' + value.replace('"', '""') + '"\n')
-    assert read_csv_files(spark, [str(tmp_path)], max_file_bytes=10).accepted.first()[1:] == (value, None)
+    assert read_csv_files(spark, [str(tmp_path)]).accepted.first()[1:] == (value, None)
 
 
 def test_keys_do_not_depend_on_how_files_are_delivered(spark, tmp_path, extracts):
@@ -124,14 +137,18 @@ def test_every_landed_row_is_admitted_or_rejected_with_its_reason(spark, tables)
     events, rejected = tables.typed_events, tables.rejected_landing
     first = landed(("k", "junk"), *[("k", "2025-03-01 10:00:00")] * 2, ("", ""), ("K", ""))
     for batch, label in ((first, "one"), (first, "one"), (landed(("k", "2025-01-01 10:00:00"), ("n", "")), "two")):
-        loading.load_landed(batch, events, rejected, label)
+        loading.admit_events(typed_events(batch), events, rejected, TIME_ORDER, label)
     assert_same_rows(events.read().select("pkey", "ts"), [("k", at("03-01 10:00")), ("K", None), ("n", None)])
     assert tuples(rejected.read().select("reason")) == [("conflict",), ("known_key",), ("null_key",), ("repeat",)]
 
 
-def test_a_csv_file_with_its_own_key_goes_through_the_landing_table(tmp_path, tables):
-    (tmp_path / "all.csv").write_text("Pkey,timestamp,clientId,extra\nk,2025-03-01T10:00:00Z,c,x\n")
-    loading.land_text([str(tmp_path)], tables.landing, tables.long_landing_records)
-    loading.load_landed(landed_events(tables.landing.read()), tables.typed_events, tables.rejected_landing, "all")
-    loaded = tables.typed_events.read().select("pkey", "ts", "clientid", "client_id")
-    assert_same_rows(loaded, [("k", at("03-01 10:00"), "c", None)])
+def test_keyed_deliveries_are_landed_and_admitted_once_each(tmp_path, tables):
+    first = "Pkey,timestamp,clientId,extra\nk,2025-03-01T10:00:00Z,c,x\n"
+    texts = {"one": first, "two": "client_id,Pkey\nlate,k\nNA,n\nkeyless,\n", "one again": first}
+    for (name, text), commits in zip(texts.items(), (4, 4, 0)):
+        (tmp_path / name).write_text(text)
+        assert run_with_stops(lambda: loading.load_keyed_delivery([f"{tmp_path}/{name}"], tables)) == commits
+    loaded = tables.delivered_events.read().select("pkey", "ts", "clientid", "client_id", "delivery")
+    assert_same_rows(loaded, [("k", at("03-01 10:00"), "c", None, 1), ("n", None, None, "NA", 2)])
+    assert tuples(tables.rejected_deliveries.read().select("reason")) == [("known_key",), ("null_key",)]
+    assert_same_rows(tables.delivered_text.read().select("extra"), [("x",), (None,), (None,), (None,)])

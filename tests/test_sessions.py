@@ -72,10 +72,10 @@ def test_only_the_smallest_key_opens_a_session_among_ties_in_many_tasks(spark):
 def test_replacing_clients_forgets_their_earlier_days(spark, staged):
     stored = nothing = frame(spark, [], STORED_SESSIONS)
     for day in (MARCH_1, MARCH_2):
-        stored = materialize(session_refresh.replace_clients(stored, staged, [day]), "sessions")
+        stored = materialize(session_refresh.replace_clients(stored, staged, [day]).rows, "sessions")
     expected = [("a", 1, 0), ("b", 1, 40), ("c", 1, 0), (None, 1, None)]
     assert_same_rows(stored.select(CLIENT, "session_id", "session_revenue"), expected)
-    assert_same_rows(session_refresh.replace_clients(nothing, staged, [MARCH_1, MARCH_2]), stored)
+    assert_same_rows(session_refresh.replace_clients(nothing, staged, [MARCH_1, MARCH_2]).rows, stored)
 
 
 def test_a_day_that_a_longer_run_has_covered_is_not_applied_again(staged, tables):
@@ -88,7 +88,7 @@ def test_a_day_that_a_longer_run_has_covered_is_not_applied_again(staged, tables
 def test_keeping_history_day_by_day_equals_a_rebuild_however_often_it_runs(spark, staged):
     stored = frame(spark, [], STORED_SESSIONS)
     for day in (MARCH_1, MARCH_2, MARCH_2):
-        stored = materialize(session_refresh.keep_history(stored, staged, day, day), "sessions")
+        stored = materialize(session_refresh.keep_history(stored, staged, day, day).rows, "sessions")
     assert_same_rows(stored.drop("last_updated_date"), sessions.build_sessions(staged))
 
 
@@ -121,7 +121,7 @@ def test_catching_up_in_one_pass_equals_refreshing_each_day(spark, seed):
     days = day_range(date(2025, 2, 26), date(2025, 3, 6))
     for day in days:
         table = refreshed_by_hand(table, events, day)
-    assert_same_rows(session_refresh.keep_history(stored, staged, days[0], days[-1]).select(*OUTLINE), table)
+    assert_same_rows(session_refresh.keep_history(stored, staged, days[0], days[-1]).rows.select(*OUTLINE), table)
 
 
 def test_a_late_event_merges_and_renumbers_sessions(spark):

@@ -139,5 +139,5 @@ def test_each_arriving_file_is_loaded_once_by_its_own_header(spark, tmp_path, ta
 
 def test_a_stopped_replay_resumes_under_the_same_root(spark, small_data, tmp_path):
     replay = partial(QUERIES["stream_daily_health"], spark, small_data, root=str(tmp_path))
-    assert run_with_stops(replay) == 6
+    assert run_with_stops(replay) == 7
     assert_same_rows(replay(), defined("stream_daily_health", small_data)[1])

@@ -4,9 +4,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from shoptrail.schemas import COUNT, FLAG, TEXT, columns
+from shoptrail.schemas import COUNT, TEXT, columns
 from shoptrail.sources.scratch import materialize
-from shoptrail.sources.tables import KeyedTable, SettlingTable, Table
+from shoptrail.sources.tables import KeyedTable, RevisedTable, Revision, Table
 from tests.builders import frame
 from tests.comparing import tuples
 
@@ -55,11 +55,22 @@ def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path, rows):
     assert len(table.folders()) == 2
 
 
-def test_only_the_latest_open_rows_count(spark, tmp_path):
-    table = SettlingTable(spark, str(tmp_path), SCHEMA)
-    for batch in ([("a", 1, False), ("b", 1, True), ("c", 1, True)], [("b", 2, False), ("d", 2, True)]):
-        table.append(frame(spark, batch, columns(*SCHEMA, is_open=FLAG)))
-    assert tuples(table.read()) == [("a", 1), ("b", 2), ("d", 2)]
+def test_changes_add_up_through_merges_and_repeated_rows_are_counted(spark, tmp_path, rows):
+    table = RevisedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.max_commits = 3
+    table.replace(rows(a=1, b=None).union(rows(a=1)))
+    for value in range(2, 7):
+        table.change(table.read().where(f"key = 'c' OR value IS NULL AND {value} = 4"), rows(c=value))
+    assert tuples(table.read()) == [("a", 1), ("a", 1), ("c", 6)]
+    assert len(table.folders()) <= 3
+
+
+def test_a_new_version_of_the_last_step_takes_its_place(spark, tmp_path, rows):
+    table = RevisedTable(spark, str(tmp_path), SCHEMA)
+    table.starts_from = rows(a=0)
+    for value, label in enumerate(["monday.1", "monday.2", "tuesday.1", "tuesday.2", "tuesday.2"], start=1):
+        table.revise(lambda stored: Revision(stored, stored.limit(0), rows(a=value)), label)
+    assert tuples(table.read()) == [("a", 0), ("a", 2), ("a", 4)]
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark, rows):
