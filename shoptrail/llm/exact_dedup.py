@@ -66,7 +66,8 @@ class DigestIndex:
         rows = save_step(rows, "digests")
         best = F.min(F.struct((-F.col("length")).alias("shortness"), "document", "row"))
         groups = rows.groupBy("digest").agg(best.alias("best"), F.count("*").alias("group_size"))
-        groups = groups.repartition(self.buckets, "digest")
+        # Were the groups not stored, Spark would join a small index first, with all copies of a text in one task.
+        groups = save_step(groups, "digest-groups").repartition(self.buckets, "digest")
 
         fresh = groups.join(self.read().hint("merge"), "digest", "left_anti")
         self._append(fresh.select("digest", "best.document.id", F.lit(delivery)), self.generation, self.buckets)
