@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # Tasks carry this package's code with them, so it need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
-MAX_BATCH_BYTES = 8 << 20
+MAX_BATCH_BYTES = 4 << 20
 
 
 def _bounded(columns: tuple[pa.Array, ...]) -> Iterator[tuple[pa.Array, ...]]:

@@ -13,7 +13,7 @@ from shoptrail.sources.scratch import scratch_folder
 TEXT_TUNING = {
     # Rows of text are large, so both the Parquet reader and Python get few of them at a time.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
 }
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
