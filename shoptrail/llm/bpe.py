@@ -6,6 +6,7 @@ matrix. In each step every row merges its leftmost pair of lowest rank and close
 
 import base64
 import heapq
+from array import array
 from collections.abc import Mapping
 from pathlib import Path
 
@@ -150,21 +151,28 @@ class BytePairTokenizer:
 
     def _merge_long(self, piece: bytes) -> np.ndarray:
         """The same merges for a piece wider than any bucket, from a heap, as a row would take quadratic time."""
-        ends, previous, queue = list(range(1, len(piece) + 2)), list(range(-1, len(piece))), []
+        size = len(piece)
+        # Each token's end stands at its start, and 0 at its other bytes. An entry of the queue is a rank and a start.
+        ends, previous, queue = array("i", range(1, size + 2)), array("i", range(-1, size)), []
+
+        def pair_rank(start: int) -> int | None:
+            has_pair = start >= 0 and 0 < ends[start] < size
+            return self.ranks.get(piece[start : ends[ends[start]]]) if has_pair else None
 
         def offer(start: int) -> None:
-            if start >= 0 and (end := ends[ends[start]]) <= len(piece) and piece[start:end] in self.ranks:
-                heapq.heappush(queue, (self.ranks[piece[start:end]], start, end))
+            if (rank := pair_rank(start)) is not None:
+                heapq.heappush(queue, rank * size + start)
 
-        for start in range(len(piece)):
+        for start in range(size):
             offer(start)
         while queue:
-            _, start, end = heapq.heappop(queue)
-            if (middle := ends[start]) and ends[middle] == end:
+            rank, start = divmod(heapq.heappop(queue), size)
+            if pair_rank(start) == rank:
+                middle, end = ends[start], ends[ends[start]]
                 ends[start], ends[middle], previous[end] = end, 0, start
                 offer(previous[start])
                 offer(start)
-        return np.array([self.ranks[piece[start:end]] for start, end in enumerate(ends[:-1]) if end], np.int32)
+        return np.fromiter((self.ranks[piece[start:end]] for start, end in enumerate(ends[:-1]) if end), np.int32)
 
 
 def _flat_ids(id_lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
