@@ -3,7 +3,8 @@
 import sys
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TOLERANCE = 1e-12
 MOVES_PER_PASS = 12
+PATIENT_PASSES = 12
 GROUP_SIZE = 128
 
 _STEP = "state string, next string"
@@ -46,13 +48,14 @@ class Chain:
 
         Walks are followed one move further at a time: `won` and `ended` are the chances so far, and `winning` and
         `ending` those at the latest move. Walks that end later succeed at a rate between the lowest and the highest
-        that any state has at this move, which settles the answer long before they have all ended.
+        that any state has at this move, which settles the answer long before they have all ended. A chain whose
+        walks circle too long for that is left to `solve`.
         """
         chances = F.col("successes") / F.col("departures"), F.col("endings") / F.col("departures")
         values = self.states.select("state", *chances, *chances).toDF("state", "won", "ended", "winning", "ending")
         names, at_once = values.columns[1:], values.withColumns({"winning": F.lit(0.0), "ending": F.lit(0.0)})
         rate, walking = F.try_divide("winning", "ending"), 1 - F.col("ended")
-        while True:
+        for _ in range(PATIENT_PASSES):
             low, high, most = (value or 0.0 for value in values.agg(F.min(rate), F.max(rate), F.max(walking)).first())
             if most * (high - low) <= TOLERANCE:
                 return values.select("state", F.least(F.col("won") + walking * low, F.lit(1.0)).alias("probability"))
@@ -61,30 +64,48 @@ class Chain:
                 shares = onward.select("state", *(F.expr(f"p * {name} AS {name}") for name in names)).union(at_once)
                 values = shares.groupBy("state").sum().toDF("state", *names)
             values = materialize(values, "values")
+        return self.solve().drop("repeats")
+
+    def solve(self, group_size: int = GROUP_SIZE) -> DataFrame:
+        """Each `state` with its exact `probability` of success, and `repeats`: how often a walk there leaves it."""
+        # Success becomes a state, with the one name that the prefix leaves free. Steps of weight 0 ask the questions.
+        state, success, never = F.concat(F.lit("."), "state"), F.lit(""), F.lit(0.0)
+        steps = (
+            self._steps.select(state, F.concat(F.lit("."), "next"), "p")
+            .union(self.states.select(state, success, F.col("successes") / F.col("departures")))
+            .union(self.states.select(success, state, never))
+            .union(self.states.select(state, state, never))
+            .union(self.states.limit(1).select(success, success, never))
+        )
+        returns = _return_visits(steps.toDF("state", "next", "p"), group_size).where(F.col("next") != success)
+        return returns.groupBy(F.substr("next", F.lit(2)).alias("state")).agg(
+            F.least(F.max(F.when(F.col("state") == success, F.col("returns"))), F.lit(1.0)).alias("probability"),
+            F.max(F.when(F.col("state") == F.col("next"), F.col("returns"))).alias("repeats"),
+        )
 
-    def repeat_visits(self, group_size: int = GROUP_SIZE) -> DataFrame:
-        """Each `state` with `repeats`: how often a walk that has reached it departs from it on average.
 
-        States are eliminated in passes, those with few steps first, and detours through them become steps between
-        the others. Going back through the passes then gives, for each step only, the visits to its state on a walk
-        from its next (Takahashi's equations). The result is exact, and no table of all pairs of states is formed.
-        """
-        steps, passes = self._steps.union(self.states.select("state", "state", F.lit(0.0))), []
-        while not steps.isEmpty():
-            grouped = materialize(_with_groups(steps, group_size), "grouped-steps")
-            leaving = grouped.where(F.isnotnull("group"))
-            detours = leaving.groupBy("group").applyInPandas(_detours, f"{_STEP}, p double, group string")
-            detours = materialize(detours, "detours")
-            remaining = grouped.where(F.isnull("group")).select(*detours.columns).union(detours)
-            steps = remaining.groupBy("state", "next").agg(F.sum("p").alias("p"))
-            passes.append((leaving, detours))
-
-        returns = steps.withColumnRenamed("p", "returns").limit(0)
-        for leaving, detours in reversed(passes):
-            solved = detours.join(returns, ["state", "next"]).unionByName(leaving, allowMissingColumns=True)
-            own = solved.groupBy("group").applyInPandas(_returns, f"{_STEP}, returns double")
-            returns = materialize(returns.union(own), "returns")
-        return returns.where(F.col("state") == F.col("next")).select("state", F.col("returns").alias("repeats"))
+def _return_visits(steps: DataFrame, group_size: int) -> DataFrame:
+    """For each step, `returns`: the mean visits to its `state` on a walk from its `next`. Each state needs a loop.
+
+    States are eliminated in passes, those with few steps first, and detours through them become steps between the
+    others. Going back through the passes then gives the visits for those steps only (Takahashi's equations).
+    """
+    passes = []
+    while not (steps := materialize(steps, "remaining-steps")).isEmpty():
+        grouped = materialize(_with_groups(steps, group_size), "grouped-steps")
+        leaving = grouped.where(F.isnotnull("group"))
+        detours = leaving.groupBy("group").applyInArrow(_detours, f"{_STEP}, p double, group string")
+        detours = materialize(detours, "detours")
+        remaining = grouped.where(F.isnull("group")).select(*detours.columns).union(detours)
+        steps = remaining.groupBy("state", "next").agg(F.sum("p").alias("p"))
+        passes.append((leaving, detours))
+
+    returns = steps.withColumnRenamed("p", "returns")
+    for leaving, detours in reversed(passes):
+        solved = detours.join(returns, ["state", "next"]).unionByName(leaving, allowMissingColumns=True)
+        own = solved.groupBy("group").applyInArrow(_returns, f"{_STEP}, returns double")
+        returns = returns.union(materialize(own, "returns"))
+    return returns
 
 
 def _with_groups(steps: DataFrame, size: int) -> DataFrame:
@@ -108,15 +129,15 @@ def _with_groups(steps: DataFrame, size: int) -> DataFrame:
 class _Group:
     """A group's steps as matrices: the `entries` into it, the `visits` of a walk until it leaves, and the `exits`."""
 
-    def __init__(self, steps: pd.DataFrame):
-        inside = pd.Index(steps["state"][steps["from_inside"]].unique())
-        self.sources = pd.Index(steps["state"][~steps["from_inside"]].unique())
-        self.targets = pd.Index(steps["next"][~steps["to_inside"]].unique())
-        self.rows = pd.Index([*inside, *self.sources]).get_indexer(steps["state"])
-        self.columns = pd.Index([*inside, *self.targets]).get_indexer(steps["next"])
+    def __init__(self, steps: pa.Table):
+        inside = steps["state"].filter(steps["from_inside"]).unique()
+        self.sources = steps["state"].filter(pc.invert(steps["from_inside"])).unique()
+        self.targets = steps["next"].filter(pc.invert(steps["to_inside"])).unique()
+        self.rows = _places(steps["state"], inside, self.sources)
+        self.columns = _places(steps["next"], inside, self.targets)
         size = len(inside)
         matrix = np.zeros((size + len(self.sources), size + len(self.targets)))
-        matrix[self.rows, self.columns] = steps["p"]
+        matrix[self.rows, self.columns] = steps["p"].to_numpy()
         visits, self.exits, self.entries = matrix[:size, :size], matrix[:size, size:], matrix[size:, :size]
         # Detours through one state after the other are added in, which keeps unreachable states at exactly 0.
         for via in range(size):
@@ -124,20 +145,26 @@ class _Group:
         self.visits = visits + np.eye(size)
 
 
-def _detours(steps: pd.DataFrame) -> pd.DataFrame:
+def _places(names: pa.ChunkedArray, *among: pa.Array) -> np.ndarray:
+    return pc.index_in(names, pa.concat_arrays(among)).to_numpy()
+
+
+def _detours(steps: pa.Table) -> pa.Table:
     """The steps that take the place of all ways through a group."""
     group = _Group(steps)
-    cells = pd.MultiIndex.from_product([group.sources, group.targets], names=["state", "next"]).to_frame(index=False)
-    return cells.assign(p=(group.entries @ group.visits @ group.exits).ravel(), group=steps["group"].iloc[0])
+    ways = group.entries @ group.visits @ group.exits
+    rows, columns = np.indices(ways.shape).reshape(2, -1)
+    ends = {"state": group.sources.take(rows), "next": group.targets.take(columns)}
+    return pa.table({**ends, "p": ways.ravel(), "group": pa.repeat(steps["group"][0], ways.size)})
 
 
-def _returns(rows: pd.DataFrame) -> pd.DataFrame:
+def _returns(rows: pa.Table) -> pa.Table:
     """The `returns` of the steps that a group's elimination removed, from those of its detours."""
-    steps, detours = rows[rows["returns"].isna()], rows[rows["returns"].notna()]
-    group = _Group(steps.astype({"from_inside": bool, "to_inside": bool}))
+    steps, detours = rows.filter(rows["returns"].is_null()), rows.filter(rows["returns"].is_valid())
+    group = _Group(steps)
     outside = np.zeros((len(group.targets), len(group.sources)))
-    cells = group.targets.get_indexer(detours["next"]), group.sources.get_indexer(detours["state"])
-    outside[cells] = detours["returns"]
+    cells = _places(detours["next"], group.targets), _places(detours["state"], group.sources)
+    outside[cells] = detours["returns"].to_numpy()
     leaving, coming_back = group.visits @ group.exits, outside @ group.entries @ group.visits
     table = np.block([[group.visits + leaving @ coming_back, leaving @ outside], [coming_back, outside]])
-    return steps[["state", "next"]].assign(returns=table[group.columns, group.rows])
+    return steps.select(["state", "next"]).append_column("returns", pa.array(table[group.columns, group.rows]))

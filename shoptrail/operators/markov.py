@@ -13,7 +13,6 @@ from shoptrail.operators.behaviour import session_views
 from shoptrail.operators.chains import GROUP_SIZE, Chain
 from shoptrail.operators.keys import join_lookup
 from shoptrail.operators.timeline import SLICE, consecutive_pairs
-from shoptrail.session import run_together
 from shoptrail.sources.scratch import materialize
 
 
@@ -58,10 +57,7 @@ def markov_attribution(traced: DataFrame, group_size: int = GROUP_SIZE) -> DataF
     steps = _journey_steps(traced)
     chain = Chain(_count_moves(steps, [CLIENT], "channel"))
     passing = F.col("departures") / F.col("repeats") * F.col("probability")
-    chances, repeats = run_together(
-        traced.sparkSession, chain.conversion_probability, lambda: chain.repeat_visits(group_size)
-    )
-    solved = chain.states.join(chances, "state").join(repeats, "state")
+    solved = chain.states.join(chain.solve(group_size), "state")
     effects = materialize(solved.withColumns({"channel": F.col("state"), "passing": passing}), "removal-effects")
     buyers, all_passing = (F.lit(value or 0) for value in effects.agg(F.sum("successes"), F.sum("passing")).first())
     share = F.try_divide("passing", all_passing)

@@ -35,18 +35,15 @@ def load_new_rows(
     Rows that leave the feed stay in the targets.
     """
     label, ledger = f"input-{feed.version}", Table(targets[0].spark, f"{targets[0].path}_inputs", FEED_FILES)
-    finished = set(ledger.labels())
-    if label in finished:
+    if ledger.has(label):
         return
-    earlier = {step_of(commit.label) for target in targets for commit in target.writes()} - {label}
-    if not earlier:
+    earlier = ([step_of(each.label) for each in target.writes() if step_of(each.label) != label] for target in targets)
+    latest = {steps[-1] if steps else None for steps in earlier}
+    if latest == {None}:
         rows = prepare(feed.rows)
-    elif earlier <= finished and ledger.read().subtract(feed.files).isEmpty():
+    elif latest == set(ledger.labels()[-1:]) and ledger.read().subtract(feed.files).isEmpty():
         rows = prepare(feed.rows_of(feed.files.subtract(ledger.read())))
     else:
         rows = _missing_rows(prepare(feed.rows), [target.read_without(label) for target in targets])
     load(rows, label)
     ledger.replace(feed.files, label)
-    # The comparison has covered the unlisted writes, so the next load can go by files again.
-    for covered in sorted(earlier - finished - {""}):
-        ledger.append(feed.files.limit(0), covered)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.csv_text import field_count, split_fields
 from shoptrail.sources.csv_records import scan_records
 from shoptrail.sources.feeds import file_listing
+from shoptrail.sources.scratch import materialize
 from shoptrail.sources.tables import Table
 
 # How extracts spell a missing value, besides leaving the field empty.
@@ -66,11 +67,12 @@ def unused_name(name: str, taken: Collection[str]) -> str:
 def read_csv_files(spark: SparkSession, paths: Sequence[str], null_tokens: Sequence[str] = NULL_TOKENS) -> CsvRecords:
     """Read the given files and all files under the given folders, each by its own header.
 
-    Empty records are skipped. Absent columns, missing trailing fields, empty fields and `null_tokens`
-    are null. All other text is unchanged.
+    Records end in LF or CRLF, and empty ones are skipped. Absent columns, missing trailing fields, empty fields
+    and `null_tokens` are null. All other text is unchanged.
     """
     headers, records = scan_records(spark, paths)
-    header, text = F.col("header"), F.col("record_text")
+    # Stored apart, the headers have a known size, and are broadcast if that is small enough.
+    headers, header, text = materialize(headers, "csv-headers"), F.col("header"), F.col("record_text")
     distinct = sorted(headers.select(header).distinct().select(header, split_fields(header)).collect())
     layouts = [_column_names(fields) for _, fields in distinct]
     names = list(dict.fromkeys(name for layout in layouts for name in layout))

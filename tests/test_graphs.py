@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from shoptrail.functions.events import CLIENT, PAGE_VIEW, PURCHASE
-from shoptrail.operators import markov
+from shoptrail.operators import chains, markov
 from shoptrail.operators.chains import GROUP_SIZE, Chain
 from shoptrail.operators.identity import stitch_identities
 from shoptrail.operators.sessions import SESSION_GAP
@@ -19,6 +19,7 @@ from tests.builders import awkward_events, event, frame
 from tests.comparing import assert_same_rows, defined
 
 START, WON, LOST = range(3)
+MOVES = columns(state=TEXT, next=TEXT, converted=FLAG, moves=COUNT)
 
 
 def test_long_chains_and_stars_become_one_person(spark):
@@ -103,9 +104,17 @@ def test_a_chain_of_thousands_of_states_equals_the_sum_over_its_walks(spark):
     for _ in range(18):
         visits = sum(visits[column] for column in onward.T) / 12
         visits[states, states] += 1
-    chain = Chain(frame(spark, moves, columns(state=TEXT, next=TEXT, converted=FLAG, moves=COUNT)))
-    assert_same_rows(chain.repeat_visits(), zip(map(str, states), visits.diagonal()))
-    assert_same_rows(chain.conversion_probability(), zip(map(str, states), (visits * wins).sum(axis=1) / 12))
+    chain = Chain(frame(spark, moves, MOVES))
+    chances = (visits * wins).sum(axis=1) / 12
+    assert_same_rows(chain.solve(), zip(map(str, states), chances, visits.diagonal()))
+    assert_same_rows(chain.conversion_probability(), zip(map(str, states), chances))
+
+
+def test_walks_that_circle_a_million_times_are_solved_too(spark, monkeypatch):
+    monkeypatch.setattr(chains, "PATIENT_PASSES", 1)
+    moves = [("", "b", False, 999_999), ("", None, True, 1), ("b", "", False, 999_999), ("b", None, False, 1)]
+    solved = Chain(frame(spark, moves, MOVES)).conversion_probability()
+    assert_same_rows(solved, [("", 1 / 1.999999), ("b", 0.999999 / 1.999999)])
 
 
 def test_chains_of_hundreds_of_states_account_for_every_buyer(spark, large_data):
