@@ -144,18 +144,27 @@ class _Group:
             visits += np.outer(visits[:, via], visits[via] / (1 - visits[via, via]))
         self.visits = visits + np.eye(size)
 
+    def connections(self) -> tuple[np.ndarray, np.ndarray]:
+        """The places of each source and target that steps through the group join, whatever their weight."""
+        size = len(self.visits)
+        joined = np.zeros((size + len(self.sources), size + len(self.targets)), bool)
+        joined[self.rows, self.columns] = True
+        for via in range(size):
+            joined[joined[:, via].copy()] |= joined[via]
+        return np.nonzero(joined[size:, size:])
+
 
 def _places(names: pa.ChunkedArray, *among: pa.Array) -> np.ndarray:
     return pc.index_in(names, pa.concat_arrays(among)).to_numpy()
 
 
 def _detours(steps: pa.Table) -> pa.Table:
-    """The steps that take the place of all ways through a group."""
+    """The steps that take the place of all ways through a group, those of weight 0 included, and no others."""
     group = _Group(steps)
-    ways = group.entries @ group.visits @ group.exits
-    rows, columns = np.indices(ways.shape).reshape(2, -1)
+    rows, columns = group.connections()
+    ways = (group.entries @ group.visits @ group.exits)[rows, columns]
     ends = {"state": group.sources.take(rows), "next": group.targets.take(columns)}
-    return pa.table({**ends, "p": ways.ravel(), "group": pa.repeat(steps["group"][0], ways.size)})
+    return pa.table({**ends, "p": ways, "group": pa.repeat(steps["group"][0], len(ways))})
 
 
 def _returns(rows: pa.Table) -> pa.Table:

@@ -21,6 +21,7 @@ ROWS_WITHOUT_DATA = {
     "health_daily_upsert": 1,
     "health_backfill": 14,
     "daily_run": 1,
+    "daily_runs_to_dashboard": 1 + 2 + 3,
     "hourly_volume_forecast": 72,
 }
 
