@@ -37,9 +37,12 @@ TUNING = {
 _OVERRIDE = Lock()
 
 
-def _apply(spark: SparkSession, settings: Mapping[str, str]) -> None:
+def _apply(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
     for name, value in settings.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 def configure(spark: SparkSession) -> SparkSession:
