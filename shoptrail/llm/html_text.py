@@ -22,15 +22,17 @@ CLUTTER_TAGS = frozenset(
 )
 HEADER_WORDS = frozenset("header masthead".split())
 CLUTTER_WORDS = HEADER_WORDS.union(
-    """ad ads adsense advert advertisement advertising adverts alert alertdialog aside banner breadcrumb breadcrumbs
-    comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion footer
-    gdpr login menu menubar modal nav navbar navigation newsletter notice notification overlay pager pagination
-    paywall popup promo recommended related replies reply respond search share sharing sidebar signup social sponsor
-    sponsored subscribe toolbar topbar widget""".split()
+    """ad ads adsbygoogle adsense adslot advert advertisement advertising adverts alert alertdialog aside banner
+    breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies copyright
+    dialog disclaimer discussion disqus footer gdpr login menu menubar modal nav navbar navigation newsletter notice
+    notification overlay pager pagination paywall popup promo recommended related replies reply respond search share
+    sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 # A class that starts like this describes the page, as in "has-sidebar" or "tag-social", and not the element.
 MODIFIERS = ("has-", "with-", "no-", "is-", "tag-", "category-")
+# So does a class of an article that ends like this, as in "comments-open".
+STATES = ("-open", "-closed", "-enabled", "-disabled")
 
 SHARES_BY_LEVEL = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 CONTENT_FACTOR, CONTENT_BONUS = 2, 25
@@ -39,13 +41,35 @@ MAX_LINK_DENSITY = 0.5
 
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_COMMENTS_HEADING = re.compile(
+    r"(\d++ )?(reader )?(comments?|replies|responses|comentarios|commentaires|kommentare)( \(\d++\))?"
+    r"|leave a (comment|reply)",
+    re.IGNORECASE,
+)
 
 
 def _words(element: Element) -> set[str]:
-    names = " ".join(element.attributes.get(name, "") for name in ("class", "id", "role", "itemprop")).split()
+    # The id of a heading is an anchor made of its text, as in "related-work".
+    naming = ("class", "role", "itemprop") if element.tag in HEADING_TAGS else ("class", "id", "role", "itemprop")
+    names = " ".join(element.attributes.get(name, "") for name in naming).split()
+    if element.tag == "article":
+        names = [name for name in names if not name.endswith(STATES)]
     return {word.lower() for name in names if not name.startswith(MODIFIERS) for word in _WORD.findall(name)}
 
 
+def _clutter_words(element: Element) -> set[str]:
+    """The words that speak against an element. In code, on table heads and on links in prose they only style it."""
+    if not element.attributes or element.in_code or element.tag in ("html", "body", "main", "thead", "th"):
+        return set()
+    if element.tag == "a" and element.parent.tag == "p":
+        return set()
+    return _words(element) & CLUTTER_WORDS
+
+
+def _text(block: Block) -> str:
+    return " ".join("".join(text for _, text in block).split())
+
+
 def _is_content(element: Element) -> bool:
     return element.tag in ("article", "main") or bool(element.attributes and _words(element) & CONTENT_WORDS)
 
@@ -66,16 +90,43 @@ def _totals(elements: list[Element], amounts: Iterable[tuple[Element, int]]) ->
     return totals
 
 
+def _comment_sections(elements: list[Element], blocks: list[Block]) -> set[Element]:
+    """Each heading like "3 comments", and its siblings up to the next heading of the same rank.
+
+    If paragraphs stand both before and after it, it merely heads a section of the article.
+    """
+    headings = [block for block in blocks if block and block[0][0].tag in HEADING_TAGS and block[0][0].tag != "h1"]
+    openers = {block[0][0] for block in headings if _COMMENTS_HEADING.fullmatch(_text(block))}
+    families = {opener.parent: [] for opener in openers}
+    for element in elements if openers else ():
+        families.get(element.parent, []).append(element)
+    found = set()
+    for siblings in families.values():
+        tags, rank = [None, *(each.tag for each in siblings), None], None
+        for before, element, after in zip(tags, siblings, tags[2:]):
+            if element in openers and not before == after == "p":
+                rank = element.tag
+            elif rank and element.tag in HEADING_TAGS and element.tag <= rank:
+                rank = None
+            if rank:
+                found.add(element)
+    return found
+
+
 def _without_clutter(elements: list[Element], blocks: list[Block]) -> list[Block]:
     """Leave out what the markup itself declares to be menus, adverts, notices, forms or comments."""
     chars = _totals(elements, ((owner, len(text.strip())) for block in blocks for owner, text in block))
     landmarks = _totals(elements, ((element, 1) for element in elements if element.tag in ("main", "h1")))
-    clutter, in_content, in_header = set(), set(), set()
+    articles = _totals(elements, ((element, 1) for element in elements if element.tag == "article"))
+    table_heads = {element.parent for element in elements if element.tag == "th" and element.parent.tag == "tr"}
+    clutter, in_content, in_header = _comment_sections(elements, blocks), set(), set()
     for element in elements[1:]:
         tag, parent = element.tag, element.parent
-        words = _words(element) & CLUTTER_WORDS if element.attributes and tag not in ("html", "body", "main") else set()
+        words = set() if element in table_heads else _clutter_words(element)
         # Some pages wrap everything in a form, or in an element that is named after its sidebar.
-        wraps_page = element in landmarks and 2 * chars[element] > chars[elements[0]]
+        has_only_article = tag != "article" and articles[element] == articles[elements[0]] == 1
+        is_frame = element in landmarks or (has_only_article and words <= {"sidebar"})
+        wraps_page = is_frame and 2 * chars[element] > chars[elements[0]]
         if tag in CLUTTER_TAGS or parent in clutter or (element.attributes and _is_hidden(element)):
             clutter.add(element)
         elif (tag == "form" or words - HEADER_WORDS) and not wraps_page:
@@ -148,7 +199,7 @@ def main_text(page: str) -> str:
     elements, blocks = read_page(page)
     if not (blocks := _without_clutter(elements, blocks)):
         return ""
-    texts = [" ".join("".join(text for _, text in block).split()) for block in blocks]
+    texts = list(map(_text, blocks))
     runs = [(owner, len(text.strip())) for block in blocks for owner, text in block]
     chars, links = _totals(elements, runs), _totals(elements, (run for run in runs if run[0].in_link))
     kept = _article_parts(elements, _points(elements, blocks, texts, chars), chars, links)

@@ -45,6 +45,7 @@ class Element:
     attributes: dict[str, str]
     parent: "Element | None" = field(repr=False)
     in_link: bool = False
+    in_code: bool = False
 
 
 # The runs of text between two block boundaries, each with the element that it stands in.
@@ -81,7 +82,9 @@ class _Reader:
             return
         attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
         parent = self.stack[-1]
-        element = Element(tag, attributes, parent, parent.in_link or (tag == "a" and "href" in attributes))
+        in_link = parent.in_link or (tag == "a" and "href" in attributes)
+        in_code = tag not in BLOCK_TAGS and (parent.in_code or parent.tag in ("code", "pre"))
+        element = Element(tag, attributes, parent, in_link, in_code)
         self.depths[tag].append(len(self.stack))
         self.stack.append(element)
         self.elements.append(element)

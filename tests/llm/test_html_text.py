@@ -26,6 +26,12 @@ LAYOUTS = {
     "clutter inside": f'<article><div class="ad">Buy</div>{BODY}<form>Name</form>{LINKS}<p hidden>No</p></article>',
     "notice": f'<div class="cookie-notice">{CHATTER}</div><div class="layout has-sidebar"><div>{BODY}</div></div>',
     "split": "<div class=promo>Buy</div>".join(f"<div class=part><p>{line}</p></div>" for line in LINES),
+    "open for comments": f'<article class="post comments-open">{BODY}</article><div>(c) Us</div>',
+    "frame": f'<div class="content-sidebar-wrap"><article>{BODY}</article><aside>More</aside></div><div>(c) Us</div>',
+    "teaser": f'<div class="post">{BODY}</div><div class="related"><article>{CHATTER}</article></div>',
+    "counted comments": f"<article>{BODY}</article><div><h3>6 comments</h3>{CHATTER * 3}</div>",
+    "unnamed comments": f"<div>{BODY}<h3>Comments (6)</h3><div><h4>A reader</h4>{CHATTER}</div></div>",
+    "embedded": f'<div>{BODY}<div id="disqus_thread">{CHATTER}</div><ins class="adsbygoogle">Buy</ins></div>',
     "all in a form": f"<form><nav>{LINKS}</nav><main>{BODY}</main></form>",
     "unclosed": f"<BODY><nav><a href=x>Home</nav><Article><p><b>{'<p>'.join(LINES)}</i></span>",
     "scripts": f'<script>"</p><p>x"</script><!-- <p>y --><article title="a>b">{BODY}<style>p{{}}</style></article>',
@@ -43,6 +49,20 @@ def test_every_kind_of_block_stays_in_order():
     assert main_text(page) == "Title\nA link, &lt; é 1 < 2\none\ntwo\ntail\nquote"
 
 
+@pytest.mark.parametrize(
+    "markup, text",
+    [
+        ('<h2 id="related-work">Related work</h2>', "Related work"),
+        ("<h2>Comments</h2>", "Comments"),
+        ('<pre><code>x = 1 <span class="hljs-comment"># one</span></code></pre>', "x = 1 # one"),
+        ('<p>See <a class="related-link" href="/x">this page</a> for more.</p>', "See this page for more."),
+        ('<table><tr class="header"><th>Year<th>Level<tr><td>1<td>2</table>', "Year\nLevel\n1\n2"),
+    ],
+)
+def test_article_text_that_is_only_named_like_clutter_stays(markup, text):
+    assert main_text(f"<article>{BODY}{markup}{BODY}</article>") == "\n".join([*LINES, text, *LINES])
+
+
 def test_a_page_without_an_article_is_empty():
     assert main_text(f'<title>T</title><div>{LINKS}</div><div class="ad">Buy</div><footer>Us</footer>') == ""
 
