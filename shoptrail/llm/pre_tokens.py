@@ -1,9 +1,10 @@
 """Splitting texts into the pieces that a byte-level tokenizer encodes separately, many texts at a time."""
 
 import sys
-import unicodedata
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # The split that the GPT-2 family of vocabularies was made with. `piece_bounds` finds its matches without backtracking.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -13,10 +14,19 @@ OTHER, LETTER, NUMBER, SPACE = range(4)
 
 
 def character_kinds() -> np.ndarray:
-    """For every code point, whether it is a letter, a number, white space or other, by Python's Unicode tables."""
-    by_category = {"L": LETTER, "N": NUMBER, "Z": SPACE}
-    categories = map(unicodedata.category, map(chr, range(sys.maxunicode + 1)))
-    kinds = np.fromiter((by_category.get(category[0], OTHER) for category in categories), np.uint8)
+    """For every code point, whether it is a letter, a number, white space or other.
+
+    Letters and numbers are those of Arrow's Unicode tables, as Python's lag behind the ones that tiktoken splits by.
+    """
+    points = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1]
+    characters = pa.array(map(chr, points.tolist()), pa.string())
+    kinds = np.full(sys.maxunicode + 1, OTHER, np.uint8)
+    for kind, is_of_kind in (
+        (LETTER, pc.utf8_is_alpha(characters)),
+        (NUMBER, pc.utf8_is_numeric(characters)),
+        (SPACE, pc.match_substring_regex(characters, r"\p{Z}")),
+    ):
+        kinds[points[is_of_kind.to_numpy(zero_copy_only=False)]] = kind
     kinds[[*range(0x09, 0x0E), 0x85]] = SPACE
     return kinds
 

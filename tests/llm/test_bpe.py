@@ -3,13 +3,15 @@
 import hashlib
 import struct
 
+import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 
 from shoptrail.llm import queries
 from shoptrail.llm.batches import flat_bytes, slices
 from shoptrail.llm.bpe import BUCKET_WIDTHS, BytePairTokenizer, decode_documents, encode_documents
-from shoptrail.llm.pre_tokens import SPLIT_PATTERN, piece_bounds
+from shoptrail.llm.pre_tokens import LETTER, NUMBER, SPACE, SPLIT_PATTERN, piece_bounds
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, assert_untouched, cluttered, documents, jumbles, plan_of
 
@@ -30,6 +32,15 @@ def test_awkward_texts_and_pieces_at_every_bucket_edge(tokenizer, expected_ids):
     assert tokenizer.encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
 
 
+def test_every_code_point_is_of_the_kind_that_the_library_sees(tokenizer):
+    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    for kind, pattern in ((LETTER, r"\p{L}"), (NUMBER, r"\p{N}"), (SPACE, r"\s")):
+        matcher = tiktoken.Encoding("matches", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+        matched = bytes(matcher.encode_ordinary(characters)).decode()
+        assert not set(map(ord, matched)) ^ set(np.flatnonzero(tokenizer.kinds == kind).tolist())
+
+
 def test_the_leftmost_of_equal_pairs_merges_first():
     small = BytePairTokenizer({bytes([byte]): byte for byte in range(256)} | {b"aa": 256, b"xyz": 300})
     assert small.encode(pa.array(["aaa", "xyz", "xyzx"])).to_pylist() == [[256, 97], [300], list(b"xyzx")]
