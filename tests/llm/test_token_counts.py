@@ -1,7 +1,11 @@
-"""Token counts against a plain Viterbi search over each whole text."""
+"""Token counts against a plain Viterbi search over each whole text, and against the SentencePiece library."""
+
+import math
+import struct
 
 import pyarrow as pa
 import pytest
+import sentencepiece
 
 from shoptrail.llm import queries
 from shoptrail.llm.token_counts import COST_SCALE, Trie, UnigramModel, count_tokens
@@ -27,6 +31,37 @@ def viterbi(model):
     return search
 
 
+def field(number, value):
+    """A field of a protocol buffer: a small integer, a float, or fewer than 128 bytes."""
+    if isinstance(value, bytes):
+        wire_type, data = 2, bytes([len(value)]) + value
+    else:
+        wire_type, data = (5, struct.pack("<f", value)) if isinstance(value, float) else (0, bytes([value]))
+    tag = number << 3 | wire_type
+    return bytes([tag] if tag < 128 else [tag & 127 | 128, tag >> 7]) + data
+
+
+def unigram_file(scores):
+    """A SentencePiece model of these pieces: unigram, with byte fallback and no normalisation."""
+    normal, unknown, byte = 1, 2, 6
+    pieces = [("<unk>", 0.0, unknown), *((f"<0x{value:02X}>", 0.0, byte) for value in range(256))]
+    pieces += [(piece, score, normal) for piece, score in scores.items()]
+    listed = (field(1, field(1, piece.encode()) + field(2, score) + field(3, kind)) for piece, score, kind in pieces)
+    return b"".join(listed) + field(2, field(3, 1) + field(35, 1)) + field(3, field(1, b"identity") + field(4, 0))
+
+
+def test_a_unigram_file_gives_the_counts_of_the_library(tmp_path, sample_rows):
+    public = sentencepiece.SentencePieceProcessor(model_file=queries.vocabulary_path(queries.PIECE_FILE))
+    ordinary = range(public.piece_to_id("<0xFF>") + 1, len(public))
+    path = tmp_path / "unigram.model"
+    path.write_bytes(unigram_file({public.id_to_piece(index): -math.log(index) for index in ordinary}))
+    texts = [line for _, text in sample_rows for line in text.splitlines()]
+    texts += jumbles([*"  \n.1é中😀𐌰", "the", "ing", "aaaa", "===="], 1500, 25)
+    expected = sentencepiece.SentencePieceProcessor(model_file=str(path)).encode(texts, num_threads=1)
+    counted = UnigramModel.from_file(str(path)).count(pa.array(texts))
+    assert counted.field("n_tokens").to_pylist() == list(map(len, expected))
+
+
 def test_a_shared_prefix_is_one_path():
     trie = Trie.of_sorted(pa.array([b"car", b"cart", b"cat", b"do"]))
     assert trie.edges.tobytes() == b"carttdo"
