@@ -1,6 +1,6 @@
 """The validator: 21 checks over raw events. It reports findings and never changes or blocks the data.
 
-The checks share five aggregations, each of which reduces the events to a single row of totals.
+The checks share four aggregations, each of which reduces the events to a single row of totals.
 """
 
 from collections import defaultdict
@@ -26,7 +26,6 @@ from shoptrail.functions.payload import (
 )
 from shoptrail.functions.times import DAY, SECOND, micros, time_slice, utc
 from shoptrail.operators.keys import contested_rows
-from shoptrail.operators.staging import label_events
 
 STANDARD_BOT_REGEX = "|".join(BOT_WORDS)
 
@@ -107,10 +106,18 @@ def _counts(**conditions: Column) -> list[Column]:
     return [F.count_if(condition).alias(name) for name, condition in conditions.items()]
 
 
-def _listed(value: Column) -> Column:
-    """The non-null values in ascending order, joined by commas; null if there are none."""
-    values = F.array_sort(F.collect_list(value))
-    return F.when(F.size(values) > 0, F.array_join(values, ", "))
+def _listed(values: Column) -> Column:
+    """The values in ascending order, joined by commas; null if there are none."""
+    return F.when(F.size(values) > 0, F.array_join(F.array_sort(values), ", "))
+
+
+def _revenue_findings(days: Column, rules: Rules) -> dict[str, Column]:
+    """From the `day` and `revenue` of each day with a purchase, in order: the days without revenue, and the drops."""
+    drops = F.filter(days, lambda each, at: rules.is_revenue_drop(each["revenue"], F.get(days, at - 1)["revenue"]))
+    return {
+        "zero_days": F.size(F.filter(days, lambda each: each["revenue"] <= 0)),
+        "drop_days": _listed(F.array_compact(drops["day"].cast("array<string>"))),
+    }
 
 
 def _key_totals(events: DataFrame, rules: Rules, now: datetime) -> DataFrame:
@@ -132,17 +139,31 @@ def _row_totals(events: DataFrame, rules: Rules, now: datetime) -> DataFrame:
     }
     # Purchases are parsed apart, so that Spark parses no other payload unless validity is asked for.
     checked = with_payload(events).withColumn("is_invalid", has_invalid_payload())
-    by_name = (
-        with_payload(checked, only=is_event(PURCHASE))
-        .groupBy(F.when(rules.has_unknown_name(), F.col("event_name")).alias("unknown_name"))
-        .agg(F.min("ts").alias("earliest"), F.max("ts").alias("latest"), *_counts(**counters))
+    is_purchase, day = is_event(PURCHASE), F.to_date("ts")
+    groups = (
+        with_payload(checked, only=is_purchase)
+        .groupBy(
+            F.when(rules.has_unknown_name(), F.col("event_name")).alias("unknown_name"),
+            is_purchase.alias("is_purchase"),
+            F.when(is_purchase, day).alias("day"),
+        )
+        .agg(
+            F.min("ts").alias("earliest"),
+            F.max("ts").alias("latest"),
+            F.sum(payload_revenue()).alias("revenue"),
+            *_counts(**counters),
+        )
     )
-    return by_name.agg(
+    # Purchases without a time count as a last day of their own.
+    purchase_day = F.when(F.col("is_purchase"), F.struct(F.isnull("day").alias("undated"), "day", "revenue"))
+    totals = groups.agg(
         F.min("earliest").alias("earliest"),
         F.max("latest").alias("latest"),
-        _listed(F.col("unknown_name")).alias("unknown_names"),
+        _listed(F.collect_set("unknown_name")).alias("unknown_names"),
+        F.sort_array(F.collect_list(purchase_day)).alias("purchase_days"),
         *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counters),
     )
+    return totals.withColumns(_revenue_findings(F.col("purchase_days"), rules))
 
 
 def _content_totals(events: DataFrame, rules: Rules, now: datetime) -> DataFrame:
@@ -155,15 +176,6 @@ def _content_totals(events: DataFrame, rules: Rules, now: datetime) -> DataFrame
     return copies.agg(F.coalesce(repeated, F.lit(0)).alias("repeated_rows"))
 
 
-def _revenue_totals(events: DataFrame, rules: Rules, now: datetime) -> DataFrame:
-    day, revenue = F.col("event_date"), F.col("revenue")
-    days = label_events(events).where(is_event(PURCHASE)).groupBy(day).agg(F.sum(revenue).alias("revenue"))
-    # There is one row per calendar day by now, so a single window holds them all.
-    series = days.withColumn("previous", F.lag(revenue).over(Window.orderBy(day.asc_nulls_last())))
-    dropped_on = F.when(rules.is_revenue_drop(revenue, F.col("previous")), day.cast("string"))
-    return series.agg(*_counts(zero_days=revenue <= 0), _listed(dropped_on).alias("drop_days"))
-
-
 def _client_totals(events: DataFrame, rules: Rules, now: datetime) -> DataFrame:
     # An anonymous purchase cannot be tied to any cart.
     no_cart = (F.col("add_to_carts") == 0) | F.isnull(CLIENT)
@@ -255,9 +267,9 @@ def _checks(rules: Rules, now: datetime) -> dict[str, _Check]:
             F.format_string("%s (%d events)", _percentage("bots"), "bots"),
             _share_above("bots", rules.max_bot_share),
         ),
-        "zero_revenue_days": if_any(_revenue_totals, "Anomaly Check", "Zero/low revenue days", "zero_days"),
+        "zero_revenue_days": if_any(_row_totals, "Anomaly Check", "Zero/low revenue days", "zero_days"),
         "revenue_drops": _Check(
-            _revenue_totals, "Anomaly Check", "Revenue drops on dates", F.col("drop_days"), F.isnotnull("drop_days")
+            _row_totals, "Anomaly Check", "Revenue drops on dates", F.col("drop_days"), F.isnotnull("drop_days")
         ),
         "freshness": _Check(
             _row_totals,

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from shoptrail.operators.session_refresh import stale_sessions
+from shoptrail.operators.validation import validate_events
 from shoptrail.queries.catalog import QUERIES
 from shoptrail.sources.datasets import read_dataset
 
@@ -37,6 +38,12 @@ def test_a_family_of_checks_reads_only_its_columns(spark, small_data, plan):
     assert re.findall(r"(\w+):", schema) == ["client_id", "referrer", "ts", "event_name", "clientid"]
 
 
+def test_the_revenue_checks_share_the_scan_of_the_row_checks(spark, small_data, plan):
+    events = read_dataset(spark, small_data, "raw_events")
+    findings = validate_events(events, only=["invalid_json", "bot_traffic", "zero_revenue_days", "revenue_drops"])
+    assert len(re.findall("ReadSchema", plan(findings))) == 1
+
+
 def test_orders_are_picked_in_the_scan_and_no_filter_parses_a_payload(spark, small_data, plan):
     explained = plan(QUERIES["unique_orders"](spark, small_data))
     assert re.search(r"PushedFilters: .*event_name,checkout_completed", explained)
