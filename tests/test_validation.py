@@ -90,6 +90,13 @@ def test_drops_skip_missing_days_and_never_follow_a_null_or_zero_day(spark):
     }
 
 
+def test_unexpected_purchases_on_several_days_are_one_name_and_keep_their_revenue(spark):
+    assert findings(spark, EVENTS[:6], "unknown_event_names", "revenue_drops", expected_event_names=[ADD_TO_CART]) == {
+        "Invalid event_names": PURCHASE,
+        "Revenue drops on dates": "2025-03-04",
+    }
+
+
 def test_an_unknown_check_is_refused(spark):
     with pytest.raises(ValueError, match="unknown checks"):
         findings(spark, [], "spelling")
