@@ -63,12 +63,20 @@ def document_key(id_column: str, text_column: str) -> Column:
     ).alias("document")
 
 
-def keep_documents(docs: DataFrame, survivors: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """One row of `docs`, with all its columns, for each `document` key in `survivors`.
+def keep_documents(docs: DataFrame, decisions: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """One row of `docs`, with all its columns, for each `document` key that is `kept` in any of its `decisions`.
 
-    Of rows that repeat both id and text, the one whose other columns sort first as text stays.
+    There must be a decision for every row. Of rows that repeat both id and text, the one whose other columns sort
+    first as text stays.
+
+    Most documents occur once and stay, so only the exceptions are listed, and the texts pass a hash table of them
+    without being sorted. The list grows with the corpus and is therefore not broadcast.
     """
+    tallies = decisions.groupBy("document").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    exceptions = save_step(tallies.where(~F.col("kept") | (F.col("rows") > 1)), "exceptions").hint("shuffle_hash")
     rows = docs.select(document_key(id_column, text_column), F.struct("*").alias("row"))
-    kept = rows.join(survivors.select("document"), "document", "left_semi")
-    first = F.min_by("row", F.col("row").dropFields(text_column).cast("string"))
-    return kept.groupBy("document").agg(first.alias("row")).select("row.*")
+    single = rows.join(exceptions, "document", "left_anti")
+    repeated = rows.join(exceptions.where("kept"), "document", "left_semi")
+    # Grouping by the key's fields, and not by the key, leaves Spark free to split a hot document in the join.
+    first = F.min_by("row", F.col("row").dropFields(text_column).cast("string")).alias("row")
+    return single.select("row.*").union(repeated.groupBy("document.id", "document.content").agg(first).select("row.*"))

@@ -121,5 +121,4 @@ def drop_exact_copies(
     docs: DataFrame, index: DigestIndex, delivery: str, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """The rows that `DigestIndex.admit` keeps, with all their columns, whatever these are called."""
-    decisions = index.admit(docs, delivery, id_column, text_column)
-    return keep_documents(docs, decisions.where("kept"), id_column, text_column)
+    return keep_documents(docs, index.admit(docs, delivery, id_column, text_column), id_column, text_column)

@@ -239,4 +239,4 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The first document of each of the `near_duplicate_groups`, once, with all its columns whatever their names."""
     groups = near_duplicate_groups(docs, similarity, id_column, text_column)
-    return keep_documents(docs, groups.where("is_first"), id_column, text_column)
+    return keep_documents(docs, groups.withColumnRenamed("is_first", "kept"), id_column, text_column)
