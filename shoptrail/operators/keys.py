@@ -21,8 +21,9 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def _repeated_hashes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    counts = rows.groupBy(F.xxhash64(*keys).alias("hash")).count()
+def _repeated_hashes(rows: DataFrame, keys: Sequence[str], counts_twice: Column | None = None) -> DataFrame:
+    count = F.count("*") if counts_twice is None else F.count("*") + F.count_if(counts_twice)
+    counts = rows.groupBy(F.xxhash64(*keys).alias("hash")).agg(count.alias("count"))
     return counts.where(F.col("count") > 1).select(F.bitwise_not("hash").alias("repeated_hash"))
 
 
@@ -36,13 +37,13 @@ def contested_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.join(_repeated_hashes(rows, keys), _has_repeated_hash(keys), "left_semi")
 
 
-def split_contested(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows that are certainly alone with their keys, and the `contested_rows`.
+def split_contested(rows: DataFrame, keys: Sequence[str], also: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """The rows that are certainly alone with their keys, and the `contested_rows` with those where `also` holds.
 
     Copies are rare, and finding them takes only a shuffle of hashes. So the costly comparison of whole
     rows is left to the few that need it.
     """
-    repeated = materialize(_repeated_hashes(rows, keys), "repeated-keys")
+    repeated = materialize(_repeated_hashes(rows, keys, also), "repeated-keys")
     is_repeated = _has_repeated_hash(keys)
     return rows.join(repeated, is_repeated, "left_anti"), rows.join(repeated, is_repeated, "left_semi")
 
