@@ -42,7 +42,7 @@ class ByteNetwork:
     @classmethod
     def untrained(cls, units: int, labels: int, random: np.random.Generator) -> "ByteNetwork":
         def weights(spread: float, *shape: int) -> np.ndarray:
-            return random.normal(0, spread, shape).astype(np.float32)
+            return random.normal(0, spread, shape)
 
         inputs = weights(0.1, 3, 2 * SYMBOLS, units)
         # Units start with a long memory, and padding shuts the update gate so that it leaves the state as it is.
@@ -112,7 +112,11 @@ class ByteNetwork:
 def train_network(
     windows: np.ndarray, labels: np.ndarray, units: int, steps: int, seed: int, batch: int = 48, rate: float = 0.03
 ) -> ByteNetwork:
-    """Fit a network to windows with one label each, by Adam with a falling rate. Every label is drawn equally often."""
+    """Fit a network to windows with one label each, by Adam with a falling rate. Every label is drawn equally often.
+
+    Training magnifies rounding errors, which differ between processors. So it runs in double precision, and only
+    the finished weights are narrowed to the single precision that makes predicting fast.
+    """
     random, counts = np.random.default_rng(seed), np.bincount(labels)
     network = ByteNetwork.untrained(units, len(counts), random)
     weights = [network.inputs, network.recurrent, network.outputs]
@@ -126,4 +130,4 @@ def train_network(
             mean += 0.1 * (gradient / norm - mean)
             square += 0.01 * (np.square(gradient / norm) - square)
             weight -= stride * mean / (np.sqrt(square) + 1e-8)
-    return network
+    return ByteNetwork(*(each.astype(np.float32) for each in weights))

@@ -9,7 +9,7 @@ import pytest
 
 from shoptrail.llm import queries
 from shoptrail.llm.language_id import byte_languages, identify_languages, keep_identified, train_language_model
-from shoptrail.llm.recurrent import PADDING, ByteNetwork
+from shoptrail.llm.recurrent import PADDING, ByteNetwork, train_network
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, assert_untouched, cluttered, documents, jumbles
 
@@ -30,7 +30,7 @@ def model(spark):
 
 def test_gradients_equal_finite_differences():
     random = np.random.default_rng(0)
-    network = ByteNetwork(*(each.astype(float) for each in vars(ByteNetwork.untrained(3, 2, random)).values()))
+    network = ByteNetwork.untrained(3, 2, random)
     windows, labels = np.array([[1, 2], [2, 0], [1, PADDING], [0, PADDING]]), np.array([0, 1])
 
     def loss():
@@ -42,6 +42,18 @@ def test_gradients_equal_finite_differences():
         assert loss() - before == pytest.approx((gradient * nudge).sum(), rel=1e-3)
 
 
+def test_the_fit_does_not_depend_on_the_order_in_which_a_processor_adds(monkeypatch):
+    random, gradients = np.random.default_rng(0), ByteNetwork.gradients
+    examples = random.integers(0, 256, (32, 200)), random.integers(0, 3, 200)
+    one = train_network(*examples, units=16, steps=200, seed=0)
+    monkeypatch.setattr(
+        ByteNetwork, "gradients", lambda network, windows, labels: gradients(network, windows[:, ::-1], labels[::-1])
+    )
+    other = train_network(*examples, units=16, steps=200, seed=0)
+    assert one.recurrent.dtype == np.float32
+    assert np.allclose(one.recurrent, other.recurrent, rtol=2e-7, atol=1e-9)
+
+
 def test_held_out_documents_are_recognized(spark, medium_data):
     truth = {row["doc_id"]: row["lang"] for row in pq.read_table(f"{medium_data}/documents.parquet").to_pylist()}
     rows = queries.document_languages(spark, medium_data).collect()
