@@ -20,6 +20,7 @@ from shoptrail.llm.batches import as_bytes, batch_function, bounds_of, flat_byte
 from shoptrail.llm.pre_tokens import character_kinds, piece_bounds
 
 NO_RANK = np.iinfo(np.int32).max
+PADDING = 256
 BUCKET_WIDTHS = (4, 6, 8, 10, 12, 16, 24, 32, 64, 128, 256, 512, 1024)
 
 
@@ -47,13 +48,13 @@ class PairTable:
     def lookup(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair, or `NO_RANK`."""
         keys, slots = self._locate(left, right)
-        found = self.keys[slots]
+        found = self.keys.take(slots)
         probing = np.flatnonzero((found != keys) & (found >= 0))
         while len(probing):
             slots[probing] = (slots[probing] + 1) % len(self.keys)
             found = self.keys[slots[probing]]
             probing = probing[(found != keys[probing]) & (found >= 0)]
-        return self.ranks[slots].reshape(left.shape)
+        return self.ranks.take(slots).reshape(left.shape)
 
 
 class BytePairTokenizer:
@@ -62,7 +63,7 @@ class BytePairTokenizer:
     def __init__(self, ranks: Mapping[bytes, int]):
         self.ranks = dict(ranks)
         self.size = max(ranks.values()) + 1
-        self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+        self.byte_ids = np.array([*(ranks[bytes([byte])] for byte in range(256)), self.size], np.int32)
         by_id = {rank: token for token, rank in ranks.items()}
         self.tokens = pa.array([by_id.get(rank, b"") for rank in range(self.size + 1)], pa.binary())
         pairs = [
@@ -72,6 +73,7 @@ class BytePairTokenizer:
             if token[:cut] in ranks and token[cut:] in ranks
         ]
         self.pairs = PairTable(*np.array(pairs, np.int32).reshape(-1, 3).T, base=self.size + 1)
+        self.byte_pair_ranks = self.pairs.lookup(*np.meshgrid(self.byte_ids, self.byte_ids, indexing="ij"))
         self.kinds = character_kinds()
 
     @classmethod
@@ -87,8 +89,8 @@ class BytePairTokenizer:
         pieces = slices(data, bounds).dictionary_encode()
         ids, starts, counts = self._encode_pieces(pieces.dictionary)
         codes = pieces.indices.to_numpy()
-        counts = counts[codes]
-        return ids[ranges(starts[codes], counts)], bounds_of(counts)[np.searchsorted(bounds, text_bounds)]
+        counts = counts.take(codes)
+        return ids.take(ranges(starts.take(codes), counts)), bounds_of(counts)[np.searchsorted(bounds, text_bounds)]
 
     def encode(self, texts: pa.Array) -> pa.Array:
         ids, bounds = self.encode_flat(texts)
@@ -114,9 +116,8 @@ class BytePairTokenizer:
         parts, counts = [whole[whole >= 0]], np.ones(len(pieces), np.int64)
         for bucket, width in enumerate(BUCKET_WIDTHS):
             rows = np.flatnonzero(buckets == bucket)
-            matrix = np.full((len(rows), width + 2), self.size, np.int32)
-            filled = np.arange(width) < lengths[rows, None]
-            matrix[:, 1:-1][filled] = self.byte_ids[data[ranges(bounds[rows], lengths[rows])]]
+            matrix = np.full((len(rows), width + 1), PADDING, np.int32)
+            matrix[np.arange(width + 1) < lengths[rows, None]] = data.take(ranges(bounds[rows], lengths[rows]))
             merged = self._merge_rows(matrix)
             is_token = merged < self.size
             parts.append(merged[is_token])
@@ -128,25 +129,29 @@ class BytePairTokenizer:
         starts[order] = bounds_of(counts[order])[:-1]
         return np.concatenate(parts), starts, counts
 
-    def _merge_rows(self, ids: np.ndarray) -> np.ndarray:
-        """Merge every row as far as it goes. Rows are padded at both ends with an id that is in no pair."""
-        merged = np.full_like(ids, self.size)
-        ranks = np.full_like(ids, NO_RANK)
-        ranks[:, 1:-2] = self.pairs.lookup(ids[:, 1:-2], ids[:, 2:-1])
-        origins = np.arange(len(ids))
+    def _merge_rows(self, matrix: np.ndarray) -> np.ndarray:
+        """Merge every row of bytes as far as it goes.
+
+        Each row ends in `PADDING`, whose id is in no pair, so cells can be addressed straight through the rows.
+        """
+        merged = np.full_like(matrix, self.size)
+        origins, width, symbols = np.arange(len(matrix)), matrix.shape[1], matrix.ravel()
+        ids = self.byte_ids.take(symbols)
+        ranks = self.byte_pair_ranks.take(symbols * len(self.byte_ids) + np.roll(symbols, -1))
         while len(origins):
-            at = ranks.argmin(axis=1)
-            token = ranks[np.arange(len(at)), at]
-            done = token == NO_RANK
-            if done.any():
-                merged[origins[done], : ids.shape[1]] = ids[done]
-                ids, ranks, at, token, origins = (values[~done] for values in (ids, ranks, at, token, origins))
-            stays = np.arange(ids.shape[1] - 1) <= at[:, None]
-            ids, ranks = np.where(stays, ids[:, :-1], ids[:, 1:]), np.where(stays, ranks[:, :-1], ranks[:, 1:])
-            rows = np.arange(len(at))
-            ids[rows, at] = token
-            ranks[rows, at - 1] = self.pairs.lookup(ids[rows, at - 1], token)
-            ranks[rows, at] = self.pairs.lookup(token, ids[rows, at + 1])
+            at = ranks.reshape(-1, width).argmin(axis=1) + np.arange(0, len(ranks), width)
+            token = ranks.take(at)
+            merges = token != NO_RANK
+            done, going = np.flatnonzero(~merges), np.flatnonzero(merges)
+            merged[origins.take(done), :width] = ids.reshape(-1, width).take(done, axis=0)
+            origins, at, token = origins.take(going), at.take(going), token.take(going)
+            ids[at] = token
+            ranks[at - 1] = self.pairs.lookup(ids.take(at - 1), token)
+            ranks[at] = self.pairs.lookup(token, ids.take(at + 2))
+            stays = np.repeat(merges, width)
+            stays[at + 1] = False
+            cells = np.flatnonzero(stays)
+            ids, ranks, width = ids.take(cells), ranks.take(cells), width - 1
         return merged
 
     def _merge_long(self, piece: bytes) -> np.ndarray:
