@@ -32,9 +32,21 @@ def _has_repeated_hash(keys: Sequence[str]) -> Column:
     return F.bitwise_not(F.xxhash64(*keys)) == F.col("repeated_hash")
 
 
-def contested_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All rows that share their keys with another, and the rare ones that merely share a hash of them."""
-    return rows.join(_repeated_hashes(rows, keys), _has_repeated_hash(keys), "left_semi")
+def _marked(rows: DataFrame, keys: Sequence[str], repeated: DataFrame) -> DataFrame:
+    compared = rows.join(repeated, _has_repeated_hash(keys), "left")
+    return compared.withColumn("is_contested", F.isnotnull("repeated_hash")).drop("repeated_hash")
+
+
+def contested_rows(rows: DataFrame, keys: Sequence[str], keep_others: bool = False) -> DataFrame:
+    """All rows that share their keys with another, and the rare ones that merely share a hash of them.
+
+    With `keep_others` every row is returned, and `is_contested` tells them apart. The hashes are then stored
+    first, so that Spark knows their size and shuffles no rows if they are few.
+    """
+    repeated = _repeated_hashes(rows, keys)
+    if keep_others:
+        return _marked(rows, keys, materialize(repeated, "repeated-keys"))
+    return rows.join(repeated, _has_repeated_hash(keys), "left_semi")
 
 
 def split_contested(rows: DataFrame, keys: Sequence[str], also: Column | None = None) -> tuple[DataFrame, DataFrame]:

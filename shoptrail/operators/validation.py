@@ -1,6 +1,6 @@
 """The validator: 21 checks over raw events. It reports findings and never changes or blocks the data.
 
-The checks share four aggregations, each of which reduces the events to a single row of totals.
+The checks share three aggregations, each of which reduces the events to a single row of totals.
 """
 
 from collections import defaultdict
@@ -26,6 +26,7 @@ from shoptrail.functions.payload import (
 )
 from shoptrail.functions.times import DAY, SECOND, micros, time_slice, utc
 from shoptrail.operators.keys import contested_rows
+from shoptrail.schemas import MONEY_SUM
 
 STANDARD_BOT_REGEX = "|".join(BOT_WORDS)
 
@@ -125,20 +126,30 @@ def _key_totals(events: DataFrame, rules: Rules, now: datetime) -> DataFrame:
     return events.agg(*_counts(null_keys=F.isnull("pkey")), surplus.alias("surplus_keys"))
 
 
-def _row_totals(events: DataFrame, rules: Rules, now: datetime) -> DataFrame:
+def _with_content(events: DataFrame) -> DataFrame:
+    """Add `content`, which is equal for the copies of an event, and null for a row that certainly has none."""
+    is_contested = F.col("is_contested")
+    marked = with_payload(contested_rows(events, EVENT_IDENTITY, keep_others=True), only=is_contested)
+    return marked.withColumn("content", F.when(is_contested, F.struct(*EVENT_IDENTITY, canonical_payload())))
+
+
+def _row_totals(events: DataFrame, rules: Rules, now: datetime, count_copies: bool = False) -> DataFrame:
     counters = {
         "rows": F.lit(True),
         "null_times": F.isnull("ts"),
         "null_names": F.isnull("event_name"),
         "null_clients": F.isnull(unified_client()),
-        "null_referrers": F.isnull("referrer"),
+        "null_referrers": F.col("lacks_referrer"),
         "implausible_times": rules.has_implausible_time(now),
         "invalid_revenues": rules.has_invalid_revenue(),
         "invalid_payloads": F.col("is_invalid"),
-        "bots": rules.is_bot(),
+        "bots": F.col("is_bot"),
     }
+    # Referrers and agents are judged first, so that the search for copies does not carry their texts.
+    flagged = events.withColumns({"lacks_referrer": F.isnull("referrer"), "is_bot": rules.is_bot()})
+    compared, by_content = (_with_content(flagged), ["content"]) if count_copies else (flagged, [])
     # Purchases are parsed apart, so that Spark parses no other payload unless validity is asked for.
-    checked = with_payload(events).withColumn("is_invalid", has_invalid_payload())
+    checked = with_payload(compared).withColumn("is_invalid", has_invalid_payload())
     is_purchase, day = is_event(PURCHASE), F.to_date("ts")
     groups = (
         with_payload(checked, only=is_purchase)
@@ -146,6 +157,7 @@ def _row_totals(events: DataFrame, rules: Rules, now: datetime) -> DataFrame:
             F.when(rules.has_unknown_name(), F.col("event_name")).alias("unknown_name"),
             is_purchase.alias("is_purchase"),
             F.when(is_purchase, day).alias("day"),
+            *by_content,
         )
         .agg(
             F.min("ts").alias("earliest"),
@@ -154,6 +166,19 @@ def _row_totals(events: DataFrame, rules: Rules, now: datetime) -> DataFrame:
             *_counts(**counters),
         )
     )
+    counts = list(counters)
+    if count_copies:
+        counts.append("repeated_rows")
+        groups = (
+            groups.withColumn("repeated_rows", F.when(F.isnotnull("content") & (F.col("rows") > 1), F.col("rows")))
+            .groupBy("unknown_name", "is_purchase", "day")
+            .agg(
+                F.min("earliest").alias("earliest"),
+                F.max("latest").alias("latest"),
+                F.sum("revenue").cast(MONEY_SUM).alias("revenue"),
+                *(F.sum(name).alias(name) for name in counts),
+            )
+        )
     # Purchases without a time count as a last day of their own.
     purchase_day = F.when(F.col("is_purchase"), F.struct(F.isnull("day").alias("undated"), "day", "revenue"))
     totals = groups.agg(
@@ -161,19 +186,14 @@ def _row_totals(events: DataFrame, rules: Rules, now: datetime) -> DataFrame:
         F.max("latest").alias("latest"),
         _listed(F.collect_set("unknown_name")).alias("unknown_names"),
         F.sort_array(F.collect_list(purchase_day)).alias("purchase_days"),
-        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counters),
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts),
     )
     return totals.withColumns(_revenue_findings(F.col("purchase_days"), rules))
 
 
 def _content_totals(events: DataFrame, rules: Rules, now: datetime) -> DataFrame:
-    copies = (
-        with_payload(contested_rows(events, EVENT_IDENTITY))
-        .groupBy(*EVENT_IDENTITY, canonical_payload().alias("content"))
-        .count()
-    )
-    repeated = F.sum(F.when(F.col("count") > 1, F.col("count")))
-    return copies.agg(F.coalesce(repeated, F.lit(0)).alias("repeated_rows"))
+    """The row totals and `repeated_rows`, from one scan of the payloads."""
+    return _row_totals(events, rules, now, count_copies=True)
 
 
 def _client_totals(events: DataFrame, rules: Rules, now: datetime) -> DataFrame:
@@ -302,7 +322,7 @@ def validate_events(
     """The findings of all checks, or of those named in `only`, as of `now` (by default the present).
 
     Eleven checks always report, even a count of 0; the other ten only when they fire. Totals that no
-    chosen check needs are not computed.
+    chosen check needs are not computed. The check for duplicate rows first writes their hashes to scratch space.
     """
     now = utc(now or datetime.now(timezone.utc))
     checks = _checks(rules, now)
@@ -311,6 +331,8 @@ def validate_events(
     findings = defaultdict(list)
     for name in only or checks:
         findings[checks[name].totals].append(checks[name].finding())
+    if _content_totals in findings:
+        findings[_content_totals] += findings.pop(_row_totals, [])
     reports = (
         totals(events, rules, now).select(F.inline(F.array_compact(F.array(*found))))
         for totals, found in findings.items()

@@ -42,6 +42,11 @@ def events_of(table: Table) -> Feed:
     return Feed.at(table.spark, table.folders(), RECEIVED_EVENTS, recursiveFileLookup=True)
 
 
+def _write_findings(table: Table, events: DataFrame, rules: Rules, now: datetime, label: str) -> None:
+    if not table.has(label):
+        table.replace(validate_events(events, rules, now), label)
+
+
 def run_daily(
     events: Feed, tables: Warehouse, now: datetime, rules: Rules = Rules(), keep_history: bool = False
 ) -> None:
@@ -75,9 +80,7 @@ def run_daily(
         refreshing.log_health(tables.health, label_events(events.rows), tables.attribution.read(), [day], now, label)
         tables.dashboard.replace(dashboard(tables.health.read()), label)
 
-    run_together(
-        tables.spark, lambda: tables.findings.replace(validate_events(events.rows, rules, now), label), refresh_tables
-    )
+    run_together(tables.spark, lambda: _write_findings(tables.findings, events.rows, rules, now, label), refresh_tables)
 
 
 def run_and_report(events: Feed, tables: Warehouse, database: str, now: datetime, rules: Rules = Rules()) -> None:
@@ -99,8 +102,11 @@ def run_and_report(events: Feed, tables: Warehouse, database: str, now: datetime
     run_daily(events, tables, now, rules)
     publish(tables, database)
 
-    counted = {"staged_rows": "staging", "session_rows": "sessions", "attribution_rows": "attribution"}
-    totals = {column: published(name).agg(F.count("*")).scalar() for column, name in counted.items()}
+    totals = {
+        "staged_rows": published("staging").agg(F.count("*")).scalar(),
+        "session_rows": tables.sessions.row_count().scalar(),
+        "attribution_rows": tables.attribution.row_count().scalar(),
+    }
     report = dashboard(published("health")).select(run_date, "*").withColumns(totals)
     tables.run_reports.append(report.join(tables.run_previews.read(), "run_date"), label)
 
@@ -162,7 +168,7 @@ def run_first_load(paths: Sequence[str], tables: Warehouse, rules: Rules = Rules
 
     run_together(
         tables.spark,
-        lambda: tables.findings.replace(validate_events(events, rules, last_run), label),
+        lambda: _write_findings(tables.findings, events, rules, last_run, label),
         lambda: tables.sessions.replace(sessions, f"{refreshing.days_step(days)}.{version}"),
         attribute_and_log,
     )

@@ -21,6 +21,15 @@ def _missing_rows(rows: DataFrame, loaded: Sequence[DataFrame]) -> DataFrame:
     return expand_copies(materialize(missing, "missing-rows")).drop("occurrence")
 
 
+def _added_files(files: DataFrame, loaded: DataFrame) -> DataFrame | None:
+    """The files that are not among the loaded ones, or None if one of those has changed or gone."""
+    both = files.withColumn("is_loaded", F.lit(False)).unionByName(loaded.withColumn("is_loaded", F.lit(True)))
+    is_loaded, is_new, is_gone = F.col("is_loaded"), F.col("is_new"), F.col("is_gone")
+    sides = both.groupBy(*files.columns).agg(F.every(~is_loaded).alias("is_new"), F.every(is_loaded).alias("is_gone"))
+    changes = materialize(sides.where(is_new | is_gone), "changed-files")
+    return changes.select(*files.columns) if changes.where(is_gone).isEmpty() else None
+
+
 def load_new_rows(
     feed: Feed,
     targets: Sequence[Table],
@@ -41,8 +50,8 @@ def load_new_rows(
     latest = {steps[-1] if steps else None for steps in earlier}
     if latest == {None}:
         rows = prepare(feed.rows)
-    elif latest == set(ledger.labels()[-1:]) and ledger.read().subtract(feed.files).isEmpty():
-        rows = prepare(feed.rows_of(feed.files.subtract(ledger.read())))
+    elif latest == set(ledger.labels()[-1:]) and (added := _added_files(feed.files, ledger.read())) is not None:
+        rows = prepare(feed.rows_of(added))
     else:
         rows = _missing_rows(prepare(feed.rows), [target.read_without(label) for target in targets])
     load(rows, label)

@@ -229,6 +229,12 @@ class RevisedTable(Table):
         super().__init__(spark, path, columns(*schema, copies=COUNT), partition_by)
         self.names = schema.names
 
+    def row_count(self) -> DataFrame:
+        """One row with the number of current rows. It sums `copies` alone, so no rows are matched or shuffled."""
+        live = self.live_commits()
+        rows = self._scan(live) if live else self._counted(self._initial_rows())
+        return rows.agg(F.coalesce(F.sum("copies"), F.lit(0)).alias("rows"))
+
     def change(self, removed: DataFrame, added: DataFrame, label: str = "") -> None:
         """Take out rows that the table holds and add others, both or neither."""
         self.append_batch(self._signed(removed, added), label)

@@ -3,12 +3,18 @@
 import re
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from shoptrail.operators.session_refresh import stale_sessions
 from shoptrail.operators.validation import validate_events
+from shoptrail.plans.intake import load_new_rows
 from shoptrail.queries.catalog import QUERIES
+from shoptrail.schemas import RECEIVED_EVENTS
+from shoptrail.session import overriding
 from shoptrail.sources.datasets import read_dataset
+from shoptrail.sources.feeds import Feed
+from tests.builders import arrow, event
 
 
 @pytest.fixture
@@ -44,6 +50,37 @@ def test_the_revenue_checks_share_the_scan_of_the_row_checks(spark, small_data,
     assert len(re.findall("ReadSchema", plan(findings))) == 1
 
 
+def test_all_checks_together_scan_the_payloads_once(spark, small_data, plan):
+    findings = validate_events(read_dataset(spark, small_data, "raw_events"))
+    assert len(re.findall("ReadSchema: .*event_data", plan(findings))) == 1
+
+
+def test_the_search_for_copies_shuffles_neither_referrers_nor_agents(spark, small_data, plan):
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        explained = plan(validate_events(read_dataset(spark, small_data, "raw_events")))
+    shuffled = " ".join(re.findall(r"\) Exchange\nInput .*", explained))
+    assert "event_data#" in shuffled and not re.search(r"\b(referrer|user_agent)#", shuffled)
+
+
+def test_a_revised_table_is_counted_from_one_column(spark, small_data, tables, plan):
+    stored = read_dataset(spark, small_data, "stored_attribution")
+    tables.attribution.change(stored.limit(0), stored.limit(3))
+    explained = plan(tables.attribution.row_count())
+    assert re.findall("ReadSchema: (.*)", explained) == ["struct<copies:bigint>"]
+    assert "hashpartitioning" not in explained
+
+
+def test_the_rows_of_new_files_are_picked_without_a_shuffle(spark, tmp_path, tables, plan):
+    def load(rows, label):
+        assert "hashpartitioning" not in plan(rows)
+        tables.received.append(rows, label)
+
+    for number in range(2):
+        pq.write_table(arrow([event(None, None)] * 2, RECEIVED_EVENTS), tmp_path / f"{number}.parquet")
+        load_new_rows(Feed.at(spark, [str(tmp_path)], RECEIVED_EVENTS), [tables.received], load)
+    assert tables.received.read().count() == 4
+
+
 def test_orders_are_picked_in_the_scan_and_no_filter_parses_a_payload(spark, small_data, plan):
     explained = plan(QUERIES["unique_orders"](spark, small_data))
     assert re.search(r"PushedFilters: .*event_name,checkout_completed", explained)

@@ -65,6 +65,15 @@ def test_changes_add_up_through_merges_and_repeated_rows_are_counted(spark, tmp_
     assert len(table.folders()) <= 3
 
 
+def test_the_row_count_follows_changes_to_null_and_repeated_rows(spark, tmp_path, rows):
+    table = RevisedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    assert tuples(table.row_count()) == [(0,)]
+    table.starts_from = rows(a=1, b=None).union(rows(a=1))
+    assert tuples(table.row_count()) == [(3,)]
+    table.change(rows(a=1, b=None), rows(c=2))
+    assert tuples(table.row_count()) == [(table.read().count(),)] == [(2,)]
+
+
 def test_a_new_version_of_the_last_step_takes_its_place(spark, tmp_path, rows):
     table = RevisedTable(spark, str(tmp_path), SCHEMA)
     table.starts_from = rows(a=0)

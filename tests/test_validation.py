@@ -97,6 +97,25 @@ def test_unexpected_purchases_on_several_days_are_one_name_and_keep_their_revenu
     }
 
 
+def test_copies_with_nulls_and_odd_payloads_count_in_every_total(spark):
+    # Made up for the test, with one payload corrupted on purpose.
+    events = [
+        *[event(None, None, None)] * 3,
+        *[event("a", "03-01", event_data="{broken")] * 2,
+        *[purchase("a", "03-01", "t", 10)] * 2,
+        purchase(None, "03-01", "t", 10, clientid="a"),
+        purchase("a", "03-01", "other", 10),
+        purchase("a", "03-02", "later", 19),
+    ]
+    assert findings(spark, events, "duplicate_rows", "invalid_json", "null_timestamp", "revenue_drops") == {
+        "Duplicate rows (non-PK)": "7",
+        "Invalid JSON in event_data": "2",
+        "High nulls in timestamp": "30.0000%",
+        "Revenue drops on dates": "2025-03-02",
+    }
+    assert findings(spark, [], "duplicate_rows") == {"Duplicate rows (non-PK)": "0"}
+
+
 def test_an_unknown_check_is_refused(spark):
     with pytest.raises(ValueError, match="unknown checks"):
         findings(spark, [], "spelling")
