Clean marts: screen the events in one pass in clean_events_to_marts

Symptom: The key gate and the copy gate each read all events three times, and every event was written to scratch space twice before it reached its table.
Evidence: On 1,200,474 events, the gates and the two event tables read 8,574,556 of the query's 14,674,541 rows, although only 65,321 events lack a key or may share a key or an identity.
Fix: Mark shared keys and identities in one pass, judge all other rows in that pass, and hand only the marked rows to the key and copy gates.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1006 -> 1050 s, shuffle 1.28 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 2.46 GB, longest task 14 -> 21 s, peak JVM execution memory of a task 302 -> 336 MB; at 6 GB of input CPU 4483 -> 4001 s, shuffle 30.47 -> 21.58 GB, spill 0.00 -> 0.00 GB, read 27.29 -> 17.26 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 570 -> 537 MB; with hot keys, at 1 GB of input CPU 1053 -> 969 s, shuffle 1.23 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 2.37 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 302 -> 336 MB.

@@ -73,26 +73,27 @@ def assign_keys(events: DataFrame, loaded: DataFrame | None = None) -> DataFrame
     return keyed.select(*KEYED_EVENTS.names)
 
 
-def split_by_key(events: DataFrame, order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def split_by_key(events: DataFrame, order: Sequence[str], mark: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """The first row in `order` of each non-null `pkey`, and all other rows with their `reason`.
 
     That is null_key, repeat if the row has the content of the admitted one, or else conflict. After a scan of
-    the keys alone, each of the two results reads the events once.
+    the keys alone, each of the two results reads the events once. `mark` is that of `split_contested`.
     """
-    events = events.select("pkey", *order)
-    alone, contested = split_contested(events, ["pkey"], also=F.isnull("pkey"))
-    variants = materialize(contested.groupBy(*events.columns).count(), "contested-rows")
+    names = ("pkey", *order)
+    alone, contested = split_contested(events, ["pkey"], also=F.isnull("pkey"), mark=mark)
+    variants = materialize(contested.groupBy(*names).count(), "contested-rows")
     winners = first_per_key(variants.where(F.isnotnull("pkey")), ["pkey"], order).drop("copies")
 
     winner = F.col("winner")
     is_winner = F.struct(*order).eqNullSafe(winner)
     same_content = F.struct(*EVENT_CONTENT.names) == F.struct(*(winner[name] for name in EVENT_CONTENT.names))
     losers = join_lookup(variants, winners.select("pkey", F.struct(*order).alias("winner")), ["pkey"], "left").select(
-        *events.columns,
+        *names,
         F.when(F.isnull("pkey"), "null_key").when(same_content, "repeat").otherwise("conflict").alias("reason"),
         (F.col("count") - is_winner.cast("int")).alias("copies"),
     )
-    return alone.where(F.isnotnull("pkey")).unionByName(winners), expand_copies(losers).drop("occurrence")
+    admitted = alone.where(F.isnotnull("pkey")).select(*names).unionByName(winners)
+    return admitted, expand_copies(losers).drop("occurrence")
 
 
 def header_drift(records: DataFrame) -> DataFrame:

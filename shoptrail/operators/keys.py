@@ -49,12 +49,26 @@ def contested_rows(rows: DataFrame, keys: Sequence[str], keep_others: bool = Fal
     return rows.join(repeated, _has_repeated_hash(keys), "left_semi")
 
 
-def split_contested(rows: DataFrame, keys: Sequence[str], also: Column | None = None) -> tuple[DataFrame, DataFrame]:
+def mark_contested(rows: DataFrame, **key_sets: Sequence[str]) -> DataFrame:
+    """Add a column per set of keys, which tells whether the row is one of the `contested_rows` of those keys."""
+    marked = rows
+    for name, keys in key_sets.items():
+        repeated = materialize(_repeated_hashes(rows, keys), "repeated-keys")
+        marked = _marked(marked, keys, repeated).withColumnRenamed("is_contested", name)
+    return marked
+
+
+def split_contested(
+    rows: DataFrame, keys: Sequence[str], also: Column | None = None, mark: Column | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The rows that are certainly alone with their keys, and the `contested_rows` with those where `also` holds.
 
     Copies are rare, and finding them takes only a shuffle of hashes. So the costly comparison of whole
-    rows is left to the few that need it.
+    rows is left to the few that need it. A `mark` that holds for all rows that share their keys saves the search.
     """
+    if mark is not None:
+        is_contested = mark if also is None else mark | also
+        return rows.where(~is_contested), rows.where(is_contested)
     repeated = materialize(_repeated_hashes(rows, keys, also), "repeated-keys")
     is_repeated = _has_repeated_hash(keys)
     return rows.join(repeated, is_repeated, "left_anti"), rows.join(repeated, is_repeated, "left_semi")

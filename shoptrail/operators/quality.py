@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.agents import is_bot, is_monitored_bot
@@ -18,8 +18,13 @@ from shoptrail.schemas import RECEIVED_EVENTS
 from shoptrail.sources.scratch import materialize
 
 
-def with_broken_rules(events: DataFrame, now: datetime, rules: Rules = Rules()) -> DataFrame:
-    """Add `reasons`: the names of the row-level rules that the event breaks, joined by ','; '' if none."""
+def with_broken_rules(
+    events: DataFrame, now: datetime, rules: Rules = Rules(), only: Column | None = None
+) -> DataFrame:
+    """Add `reasons`: the names of the row-level rules that the event breaks, joined by ','; '' if none.
+
+    Rows that do not meet `only` are not checked, and get null.
+    """
     broken = {
         "null_key": F.isnull("pkey"),
         "null_timestamp": F.isnull("ts"),
@@ -31,7 +36,8 @@ def with_broken_rules(events: DataFrame, now: datetime, rules: Rules = Rules())
         "invalid_revenue": rules.has_invalid_revenue(),
     }
     reasons = F.concat_ws(",", *(F.when(condition, name) for name, condition in broken.items()))
-    return computed_once(with_payload(events).withColumn("reasons", reasons).drop("payload"), "reasons")
+    reasons = reasons if only is None else F.when(only, reasons)
+    return computed_once(with_payload(events, only).withColumn("reasons", reasons).drop("payload"), "reasons")
 
 
 def _first_arrivals(events: DataFrame) -> DataFrame:
@@ -46,12 +52,15 @@ def deduplicate(events: DataFrame) -> DataFrame:
     return _first_arrivals(contested).unionByName(alone.withColumn("copies", F.lit(1)))
 
 
-def split_copies(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Of events with unique keys, the rows that `deduplicate` keeps and those that it drops."""
-    alone, contested = split_contested(events.select(*RECEIVED_EVENTS.names), EVENT_IDENTITY)
-    contested = materialize(contested, "contested-events")
-    firsts = _first_arrivals(contested).drop("copies")
-    return alone.unionByName(firsts), contested.join(firsts, "pkey", "left_anti")
+def split_copies(events: DataFrame, mark: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """Of events with unique keys, the rows that `deduplicate` keeps and those that it drops.
+
+    `mark` is that of `split_contested`.
+    """
+    alone, contested = split_contested(events, EVENT_IDENTITY, mark=mark)
+    contested = materialize(contested.select(*RECEIVED_EVENTS.names), "contested-events")
+    firsts = materialize(_first_arrivals(contested).drop("copies"), "first-arrivals")
+    return alone.select(*RECEIVED_EVENTS.names).unionByName(firsts), contested.join(firsts, "pkey", "left_anti")
 
 
 def counters_by_load_day(events: DataFrame, rules: Rules = Rules()) -> DataFrame:

@@ -9,31 +9,50 @@ from pyspark.sql import functions as F
 from shoptrail.functions.measures import money_sum
 from shoptrail.operators.attribution import attribute
 from shoptrail.operators.ingest import ARRIVAL_ORDER, split_by_key
+from shoptrail.operators.keys import mark_contested
 from shoptrail.operators.quality import split_copies, with_broken_rules
 from shoptrail.operators.sessions import build_sessions
 from shoptrail.operators.staging import stage_events
-from shoptrail.operators.validation import Rules
+from shoptrail.operators.validation import EVENT_IDENTITY, Rules
 from shoptrail.plans.warehouse import Warehouse
 from shoptrail.session import run_together
 from shoptrail.sources.scratch import materialize
 
 GATES = KEY_REJECTED, DUPLICATES, QUARANTINED, BOT_EVENTS = "key_rejected", "duplicates", "quarantined", "bot_events"
+# In place of a gate, for a row that must first be compared with others.
+_CONTESTED = "contested"
 
 _stacked = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True))
 
 
+def _with_row_gate(events: DataFrame, now: datetime, rules: Rules, only: Column | None = None) -> DataFrame:
+    """Add the `gate` and `reason` of the last two gates, which judge each row by itself. No gate means clean."""
+    gate = F.when(F.col("reason") != "", QUARANTINED).when(rules.is_bot(), BOT_EVENTS)
+    return with_broken_rules(events, now, rules, only).withColumnRenamed("reasons", "reason").withColumn("gate", gate)
+
+
+def _screen(events: DataFrame, now: datetime, rules: Rules) -> tuple[DataFrame, DataFrame]:
+    """The judged rows that share neither key nor identity with another, and the rest, from one pass over both."""
+    marked = mark_contested(events, shares_key=["pkey"], shares_identity=EVENT_IDENTITY)
+    is_contested = F.isnull("pkey") | F.col("shares_key") | F.col("shares_identity")
+    checked = _with_row_gate(marked, now, rules, only=~is_contested)
+    gate = F.when(is_contested, _CONTESTED).otherwise(F.col("gate"))
+    screened = materialize(checked.withColumn("gate", gate), "screened-events", "gate")
+    is_open = F.col("gate").eqNullSafe(_CONTESTED)
+    return screened.where(~is_open), screened.where(is_open)
+
+
 def build_clean_marts(events: DataFrame, tables: Warehouse, now: datetime, rules: Rules = Rules()) -> None:
     """Pass the events through the `GATES` in order, and rebuild sessions and attribution from those that are left.
 
     Each gate sees only what the one before it kept. Removed rows are stored whole, with their gate and reason.
     """
-    admitted, rejected = split_by_key(events, ARRIVAL_ORDER)
-    originals, copies = split_copies(materialize(admitted, "admitted"))
-    gate = F.when(F.col("reason") != "", QUARANTINED).when(rules.is_bot(), BOT_EVENTS)
-    checked = with_broken_rules(originals, now, rules).withColumnRenamed("reasons", "reason").withColumn("gate", gate)
+    settled, contested = _screen(events, now, rules)
+    admitted, rejected = split_by_key(contested, ARRIVAL_ORDER, mark=F.col("shares_key"))
+    originals, copies = split_copies(admitted, mark=F.lit(True))
     removed = [rejected.withColumn("gate", F.lit(KEY_REJECTED)), copies.withColumn("gate", F.lit(DUPLICATES))]
-    judged = _stacked([checked, *removed])
-    judged = materialize(judged.withColumn("event_date", F.to_date("ts")), "judged-events", "gate")
+    judged = _stacked([settled, _with_row_gate(originals, now, rules), *removed])
+    judged = judged.withColumn("event_date", F.to_date("ts"))
 
     def rebuild() -> None:
         tables.mart_events.replace(judged.where(F.isnull("gate")))

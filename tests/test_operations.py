@@ -2,7 +2,9 @@
 
 from datetime import date
 from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from shoptrail.plans.warehouse import Warehouse
@@ -63,6 +65,44 @@ def test_each_gate_sees_only_what_the_one_before_kept(spark, tmp_path):
     assert_same_rows(removed.select("pkey", "gate"), gates)
 
 
+def test_rows_that_share_a_key_or_an_identity_still_meet_every_gate_in_order(spark, tmp_path):
+    # Made up for the test, with one payload corrupted on purpose.
+    later = {"loaded_at": at("03-03")}
+    events = [
+        event("a", "03-01 10:00"),
+        event("a", "03-01 10:00", pkey="twin of keyless", **later),
+        event("b", "03-01 09:00", pkey="taken"),
+        event("b", "03-01 10:00", pkey="taken"),
+        event("b", "03-01 09:00", pkey="twin of winner", **later),
+        event("b", "03-01 10:00", pkey="twin of loser", **later),
+        *[event("c", "03-01 10:00", pkey="broken", event_data="{broken", user_agent="Spider")] * 2,
+        event(None, None, None, pkey="blank"),
+        event(None, None, None, pkey="blank again", **later),
+    ]
+    clean_events_to_marts(spark, data_folder(tmp_path, raw_events=events), root=f"{tmp_path}/root")
+    tables = Warehouse(spark, f"{tmp_path}/root")
+    assert_same_rows(tables.mart_events.read().select("pkey"), [("twin of keyless",), ("taken",), ("twin of loser",)])
+    removed = [
+        (None, "key_rejected", "null_key"),
+        ("taken", "key_rejected", "conflict"),
+        ("twin of winner", "duplicates", None),
+        ("broken", "key_rejected", "repeat"),
+        ("broken", "quarantined", "invalid_json"),
+        ("blank again", "duplicates", None),
+        ("blank", "quarantined", "null_timestamp,null_event_name,null_client"),
+    ]
+    assert_same_rows(tables.removed_events.read().select("pkey", "gate", "reason"), removed)
+
+
+def test_an_event_without_copies_passes_through_scratch_space_once(spark, tmp_path):
+    events = [event(f"client {number}", "03-01 10:00", pkey=f"k{number}") for number in range(10)]
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.rglob("*.parquet"))
+    clean_events_to_marts(spark, data_folder(tmp_path, raw_events=events), root=f"{tmp_path}/root")
+    written = set(scratch.rglob("*.parquet")) - before
+    assert sum(pq.read_metadata(file).num_rows for file in written) == len(events)
+
+
 def test_the_marts_of_the_sample_are_those_of_its_clean_events(spark, medium_data, tmp_path):
     report = clean_events_to_marts(spark, medium_data, root=f"{tmp_path}/root").collect()
     assert all(row.raw_rows == sum(row[2:7]) for row in report)
