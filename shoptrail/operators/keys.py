Key check: read each batch fewer times in stream_enforce_key

Symptom: Each micro-batch was read up to six times with all its columns, its keys were shuffled both as text and as hashes, and a large batch built a filter of about 65,000 slots that skipped next to nothing.
Evidence: On 1,200,474 events in three batches, 16 scans of the batches read 6,435,082 of the query's 12,358,394 rows, and looking up known keys wrote 36 of its 59 MB of shuffle.
Fix: Find repeated and known keys from one count of hashes, and compare only the rows set aside by it. Leave out the slot filter when the register is empty or the batch fills nearly all slots.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 773 -> 607 s, shuffle 0.59 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 4.77 -> 3.40 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 134 -> 168 MB; at 6 GB of input CPU 2386 -> 1841 s, shuffle 3.62 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 28.64 -> 20.40 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 503 -> 570 MB; with hot keys, at 1 GB of input CPU 733 -> 609 s, shuffle 0.60 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 4.69 -> 3.34 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 134 -> 168 MB.

@@ -74,6 +74,24 @@ def split_contested(
     return rows.join(repeated, is_repeated, "left_anti"), rows.join(repeated, is_repeated, "left_semi")
 
 
+def split_against(rows: DataFrame, taken: DataFrame, key: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The rows that are certainly alone with a new, non-null key, all others, and the `taken` keys that these may have.
+
+    One count of hashes serves both the search for repeats and the lookup. The other rows are stored, so comparing
+    their keys exactly takes no further scan of all rows.
+    """
+    key_hash, counted_hash, count = F.xxhash64(key), F.col("hash"), F.col("count")
+    counts = rows.groupBy(key_hash.alias("hash")).agg(F.count(key).alias("count"))
+    # Flipped bits give the hashes a shuffle of their own, so no task both counts them and sorts the taken keys.
+    same_hash = F.bitwise_not(key_hash) == F.bitwise_not(counted_hash)
+    known = taken.select(key).join(counts.where(count > 0), same_hash, "left_semi")
+    repeated_or_null = counts.where((count > 1) | (counted_hash == F.xxhash64(F.lit(None)))).select("hash")
+    found = known.withColumn("hash", key_hash).unionByName(repeated_or_null, allowMissingColumns=True)
+    found = materialize(found, "contested-keys")
+    alone, others = (rows.join(found.drop(key), key_hash == counted_hash, how) for how in ("left_anti", "left_semi"))
+    return alone, materialize(others, "contested-arrivals"), found.select(key).dropna()
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key: the `order` columns of its first row in that order (nulls last) and its row count, `copies`."""
     groups = rows.groupBy(*keys).agg(F.min(sort_key(*order)).alias("first"), F.count("*").alias("copies"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.times import utc
 from shoptrail.operators import ingest
-from shoptrail.operators.keys import join_lookup
+from shoptrail.operators.keys import join_lookup, split_against
 from shoptrail.operators.quality import with_broken_rules
 from shoptrail.operators.validation import Rules
 from shoptrail.plans.intake import load_new_rows
@@ -111,15 +111,14 @@ def admit_events(
     if events.has(label) and quarantine.has(label):
         return
     batch = batch.select("pkey", *order)
-    returning = batch.limit(0)
+    alone, returning, mark = batch.limit(0), batch.limit(0), None
     if events.exists():
         keys = events.read_without(label) if keys is None else keys
-        known = keys.select("pkey").join(batch.select("pkey").distinct(), "pkey", "left_semi")
-        known = materialize(known, "known-keys")
-        returning = join_lookup(batch, known, ["pkey"], "left_semi")
-        batch = join_lookup(batch, known, ["pkey"], "left_anti")
-    admitted, rejected = ingest.split_by_key(batch, order)
-    admitted = admitted.withColumns({"event_date": F.to_date("ts"), **stamps})
+        alone, contested, known = split_against(batch, keys, "pkey")
+        returning = join_lookup(contested, known, ["pkey"], "left_semi")
+        batch, mark = join_lookup(contested, known, ["pkey"], "left_anti"), F.lit(True)
+    admitted, rejected = ingest.split_by_key(batch, order, mark)
+    admitted = admitted.unionByName(alone).withColumns({"event_date": F.to_date("ts"), **stamps})
     rejected = rejected.unionByName(returning.withColumn("reason", F.lit("known_key")))
     run_together(
         events.spark, lambda: events.append_batch(admitted, label), lambda: quarantine.append_batch(rejected, label)

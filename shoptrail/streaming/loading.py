@@ -1,6 +1,6 @@
 """Streaming loads: CSV extracts, the primary key and staging. None of them drops a row for being late."""
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from shoptrail.operators.ingest import ARRIVAL_ORDER
@@ -24,12 +24,20 @@ class KeyRegister(Table):
         self._events = events
 
     def among(self, batch: DataFrame, label: str) -> DataFrame:
-        """The keys from writes other than `label` that share a slot with the batch. The register first catches up."""
+        """The keys from writes other than `label` that the batch could repeat. The register first catches up."""
         registered = {label, *self.labels()}
         for missed in (each for each in self._events.labels() if each not in registered):
             self.append_batch(self._slotted(self._events.written_under(missed)), missed)
-        slots = [str(slot) for (slot,) in self._slotted(batch).select("slot").distinct().collect()]
-        return self.read().where(f"slot IN ({', '.join(slots) or 'NULL'})")
+        return self.read().where(self._slot_filter(batch)) if self.exists() else self.read()
+
+    def _slot_filter(self, batch: DataFrame) -> Column:
+        """Holds for every slot of the batch. If its first rows fill nearly all slots, none is worth skipping."""
+        slots, enough = self._slotted(batch).select("slot"), 4 * self.SLOTS
+        first = slots.head(enough)
+        if len(set(first)) > 0.9 * self.SLOTS:
+            return F.lit(True)
+        filled = set(first) if len(first) < enough else slots.distinct().collect()
+        return F.expr(f"slot IN ({', '.join(str(slot) for (slot,) in filled) or 'NULL'})")
 
     def _slotted(self, rows: DataFrame) -> DataFrame:
         return rows.select(F.pmod(F.xxhash64("pkey"), F.lit(self.SLOTS)).alias("slot"), "pkey")

@@ -1,11 +1,15 @@
 """Every event is either admitted under its key or rejected with a reason."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoptrail.operators.ingest import ARRIVAL_ORDER, split_by_key
+from shoptrail.plans.loading import admit_events
 from shoptrail.schemas import RECEIVED_EVENTS
+from shoptrail.session import overriding
 from shoptrail.sources.scratch import materialize
-from tests.builders import arrow, event
+from shoptrail.streaming.loading import KeyRegister, enforce_key
+from tests.builders import arrow, event, frame
 from tests.comparing import assert_same_rows
 
 
@@ -20,3 +24,46 @@ def test_rows_without_a_key_are_rejected_without_a_scan_of_their_own(spark, keyl
     reasons = [("shared", "repeat"), ("shared", "conflict"), *[(None, "null_key")] * keyless]
     assert_same_rows(rejected.select("pkey", "reason"), reasons)
     assert not set(rejected.inputFiles()) & set(events.inputFiles())
+
+
+def keyed(*keys):
+    return [event("a", "03-01 10:00", pkey=key) for key in keys]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_a_first_batch_is_read_three_times_and_a_later_one_four(spark, tables, broadcast_limit):
+    step, reads = enforce_key(frame(spark, []), tables.admitted, tables.rejected).step, []
+    for label, keys in {"first": "abb", "second": "acdd"}.items():
+        seen = spark.sparkContext.accumulator(0)
+        rows = spark.sparkContext.parallelize(keyed(*keys), 1).map(lambda row, seen=seen: seen.add(1) or row)
+        with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+            step(spark.createDataFrame(rows, RECEIVED_EVENTS), label)
+        reads.append(seen.value / len(keys))
+    assert reads == [3, 4]
+
+
+@pytest.mark.parametrize("keyless", [1, 2])
+def test_later_batches_keep_the_reasons_of_null_known_and_repeated_keys(spark, tables, keyless):
+    tables.admitted.append(frame(spark, keyed("old", "old", "", None)))
+    batch = keyed("old", "old", "", "Old", "new", "new", *[None] * keyless) + [event("b", "03-02", pkey="new")]
+    for label, rows in {"empty": [], "mixed": batch}.items():
+        admit_events(frame(spark, rows), tables.admitted, tables.rejected, ARRIVAL_ORDER, label)
+
+    assert_same_rows(tables.admitted.written_under("mixed").select("pkey", "client_id"), [("Old", "a"), ("new", "a")])
+    known = [(key, "known_key") for key in ("old", "old", "")]
+    reasons = [*known, ("new", "repeat"), ("new", "conflict"), *[(None, "null_key")] * keyless]
+    assert_same_rows(tables.rejected.read().select("pkey", "reason"), reasons)
+
+
+def test_the_register_skips_slots_unless_the_batch_fills_nearly_all(spark, tables, monkeypatch):
+    monkeypatch.setattr(KeyRegister, "SLOTS", 16)
+    keys = [f"k{number}" for number in range(200)]
+    tables.admitted.append(frame(spark, keyed(*keys)), "first")
+
+    def among(*arriving):
+        found = KeyRegister(tables.admitted).among(frame(spark, keyed(*arriving)), "second")
+        return set(found.agg(F.collect_set("pkey")).first()[0])
+
+    assert among() == set()
+    assert among(*keys) == set(keys)
+    assert {"k0", "k1", "k2"} <= among(*["k0"] * 100, "k1", "k2") == among("k0", "k1", "k2") < set(keys)
